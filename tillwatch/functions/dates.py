@@ -25,3 +25,8 @@ def end_of_utc_day(instant: Column | str) -> Column:
 def hours_between(start: Column | str, end: Column | str) -> Column:
     """Fractional hours from `start` to `end`, negative if `end` comes first."""
     return (F.unix_micros(end) - F.unix_micros(start)) / MICROS_PER_HOUR
+
+
+def shifted_through(instant: Column | str, first: int, last: int, step: int) -> Column:
+    """An array of the instant's whole second shifted by `first` to `last` seconds, at most `step` apart."""
+    return F.array(*[F.timestamp_seconds(F.unix_seconds(instant) + shift) for shift in (*range(first, last, step), last)])

@@ -12,6 +12,10 @@ CONFIRMED = "fraud"
 DISMISSED = "not_fraud"
 
 
+def has_id() -> Column:
+    return F.col("transaction_id").isNotNull()
+
+
 def was_returned() -> Column:
     """True if the row states a reason for a return. A missing reason is no return."""
     return F.col("return_reason").isNotNull() & (F.col("return_reason") != NO_RETURN)

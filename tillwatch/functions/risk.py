@@ -23,11 +23,12 @@ class RiskRules:
     """Cut-offs on the two scores. A missing score passes none of them.
 
     Fraud is predicted from `fraud_prob_limit` on. A row is called anomalous above `anomalous_score`,
-    but raises an alert only above the stricter `anomaly_score_limit`.
+    but raises an alert only above the stricter `anomaly_score_limit`. A limit that differs from row
+    to row can be given as a column.
     """
 
-    fraud_prob_limit: float = 0.5
-    anomaly_score_limit: float = 4.0
+    fraud_prob_limit: float | Column = 0.5
+    anomaly_score_limit: float | Column = 4.0
     anomalous_score: float = 3.0
 
     def predicts_fraud(self) -> Column:
@@ -65,3 +66,8 @@ def class_probabilities(fraud_prob: Column) -> Column:
         for label, prob in enumerate((1 - fraud_prob, fraud_prob))
     ]
     return F.when(fraud_prob.isNotNull(), F.array(*classes))
+
+
+def probability_of_fraud(classes: Column | str = "predicted_fraud_flag_probs") -> Column:
+    """The probability of class 1 in an array of (label, prob) in any order; null if it isn't listed."""
+    return F.get(F.filter(classes, lambda entry: entry["label"] == 1), 0)["prob"]

@@ -6,15 +6,26 @@ from pyspark.sql import functions as F
 OUTLIER_SIGMAS = 3.0
 
 
-def sigma_limit(value: str, sigmas: float = OUTLIER_SIGMAS, window: WindowSpec | None = None) -> Column:
-    """The mean plus `sigmas` sample standard deviations of a group or window; null with fewer than two values.
+def sigma_limit(value: str, sigmas: float = OUTLIER_SIGMAS) -> Column:
+    """The mean plus `sigmas` sample standard deviations; null with fewer than two values.
 
     Rounding can put the mean of equal values just below them, which would make every one of them
     an outlier. So the mean is never taken to be less than the least value.
     """
-    aggregates = F.avg(value), F.min(value), F.stddev_samp(value)
-    mean, least, deviation = (aggregate.over(window) if window else aggregate for aggregate in aggregates)
-    return F.greatest(mean, least) + sigmas * deviation
+    return F.greatest(F.avg(value), F.min(value)) + sigmas * F.stddev_samp(value)
+
+
+def sigma_limit_of_counts(value: str, sigmas: float = OUTLIER_SIGMAS, window: WindowSpec | None = None) -> Column:
+    """`sigma_limit` for whole numbers, over a group or a window.
+
+    A count can lie exactly on its limit. Sums of whole numbers are exact, so unlike `stddev_samp` they
+    put it on the same side whatever the order of the rows.
+    """
+    count = F.col(value).cast("double")
+    aggregates = F.count(count), F.sum(count), F.sum(count * count)
+    n, total, squares = (aggregate.over(window) if window else aggregate for aggregate in aggregates)
+    variance = F.try_divide(F.greatest(n * squares - total * total, F.lit(0.0)), n * (n - 1))
+    return total / n + sigmas * F.sqrt(variance)
 
 
 def share(condition: Column) -> Column:

@@ -115,6 +115,11 @@ class Encoding:
     def terms(self) -> list[str]:
         return [term for term, _, _ in self.scaled_terms]
 
+    @property
+    def inputs(self) -> list[str]:
+        """The columns that `encode` reads."""
+        return sorted({part.column for part in (*self.numbers, *self.categories)} - {INTERCEPT})
+
     @property
     def columns(self) -> list[str]:
         """The columns that `encode` adds."""

@@ -5,16 +5,31 @@ Spark's own `rank` and `percentile` bring a whole group into one task. These don
 
 from collections.abc import Sequence
 from decimal import Decimal
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillwatch.functions.literals import constant_array
 from tillwatch.operators.skew import lookup
-from tillwatch.sources.scratch import materialize
+from tillwatch.sources.scratch import checkpoint, materialize
 
 # A sketched quantile is off by at most one part in this many of a group's rows.
 SKETCH_ACCURACY = 10_000
 
+# `monotonically_increasing_id` leaves room for this many rows in each partition.
+_IDS_PER_PARTITION = 2**33
+
+
+def with_position(rows: DataFrame, name: str, order: Sequence[Column | str]) -> DataFrame:
+    """Sort the rows and number them from 1 without gaps. The result stays sorted when it is written."""
+    places = {"_range": F.spark_partition_id(), "_offset": F.monotonically_increasing_id() % _IDS_PER_PARTITION}
+    ranged = checkpoint(rows.orderBy(*order).withColumns(places))
+    sizes = dict(ranged.groupBy("_range").count().collect())
+    starts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=1)
+    position = constant_array(starts, "long")[F.col("_range")] + F.col("_offset")
+    return ranged.select(*rows.columns, position.alias(name))
+
 
 def with_running_total(
     rows: DataFrame, name: str, weight: Column, order: Sequence[Column | str], keys: Sequence[str] = ()
@@ -56,9 +71,8 @@ def exact_quantile(rows: DataFrame, name: str, value: str, level: float, keys: S
     values = rows.where(F.col(value).isNotNull()).select(*keys, F.col(value).alias("_value"))
     margin = 4 / SKETCH_ACCURACY
     ends = [max(level - margin, 0.0), min(level + margin, 1.0)]
-    brackets = values.groupBy(*keys).agg(
-        F.count("*").alias("_size"), F.percentile_approx("_value", ends, SKETCH_ACCURACY).alias("_bracket")
-    )
+    bracket = F.percentile_approx("_value", ends, SKETCH_ACCURACY)
+    brackets = materialize(values.groupBy(*keys).agg(F.count("*").alias("_size"), bracket.alias("_bracket")))
     # In a small group the margin is less than a row, so the bracket could miss a neighbour of the position.
     clamped = F.when(F.col("_size") <= SKETCH_ACCURACY, F.col("_value")).otherwise(
         F.least(F.greatest("_value", F.col("_bracket")[0]), F.col("_bracket")[1])

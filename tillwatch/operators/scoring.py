@@ -5,11 +5,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.functions.outcomes import return_indicator
+from tillwatch.functions.outcomes import has_id, return_indicator
 from tillwatch.functions.risk import DEFAULT_RULES, RiskRules, class_probabilities
 from tillwatch.models.anomaly import AnomalyModel
 from tillwatch.models.fraud import FraudModel
-from tillwatch.schemas import HYBRID_TABLE_COLUMNS
+from tillwatch.schemas import HYBRID_TABLE_COLUMNS, TRANSACTION_COLUMNS, WINDOW_FEATURES
 
 
 def with_model_inputs(features: DataFrame) -> DataFrame:
@@ -25,6 +25,11 @@ def with_anomaly_score(features: DataFrame, model: AnomalyModel, all_distances:
     return model.score(with_model_inputs(features), all_distances)
 
 
+def anomaly_table(features: DataFrame, model: AnomalyModel) -> DataFrame:
+    """The rows of the anomaly score table, which keeps the distances to all centroids."""
+    return with_anomaly_score(features.select(*TRANSACTION_COLUMNS, *WINDOW_FEATURES), model, all_distances=True)
+
+
 def with_prediction(scored: DataFrame, rules: RiskRules = DEFAULT_RULES) -> DataFrame:
     """Add the predicted class and both class probabilities. They are null where `fraud_prob` is."""
     probability = F.col("fraud_prob")
@@ -64,12 +69,11 @@ def combine_by_id(
     Rows without an id or without a match have null scores and count as normal. An id that is on
     several rows gets every combination of them, so where ids repeat, use `RiskScorer.score`.
     """
-    has_id = F.col("transaction_id").isNotNull()
     matched = (
-        features.where(has_id)
+        features.where(has_id())
         .join(predictions.select("transaction_id", "fraud_prob"), "transaction_id", "left")
         .join(anomaly_scores.select("transaction_id", "anomaly_score"), "transaction_id", "left")
     )
     # Rows without an id match nothing, and would all be shuffled to one task.
-    combined = matched.unionByName(features.where(~has_id), allowMissingColumns=True)
+    combined = matched.unionByName(features.where(~has_id()), allowMissingColumns=True)
     return with_risk(combined, rules).select(*HYBRID_TABLE_COLUMNS)

@@ -3,30 +3,29 @@
 from pyspark.sql.types import DataType, DoubleType, IntegerType, LongType, StringType, StructType, TimestampType
 
 
-def _schema(**types: DataType) -> StructType:
-    schema = StructType()
+def schema_of(*leading: StructType, **types: DataType) -> StructType:
+    """The columns of the leading schemas, followed by the named ones."""
+    schema = StructType([field for part in leading for field in part])
     for name, data_type in types.items():
         schema.add(name, data_type)
     return schema
 
 
-_TRANSACTION_TYPES = {
-    "transaction_id": StringType(),
-    "product_id": LongType(),
-    "product_name": StringType(),
-    "product_category": StringType(),
-    "store_location": StringType(),
-    "transaction_amount": DoubleType(),
-    "return_reason": StringType(),
-    "timestamp": TimestampType(),
-    "fraud_flag": IntegerType(),
-}
-
-TRANSACTION = _schema(**_TRANSACTION_TYPES)
-AUDITED_TRANSACTION = _schema(**_TRANSACTION_TYPES, anomaly_type=StringType())
-FEED_MESSAGE = _schema(feed_id=LongType(), received_at=TimestampType(), **_TRANSACTION_TYPES)
-CSV_LINE = _schema(file_name=StringType(), line_no=LongType(), line=StringType())
-REVIEW = _schema(
+TRANSACTION = schema_of(
+    transaction_id=StringType(),
+    product_id=LongType(),
+    product_name=StringType(),
+    product_category=StringType(),
+    store_location=StringType(),
+    transaction_amount=DoubleType(),
+    return_reason=StringType(),
+    timestamp=TimestampType(),
+    fraud_flag=IntegerType(),
+)
+AUDITED_TRANSACTION = schema_of(TRANSACTION, anomaly_type=StringType())
+FEED_MESSAGE = schema_of(schema_of(feed_id=LongType(), received_at=TimestampType()), TRANSACTION)
+CSV_LINE = schema_of(file_name=StringType(), line_no=LongType(), line=StringType())
+REVIEW = schema_of(
     review_id=LongType(),
     transaction_id=StringType(),
     reviewed_at=TimestampType(),
@@ -34,26 +33,33 @@ REVIEW = _schema(
     verdict=StringType(),
     note=StringType(),
 )
-THRESHOLD_SETTING = _schema(
+THRESHOLD_SETTING = schema_of(
     setting_id=LongType(),
     store_location=StringType(),
     valid_from=TimestampType(),
     fraud_prob_limit=DoubleType(),
     anomaly_score_limit=DoubleType(),
 )
-RETURN_PROFILE = _schema(
+RETURN_PROFILE = schema_of(
     product_id=LongType(),
     return_rate=DoubleType(),
     avg_transaction_amount=DoubleType(),
     days_since_purchase=IntegerType(),
 )
-FRAUD_MODEL = _schema(term=StringType(), center=DoubleType(), spread=DoubleType(), weight=DoubleType())
-ANOMALY_MODEL = _schema(
+FRAUD_MODEL = schema_of(term=StringType(), center=DoubleType(), spread=DoubleType(), weight=DoubleType())
+ANOMALY_MODEL = schema_of(
     centroid_id=LongType(), term=StringType(), center=DoubleType(), spread=DoubleType(), coordinate=DoubleType()
 )
 
+MERGED_TRANSACTION = schema_of(TRANSACTION, feed_id=LongType(), received_at=TimestampType(), origin=StringType())
+REJECTED_LINE = schema_of(file_name=StringType(), line=StringType(), fault=StringType())
+FEATURES = schema_of(txn_30d=LongType(), returns_30d=LongType(), avg_price_30d=DoubleType())
+SCORES = schema_of(
+    fraud_prob=DoubleType(), anomaly_score=DoubleType(), hybrid_risk_label=StringType(), risk_bucket=StringType()
+)
+
 TRANSACTION_COLUMNS = tuple(TRANSACTION.names)
-WINDOW_FEATURES = ("txn_30d", "returns_30d", "avg_price_30d")
+WINDOW_FEATURES = tuple(FEATURES.names)
 FEATURE_TABLE_COLUMNS = (
     "product_id",
     "transaction_id",

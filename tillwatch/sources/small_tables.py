@@ -3,7 +3,8 @@
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -16,6 +17,12 @@ def collect_at_most(rows: DataFrame, limit: int, what: str) -> list[Row]:
     return collected
 
 
+def only_value(aggregate: DataFrame) -> Column:
+    """Compute an aggregate of one row and one column now, and return it as a constant."""
+    (value,) = aggregate.first()
+    return F.lit(value).cast(aggregate.schema[0].dataType)
+
+
 def small_table(spark: SparkSession, records: Iterable[Sequence], schema: StructType) -> DataFrame:
     """A frame of the records. Built through Arrow, it lives in the plan and needs no Python workers."""
     named = [dict(zip(schema.names, record, strict=True)) for record in records]
