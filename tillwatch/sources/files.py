@@ -14,22 +14,17 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(hadoop_path)
 
 
-def rename(spark: SparkSession, source: str, target: str) -> None:
-    file_system, source_path = locate(spark, source)
-    if not file_system.rename(source_path, locate(spark, target)[1]):
-        raise OSError(f"could not rename {source} to {target}")
-
-
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a file that appears with all of its text or not at all."""
-    unfinished = f"{path}.unfinished"
-    file_system, hadoop_path = locate(spark, unfinished)
-    stream = file_system.create(hadoop_path)
+    file_system, finished = locate(spark, path)
+    unfinished = finished.suffix(".unfinished")
+    stream = file_system.create(unfinished)
     try:
         stream.write(text.encode())
     finally:
         stream.close()
-    rename(spark, unfinished, path)
+    if not file_system.rename(unfinished, finished):
+        raise OSError(f"could not create {path}")
 
 
 def read_text(spark: SparkSession, path: str) -> str | None:

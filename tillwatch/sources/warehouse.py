@@ -5,11 +5,20 @@ import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from tillwatch.sources import files
 from tillwatch.sources.scratch import new_folder
 
+# The tables that more than one job reads or writes.
+TRANSACTIONS = "transactions"
+REJECTED_LINES = "rejected_lines"
+FEATURES = "features"
+KMEANS_SCORED = "kmeans_scored"
+HYBRID_DETECTION = "hybrid_detection"
+FRAUD_MODEL = "fraud_model"
+FRAUD_MODEL_METRICS = "fraud_model_metrics"
+ANOMALY_MODEL = "anomaly_model"
+
 
 def _identifier(name: str) -> str:
     if not re.fullmatch(r"[A-Za-z][A-Za-z0-9_]*", name):
@@ -21,14 +30,16 @@ def _identifier(name: str) -> str:
 class Warehouse:
     """A catalog namespace whose Parquet tables lie in sub-folders of `location`.
 
-    Tables that are updated in place are partitioned into periods of `partition_days` days. An update
-    rewrites whole periods, so choose shorter ones for larger tables.
+    Tables that are updated in place are partitioned into periods of `partition_days` days, into
+    `key_buckets` buckets of a key, or both. An update rewrites whole partitions, so choose more of
+    them for larger tables.
     """
 
     spark: SparkSession
     namespace: str
     location: str
     partition_days: int = 30
+    key_buckets: int = 4
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> "Warehouse":
@@ -50,53 +61,30 @@ class Warehouse:
         return True
 
     def exists(self, table: str) -> bool:
-        """True if `replace` has written the table to its end. What a failed write left behind doesn't count."""
+        """True if the table was written to its end. What a failed write left behind doesn't count."""
         return files.exists(self.spark, f"{self.path(table)}/_SUCCESS")
 
     def read(self, table: str) -> DataFrame:
         """All rows of a table. One that a session without a metastore has forgotten is registered again."""
-        name = self.qualified(table)
-        if not self.spark.catalog.tableExists(name) and self.exists(table):
+        name, catalog = self.qualified(table), self.spark.catalog
+        if not catalog.tableExists(name) and self.exists(table):
             self.create_namespace()
-            self.spark.catalog.createTable(name, path=self.path(table), source="parquet")
+            catalog.createTable(name, path=self.path(table), source="parquet")
+            if any(column.isPartition for column in catalog.listColumns(name)):
+                catalog.recoverPartitions(name)
         return self.spark.table(name)
 
-    def replace(self, table: str, rows: DataFrame, partition_column: str | None = None) -> DataFrame:
+    def replace(self, table: str, rows: DataFrame) -> DataFrame:
         """Create or replace a table, and return it as stored."""
         self.create_namespace()
-        rows.write.saveAsTable(
-            self.qualified(table),
-            format="parquet",
-            mode="overwrite",
-            partitionBy=partition_column,
-            path=self.path(table),
-            partitionOverwriteMode="static",
-        )
-        self.spark.catalog.refreshTable(self.qualified(table))
-        return self.read(table)
+        rows.write.saveAsTable(self.qualified(table), format="parquet", mode="overwrite", path=self.path(table))
+        return self.spark.table(self.qualified(table))
 
     def append_new(self, table: str, rows: DataFrame, key: str) -> DataFrame:
         """Append the rows whose key the table doesn't hold yet, so that repeating the call adds nothing."""
         rows = rows.dropDuplicates([key])
         if not self.exists(table):
             return self.replace(table, rows)
-        unseen = rows.join(self.read(table), key, "left_anti").select(rows.columns)
-        unseen.write.mode("append").parquet(self.path(table))
-        self.spark.catalog.refreshTable(self.qualified(table))
-        return self.read(table)
-
-    def declare(self, table: str, schema: StructType, partition_column: str) -> None:
-        """Register a table that is partitioned by an integer column, with the partitions in its folder."""
-        self.create_namespace()
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.qualified(table)} ({schema.toNullable().toDDL()}, "
-            f"{partition_column} INT) USING parquet PARTITIONED BY ({partition_column}) LOCATION {{path}}",
-            path=self.path(table),
-        )
-        if files.exists(self.spark, self.path(table)):
-            self.find_partitions(table)
-
-    def find_partitions(self, table: str) -> None:
-        """Bring the catalog up to date after partitions were written to the table's folder."""
-        self.spark.catalog.recoverPartitions(self.qualified(table))
-        self.spark.catalog.refreshTable(self.qualified(table))
+        unseen = rows.join(self.read(table), key, "left_anti")
+        unseen.write.saveAsTable(self.qualified(table), format="parquet", mode="append")
+        return self.spark.table(self.qualified(table))
