@@ -3,12 +3,12 @@
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch import schemas
 from tillwatch.functions.literals import constant_array
-from tillwatch.models.encoding import MAX_PARAMETERS, Category, Encoding
+from tillwatch.models.encoding import MAX_PARAMETERS, Category, Encoding, computed_once
 from tillwatch.sources.small_tables import collect_at_most, small_table
 
 # The inputs by which transactions are clustered.
@@ -64,19 +64,18 @@ class AnomalyModel:
 
         With `all_distances`, `nearest_centroids_distance` lists every centroid with its distance, nearest first.
         """
-        squares = F.col("_squares")
         encoded = self.encoding.encode(rows, _parameters=constant_array(self.parameters, "double"))
-        measured = encoded.withColumn("_squares", squared_distances(self.encoding, len(self.centroid_ids)))
+        measured = with_nearest_centroid(encoded, self.encoding, len(self.centroid_ids))
         scores = {
-            "centroid_id": constant_array(self.centroid_ids, "long")[nearest_index(squares)],
-            "anomaly_score": F.sqrt(F.array_min(squares)),
+            "centroid_id": constant_array(self.centroid_ids, "long")[F.col("_nearest")],
+            "anomaly_score": F.sqrt("_least_square"),
         }
         if all_distances:
-            pairs = [f"(sqrt(_squares[{i}]) AS distance, {id_}L AS id)" for i, id_ in enumerate(self.centroid_ids)]
+            pairs = [f"(sqrt(_square_{i}) AS distance, {id_}L AS id)" for i, id_ in enumerate(self.centroid_ids)]
             entries = [f"(_near[{i}].id AS centroid_id, _near[{i}].distance AS distance)" for i in range(len(pairs))]
             measured = measured.withColumn("_near", F.expr(f"sort_array(array({', '.join(pairs)}))"))
             scores["nearest_centroids_distance"] = F.expr(f"array({', '.join(entries)})")
-        return measured.withColumns(scores).drop(*self.encoding.columns, "_parameters", "_squares", "_near")
+        return measured.select(*[column for column in rows.columns if column not in scores], computed_once(**scores))
 
     def explain(self, scored: DataFrame) -> DataFrame:
         """Add `anomaly_term`, along which a scored row lies farthest from its centroid, and `anomaly_share`.
@@ -115,20 +114,24 @@ class AnomalyModel:
         return explained.drop(*self.encoding.columns, *helpers, "_widest")
 
 
-def squared_distances(encoding: Encoding, centroids: int) -> Column:
-    """The array of squared distances to the centroids, for an encoded row that carries a model's `_parameters`."""
-    distances = []
-    for centroid in range(centroids):
-        of_numbers, of_categories = encoding.slots_sql(centroid * encoding.slot_count)
-        gaps = [f"({number.encoded} - _parameters[{slot}])" for number, slot in zip(encoding.numbers, of_numbers)]
-        squares = [f"{gap} * {gap}" for gap in gaps] + [f"_parameters[{slot}]" for slot in of_categories]
-        distances.append(" + ".join(squares))
-    return F.expr(f"array({', '.join(distances)})")
-
+def with_nearest_centroid(encoded: DataFrame, encoding: Encoding, centroids: int) -> DataFrame:
+    """Measure encoded rows that carry a model's `_parameters`.
 
-def nearest_index(squared_distances: Column) -> Column:
-    """The position, from 0, of the first of the least distances."""
-    return (F.array_position(squared_distances, F.array_min(squared_distances)) - 1).cast("int")
+    Adds each centroid's squared distance as `_square_<index>`, the least of them as `_least_square`,
+    and the first index that has it as `_nearest`.
+    """
+    squares = {}
+    for index in range(centroids):
+        of_numbers, of_categories = encoding.slots_sql(index * encoding.slot_count)
+        gaps = [f"({number.encoded} - _parameters[{slot}])" for number, slot in zip(encoding.numbers, of_numbers)]
+        parts = [f"{gap} * {gap}" for gap in gaps] + [f"_parameters[{slot}]" for slot in of_categories]
+        squares[f"_square_{index}"] = " + ".join(parts)
+    cases = [f"WHEN {name} THEN {index}" for index, name in enumerate(squares)]
+    return encoded.selectExpr("*", *[f"{square} AS {name}" for name, square in squares.items()]).selectExpr(
+        "*",
+        f"least({', '.join(squares)}, double('inf')) AS _least_square",
+        f"CASE _least_square {' '.join(cases)} END AS _nearest",
+    )
 
 
 def _squares_by_level(coordinates: np.ndarray) -> np.ndarray:

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 
 import numpy as np
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructType
 
@@ -44,7 +44,7 @@ class Number:
             return F.lit(1.0)
         if self.spread == 0:
             return F.lit(0.0)
-        return F.coalesce((F.col(self.column).cast("double") - self.center) / self.spread, F.lit(0.0))
+        return F.expr(f"coalesce((`{self.column}` - {self.center:.17e}D) / {self.spread:.17e}D, 0D)")
 
 
 @dataclass(frozen=True)
@@ -155,6 +155,14 @@ class Encoding:
             rows, columns[category.encoded] = category.locate(rows)
         return rows.withColumns(columns | more_columns)
 
+    def to_points(self, encoded: Sequence[Row]) -> np.ndarray:
+        """A few encoded rows as a matrix with a column for each term."""
+        parts = [np.array([[row[number.encoded] for number in self.numbers] for row in encoded])]
+        for category in self.categories:
+            positions = np.array([[row[category.encoded]] for row in encoded])
+            parts.append(positions == np.arange(1, len(category.levels) + 1))
+        return np.hstack(parts)
+
     def with_vector(self, rows: DataFrame, name: str = "features") -> DataFrame:
         """Add all term values as one MLlib vector."""
         rows = self.encode(rows)
@@ -172,6 +180,14 @@ class Encoding:
         return VectorAssembler(inputCols=parts, outputCol=name).transform(rows).drop(*self.columns, *indicators)
 
 
+def computed_once(**columns: Column) -> Column:
+    """The named columns as a one-row generator, which keeps the optimiser from copying them into later filters.
+
+    A filter with several copies of a model in it compiles to a method too long for the JVM to optimise.
+    """
+    return F.inline(F.array(F.struct(*[column.alias(name) for name, column in columns.items()])))
+
+
 def _fit_numbers(rows: DataFrame, columns: Sequence[str]) -> list[tuple[str, float, float]]:
     # Merging partial results can leave a constant column with a deviation just above 0, hence the range check.
     moments = [

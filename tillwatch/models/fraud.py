@@ -3,12 +3,12 @@
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch import schemas
 from tillwatch.functions.literals import constant_array
-from tillwatch.models.encoding import INTERCEPT, MAX_PARAMETERS, Encoding
+from tillwatch.models.encoding import INTERCEPT, MAX_PARAMETERS, Encoding, computed_once
 from tillwatch.sources.small_tables import collect_at_most, small_table
 
 # The classifier's inputs.
@@ -50,7 +50,9 @@ class FraudModel:
 
     def score(self, rows: DataFrame, name: str = "fraud_prob") -> DataFrame:
         """Add the probability of fraud. It is never null."""
-        return self._encode(rows).withColumn(name, 1 / (1 + F.exp(-logit(self.encoding)))).drop(*self._added)
+        probability = F.expr(f"1 / (1 + exp(-({logit_sql(self.encoding)})))")
+        kept = [column for column in rows.columns if column != name]
+        return self._encode(rows).select(*kept, computed_once(**{name: probability}))
 
     def explain(self, rows: DataFrame) -> DataFrame:
         """Add `fraud_term`, the input that raises a row's logit most, and `fraud_contribution`, by how much.
@@ -75,9 +77,9 @@ class FraudModel:
         return [*self.encoding.columns, "_parameters"]
 
 
-def logit(encoding: Encoding) -> Column:
+def logit_sql(encoding: Encoding) -> str:
     """The log odds of fraud for an encoded row that carries a model's `_parameters`."""
-    return F.expr(" + ".join(_contributions_sql(encoding)))
+    return " + ".join(_contributions_sql(encoding))
 
 
 def _contributions_sql(encoding: Encoding) -> list[str]:

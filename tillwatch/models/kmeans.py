@@ -1,20 +1,20 @@
 """Training of the anomaly model.
 
-A single k-means run can settle far from the best centroids, and restarts over all rows are expensive.
-So MLlib first condenses all rows into many small clusters (Bahmani et al., "Scalable K-Means++", 2012),
-the restarts are tried on those few weighted points, and the best start is finished on all rows.
+A single k-means run, such as MLlib's, can settle far from the best centroids, and restarts over all rows
+are expensive. So the restarts only choose where to begin, on a small weighted summary of the points
+(Bachem et al., "Scalable k-Means Clustering via Lightweight Coresets", 2018). From there the centroids
+are fitted to all rows, with one aggregation per iteration.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
-from pyspark.ml.clustering import KMeans
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.literals import each_parameter_set
-from tillwatch.models.anomaly import ANOMALY_CATEGORIES, ANOMALY_NUMBERS, AnomalyModel, nearest_index, squared_distances
+from tillwatch.models.anomaly import ANOMALY_CATEGORIES, ANOMALY_NUMBERS, AnomalyModel, with_nearest_centroid
 from tillwatch.models.encoding import MAX_PARAMETERS, Encoding
 from tillwatch.sources.small_tables import collect_at_most
 
@@ -23,8 +23,9 @@ NUM_CLUSTERS = 5
 # Training stops when one more iteration would lower the total squared distance by less than this share.
 MIN_GAIN = 0.002
 
-_SMALL_CLUSTERS_PER_CLUSTER = 12
-_RESTARTS = 30
+_RESTARTS = 20
+_SUMMARY_POINTS = 3_000
+_MAX_SUMMARY_VALUES = 30_000_000
 
 
 @dataclass(frozen=True, eq=False)
@@ -58,14 +59,13 @@ def measure_clusters(points: DataFrame, models: Sequence[AnomalyModel]) -> list[
     # Smaller models are filled up with copies of their own centroids, which lose every tie.
     most = max(len(model.centroid_ids) for model in models)
     parameter_sets = [np.resize(model.parameters, most * encoding.slot_count) for model in models]
+    encoded = encoding.encode(points).select(*encoding.columns, each_parameter_set(parameter_sets))
     groups = (
-        encoding.encode(points)
-        .select(*encoding.columns, each_parameter_set(parameter_sets))
-        .withColumn("squares", squared_distances(encoding, most))
-        .groupBy("model", nearest_index(F.col("squares")).alias("cluster"), *levels)
+        with_nearest_centroid(encoded, encoding, most)
+        .groupBy("model", F.col("_nearest").alias("cluster"), *levels)
         .agg(
             F.count("*").alias("members"),
-            F.sum(F.array_min("squares")).alias("cost"),
+            F.sum("_least_square").alias("cost"),
             *[F.sum(value).alias(value) for value in values],
         )
     )
@@ -107,10 +107,10 @@ def fit_clusterings(
     """Fit a model for each number of clusters; they share every pass. The points are read several times."""
     if min(cluster_counts) < 1:
         raise ValueError("the number of clusters must be at least 1")
-    centers, sizes = _condense(points, encoding, _SMALL_CLUSTERS_PER_CLUSTER * max(cluster_counts), seed)
+    summary, weights = _summarise(points, encoding, seed)
     random = np.random.default_rng(seed)
     starts = [
-        AnomalyModel(encoding, tuple(range(1, count + 1)), _best_start(centers, sizes, count, random))
+        AnomalyModel(encoding, tuple(range(1, count + 1)), _best_start(summary, weights, count, random))
         for count in cluster_counts
     ]
 
@@ -136,35 +136,43 @@ def fit_anomaly_model(
     return fit.model
 
 
-def _condense(points: DataFrame, encoding: Encoding, count: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
-    """The centers and sizes of up to `count` small clusters that cover all points."""
-    if points.isEmpty():
+def _summarise(points: DataFrame, encoding: Encoding, seed: int) -> tuple[np.ndarray, np.ndarray]:
+    """A few thousand of the points, outlying ones more likely, and the number of points that each stands for."""
+    count = points.count()
+    if count == 0:
         return np.zeros((1, len(encoding.terms))), np.ones(1)
-    fitted = KMeans(k=count, maxIter=1, seed=seed).fit(encoding.with_vector(points))
-    return np.array(fitted.clusterCenters()), np.array(fitted.summary.clusterSizes[: len(fitted.clusterCenters())])
+    size = min(_SUMMARY_POINTS, _MAX_SUMMARY_VALUES // len(encoding.terms))
+    # The squares of a standardised number average 1 at most, so fewer than `size` points are expected.
+    mean_square = sum(F.col(number.encoded) ** 2 for number in encoding.numbers) / len(encoding.numbers)
+    chances = encoding.encode(points).withColumn("_chance", F.least(size / count * (1 + mean_square) / 2, F.lit(1.0)))
+    rows = sorted(chances.where(F.rand(seed) < F.col("_chance")).select(*encoding.columns, "_chance").collect())
+    return encoding.to_points(rows), np.array([1 / row["_chance"] for row in rows])
 
 
-def _best_start(centers: np.ndarray, sizes: np.ndarray, count: int, random: np.random.Generator) -> np.ndarray:
-    """The best of several k-means++ runs over a few weighted points, with the largest cluster first."""
+def _best_start(summary: np.ndarray, weights: np.ndarray, count: int, random: np.random.Generator) -> np.ndarray:
+    """The best of several k-means++ runs over the weighted summary, with the largest cluster first."""
+    norms = (summary**2).sum(axis=1)
 
     def squares_to(centroids: np.ndarray) -> np.ndarray:
-        return np.stack([((centers - centroid) ** 2).sum(axis=1) for centroid in centroids], axis=1)
+        return np.maximum(norms - 2 * centroids @ summary.T + (centroids**2).sum(axis=1, keepdims=True), 0)
 
-    def attempt() -> np.ndarray:
-        centroids, appeal = np.empty((0, centers.shape[1])), sizes
+    def attempt() -> tuple[float, np.ndarray]:
+        centroids, appeal = np.empty((0, summary.shape[1])), weights
         for _ in range(count):
-            appeal = appeal if appeal.any() else sizes
-            centroids = np.vstack([centroids, random.choice(centers, p=appeal / appeal.sum())])
-            appeal = sizes * squares_to(centroids).min(axis=1)
+            appeal = appeal if appeal.any() else weights
+            centroids = np.vstack([centroids, random.choice(summary, p=appeal / appeal.sum())])
+            appeal = weights * squares_to(centroids).min(axis=0)
         cost = np.inf
-        while (new_cost := sizes @ (squares := squares_to(centroids)).min(axis=1)) < cost:
-            cost, weights = new_cost, sizes * (squares.argmin(axis=1) == np.arange(count)[:, None])
-            used = weights.any(axis=1)
-            centroids[used] = weights[used] @ centers / weights[used].sum(axis=1, keepdims=True)
-        return centroids
+        while True:
+            squares = squares_to(centroids)
+            cost, previous_cost = squares.min(axis=0) @ weights, cost
+            membership = weights * (squares.argmin(axis=0) == np.arange(count)[:, None])
+            sizes = membership.sum(axis=1)
+            if cost >= (1 - MIN_GAIN) * previous_cost:
+                return cost, centroids[np.argsort(-sizes, kind="stable")]
+            np.divide(membership @ summary, sizes[:, None], out=centroids, where=sizes[:, None] > 0)
 
-    best = min((attempt() for _ in range(_RESTARTS)), key=lambda centroids: sizes @ squares_to(centroids).min(axis=1))
-    return best[np.argsort(-np.bincount(squares_to(best).argmin(axis=1), sizes, count), kind="stable")]
+    return min((attempt() for _ in range(_RESTARTS)), key=lambda result: result[0])[1]
 
 
 def _fill_empty_clusters(points: DataFrame, fit: Clustering) -> Clustering:
@@ -173,7 +181,7 @@ def _fill_empty_clusters(points: DataFrame, fit: Clustering) -> Clustering:
     while fit.cost > 0 and not fit.members.all():
         farthest = fit.model.score(points).orderBy(F.desc("anomaly_score")).limit(1)
         coordinates = fit.model.coordinates.copy()
-        coordinates[fit.members.argmin()] = encoding.with_vector(farthest).first().features.toArray()
+        coordinates[fit.members.argmin()] = encoding.to_points(encoding.encode(farthest).collect())[0]
         (filled,) = measure_clusters(points, [replace(fit.model, coordinates=coordinates)])
         if filled.cost >= fit.cost:
             break

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.literals import each_parameter_set
 from tillwatch.models.encoding import INTERCEPT, Encoding
-from tillwatch.models.fraud import FRAUD_CATEGORIES, FRAUD_INPUTS, FRAUD_NUMBERS, FraudModel, logit
+from tillwatch.models.fraud import FRAUD_CATEGORIES, FRAUD_INPUTS, FRAUD_NUMBERS, FraudModel, logit_sql
 
 MAX_NEWTON_TERMS = 2_000
 MAX_LEVEL_COMBINATIONS = 500_000
@@ -145,10 +145,10 @@ def _sums_by_levels(encoded: DataFrame, models: Sequence[FraudModel]) -> pd.Data
     # The odds of the less likely class can't overflow, however extreme the logit.
     groups = (
         encoded.select("*", each_parameter_set([model.parameters for model in models]))
-        .withColumn("_logit", logit(encoding))
-        .selectExpr("*", "exp(-abs(_logit)) AS _odds")
         .selectExpr(
             "*",
+            f"{logit_sql(encoding)} AS _logit",
+            "exp(-abs(_logit)) AS _odds",
             "if(_logit > 0, 1, _odds) / (1 + _odds) - _label AS _error",
             "_odds / ((1 + _odds) * (1 + _odds)) AS _curvature",
         )

@@ -5,24 +5,40 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MIN_HOT_ROWS = 50_000
+MIN_HOT_ROWS = 40_000
 
+# Key sizes are estimated from a sample in which the smallest hot key is expected this often.
+_SAMPLED_ROWS_PER_HOT_KEY = 400
 
-def hot_key_filter(rows: DataFrame, key: str, min_rows: int = MIN_HOT_ROWS) -> Column | None:
-    """A condition that picks the rows of hot keys, null included, or None if no key is hot.
 
-    A key is hot if it has more than `min_rows` rows and more than one shuffle partition's fair
-    share. So there are fewer hot keys than shuffle partitions.
+def hot_key_filters(rows: DataFrame, keys: Sequence[str], min_rows: int = MIN_HOT_ROWS) -> list[Column]:
+    """For ever finer keys, each a list of SQL expressions, the conditions that pick the rows of their hot values.
+
+    The list ends before the first key without any. A value is hot from about `min_rows` rows and half a
+    shuffle partition's fair share on, so a key has at most two hot values per partition. Like Spark's range
+    partitioning, this judges by a sample: use it to choose how rows are spread, never which rows are kept.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sizes = rows.groupBy(key).count().where(F.col("count") > min_rows)
-    largest = sizes.orderBy(F.desc("count")).limit(partitions).collect()
-    fair_share = rows.count() / partitions if largest else 0
-    hot = [value for value, size in largest if size > fair_share]
-    if not hot:
-        return None
-    named = F.col(key).isNotNull() & F.col(key).isin([value for value in hot if value is not None])
-    return named | F.col(key).isNull() if None in hot else named
+    most = 2 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    fraction = min(_SAMPLED_ROWS_PER_HOT_KEY / min_rows, 1.0)
+    hashes = [f"xxhash64({key})" for key in keys]
+    # Level 0 is a constant key, whose size is that of the whole sample.
+    largest = (
+        rows.sample(fraction, seed=0)
+        .selectExpr(f"posexplode(array(0, {', '.join(hashes)})) AS (level, hash)")
+        .groupBy("level", "hash")
+        .count()
+        .where(f"count >= {min_rows * fraction}")
+        .orderBy(F.desc("count"))
+        .limit(1 + most * len(keys))
+        .collect()
+    )
+    filters = []
+    for level, key_hash in enumerate(hashes, 1):
+        hot = [str(row.hash) for row in largest if row.level == level and row["count"] > largest[0]["count"] / most]
+        if not hot:
+            break
+        filters.append(F.expr(f"{key_hash} IN ({', '.join(hot)})"))
+    return filters
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:

@@ -5,21 +5,32 @@ whole seconds. Rows without a time form one window of their own.
 
 Spark adds up a sliding frame anew for every row, which is quadratic for a busy product. A frame
 that only grows is updated row by row, so each total is taken as the difference of two such frames.
+
+A product that is too large for one task has its time cut into slots. A window then consists of part
+of the row's own slot, part of the slot exactly 30 days before, and the whole slots in between:
+
+    slots    |   A   |   B   |   C   |   A   |   B   |   C   |
+    window        [-----------------------]
+
+Slots that lie 30 days apart form a lane (A, B or C) and go to the same task, which thus has both
+ends of the window. What lies in between is summed beforehand and joins the lane as one extra row.
 """
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.dates import SECONDS_PER_DAY, SECONDS_PER_HOUR
-from tillwatch.operators.skew import MIN_HOT_ROWS, hot_key_filter, lookup
+from tillwatch.operators.skew import MIN_HOT_ROWS, hot_key_filters, lookup
+from tillwatch.sources.scratch import materialize
 
 WINDOW_SECONDS = 30 * SECONDS_PER_DAY
-_WINDOW_HOURS = WINDOW_SECONDS // SECONDS_PER_HOUR
 
-# Pairs of grouping columns and the measures to total over them.
-_Scopes = Sequence[tuple[Sequence[str], Sequence[str]]]
+# Slot lengths in seconds, each a divisor of the one before. A lane that is still too large is cut into the next.
+_SLOT_SECONDS = (SECONDS_PER_DAY, SECONDS_PER_HOUR, 60, 1)
+
+_INSTANT = ["product_id", "store_location", "_second"]
 
 
 def with_trailing_totals(
@@ -31,59 +42,95 @@ def with_trailing_totals(
     """Add, under each given name, the total of that non-null measure over the row's window.
 
     `per_product` measures are totalled over the row's product in all stores, `per_store` measures over
-    its product in its own store. Ordinary products cost one shuffle; hot ones are split by the hour.
+    its product in its own store. The rows are shuffled once.
     """
-    scopes = [(["product_id"], list(per_product)), (["product_id", "store_location"], list(per_store))]
     measured = rows.withColumns({"_second": F.unix_seconds("timestamp"), **per_product, **per_store})
-    is_hot = hot_key_filter(rows, "product_id", min_hot_rows)
-    if is_hot is None:
-        return _window_totals(measured, scopes).drop("_second")
-    ordinary = _window_totals(measured.where(~is_hot), scopes)
-    return ordinary.unionByName(_split_totals(measured.where(is_hot), scopes)).drop("_second")
+    lanes = [f"product_id, pmod(_second, {WINDOW_SECONDS}) DIV {length}" for length in _SLOT_SECONDS]
+    too_large = hot_key_filters(measured, ["product_id", *lanes], min_hot_rows)
+    if not too_large:
+        return _window_totals(measured, ["product_id"], per_product, per_store).drop("_second")
+
+    slot_length = F.lit(None).cast("int")
+    for is_cut, length in reversed(list(zip(too_large, _SLOT_SECONDS))):
+        slot_length = F.when(is_cut, F.coalesce(slot_length, F.lit(length)))
+    if len(too_large) <= len(_SLOT_SECONDS):
+        return _lane_totals(measured, slot_length, per_product, per_store).drop("_second")
+    return _pile_totals(measured, too_large[-1], slot_length, per_product, per_store).drop("_second")
 
 
-def _total_up_to(measure: str, keys: Sequence[str], clock: str, back: int) -> Column:
-    """The measure's total over the rows whose clock is at least `back` behind the current row's."""
-    frame = Window.partitionBy(*keys).orderBy(clock).rangeBetween(Window.unboundedPreceding, -back)
-    return F.coalesce(F.sum(measure).over(frame), F.lit(0))
+def _total_up_to(measure: str, keys: Sequence[str], seconds_back: int) -> str:
+    """SQL for the measure's total over the rows that are at least so many seconds older than the current one."""
+    frame = f"ORDER BY _second RANGE BETWEEN UNBOUNDED PRECEDING AND {seconds_back} PRECEDING"
+    return f"coalesce(sum({measure}) OVER (PARTITION BY {', '.join(keys)} {frame}), 0)"
 
 
-def _window_totals(rows: DataFrame, scopes: _Scopes) -> DataFrame:
-    # Undated rows sort first and are peers in both frames: they cancel out for dated rows, and
-    # keep their own total by subtracting nothing.
-    is_dated = F.col("_second").isNotNull()
-    for keys, measures in scopes:
+def _window_totals(
+    rows: DataFrame, keys: Sequence[str], per_product: Sequence[str], per_store: Sequence[str]
+) -> DataFrame:
+    # One shuffle serves both scopes. With the stores first, the second sort only has to merge their runs.
+    rows = rows.repartition(*keys)
+    for scope, measures in ([*keys, "store_location"], per_store), (keys, per_product):
         totals = {}
         for name in measures:
-            expired = F.when(is_dated, _total_up_to(name, keys, "_second", WINDOW_SECONDS + 1)).otherwise(0)
-            totals[name] = _total_up_to(name, keys, "_second", 0) - expired
+            # Undated rows sort first and are peers in both frames: they cancel out for dated rows, and
+            # keep their own total by subtracting nothing.
+            so_far, expired = _total_up_to(name, scope, 0), _total_up_to(name, scope, WINDOW_SECONDS + 1)
+            totals[name] = F.expr(f"{so_far} - if(_second IS NULL, 0, {expired})")
         rows = rows.withColumns(totals)
     return rows
 
 
-def _split_totals(rows: DataFrame, scopes: _Scopes) -> DataFrame:
-    """The same totals, without ever sorting a product's rows in one task.
+def _lane_totals(
+    rows: DataFrame, slot_length: Column, per_product: Sequence[str], per_store: Sequence[str]
+) -> DataFrame:
+    """The same totals, lane by lane. Products with a null `slot_length` stay whole."""
+    slotted = rows.withColumn("_slot", F.col("_second") - F.pmod("_second", slot_length))
+    both = slotted.withColumn("_is_row", F.lit(True)).unionByName(
+        _middles(slotted, per_product, per_store), allowMissingColumns=True
+    )
+    lanes = both.withColumn("_lane", F.pmod("_slot", F.lit(WINDOW_SECONDS)))
+    totals = _window_totals(lanes, ["product_id", "_lane"], per_product, per_store)
+    return totals.where("_is_row").select(rows.columns)
+
+
+def _middles(slotted: DataFrame, per_product: Sequence[str], per_store: Sequence[str]) -> DataFrame:
+    """For each slot, the totals of the whole slots within its windows: a row for the product and one per store.
 
-    Rows are first reduced to one per store and second. A window is then the whole hours inside it,
-    taken from hourly totals, plus parts of its first and last hour. Those two hours lie exactly 30
-    days apart, so they meet in one of 720 lanes, and a window over that lane alone sees just them.
+    Dated one second before the slot, they are in all of its windows and in none of the lane's next slot.
     """
-    place = ["product_id", "store_location"]
-    measures = [name for _, names in scopes for name in names]
-    sums = [F.sum(name).alias(name) for name in measures]
-    hour = F.floor(F.col("_second") / SECONDS_PER_HOUR)
-    seconds = rows.groupBy(*place, "_second").agg(*sums).withColumn("_hour", hour)
-
-    lanes = seconds.withColumn("_lane", F.pmod("_hour", F.lit(_WINDOW_HOURS)))
-    edges = _window_totals(lanes, [([*keys, "_lane"], names) for keys, names in scopes])
-
-    hours = seconds.groupBy(*place, "_hour").agg(*sums)
-    inner = [
-        (_total_up_to(name, keys, "_hour", 1) - _total_up_to(name, keys, "_hour", _WINDOW_HOURS)).alias(f"_in{name}")
-        for keys, names in scopes
-        for name in names
-    ]
-    totals = lookup(edges, hours.select(*place, "_hour", *inner), [*place, "_hour"], "inner").select(
-        *place, "_second", *[(F.col(name) + F.col(f"_in{name}")).alias(name) for name in measures]
+    product_slot, store_slot = ["product_id", "_slot"], ["product_id", "_slot", "store_location"]
+    slots = (
+        slotted.where(F.col("_slot").isNotNull())
+        .groupingSets([product_slot, store_slot], *store_slot)
+        .agg(
+            (F.grouping("store_location") == 1).alias("_is_product"),
+            *[F.sum(name).alias(name) for name in (*per_product, *per_store)],
+        )
+        .withColumn("_second", F.col("_slot") - 1)
     )
-    return lookup(rows.drop(*measures), totals, [*place, "_second"])
+    keys, middles = ["product_id", "store_location", "_is_product"], []
+    for applies, measures in ("_is_product", per_product), ("NOT _is_product", per_store):
+        for name in measures:
+            between = f"{_total_up_to(name, keys, 1)} - {_total_up_to(name, keys, WINDOW_SECONDS)}"
+            middles.append(f"if({applies}, {between}, 0) AS {name}")
+    return slots.selectExpr(*_INSTANT, "_slot", *middles)
+
+
+def _pile_totals(
+    rows: DataFrame, is_piled: Column, slot_length: Column, per_product: Sequence[str], per_store: Sequence[str]
+) -> DataFrame:
+    """The same totals where a single second is too large for one task, as with masses of copies or undated rows.
+
+    The rows of one second and store have the same totals, so one row stands in for them all.
+    """
+    measures = [*per_product, *per_store]
+    piles = rows.where(is_piled)
+    stand_ins = materialize(piles.groupBy(_INSTANT).agg(*[F.sum(name).alias(name) for name in measures]))
+    thinned = rows.where(~is_piled).unionByName(stand_ins, allowMissingColumns=True)
+
+    def totals_of(part: DataFrame) -> DataFrame:
+        return _lane_totals(part, slot_length, per_product, per_store)
+
+    of_stand_ins = totals_of(thinned.where(slot_length.isNotNull())).where(is_piled).select(*_INSTANT, *measures)
+    of_piles = lookup(piles.drop(*measures), materialize(of_stand_ins), _INSTANT)
+    return totals_of(thinned).where(~is_piled).unionByName(of_piles)
