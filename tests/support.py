@@ -87,6 +87,16 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
         return database.sql(statement).to_arrow_table()
 
 
+def write_exports(data_dir: str, folder: Path, condition: str = "true") -> int:
+    """Write out the CSV files that a data folder holds as lines. Returns the number of lines after the headers."""
+    folder.mkdir(exist_ok=True)
+    by_file = f"SELECT file_name, list(line ORDER BY line_no) AS lines FROM transaction_csv_lines WHERE {condition}"
+    exports = records(run_sql(f"{by_file} GROUP BY file_name", data_dir))
+    for export in exports:
+        (folder / export["file_name"]).write_text("\n".join(export["lines"]) + "\n", encoding="utf-8")
+    return sum(len(export["lines"]) - 1 for export in exports)
+
+
 def records(rows: DataFrame | pa.Table) -> list[dict]:
     """The rows as dictionaries. Unlike `collect`, this gives times in UTC."""
     return (rows.toArrow() if isinstance(rows, DataFrame) else rows).to_pylist()

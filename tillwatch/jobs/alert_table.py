@@ -5,48 +5,55 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, TimestampType
 
 from tillwatch.functions.outcomes import has_id
-from tillwatch.jobs.upserts import new_delivery_id
 from tillwatch.operators.alerts import of_last_review, with_reviews
-from tillwatch.schemas import schema_of
-from tillwatch.sources.partitioned import Rewrite, UpdatableTable, by_hash
+from tillwatch.schemas import REVIEW, schema_of
+from tillwatch.sources.partitioned import Rewrite, UpdatableTable, by_hash, new_update_id
+from tillwatch.sources.scratch import materialize, scratch_scope
+from tillwatch.sources.small_tables import small_table
 from tillwatch.sources.warehouse import Warehouse
 
+_TABLE = "alert_status"
+_REVIEW_LOG = "review_log"
+
 _ALERT = schema_of(transaction_id=StringType(), alert_rows=LongType(), max_fraud_prob=DoubleType())
 _LAST_REVIEW = schema_of(reviewed_at=TimestampType(), reviewer=StringType(), verdict=StringType())
 _SCHEMA = schema_of(_ALERT, schema_of(status=StringType(), reviews=LongType()), _LAST_REVIEW)
 
 
 class AlertTable:
-    """Opens the stored table, or creates it from the alerts with all of them open."""
+    """The stored table with the given alerts in it. Alerts from earlier runs stay listed, and all keep their reviews."""
 
     def __init__(self, warehouse: Warehouse, alerts: DataFrame):
         self._warehouse = warehouse
+        per_id = (
+            alerts.where(has_id())
+            .groupBy("transaction_id")
+            .agg(F.count("*").alias("alert_rows"), F.max("fraud_prob").alias("max_fraud_prob"))
+        )
+        existed = warehouse.exists(_TABLE)
         layout = by_hash("transaction_id", warehouse.key_buckets)
-        self._table = UpdatableTable(warehouse, "alert_status", _SCHEMA, layout, lambda: _all_open(alerts))
+        self._table = UpdatableTable(warehouse, _TABLE, _SCHEMA, layout, initial=lambda: self._with_status(per_id))
+        if existed:
+            with scratch_scope(warehouse.spark):
+                self._table.update(new_update_id(), lambda: self._upsert(materialize(per_id)))
 
     def read(self) -> DataFrame:
         return self._table.read()
 
     def merge_reviews(self, reviews: DataFrame) -> None:
         """Take in a delivery of reviews. All reviews are kept, so repeats and their order make no difference."""
-        all_reviews = self._warehouse.append_new("review_log", reviews, "review_id")
-
-        def plan() -> Rewrite:
-            partitions = self._table.partitions_of(reviews)
-            alerts = self._table.read(partitions).select(_ALERT.names)
-            summary = F.count("*").alias("reviews"), *map(of_last_review, _LAST_REVIEW.names)
-            status = F.when(F.col("reviews") > 0, "reviewed").otherwise("open")
-            reviewed = with_reviews(alerts, all_reviews, *summary).fillna({"reviews": 0})
-            return partitions, reviewed.withColumn("status", status)
-
-        self._table.update(new_delivery_id(), plan)
-
-
-def _all_open(alerts: DataFrame) -> DataFrame:
-    return (
-        alerts.where(has_id())
-        .groupBy("transaction_id")
-        .agg(F.count("*").alias("alert_rows"), F.max("fraud_prob").alias("max_fraud_prob"))
-        .withColumns({"status": F.lit("open"), "reviews": F.lit(0).cast("long")})
-        .withColumns({field.name: F.lit(None).cast(field.dataType) for field in _LAST_REVIEW})
-    )
+        self._warehouse.append_new(_REVIEW_LOG, reviews, "review_id")
+        partitions = self._table.partitions_of(reviews)
+        self._table.update(new_update_id(), lambda: (partitions, self._with_status(self._table.read(partitions))))
+
+    def _upsert(self, alerts: DataFrame) -> Rewrite:
+        partitions = self._table.partitions_of(alerts)
+        others = self._table.read(partitions).join(alerts, "transaction_id", "left_anti").select(_ALERT.names)
+        return partitions, self._with_status(others.unionByName(alerts))
+
+    def _with_status(self, alerts: DataFrame) -> DataFrame:
+        warehouse = self._warehouse
+        reviews = warehouse.read(_REVIEW_LOG) if warehouse.exists(_REVIEW_LOG) else small_table(warehouse.spark, [], REVIEW)
+        summary = F.count("*").alias("reviews"), *map(of_last_review, _LAST_REVIEW.names)
+        reviewed = with_reviews(alerts.select(_ALERT.names), reviews, *summary).fillna({"reviews": 0})
+        return reviewed.withColumn("status", F.when(F.col("reviews") > 0, "reviewed").otherwise("open"))

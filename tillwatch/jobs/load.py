@@ -4,25 +4,36 @@ import logging
 
 from tillwatch.jobs.steps import Outcome
 from tillwatch.operators.csv_lines import good_rows, parse_lines, rejected_lines
-from tillwatch.sources.csv_files import read_lines
+from tillwatch.schemas import TRANSACTION
+from tillwatch.sources.csv_files import read_inferred, read_lines
 from tillwatch.sources.scratch import materialize, scratch_scope
 from tillwatch.sources.warehouse import REJECTED_LINES, TRANSACTIONS, Warehouse
 
 logger = logging.getLogger(__name__)
 
 
-def load_if_missing(warehouse: Warehouse, csv_path: str) -> Outcome:
-    """Create the transactions table from CSV files, unless it exists. Bad lines go to a table of their own."""
+def load_if_missing(warehouse: Warehouse, csv_path: str, infer_schema: bool = False) -> Outcome:
+    """Create the transactions table from CSV files with a header, unless it exists.
+
+    Lines that don't fit the declared schema go to a table of their own. With `infer_schema`, the files may
+    have more columns, another order or other number and time formats, but a single bad line fails the load.
+    """
     reused = warehouse.exists(TRANSACTIONS)
-    if not reused:
-        with scratch_scope(warehouse.spark):
-            parsed = materialize(parse_lines(read_lines(warehouse.spark, csv_path)))
-            # The transactions come last: once they exist, the load counts as done.
-            rejected = warehouse.replace(REJECTED_LINES, rejected_lines(parsed))
-            warehouse.replace(TRANSACTIONS, good_rows(parsed).drop("file_name"))
-        logger.info("set %d bad lines aside in %s", rejected.count(), warehouse.qualified(REJECTED_LINES))
+    if not reused and infer_schema:
+        warehouse.replace(TRANSACTIONS, read_inferred(warehouse.spark, csv_path, TRANSACTION))
+    elif not reused:
+        _load_declared(warehouse, csv_path)
     table = warehouse.read(TRANSACTIONS)
     rows = table.count()
     action = "found" if reused else "loaded"
     logger.info("%s %s: %d rows, %d columns", action, warehouse.qualified(TRANSACTIONS), rows, len(table.columns))
     return Outcome(reused, rows)
+
+
+def _load_declared(warehouse: Warehouse, csv_path: str) -> None:
+    with scratch_scope(warehouse.spark):
+        parsed = materialize(parse_lines(read_lines(warehouse.spark, csv_path)))
+        # The transactions come last: once they exist, the load counts as done.
+        rejected = warehouse.replace(REJECTED_LINES, rejected_lines(parsed))
+        warehouse.replace(TRANSACTIONS, good_rows(parsed).drop("file_name"))
+    logger.info("set %d bad lines aside in %s", rejected.count(), warehouse.qualified(REJECTED_LINES))

@@ -4,8 +4,6 @@ Deliveries may be repeated, interrupted or out of order: the table always ends u
 built from scratch with the last message of each id.
 """
 
-import uuid
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
@@ -17,7 +15,7 @@ from tillwatch.operators.features import revise_features, with_features
 from tillwatch.operators.feed import before_any_message, find_changes
 from tillwatch.operators.scoring import RiskScorer
 from tillwatch.operators.trailing import WINDOW_SECONDS
-from tillwatch.sources.partitioned import Layout, Rewrite, UpdatableTable, by_hash, by_period
+from tillwatch.sources.partitioned import Layout, Rewrite, UpdatableTable, by_hash, by_period, new_update_id
 from tillwatch.sources.scratch import scratch_scope
 from tillwatch.sources.warehouse import Warehouse
 
@@ -27,10 +25,6 @@ def transaction_layout(warehouse: Warehouse) -> Layout:
     return by_period(utc_day("timestamp"), warehouse.partition_days) | by_hash("product_id", warehouse.key_buckets)
 
 
-def new_delivery_id() -> str:
-    return f"delivery-{uuid.uuid4().hex}"
-
-
 def merge_into_transactions(warehouse: Warehouse, history: DataFrame, messages: DataFrame) -> DataFrame:
     """Upsert messages into the stored copy of the history, and return it. Those without an id are set aside."""
     table = UpdatableTable(
@@ -48,7 +42,7 @@ def merge_into_transactions(warehouse: Warehouse, history: DataFrame, messages:
 
     warehouse.append_new("unmerged_messages", messages.where(~has_id()), "feed_id")
     with scratch_scope(warehouse.spark):
-        table.update(new_delivery_id(), plan)
+        table.update(new_update_id(), plan)
     return table.read()
 
 

@@ -91,7 +91,6 @@ class AnomalyModel:
         cluster = F.array_position(constant_array(self.centroid_ids, "long"), F.col("centroid_id")) - 1
         helpers = {
             "_parameters": constant_array([float(parameter) for parameter, _ in slots], "double"),
-            "_terms": constant_array([term for _, term in slots], "string"),
             "_first": cluster.cast("int") * self.encoding.slot_count,
         }
 
@@ -101,17 +100,11 @@ class AnomalyModel:
             for number, slot in zip(self.encoding.numbers, number_slots)
         ]
         squares += [f"_parameters[_first + {slot}]" for slot in category_slots]
-        candidates = [
-            f"(-{square} AS rank, _terms[_first + {slot}] AS term)"
-            for square, slot in zip(squares, number_slots + category_slots)
-        ]
-        widest = F.expr(f"array_min(array({', '.join(candidates)}))")
-        found = {
-            "anomaly_term": F.col("_widest.term"),
-            "anomaly_share": F.try_divide(-F.col("_widest.rank"), F.col("anomaly_score") ** 2),
-        }
-        explained = self.encoding.encode(scored, **helpers).withColumn("_widest", widest).withColumns(found)
-        return explained.drop(*self.encoding.columns, *helpers, "_widest")
+        return self.encoding.with_greatest(self.encoding.encode(scored, **helpers), squares, "_first").select(
+            *scored.columns,
+            constant_array([term for _, term in slots], "string")[F.col("_slot")].alias("anomaly_term"),
+            F.try_divide("_greatest", F.col("anomaly_score") ** 2).alias("anomaly_share"),
+        )
 
 
 def with_nearest_centroid(encoded: DataFrame, encoding: Encoding, centroids: int) -> DataFrame:

@@ -7,6 +7,7 @@ and 0 otherwise. Any other term names a numeric column, which is standardised; n
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
@@ -155,6 +156,21 @@ class Encoding:
             rows, columns[category.encoded] = category.locate(rows)
         return rows.withColumns(columns | more_columns)
 
+    def with_greatest(self, encoded: DataFrame, amounts: Sequence[str], first: str = "0") -> DataFrame:
+        """Add `_greatest`, the greatest of one SQL amount per number and category, and the row's `_slot` for it.
+
+        Of equal amounts, the one whose term comes first by code point wins. The intercept takes no part.
+        """
+        names = [number.column for number in self.numbers] + [f"{category.column}=" for category in self.categories]
+        by_name = sorted(part for part in zip(names, amounts, chain(*self.slots_sql())) if part[0] != INTERCEPT)
+        return encoded.selectExpr(
+            "*",
+            f"cast(array({', '.join(amount for _, amount, _ in by_name)}) AS array<double>) AS _amounts",
+            f"cast(array({', '.join(slot for _, _, slot in by_name)}) AS array<int>) AS _slots",
+            "array_max(_amounts) AS _greatest",
+            f"{first} + _slots[int(array_position(_amounts, _greatest)) - 1] AS _slot",
+        )
+
     def to_points(self, encoded: Sequence[Row]) -> np.ndarray:
         """A few encoded rows as a matrix with a column for each term."""
         parts = [np.array([[row[number.encoded] for number in self.numbers] for row in encoded])]

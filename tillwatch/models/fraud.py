@@ -59,23 +59,18 @@ class FraudModel:
 
         Both are null if no input raises it. Of equal contributions, the first term by code point wins.
         """
-        terms = [F.lit(number.column) for number in self.encoding.numbers]
-        terms += [F.concat(F.lit(f"{category.column}="), category.column) for category in self.encoding.categories]
-        candidates = [
-            F.when((amount > 0) & (term != INTERCEPT), F.struct((-amount).alias("rank"), term.alias("term")))
-            for amount, term in zip(map(F.expr, _contributions_sql(self.encoding)), terms)
-        ]
-        ranked = self._encode(rows).withColumn("_best", F.array_min(F.array(*candidates)))
-        found = {"fraud_term": F.col("_best.term"), "fraud_contribution": -F.col("_best.rank")}
-        return ranked.withColumns(found).drop("_best", *self._added)
+        terms = [number.column for number in self.encoding.numbers]
+        terms += [term for category in self.encoding.categories for term in (None, *category.terms)]
+        raises = F.col("_greatest") > 0
+        return self.encoding.with_greatest(self._encode(rows), _contributions_sql(self.encoding)).select(
+            *rows.columns,
+            F.when(raises, constant_array(terms, "string")[F.col("_slot")]).alias("fraud_term"),
+            F.when(raises, F.col("_greatest")).alias("fraud_contribution"),
+        )
 
     def _encode(self, rows: DataFrame) -> DataFrame:
         return self.encoding.encode(rows, _parameters=constant_array(self.parameters, "double"))
 
-    @property
-    def _added(self) -> list[str]:
-        return [*self.encoding.columns, "_parameters"]
-
 
 def logit_sql(encoding: Encoding) -> str:
     """The log odds of fraud for an encoded row that carries a model's `_parameters`."""

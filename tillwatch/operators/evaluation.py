@@ -81,6 +81,28 @@ def approximate_auc(scored: DataFrame, key: str) -> DataFrame:
     )
 
 
+def calibration(scored: DataFrame, bands: int) -> DataFrame:
+    """Predicted against known fraud in equal bands of probability; bands without labelled rows are left out.
+
+    `excess_sigmas` is the surplus of frauds over the predicted number, in standard deviations of pure chance.
+    """
+    prob, band = F.col("fraud_prob"), F.col("band")
+    return (
+        scored.where(is_labeled())
+        .withColumn("band", F.least(F.floor(prob * bands), F.lit(bands - 1)).cast("int"))
+        .groupBy(band)
+        .agg(
+            (band / bands).alias("band_start"),
+            ((band + 1) / bands).alias("band_end"),
+            F.count("*").alias("labeled"),
+            F.count_if(is_fraud()).alias("frauds"),
+            F.avg(prob).alias("avg_fraud_prob"),
+            fraud_rate().alias("fraud_rate"),
+            F.try_divide(F.sum(F.col("fraud_flag") - prob), F.sqrt(F.sum(prob * (1 - prob)))).alias("excess_sigmas"),
+        )
+    )
+
+
 def fraud_by_label(scored: DataFrame) -> DataFrame:
     """How much known fraud each of the at most five combinations of hybrid label and risk bucket holds."""
     groups = scored.groupBy("hybrid_risk_label", "risk_bucket").agg(

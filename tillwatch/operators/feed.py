@@ -55,16 +55,18 @@ def find_changes(stored: DataFrame, messages: DataFrame) -> Changes:
     A stored row remembers the message it came from. One that is no newer changes nothing, so
     deliveries can be repeated and can come in any order. `stored` is scanned once, for five columns.
     """
-    latest = materialize(last_messages(messages))
+    offers = messages.where(has_id()).groupBy("transaction_id").agg(F.max(arrival()).alias("_offered"))
     is_outdated = F.col("feed_id").isNull() | (arrival() < F.col("_offered"))
     matches = materialize(
-        stored.join(latest.select("transaction_id", arrival().alias("_offered")), "transaction_id")
+        lookup(stored.where(has_id()), offers, ["transaction_id"], "inner")
         .select("transaction_id", "product_id", "timestamp", is_outdated.alias("_is_outdated"))
         .distinct()
     )
-    added = (
-        latest.join(matches.select("transaction_id", "_is_outdated").distinct(), "transaction_id", "left")
+    added = materialize(
+        last_messages(messages)
+        .join(matches.select("transaction_id", "_is_outdated").distinct(), "transaction_id", "left")
         .withColumn("origin", F.when(F.isnull("_is_outdated"), INSERTED).when(F.col("_is_outdated"), UPDATED))
         .where(F.col("origin").isNotNull())
+        .select(MERGED_TRANSACTION.names)
     )
-    return Changes(added.select(MERGED_TRANSACTION.names), matches.where("_is_outdated").drop("_is_outdated"))
+    return Changes(added, matches.where("_is_outdated").drop("_is_outdated"))

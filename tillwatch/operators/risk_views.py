@@ -48,20 +48,31 @@ def rank_stores(totals: DataFrame) -> DataFrame:
     ).orderBy(F.desc("avg_fraud_prob"), F.desc("avg_anomaly_score"))
 
 
-def rank_products(scored: DataFrame, rules: RiskRules = DEFAULT_RULES) -> DataFrame:
-    """Each product's scores, and its rank by the share of its transactions that are flagged."""
-    products = (
+def product_totals(scored: DataFrame, rules: RiskRules = DEFAULT_RULES) -> DataFrame:
+    """Counts and scores per product, in a form in which those of several batches can be combined."""
+    return (
         scored.where(F.col("product_id").isNotNull())
         .groupBy("product_id")
         .agg(
             F.count("*").alias("transactions"),
-            F.avg("fraud_prob").alias("avg_fraud_prob"),
+            F.sum("fraud_prob").alias("total_fraud_prob"),
             F.max("anomaly_score").alias("max_anomaly_score"),
             F.count_if(rules.is_flagged()).alias("flagged_txns"),
-            share(rules.is_flagged()).alias("flagged_share"),
         )
     )
-    return with_descending_rank(materialize(products), "risk_rank", "flagged_share")
+
+
+def rank_products(totals: DataFrame) -> DataFrame:
+    """Each product's scores and its rank by the share of its transactions that are flagged, from stored totals."""
+    products = totals.select(
+        "product_id",
+        "transactions",
+        (F.col("total_fraud_prob") / F.col("transactions")).alias("avg_fraud_prob"),
+        "max_anomaly_score",
+        "flagged_txns",
+        (F.col("flagged_txns") / F.col("transactions")).alias("flagged_share"),
+    )
+    return with_descending_rank(products, "risk_rank", "flagged_share")
 
 
 def return_hotspots(scored: DataFrame, top: int, rules: RiskRules = DEFAULT_RULES) -> DataFrame:

@@ -14,6 +14,11 @@ def evaluate_fraud_model(spark: SparkSession, data_dir: str, rules: RiskRules =
     return evaluation.classifier_metrics(inputs.fraud_scored(spark, data_dir), rules=rules)
 
 
+def fraud_model_calibration(spark: SparkSession, data_dir: str, bands: int = 10) -> DataFrame:
+    """Whether a fraud probability of 0.7 means fraud seven times in ten, which limits on it take for granted."""
+    return evaluation.calibration(inputs.fraud_scored(spark, data_dir), bands)
+
+
 def fraud_auc_by_store_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """The classifier's ROC AUC in each store, to within 0.001. A low one marks a store that it doesn't understand."""
     return evaluation.approximate_auc(inputs.fraud_scored(spark, data_dir), "store_location")

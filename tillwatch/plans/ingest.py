@@ -22,10 +22,12 @@ def detect_csv_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     return detect_column_types(read_table(spark, data_dir, "transaction_csv_lines"))
 
 
-def load_transactions(spark: SparkSession, csv_path: str, warehouse: Warehouse | None = None) -> DataFrame:
+def load_transactions(
+    spark: SparkSession, csv_path: str, warehouse: Warehouse | None = None, infer_schema: bool = False
+) -> DataFrame:
     """Load CSV files into the `transactions` table unless it exists; bad lines go to `rejected_lines`."""
     warehouse = warehouse or Warehouse.temporary(spark)
-    load_if_missing(warehouse, csv_path)
+    load_if_missing(warehouse, csv_path, infer_schema)
     return warehouse.read(TRANSACTIONS)
 
 

@@ -7,7 +7,7 @@ from tillwatch.plans import inputs
 from tillwatch.schemas import TRANSACTION_COLUMNS, WINDOW_FEATURES
 from tillwatch.sources.tables import stream_table
 from tillwatch.sources.warehouse import Warehouse
-from tillwatch.streaming import bursts, defects, ingest, learning, reviews, risk
+from tillwatch.streaming import bursts, defects, health, ingest, learning, reviews, risk
 from tillwatch.streaming.runner import CATCH_UP, Pace
 
 
@@ -25,6 +25,13 @@ def stream_dedupe_feed(
     return ingest.keep_first_messages(_feed(spark, data_dir, pace), warehouse or Warehouse.temporary(spark), pace)
 
 
+def stream_feed_health(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, pace: Pace = CATCH_UP
+) -> DataFrame:
+    """Messages, broken messages and the longest lag per store and hour, to tell a quiet store from a failing one."""
+    return health.track_feed_health(_feed(spark, data_dir, pace), warehouse or Warehouse.temporary(spark), pace)
+
+
 def stream_features(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
@@ -60,6 +67,19 @@ def stream_store_risk(
     return risk.track_store_risk(feed, history, scorer, warehouse or Warehouse.temporary(spark), pace)
 
 
+def stream_product_risk(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    pace: Pace = CATCH_UP,
+    rules: RiskRules = DEFAULT_RULES,
+) -> DataFrame:
+    """The ranking of `product_risk` for the transactions of the feed, updated as they come in."""
+    feed, history = _feed(spark, data_dir, pace), inputs.history(spark, data_dir)
+    scorer = inputs.scorer(spark, data_dir, rules)
+    return risk.track_product_risk(feed, history, scorer, warehouse or Warehouse.temporary(spark), pace)
+
+
 def monitor_risk_job(
     spark: SparkSession,
     data_dir: str,

@@ -6,6 +6,7 @@ from tillwatch.functions.risk import DEFAULT_RULES, RiskRules
 from tillwatch.operators import returns, risk_views
 from tillwatch.operators.audits import RETURN_FRAUD, findings_by_product_store
 from tillwatch.plans import inputs
+from tillwatch.sources.scratch import materialize
 
 
 def store_risk(spark: SparkSession, data_dir: str, rules: RiskRules = DEFAULT_RULES) -> DataFrame:
@@ -15,7 +16,8 @@ def store_risk(spark: SparkSession, data_dir: str, rules: RiskRules = DEFAULT_RU
 
 def product_risk(spark: SparkSession, data_dir: str, rules: RiskRules = DEFAULT_RULES) -> DataFrame:
     """Every product's scores, ranked by the share of its transactions that either model flags."""
-    return risk_views.rank_products(inputs.scored(spark, data_dir, rules), rules)
+    totals = risk_views.product_totals(inputs.scored(spark, data_dir, rules), rules)
+    return risk_views.rank_products(materialize(totals))
 
 
 def risk_trend(spark: SparkSession, data_dir: str, rules: RiskRules = DEFAULT_RULES) -> DataFrame:

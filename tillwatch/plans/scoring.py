@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.risk import DEFAULT_RULES, RiskRules
 from tillwatch.jobs.risk import RiskJob, score_with
-from tillwatch.jobs.upserts import FeatureTable, new_delivery_id
+from tillwatch.jobs.upserts import FeatureTable
 from tillwatch.models.kmeans import NUM_CLUSTERS
 from tillwatch.operators.audits import with_findings
 from tillwatch.operators.scoring import anomaly_table, combine_by_id, with_fraud_prob, with_prediction
 from tillwatch.plans import inputs
 from tillwatch.schemas import FEATURE_TABLE_COLUMNS, PREDICTION_COLUMNS, TRANSACTION_COLUMNS, WINDOW_FEATURES
+from tillwatch.sources.partitioned import new_update_id
 from tillwatch.sources.tables import read_table
 from tillwatch.sources.warehouse import FEATURES, HYBRID_DETECTION, KMEANS_SCORED, Warehouse
 
@@ -118,7 +119,7 @@ def refresh_risk_table(
     warehouse = warehouse or Warehouse.temporary(spark)
     scorer = inputs.scorer(spark, data_dir, rules)
     table = FeatureTable(warehouse, "scored_transactions", inputs.history(spark, data_dir), scorer)
-    delivery = new_delivery_id()
+    delivery = new_update_id()
     partitions = table.merge(delivery, read_table(spark, data_dir, "transaction_feed"))
     revised = table.read(partitions).where(F.col("revised_by") == delivery)
     return revised.select(

@@ -13,6 +13,7 @@ _DIALECT = {
     "header": True,
     "encoding": "UTF-8",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
@@ -45,6 +46,15 @@ def _with_file_name(lines: DataFrame) -> DataFrame:
     return lines.select(name.alias("file_name"), "line")
 
 
+def read_inferred(spark: SparkSession, path: str, required: StructType) -> DataFrame:
+    """The columns that the files' header names, with inferred types. The required ones get their declared types."""
+    options = {"header": True, "escape": '"', "timeZone": "UTC", "mode": "FAILFAST", "enforceSchema": False}
+    inferred = spark.read.options(**options, inferSchema=True).csv(path).schema
+    schema = StructType([required[field.name] if field.name in required.names else field for field in inferred])
+    others = [name for name in schema.names if name not in required.names]
+    return spark.read.schema(schema).options(**options).csv(path).select(*required.names, *others)
+
+
 def write_csv(rows: DataFrame, folder: str) -> None:
     """Write the rows in their order, replacing an earlier export. Null is an empty field, and empty text is `""`."""
     rows.write.options(**_DIALECT, maxRecordsPerFile=_ROWS_PER_FILE).csv(folder, mode="overwrite")

@@ -5,6 +5,7 @@ does after a failure, leaves the same rows as writing it once.
 """
 
 import json
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -35,7 +36,14 @@ def by_hash(key: str, buckets: int) -> Layout:
     return {f"bucket_of_{buckets}": F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")}
 
 
+def new_update_id() -> str:
+    """An id for an update that needs no protection from being repeated, because repeating it changes nothing."""
+    return f"delivery-{uuid.uuid4().hex}"
+
+
 class _PartitionedTable:
+    """Creates the table if it is missing, and makes sure that the catalog knows it and all its partitions."""
+
     def __init__(self, warehouse: Warehouse, name: str, schema: StructType, partition_columns: Sequence[str]):
         self._spark = warehouse.spark
         self._name = warehouse.qualified(name)

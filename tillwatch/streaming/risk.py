@@ -6,7 +6,7 @@ from pyspark.sql.types import DoubleType, LongType, StringType
 
 from tillwatch.jobs.upserts import FeatureTable, transaction_layout
 from tillwatch.operators.features import with_features_against
-from tillwatch.operators.risk_views import STORE_AND_CATEGORY, rank_stores, store_totals
+from tillwatch.operators.risk_views import STORE_AND_CATEGORY, product_totals, rank_products, rank_stores, store_totals
 from tillwatch.operators.scoring import RiskScorer
 from tillwatch.schemas import FEATURES, SCORES, TRANSACTION, schema_of
 from tillwatch.sources.partitioned import BatchLog, UpdatableTable, by_hash
@@ -24,6 +24,8 @@ _STORE_SUMS = schema_of(
     flagged_txns=LongType(),
 )
 _STORE_TOTALS = schema_of(schema_of(store_location=StringType(), product_category=StringType()), _STORE_SUMS)
+_PRODUCT_SUMS = schema_of(transactions=LongType(), total_fraud_prob=DoubleType(), flagged_txns=LongType())
+_PRODUCT_TOTALS = schema_of(schema_of(product_id=LongType()), _PRODUCT_SUMS, max_anomaly_score=DoubleType())
 
 
 def score_messages(
@@ -56,6 +58,24 @@ def track_store_risk(
     return rank_stores(totals.read())
 
 
+def track_product_risk(
+    feed: DataFrame, history: DataFrame, scorer: RiskScorer, warehouse: Warehouse, pace: Pace = CATCH_UP
+) -> DataFrame:
+    """Add each transaction's scores to the totals in `product_totals`. Returns the products with their risk rank."""
+    totals = UpdatableTable(warehouse, "product_totals", _PRODUCT_TOTALS, by_hash("product_id", warehouse.key_buckets))
+
+    def add_up(rows: DataFrame) -> DataFrame:
+        sums = [F.sum(name).alias(name) for name in _PRODUCT_SUMS.names]
+        return rows.groupBy("product_id").agg(*sums, F.max("max_anomaly_score").alias("max_anomaly_score"))
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        scored = scorer.score(with_features_against(batch, history))
+        totals.merge(batch_id, materialize(product_totals(scored, scorer.rules)), add_up)
+
+    follow(first_messages(feed), warehouse, "product_totals", handle, pace)
+    return rank_products(totals.read())
+
+
 def maintain_features(feed: DataFrame, history: DataFrame, warehouse: Warehouse, pace: Pace = CATCH_UP) -> DataFrame:
     """Keep `live_features` equal to the features of the history with the feed merged in."""
     features = FeatureTable(warehouse, "live_features", history)
