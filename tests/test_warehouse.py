@@ -1,3 +1,4 @@
+import os
 import shutil
 from dataclasses import replace
 from pathlib import Path
@@ -52,6 +53,12 @@ def test_tables_are_found_again_by_a_catalog_that_does_not_know_them(spark, ware
     assert ids(fresh.read("numbers")) == ids(by_tens(fresh).read()) == [-10, -5, 0, 5, 10, 15]
 
 
+def test_a_relative_location_means_one_folder_to_the_catalog_and_to_the_files(spark, warehouse, tmp_path):
+    relative = replace(warehouse, location=os.path.relpath(tmp_path / "two words"))
+    assert ids(relative.replace("plain", by_tens(relative).read())) == [-10, -5, 0, 5, 10, 15]
+    assert list((tmp_path / "two words" / "plain").glob("*.parquet"))
+
+
 def test_a_batch_written_again_replaces_itself(spark, warehouse):
     log = BatchLog(warehouse, "log", IDS)
     assert log.read().isEmpty() and log.last_batch_id() is None

@@ -17,6 +17,9 @@ ends of the window. What lies in between is summed beforehand and joins the lane
 """
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,6 +36,16 @@ _SLOT_SECONDS = (SECONDS_PER_DAY, SECONDS_PER_HOUR, 60, 1)
 _INSTANT = ["product_id", "store_location", "_second"]
 
 
+@dataclass(frozen=True)
+class _Measures:
+    per_product: tuple[str, ...]
+    per_store: tuple[str, ...]
+
+    @property
+    def all(self) -> tuple[str, ...]:
+        return self.per_product + self.per_store
+
+
 def with_trailing_totals(
     rows: DataFrame,
     per_product: Mapping[str, Column],
@@ -44,18 +57,24 @@ def with_trailing_totals(
     `per_product` measures are totalled over the row's product in all stores, `per_store` measures over
     its product in its own store. The rows are shuffled once.
     """
+    measures = _Measures(tuple(per_product), tuple(per_store))
     measured = rows.withColumns({"_second": F.unix_seconds("timestamp"), **per_product, **per_store})
     lanes = [f"product_id, pmod(_second, {WINDOW_SECONDS}) DIV {length}" for length in _SLOT_SECONDS]
     too_large = hot_key_filters(measured, ["product_id", *lanes], min_hot_rows)
     if not too_large:
-        return _window_totals(measured, ["product_id"], per_product, per_store).drop("_second")
+        return _window_totals(measured, ["product_id"], measures).drop("_second")
 
+    # Null for a product that stays whole, else the first length at which the row's lane is small enough.
     slot_length = F.lit(None).cast("int")
     for is_cut, length in reversed(list(zip(too_large, _SLOT_SECONDS))):
         slot_length = F.when(is_cut, F.coalesce(slot_length, F.lit(length)))
+    slotted = measured.withColumn("_slot", F.col("_second") - F.pmod("_second", slot_length))
+    slots = _slot_sums(slotted.where(too_large[0]), measures)
     if len(too_large) <= len(_SLOT_SECONDS):
-        return _lane_totals(measured, slot_length, per_product, per_store).drop("_second")
-    return _pile_totals(measured, too_large[-1], slot_length, per_product, per_store).drop("_second")
+        totals = _lane_totals(slotted, slots, measures)
+    else:
+        totals = _pile_totals(slotted, reduce(and_, too_large), materialize(slots), measures)
+    return totals.drop("_second", "_slot")
 
 
 def _total_up_to(measure: str, keys: Sequence[str], seconds_back: int) -> str:
@@ -64,14 +83,10 @@ def _total_up_to(measure: str, keys: Sequence[str], seconds_back: int) -> str:
     return f"coalesce(sum({measure}) OVER (PARTITION BY {', '.join(keys)} {frame}), 0)"
 
 
-def _window_totals(
-    rows: DataFrame, keys: Sequence[str], per_product: Sequence[str], per_store: Sequence[str]
-) -> DataFrame:
-    # One shuffle serves both scopes. With the stores first, the second sort only has to merge their runs.
-    rows = rows.repartition(*keys)
-    for scope, measures in ([*keys, "store_location"], per_store), (keys, per_product):
+def _window_totals(rows: DataFrame, keys: Sequence[str], measures: _Measures) -> DataFrame:
+    for scope, names in (keys, measures.per_product), ([*keys, "store_location"], measures.per_store):
         totals = {}
-        for name in measures:
+        for name in names:
             # Undated rows sort first and are peers in both frames: they cancel out for dated rows, and
             # keep their own total by subtracting nothing.
             so_far, expired = _total_up_to(name, scope, 0), _total_up_to(name, scope, WINDOW_SECONDS + 1)
@@ -80,57 +95,42 @@ def _window_totals(
     return rows
 
 
-def _lane_totals(
-    rows: DataFrame, slot_length: Column, per_product: Sequence[str], per_store: Sequence[str]
-) -> DataFrame:
-    """The same totals, lane by lane. Products with a null `slot_length` stay whole."""
-    slotted = rows.withColumn("_slot", F.col("_second") - F.pmod("_second", slot_length))
-    both = slotted.withColumn("_is_row", F.lit(True)).unionByName(
-        _middles(slotted, per_product, per_store), allowMissingColumns=True
+def _slot_sums(rows: DataFrame, measures: _Measures) -> DataFrame:
+    """The sums of each slot, in a row per store and in one for the whole product, which has `_is_product` set."""
+    of_product, of_store = ["product_id", "_slot"], ["product_id", "_slot", "store_location"]
+    return rows.groupingSets([of_product, of_store], *of_store).agg(
+        (F.grouping("store_location") == 1).alias("_is_product"), *[F.sum(name).alias(name) for name in measures.all]
     )
-    lanes = both.withColumn("_lane", F.pmod("_slot", F.lit(WINDOW_SECONDS)))
-    totals = _window_totals(lanes, ["product_id", "_lane"], per_product, per_store)
-    return totals.where("_is_row").select(rows.columns)
 
 
-def _middles(slotted: DataFrame, per_product: Sequence[str], per_store: Sequence[str]) -> DataFrame:
-    """For each slot, the totals of the whole slots within its windows: a row for the product and one per store.
+def _middles(slots: DataFrame, measures: _Measures) -> DataFrame:
+    """For each slot, the totals of the whole slots within its windows.
 
     Dated one second before the slot, they are in all of its windows and in none of the lane's next slot.
     """
-    product_slot, store_slot = ["product_id", "_slot"], ["product_id", "_slot", "store_location"]
-    slots = (
-        slotted.where(F.col("_slot").isNotNull())
-        .groupingSets([product_slot, store_slot], *store_slot)
-        .agg(
-            (F.grouping("store_location") == 1).alias("_is_product"),
-            *[F.sum(name).alias(name) for name in (*per_product, *per_store)],
-        )
-        .withColumn("_second", F.col("_slot") - 1)
-    )
     keys, middles = ["product_id", "store_location", "_is_product"], []
-    for applies, measures in ("_is_product", per_product), ("NOT _is_product", per_store):
-        for name in measures:
+    for applies, names in ("_is_product", measures.per_product), ("NOT _is_product", measures.per_store):
+        for name in names:
             between = f"{_total_up_to(name, keys, 1)} - {_total_up_to(name, keys, WINDOW_SECONDS)}"
             middles.append(f"if({applies}, {between}, 0) AS {name}")
-    return slots.selectExpr(*_INSTANT, "_slot", *middles)
+    dated = slots.where(F.col("_slot").isNotNull()).withColumn("_second", F.col("_slot") - 1)
+    return dated.selectExpr(*_INSTANT, "_slot", *middles)
 
 
-def _pile_totals(
-    rows: DataFrame, is_piled: Column, slot_length: Column, per_product: Sequence[str], per_store: Sequence[str]
-) -> DataFrame:
-    """The same totals where a single second is too large for one task, as with masses of copies or undated rows.
+def _lane_totals(rows: DataFrame, slots: DataFrame, measures: _Measures) -> DataFrame:
+    """The window totals, lane by lane. A product that has no slots is a single lane."""
+    both = rows.withColumn("_is_row", F.lit(True)).unionByName(_middles(slots, measures), allowMissingColumns=True)
+    lanes = both.withColumn("_lane", F.pmod("_slot", F.lit(WINDOW_SECONDS)))
+    return _window_totals(lanes, ["product_id", "_lane"], measures).where("_is_row").select(rows.columns)
 
-    The rows of one second and store have the same totals, so one row stands in for them all.
-    """
-    measures = [*per_product, *per_store]
-    piles = rows.where(is_piled)
-    stand_ins = materialize(piles.groupBy(_INSTANT).agg(*[F.sum(name).alias(name) for name in measures]))
-    thinned = rows.where(~is_piled).unionByName(stand_ins, allowMissingColumns=True)
 
-    def totals_of(part: DataFrame) -> DataFrame:
-        return _lane_totals(part, slot_length, per_product, per_store)
+def _pile_totals(rows: DataFrame, is_piled: Column, slots: DataFrame, measures: _Measures) -> DataFrame:
+    """The window totals where even a single second is too large, as with masses of copies or of undated rows.
 
-    of_stand_ins = totals_of(thinned.where(slot_length.isNotNull())).where(is_piled).select(*_INSTANT, *measures)
-    of_piles = lookup(piles.drop(*measures), materialize(of_stand_ins), _INSTANT)
-    return totals_of(thinned).where(~is_piled).unionByName(of_piles)
+    The rows of one second and store all have the same totals. So their sum goes through the lane in
+    their place, and they look the result up.
+    """
+    stand_ins = slots.where(~F.col("_is_product")).withColumn("_second", F.col("_slot")).where(is_piled)
+    of_stand_ins = materialize(_lane_totals(stand_ins, slots, measures).select(*_INSTANT, *measures.all))
+    of_piles = lookup(rows.where(is_piled).drop(*measures.all), of_stand_ins, _INSTANT)
+    return _lane_totals(rows.where(~is_piled), slots, measures).unionByName(of_piles)

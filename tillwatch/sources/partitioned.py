@@ -58,7 +58,8 @@ class _PartitionedTable:
         if files.read_text(self._spark, f"{self._journal}/partitioning") != partitioning:
             raise ValueError(f"{self._name} exists, but is not partitioned by {partitioning}")
         if is_new:
-            self._create()
+            self._fill()
+            warehouse.mark_complete(name)
 
         warehouse.create_namespace()
         if not self._spark.catalog.tableExists(self._name):
@@ -69,8 +70,8 @@ class _PartitionedTable:
             )
         self._spark.catalog.recoverPartitions(self._name)
 
-    def _create(self) -> None:
-        files.write_text(self._spark, f"{self._path}/_SUCCESS", "")
+    def _fill(self) -> None:
+        """Write the rows that a new table starts with, if any."""
 
     def _register(self, partitions: Sequence[str]) -> None:
         specs = " ".join(f"PARTITION ({partition.replace('/', ', ')})" for partition in partitions)
@@ -161,11 +162,9 @@ class UpdatableTable(_PartitionedTable):
     def _only(self, rows: DataFrame, partitions: Sequence[str]) -> DataFrame:
         return rows.where(self._folder().isin(list(partitions)))
 
-    def _create(self) -> None:
+    def _fill(self) -> None:
         if self._initial:
             self._write(self._initial().withColumns(self._layout), self._path)
-        else:
-            super()._create()
 
     def _write(self, rows: DataFrame, path: str) -> None:
         # Rebalancing gives each partition a few large files, and splits a big partition over several tasks.

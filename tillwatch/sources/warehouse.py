@@ -26,7 +26,7 @@ def _identifier(name: str) -> str:
     return name.lower()
 
 
-@dataclass(frozen=True)
+@dataclass
 class Warehouse:
     """A catalog namespace whose Parquet tables lie in sub-folders of `location`.
 
@@ -41,6 +41,10 @@ class Warehouse:
     partition_days: int = 30
     key_buckets: int = 4
 
+    def __post_init__(self) -> None:
+        # The catalog and the file system would each resolve a relative path in their own way.
+        self.location = files.absolute(self.spark, self.location)
+
     @classmethod
     def temporary(cls, spark: SparkSession) -> "Warehouse":
         """A new, empty warehouse in the scratch space, for a run whose tables nobody needs afterwards."""
@@ -64,6 +68,11 @@ class Warehouse:
         """True if the table was written to its end. What a failed write left behind doesn't count."""
         return files.exists(self.spark, f"{self.path(table)}/_SUCCESS")
 
+    def mark_complete(self, table: str) -> None:
+        """Leave the marker that `exists` looks for. Spark does so after a write, unless a cluster turns that off."""
+        if not self.exists(table):
+            files.write_text(self.spark, f"{self.path(table)}/_SUCCESS", "")
+
     def read(self, table: str) -> DataFrame:
         """All rows of a table. One that a session without a metastore has forgotten is registered again."""
         name, catalog = self.qualified(table), self.spark.catalog
@@ -78,6 +87,7 @@ class Warehouse:
         """Create or replace a table, and return it as stored."""
         self.create_namespace()
         rows.write.saveAsTable(self.qualified(table), format="parquet", mode="overwrite", path=self.path(table))
+        self.mark_complete(table)
         return self.spark.table(self.qualified(table))
 
     def append_new(self, table: str, rows: DataFrame, key: str) -> DataFrame:
