@@ -8,7 +8,10 @@ from tillwatch.schemas import TRANSACTION_COLUMNS
 from tillwatch.sources.tables import TABLE_SCHEMAS
 
 HEADER = ",".join(TRANSACTION_COLUMNS)
-TRICKY_TEXTS = ["", " ", ' a, "b" ', '"', '""', "a\nb", "a\r\nb", "a\rb", "\\", '\\"', "null", "#x", "Café", "\U0001f600"]
+TRICKY_TEXTS = [
+    *["", " ", ' a, "b" ', '"', '""', "\\", '\\"', "null", "#x"],
+    *["a\nb", "a\r\nb", "a\rb", "Cafe\N{COMBINING ACUTE ACCENT}", "\N{GRINNING FACE}"],
+]
 
 _FEED_DAY = 185
 _COSTLY = {"transaction_amount": 9000.0, "return_reason": "Empty Box"}
@@ -77,10 +80,8 @@ AUDITS = [
     sale(transaction_id="unknown", anomaly_type="Return goFraud "),
 ]
 
-SETTINGS = [
-    {"setting_id": -i, "store_location": "North", "valid_from": at(days=30), "fraud_prob_limit": p, "anomaly_score_limit": 9}
-    for i, p in enumerate([0.0, 0.9], 1)
-]
+_SAME_START = {"store_location": "North", "valid_from": at(days=30), "anomaly_score_limit": 9}
+SETTINGS = [{"setting_id": -i, "fraud_prob_limit": limit, **_SAME_START} for i, limit in enumerate([0.0, 0.9], 1)]
 
 GOOD_LINES = [
     "T1,1,Kettle,Home,North,10.50,No Return,2024-02-29 23:59:59.123456,0",
@@ -92,7 +93,7 @@ GOOD_LINES = [
 BAD_SHAPES = [" ", "T1,1", ",,,,,,,,,", 'T"1,,,,,,,,', '"T1,,,,,,,,', '"T1"x,,,,,,,,', ' "T1",,,,,,,,', '""",,,,,,,,']
 BAD_VALUES = [
     HEADER,
-    *[f",{product},,,,,,," for product in ("+1", " 1", "1.0", "١", "9223372036854775808")],
+    *[f",{product},,,,,,," for product in ("+1", " 1", "1.0", "\N{ARABIC-INDIC DIGIT ONE}", 2**63)],
     *[f",,,,,{amount},,," for amount in ("n/a", "1e3", "NaN", ".5", "5.", "1d")],
     *[f",,,,,,,2024-{time}," for time in ("02-30 00:00:00", "01-01", "01-01T00:00:00", "01-01 24:00:00")],
     *[f",,,,,,,2024-01-01 {time}," for time in ("00:00:60", "00:00:00.", "00:00:00.1234567", "00:00:00Z")],

@@ -42,7 +42,8 @@ def test_a_huge_quoted_field_is_read_whole(spark):
 
 def test_any_text_and_time_survives_the_round_trip_and_other_readers_agree(spark, tmp_path):
     rng = random.Random(0)
-    jumbles = ["".join(rng.choices('a ,"\\\n\r\t#﻿\0é', k=rng.randrange(1, 6))) for _ in range(3000)]
+    # Made up for the test: jumbles of the characters that CSV readers trip over.
+    jumbles = ["".join(rng.choices('a ,"\\\n\r\t#\N{BOM}\0é', k=rng.randrange(1, 6))) for _ in range(3000)]
     texts = [None, "x" * 100_000, *awkward.TRICKY_TEXTS, *jumbles]
     written = [{"first": text, "time": at(seconds=i / 7), "share": i / 7, "last": text} for i, text in enumerate(texts)]
     rows = frame(spark, [*written, {}], "first string, time timestamp, share double, last string").coalesce(1)

@@ -6,13 +6,15 @@ from pyspark.sql import functions as F
 
 from tests import awkward, brute_force
 from tests.support import assert_same_rows, records, run_sql, sale, tuples, write_exports
+from tillwatch.functions.risk import probability_of_fraud
 from tillwatch.jobs import risk
 from tillwatch.jobs.alert_table import AlertTable
 from tillwatch.jobs.steps import run_history
 from tillwatch.jobs.upserts import FeatureTable, merge_into_transactions
+from tillwatch.operators.risk_views import rank_stores, store_totals
 from tillwatch.plans import inputs
 from tillwatch.plans.ingest import load_transactions
-from tillwatch.plans.scoring import run_risk_job
+from tillwatch.plans.scoring import hybrid_detection, hybrid_rows_with_probability, run_risk_job
 from tillwatch.plans.sql import definition, with_parts
 from tillwatch.schemas import SCORES, TRANSACTION_COLUMNS, WINDOW_FEATURES
 from tillwatch.sources.tables import read_table
@@ -40,7 +42,7 @@ def test_an_inferred_load_takes_other_column_orders_and_formats(spark, warehouse
     assert records(loaded) == [sale(transaction_id="007", items=3)]
 
 
-def test_the_risk_job_stops_at_a_failure_and_a_second_run_completes_it(spark, data_dir, warehouse, tmp_path, monkeypatch):
+def test_the_risk_job_stops_at_a_failure_and_a_rerun_completes_it(spark, data_dir, warehouse, tmp_path, monkeypatch):
     def fail(*_):
         raise OSError("the machine went away")
 
@@ -73,6 +75,20 @@ def test_the_risk_job_stops_at_a_failure_and_a_second_run_completes_it(spark, da
     assert (rows["anomaly_score"] ** 2).mean() <= 1.1 * brute_force.least_cost(points, 5)
     assert len(list(Path(tmp_path / "report").iterdir())) == 8
 
+    from_warehouse = hybrid_rows_with_probability(spark, warehouse.location)
+    assert_same_rows(from_warehouse, hybrid.select(from_warehouse.columns))
+    assert all("/features/" in file for file in from_warehouse.inputFiles())
+
+
+def test_views_of_the_id_matched_table_leave_unscored_rows_out_of_their_means(spark, data_dir, warehouse):
+    hybrid = hybrid_detection(spark, data_dir, warehouse).withColumn("fraud_prob", probability_of_fraud())
+    means = (
+        "SELECT store_location, product_category, avg(predicted_fraud_flag_probs[2].prob) AS avg_fraud_prob, "
+        f"avg(anomaly_score) AS avg_anomaly_score FROM ({definition('hybrid_detection')}) GROUP BY ALL"
+    )
+    expected = run_sql(means, data_dir)
+    assert_same_rows(rank_stores(store_totals(hybrid)).select(expected.schema.names), expected)
+
 
 def later_half_first(spark, data_dir):
     """The feed as two deliveries in the wrong order."""

@@ -14,6 +14,7 @@ from tillwatch.models.fraud import FraudModel
 from tillwatch.models.kmeans import fit_anomaly_model
 from tillwatch.plans import anomalies, training
 from tillwatch.plans.sql import with_parts
+from tillwatch.sources.scratch import materialize
 
 FEATURED = schemas.schema_of(schemas.TRANSACTION, schemas.FEATURES)
 
@@ -58,7 +59,8 @@ def test_the_classifier_reaches_the_least_log_loss_and_can_be_loaded(spark, data
 
 def test_a_model_with_very_many_terms_is_fitted_by_mllib_to_the_same_optimum(spark, labeled, monkeypatch):
     monkeypatch.setattr(logistic, "MAX_NEWTON_TERMS", 0)
-    rows = frame(spark, labeled[FEATURED.names].astype(object).where(labeled.notna(), None).to_dict("records"), FEATURED)
+    with_nulls = labeled[FEATURED.names].astype(object).where(labeled.notna(), None)
+    rows = materialize(frame(spark, with_nulls.to_dict("records"), FEATURED).coalesce(1))
     found = as_pandas(logistic.fit_fraud_model(rows, strength=0.01).score(rows))["fraud_prob"]
     assert found.tolist() == pytest.approx(best_classifier(labeled, labeled["fraud_flag"], 0.01)(labeled), abs=1e-3)
 
@@ -73,6 +75,14 @@ def test_unlabelled_one_sided_and_separable_rows_give_finite_weights(spark, labe
         assert probability == pytest.approx(label if label in (0, 1) else 0.5, abs=1e-3)
 
 
+def test_an_update_improves_a_model_whose_inputs_have_grown_out_of_all_scale(spark):
+    model = FraudModel.from_records([("intercept", 0, 1, -3.0), ("txn_30d", 5, 10, 0.05)])
+    rows = spark.range(1000).selectExpr("if(id < 500, 60000, id % 9) AS txn_30d", "int(id % 25 = 0) AS label")
+    updated = logistic.update_fraud_model(rows, model, "label", 0.001)
+    before, after = as_pandas(model.score(rows)), as_pandas(updated.score(rows))
+    assert log_loss(after["label"], after["fraud_prob"]) < 0.25 < 10 < log_loss(before["label"], before["fraud_prob"])
+
+
 def test_held_out_rows_are_predicted_and_measured_but_not_learnt_from(spark, data_dir, warehouse, labeled):
     found = as_pandas(training.holdout_fraud_model(spark, data_dir, warehouse))
     assert sorted(found.query("held_out")["transaction_id"]) == sorted(labeled.query("held_out")["transaction_id"])
@@ -106,7 +116,8 @@ def test_the_backtest_trains_on_earlier_months_only(spark, data_dir, labeled):
     dated = labeled.dropna(subset="timestamp")
     months = dated["date"].map(lambda day: day.replace(day=1))
     found = tuples(training.backtest_fraud_model(spark, data_dir))
-    assert [row[0] for row in found] == [m for m in sorted(set(months)) if dated["fraud_flag"][months < m].nunique() > 1]
+    after_both_classes = [month for month in set(months) if dated["fraud_flag"][months < month].nunique() == 2]
+    assert [row[0] for row in found] == sorted(after_both_classes)
     for month, train_rows, test_rows, test_frauds, loss, roc_auc in found:
         past, present = dated[months < month], dated[months == month]
         predicted = best_classifier(past, past["fraud_flag"], 0.001)(present)
@@ -116,7 +127,7 @@ def test_the_backtest_trains_on_earlier_months_only(spark, data_dir, labeled):
 
 
 def test_verdicts_overrule_labels_in_retraining(spark, data_dir, history):
-    verdicts = {row["transaction_id"]: row["verdict"] for row in records(run_sql(with_parts("$review_summary"), data_dir))}
+    verdicts = run_sql(with_parts("$review_summary"), data_dir).to_pandas().set_index("transaction_id")["verdict"]
     decided = history["transaction_id"].map(verdicts).map({"fraud": 1, "not_fraud": 0})
     labels = decided.fillna(history["fraud_flag"].where(history["fraud_flag"].isin([0, 1]))).dropna()
     examples = history.loc[labels.index]

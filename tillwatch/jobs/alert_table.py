@@ -21,7 +21,7 @@ _SCHEMA = schema_of(_ALERT, schema_of(status=StringType(), reviews=LongType()),
 
 
 class AlertTable:
-    """The stored table with the given alerts in it. Alerts from earlier runs stay listed, and all keep their reviews."""
+    """The stored table with the given alerts in it. Those of earlier runs stay listed, with their reviews."""
 
     def __init__(self, warehouse: Warehouse, alerts: DataFrame):
         self._warehouse = warehouse
@@ -52,8 +52,10 @@ class AlertTable:
         return partitions, self._with_status(others.unionByName(alerts))
 
     def _with_status(self, alerts: DataFrame) -> DataFrame:
-        warehouse = self._warehouse
-        reviews = warehouse.read(_REVIEW_LOG) if warehouse.exists(_REVIEW_LOG) else small_table(warehouse.spark, [], REVIEW)
+        if self._warehouse.exists(_REVIEW_LOG):
+            reviews = self._warehouse.read(_REVIEW_LOG)
+        else:
+            reviews = small_table(self._warehouse.spark, [], REVIEW)
         summary = F.count("*").alias("reviews"), *map(of_last_review, _LAST_REVIEW.names)
         reviewed = with_reviews(alerts.select(_ALERT.names), reviews, *summary).fillna({"reviews": 0})
         return reviewed.withColumn("status", F.when(F.col("reviews") > 0, "reviewed").otherwise("open"))

@@ -82,7 +82,7 @@ class FeatureTable:
         rows = rows.withColumns({"_before": F.struct(*revisable), "revised_by": F.lit(update_id)})
         if self._scorer:
             rows = self._scorer.score(rows)
-        current = {name: F.when(F.col("is_revised"), F.col(name)).otherwise(F.col("_before")[name]) for name in revisable}
+        current = {name: F.expr(f"if(is_revised, {name}, _before.{name})") for name in revisable}
         return rewritten, rows.withColumns(current)
 
     def _partitions_near(self, places: DataFrame, from_seconds: int) -> list[str]:

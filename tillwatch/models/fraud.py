@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillwatch import schemas
 from tillwatch.functions.literals import constant_array
-from tillwatch.models.encoding import INTERCEPT, MAX_PARAMETERS, Encoding, computed_once
+from tillwatch.models.encoding import MAX_PARAMETERS, Encoding, computed_once
 from tillwatch.sources.small_tables import collect_at_most, small_table
 
 # The classifier's inputs.

@@ -28,6 +28,7 @@ MAX_LEVEL_COMBINATIONS = 500_000
 TOLERANCE = 1e-5
 
 _MAX_PASSES = 200
+_MAX_UPDATE_PASSES = 10
 # A category's indicators add up to the intercept, so the Hessian is singular without this.
 _DAMPING = 1e-10
 # Training rows of a single class call for an infinite intercept. This one is as good and can be stored.
@@ -54,14 +55,21 @@ def fit_fraud_models(rows: DataFrame, strengths: Sequence[float], label: str = "
         return [_fit_with_mllib(examples, inputs, strength) for strength in strengths]
     is_penalised = np.array(encoding.terms) != INTERCEPT
     start = FraudModel(encoding, np.zeros(len(is_penalised)))
-    return _minimise(examples, start, [strength * is_penalised for strength in strengths])
+    descents = _descend(examples, start, [strength * is_penalised for strength in strengths], _MAX_PASSES)
+    if not all(descent.is_done for descent in descents):
+        raise ArithmeticError(f"the fraud model did not converge in {_MAX_PASSES} passes")
+    return [replace(start, weights=descent.weights) for descent in descents]
 
 
 def update_fraud_model(rows: DataFrame, model: FraudModel, label: str, strength: float) -> FraudModel:
-    """Fit the model's terms to new rows, at a cost of `strength / 2` times the squared change of its weights."""
+    """Move the weights towards new rows, at a cost of `strength / 2` times their squared change.
+
+    A live job can't wait for the optimum, so this takes the best weights that a few passes find.
+    """
     if not _suits_newton(model.encoding):
         raise ValueError("the model has too many terms to be updated; train it anew")
-    return _minimise(_examples(rows, label), model, [np.full(len(model.weights), strength)])[0]
+    (descent,) = _descend(_examples(rows, label), model, [np.full(len(model.weights), strength)], _MAX_UPDATE_PASSES)
+    return replace(model, weights=descent.weights)
 
 
 def _examples(rows: DataFrame, label: str) -> DataFrame:
@@ -92,6 +100,7 @@ class _Descent:
     weights: np.ndarray
     step: np.ndarray | float = 0.0
     objective: float = np.inf
+    gradient: np.ndarray | None = None
     is_done: bool = False
 
     @property
@@ -102,27 +111,33 @@ class _Descent:
         """Take in the mean log loss at the trial weights and its derivatives."""
         shift = self.trial - self.anchor
         objective = loss + self.penalty @ shift**2 / 2
-        if objective >= self.objective:
-            self.step = self.step / 2
-            return
         gradient = gradient + self.penalty * shift
-        self.weights, self.objective = self.trial, objective
-        self.step = -np.linalg.solve(hessian + np.diag(self.penalty + _DAMPING), gradient)
-        self.is_done = -gradient @ self.step / 2 < TOLERANCE
-
-
-def _minimise(examples: DataFrame, start: FraudModel, penalties: Sequence[np.ndarray]) -> list[FraudModel]:
-    """Minimise the mean log loss under each set of per-term penalties on moving away from `start`."""
+        if objective < self.objective:
+            self.weights, self.objective, self.gradient = self.trial, objective, gradient
+            self.step = -np.linalg.solve(hessian + np.diag(self.penalty + _DAMPING), gradient)
+            self.is_done = -gradient @ self.step / 2 < TOLERANCE
+        else:
+            # The step went too far. Cut it back to where the tangents at its two ends cross.
+            near_slope, far_slope = self.gradient @ self.step, gradient @ self.step
+            crossing = (self.objective - objective + far_slope) / (far_slope - near_slope)
+            self.step = self.step * np.clip(crossing, 0.001, 0.5)
+
+
+def _descend(examples: DataFrame, start: FraudModel, penalties: Sequence[np.ndarray], passes: int) -> list[_Descent]:
+    """Lower the mean log loss under each set of per-term penalties on moving away from `start`."""
     encoded = start.encoding.encode(examples).select("_label", *start.encoding.columns)
     descents = [_Descent(start.weights, penalty, start.weights) for penalty in penalties]
-    for _ in range(_MAX_PASSES):
+    for _ in range(passes):
         active = [descent for descent in descents if not descent.is_done]
+        if not active:
+            break
         sums = _sums_by_levels(encoded, [replace(start, weights=descent.trial) for descent in active])
-        for model_no, of_model in sums.groupby("model"):
-            active[model_no].observe(*_derivatives(start.encoding, of_model))
-        if sums.empty or all(descent.is_done for descent in descents):
-            return [replace(start, weights=descent.weights) for descent in descents]
-    raise ArithmeticError(f"the fraud model did not converge in {_MAX_PASSES} passes")
+        for model_no, descent in enumerate(active):
+            if sums.empty:
+                descent.is_done = True
+            else:
+                descent.observe(*_derivatives(start.encoding, sums[sums["model"] == model_no]))
+    return descents
 
 
 def _sums_by_levels(encoded: DataFrame, models: Sequence[FraudModel]) -> pd.DataFrame:

@@ -125,7 +125,9 @@ def sweep_thresholds(
         F.array_max(F.array(*[F.when(F.col("fraud_prob") >= p / 100, p) for p in prob_percents])).alias("_percent"),
         F.array_max(F.array(*[F.when(F.col("anomaly_score") > s, s) for s in score_limits])).alias("_score"),
     ).agg(
-        F.count("*").alias("_rows"), F.count_if(is_fraud()).alias("_frauds"), F.count_if(is_legitimate()).alias("_others")
+        F.count("*").alias("_rows"),
+        F.count_if(is_fraud()).alias("_frauds"),
+        F.count_if(is_legitimate()).alias("_others"),
     )
     # A cell of nulls keeps every pair in the result when there are no rows.
     cells = cells.unionByName(scored.sparkSession.range(1, numPartitions=1).select(), allowMissingColumns=True)

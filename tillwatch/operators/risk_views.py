@@ -28,6 +28,7 @@ def store_totals(scored: DataFrame, rules: RiskRules = DEFAULT_RULES) -> DataFra
     return scored.groupBy(*STORE_AND_CATEGORY).agg(
         F.count("*").alias("transactions"),
         F.count_if(was_returned()).alias("returns"),
+        F.count("fraud_prob").alias("scored_txns"),
         F.sum("fraud_prob").alias("total_fraud_prob"),
         F.sum("anomaly_score").alias("total_anomaly_score"),
         F.count_if(rules.is_flagged()).alias("flagged_txns"),
@@ -35,15 +36,14 @@ def store_totals(scored: DataFrame, rules: RiskRules = DEFAULT_RULES) -> DataFra
 
 
 def rank_stores(totals: DataFrame) -> DataFrame:
-    """Rates and mean scores from `store_totals`, riskiest first."""
-    transactions = F.col("transactions")
+    """Rates and mean scores from `store_totals`, riskiest first. Rows without scores don't count in the means."""
     return totals.select(
         *STORE_AND_CATEGORY,
-        transactions,
+        "transactions",
         "returns",
-        (F.col("returns") / transactions).alias("return_rate"),
-        (F.col("total_fraud_prob") / transactions).alias("avg_fraud_prob"),
-        (F.col("total_anomaly_score") / transactions).alias("avg_anomaly_score"),
+        F.try_divide("returns", "transactions").alias("return_rate"),
+        F.try_divide("total_fraud_prob", "scored_txns").alias("avg_fraud_prob"),
+        F.try_divide("total_anomaly_score", "scored_txns").alias("avg_anomaly_score"),
         "flagged_txns",
     ).orderBy(F.desc("avg_fraud_prob"), F.desc("avg_anomaly_score"))
 
@@ -122,7 +122,9 @@ def scores_by_month(scored: DataFrame) -> DataFrame:
         .select(*keys, "fraud_prob", "anomaly_score", "fraud_flag")
     )
     months = scores.groupBy(*keys).agg(
-        F.count("*").alias("transactions"), F.avg("fraud_prob").alias("avg_fraud_prob"), fraud_rate().alias("fraud_rate")
+        F.count("*").alias("transactions"),
+        F.avg("fraud_prob").alias("avg_fraud_prob"),
+        fraud_rate().alias("fraud_rate"),
     )
     month_number = F.year("month") * 12 + F.month("month")
     month_before = Window.partitionBy("product_category").orderBy(month_number).rangeBetween(-1, -1)
@@ -144,9 +146,9 @@ def score_quantiles(scored: DataFrame, percentiles: Sequence[int] = PERCENTILES)
         F.count("*").alias("transactions"),
         *[F.percentile_approx(score, levels, SKETCH_ACCURACY).alias(score) for score in scores],
     )
-    return sketched.select("*", F.posexplode(constant_array(percentiles, "int")).alias("_index", "percentile")).select(
-        "store_location", "percentile", "transactions", *[F.col(score)[F.col("_index")].alias(score) for score in scores]
-    )
+    each = sketched.select("*", F.posexplode(constant_array(percentiles, "int")).alias("_index", "percentile"))
+    quantiles = [F.col(score)[F.col("_index")].alias(score) for score in scores]
+    return each.select("store_location", "percentile", "transactions", *quantiles)
 
 
 def describe_clusters(scored: DataFrame, centroid_ids: Sequence[int], rules: RiskRules = DEFAULT_RULES) -> DataFrame:

@@ -7,7 +7,7 @@ from tillwatch.models.anomaly import AnomalyModel
 from tillwatch.models.fraud import FraudModel
 from tillwatch.operators.features import feature_table
 from tillwatch.operators.scoring import RiskScorer, with_anomaly_score, with_fraud_prob
-from tillwatch.sources.tables import read_table
+from tillwatch.sources.tables import read_table, stored_features
 
 
 def history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,7 +35,8 @@ def scorer(spark: SparkSession, data_dir: str, rules: RiskRules = DEFAULT_RULES)
 
 
 def features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feature_table(history(spark, data_dir))
+    stored = stored_features(spark, data_dir)
+    return feature_table(history(spark, data_dir)) if stored is None else stored
 
 
 def fraud_scored(spark: SparkSession, data_dir: str) -> DataFrame:

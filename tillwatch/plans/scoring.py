@@ -8,6 +8,7 @@ from tillwatch.jobs.risk import RiskJob, score_with
 from tillwatch.jobs.upserts import FeatureTable
 from tillwatch.models.kmeans import NUM_CLUSTERS
 from tillwatch.operators.audits import with_findings
+from tillwatch.operators.features import feature_table
 from tillwatch.operators.scoring import anomaly_table, combine_by_id, with_fraud_prob, with_prediction
 from tillwatch.plans import inputs
 from tillwatch.schemas import FEATURE_TABLE_COLUMNS, PREDICTION_COLUMNS, TRANSACTION_COLUMNS, WINDOW_FEATURES
@@ -18,7 +19,7 @@ from tillwatch.sources.warehouse import FEATURES, HYBRID_DETECTION, KMEANS_SCORE
 
 def build_features(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Replace the `features` table: each transaction with its product's sales, returns and price over 30 days."""
-    return (warehouse or Warehouse.temporary(spark)).replace(FEATURES, inputs.features(spark, data_dir))
+    return (warehouse or Warehouse.temporary(spark)).replace(FEATURES, feature_table(inputs.history(spark, data_dir)))
 
 
 def build_labeled_features(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:

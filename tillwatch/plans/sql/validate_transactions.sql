@@ -26,6 +26,7 @@ checks AS (
             AS unknown_product_category,
         'return_reason=' || return_reason NOT IN (SELECT term FROM deployed_fraud_model) AS unknown_return_reason
     FROM compared
-)
+),
+counts AS (SELECT count(nullif(COLUMNS(*), false)) FROM checks)
 SELECT check_name, failed_rows, (SELECT count(*) FROM retail_transactions) AS total_rows
-FROM (UNPIVOT (SELECT count(nullif(COLUMNS(*), false)) FROM checks) ON COLUMNS(*) INTO NAME check_name VALUE failed_rows)
+FROM (UNPIVOT counts ON COLUMNS(*) INTO NAME check_name VALUE failed_rows)

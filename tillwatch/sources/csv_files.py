@@ -8,7 +8,7 @@ from pyspark.sql.types import StringType, StructType
 
 from tillwatch.schemas import schema_of
 
-# RFC 4180 quoting, with times in UTC to the microsecond. Spark's defaults would trim text and round times.
+# RFC 4180 quoting, with times in UTC to the microsecond. Spark's defaults would trim text and shorten times.
 _DIALECT = {
     "header": True,
     "encoding": "UTF-8",

@@ -1,8 +1,13 @@
-"""The input tables of a data folder, each a Parquet file or folder called `<table>.parquet`."""
+"""The input tables of a data folder, each a Parquet file or folder called `<table>.parquet`.
+
+The folder of a warehouse in which the risk job has run can be given instead. Its loaded transactions
+are then the history, and the models that it trained are the deployed ones.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch import schemas
+from tillwatch.sources import files, warehouse
 
 TABLE_SCHEMAS = {
     "retail_transactions": schemas.TRANSACTION,
@@ -17,9 +22,26 @@ TABLE_SCHEMAS = {
     "deployed_anomaly_model": schemas.ANOMALY_MODEL,
 }
 
+_WAREHOUSE_TABLES = {
+    "retail_transactions": warehouse.TRANSACTIONS,
+    "deployed_fraud_model": warehouse.FRAUD_MODEL,
+    "deployed_anomaly_model": warehouse.ANOMALY_MODEL,
+}
+
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    return spark.read.schema(TABLE_SCHEMAS[table]).parquet(f"{data_dir}/{table}.parquet")
+    reader = spark.read.schema(TABLE_SCHEMAS[table])
+    if _is_in_warehouse(spark, data_dir, table):
+        return reader.parquet(f"{data_dir}/{_WAREHOUSE_TABLES[table]}").select(TABLE_SCHEMAS[table].names)
+    return reader.parquet(f"{data_dir}/{table}.parquet")
+
+
+def stored_features(spark: SparkSession, data_dir: str) -> DataFrame | None:
+    """The features of the history, if the folder is a warehouse that has them already."""
+    path = f"{data_dir}/{warehouse.FEATURES}"
+    if _is_in_warehouse(spark, data_dir, "retail_transactions") and warehouse.is_complete(spark, path):
+        return spark.read.parquet(path)
+    return None
 
 
 def stream_table(spark: SparkSession, data_dir: str, table: str, files_per_batch: int | None = None) -> DataFrame:
@@ -29,3 +51,11 @@ def stream_table(spark: SparkSession, data_dir: str, table: str, files_per_batch
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A file stream refuses the path of a single file but takes a pattern, which fits a folder as well.
     return reader.parquet(f"{data_dir}/{{{table}.parquet}}")
+
+
+def _is_in_warehouse(spark: SparkSession, data_dir: str, table: str) -> bool:
+    return (
+        table in _WAREHOUSE_TABLES
+        and not files.exists(spark, f"{data_dir}/{table}.parquet")
+        and warehouse.is_complete(spark, f"{data_dir}/{_WAREHOUSE_TABLES[table]}")
+    )

@@ -26,6 +26,11 @@ def _identifier(name: str) -> str:
     return name.lower()
 
 
+def is_complete(spark: SparkSession, table_path: str) -> bool:
+    """True if the table was written to its end. What a failed write left behind doesn't count."""
+    return files.exists(spark, f"{table_path}/_SUCCESS")
+
+
 @dataclass
 class Warehouse:
     """A catalog namespace whose Parquet tables lie in sub-folders of `location`.
@@ -65,8 +70,7 @@ class Warehouse:
         return True
 
     def exists(self, table: str) -> bool:
-        """True if the table was written to its end. What a failed write left behind doesn't count."""
-        return files.exists(self.spark, f"{self.path(table)}/_SUCCESS")
+        return is_complete(self.spark, self.path(table))
 
     def mark_complete(self, table: str) -> None:
         """Leave the marker that `exists` looks for. Spark does so after a write, unless a cluster turns that off."""

@@ -97,7 +97,8 @@ def _count_on(days: DataFrame, returns: DataFrame, limits: DataFrame, min_return
     """The days with the new returns added. Just one return brings a day's count to the level of an alert."""
     numbered = with_running_total(returns, "_nth", F.lit(1), ["received_at", "feed_id"], _DAY.names)
     so_far = days.select(*_DAY.names, F.col("damaged_returns").alias("_before"))
-    counted = lookup(lookup(numbered, so_far, _DAY.names), limits, ["product_id"]).fillna(0, ["_before", "damaged_limit"])
+    limited = lookup(numbered, limits, ["product_id"]).fillna({"damaged_limit": 0.0})
+    counted = lookup(limited, so_far, _DAY.names).fillna({"_before": 0})
     raises = F.col("_before") + F.col("_nth") == F.greatest(F.floor("damaged_limit") + 1, F.lit(min_returns))
     contributions = counted.select(
         *_DAY.names,

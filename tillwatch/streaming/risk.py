@@ -19,6 +19,7 @@ _MESSAGE_SCORE = schema_of(schema_of(feed_id=LongType(), transaction_id=StringTy
 _STORE_SUMS = schema_of(
     transactions=LongType(),
     returns=LongType(),
+    scored_txns=LongType(),
     total_fraud_prob=DoubleType(),
     total_anomaly_score=DoubleType(),
     flagged_txns=LongType(),
