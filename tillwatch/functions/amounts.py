@@ -10,9 +10,7 @@ def cents(amount: str = "transaction_amount") -> Column:
     Whole numbers add and subtract exactly in a double up to 2^53, at a fraction of the cost of
     decimals. An amount with fractions of a cent keeps them.
     """
-    scaled = F.col(amount) * 100
-    whole = F.rint(scaled)
-    return F.when(whole / 100 == F.col(amount), whole).otherwise(scaled)
+    return F.expr(f"if(rint({amount} * 100) / 100 = {amount}, rint({amount} * 100), {amount} * 100)")
 
 
 def mean_from_cents(total_cents: Column, amounts: Column) -> Column:

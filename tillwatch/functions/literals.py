@@ -1,4 +1,4 @@
-"""Lists of model parameters as constants of a query plan."""
+"""Limits and model parameters as constants of a query plan."""
 
 import json
 from collections.abc import Iterable, Sequence
@@ -8,6 +8,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def double_sql(value: float) -> str:
+    """SQL for exactly this double. A plain `0.3` would be read as a decimal."""
+    return f"double('{float(value)!r}')"
+
+
 def constant_array(values: Iterable, element_type: str) -> Column:
     """A constant array of JSON-compatible values.
 

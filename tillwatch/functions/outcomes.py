@@ -13,34 +13,34 @@ DISMISSED = "not_fraud"
 
 
 def has_id() -> Column:
-    return F.col("transaction_id").isNotNull()
+    return F.isnotnull("transaction_id")
 
 
 def was_returned() -> Column:
     """True if the row states a reason for a return. A missing reason is no return."""
-    return F.col("return_reason").isNotNull() & (F.col("return_reason") != NO_RETURN)
+    return F.expr(f"return_reason IS NOT NULL AND return_reason != '{NO_RETURN}'")
 
 
 def return_indicator() -> Column:
     """The models' `is_return` input. Unlike `was_returned`, it is 1 for a missing reason too."""
-    return (~F.col("return_reason").eqNullSafe(NO_RETURN)).cast("int")
+    return F.expr(f"int(return_reason IS DISTINCT FROM '{NO_RETURN}')")
 
 
 def was_damaged() -> Column:
-    return F.col("return_reason").eqNullSafe(DAMAGED)
+    return F.expr(f"return_reason <=> '{DAMAGED}'")
 
 
 def is_fraud() -> Column:
-    return F.col("fraud_flag").eqNullSafe(1)
+    return F.expr("fraud_flag <=> 1")
 
 
 def is_legitimate() -> Column:
-    return F.col("fraud_flag").eqNullSafe(0)
+    return F.expr("fraud_flag <=> 0")
 
 
 def is_labeled() -> Column:
     """True if fraud_flag is 0 or 1; any other value counts as unknown."""
-    return is_fraud() | is_legitimate()
+    return F.expr("fraud_flag <=> 0 OR fraud_flag <=> 1")
 
 
 def fraud_rate() -> Column:
@@ -50,4 +50,4 @@ def fraud_rate() -> Column:
 
 def verdict_label() -> Column:
     """An analyst's verdict as a training label; null if it is undecided."""
-    return F.when(F.col("verdict") == CONFIRMED, 1).when(F.col("verdict") == DISMISSED, 0)
+    return F.expr(f"CASE verdict WHEN '{CONFIRMED}' THEN 1 WHEN '{DISMISSED}' THEN 0 END")

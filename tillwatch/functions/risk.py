@@ -5,67 +5,67 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tillwatch.functions.literals import double_sql
+
 # The values of hybrid_risk_label.
 LIKELY_FRAUD = "Likely Fraud (Supervised)"
 ANOMALOUS = "Anomalous (Unsupervised)"
 NORMAL = "Normal"
 
-# The values of risk_bucket, by the number of models that raise an alert.
-RISK_BUCKETS = ("LOW", "MEDIUM", "HIGH")
-
-
-def _holds(condition: Column) -> Column:
-    return F.coalesce(condition, F.lit(False))
-
 
 @dataclass(frozen=True)
 class RiskRules:
     """Cut-offs on the two scores. A missing score passes none of them.
 
     Fraud is predicted from `fraud_prob_limit` on. A row is called anomalous above `anomalous_score`,
-    but raises an alert only above the stricter `anomaly_score_limit`. A limit that differs from row
-    to row can be given as a column.
+    but raises an alert only above the stricter `anomaly_score_limit`.
     """
 
-    fraud_prob_limit: float | Column = 0.5
-    anomaly_score_limit: float | Column = 4.0
+    fraud_prob_limit: float = 0.5
+    anomaly_score_limit: float = 4.0
     anomalous_score: float = 3.0
 
+    @property
+    def _fraud(self) -> str:
+        return f"fraud_prob >= {double_sql(self.fraud_prob_limit)}"
+
+    @property
+    def _anomalous(self) -> str:
+        return f"anomaly_score > {double_sql(self.anomalous_score)}"
+
+    @property
+    def _severe(self) -> str:
+        return f"anomaly_score > {double_sql(self.anomaly_score_limit)}"
+
     def predicts_fraud(self) -> Column:
-        return _holds(F.col("fraud_prob") >= self.fraud_prob_limit)
+        return F.expr(f"({self._fraud}) IS TRUE")
 
     def is_anomalous(self) -> Column:
-        return _holds(F.col("anomaly_score") > self.anomalous_score)
-
-    def is_severe_anomaly(self) -> Column:
-        return _holds(F.col("anomaly_score") > self.anomaly_score_limit)
+        return F.expr(f"({self._anomalous}) IS TRUE")
 
     def is_flagged(self) -> Column:
         """True for every row that is not labelled normal."""
-        return self.predicts_fraud() | self.is_anomalous()
+        return F.expr(f"({self._fraud} OR {self._anomalous}) IS TRUE")
 
     def is_alert(self) -> Column:
         """A filter for the rows in the medium or high bucket, plain enough to be pushed into a scan."""
-        return (F.col("fraud_prob") >= self.fraud_prob_limit) | (F.col("anomaly_score") > self.anomaly_score_limit)
+        return F.expr(f"{self._fraud} OR {self._severe}")
 
     def label(self) -> Column:
-        return F.when(self.predicts_fraud(), LIKELY_FRAUD).when(self.is_anomalous(), ANOMALOUS).otherwise(NORMAL)
+        return F.expr(f"if({self._fraud}, '{LIKELY_FRAUD}', if({self._anomalous}, '{ANOMALOUS}', '{NORMAL}'))")
 
     def bucket(self) -> Column:
-        alerting_models = self.predicts_fraud().cast("int") + self.is_severe_anomaly().cast("int")
-        return F.lit(list(RISK_BUCKETS))[alerting_models]
+        """Low, medium or high, by the number of models that raise an alert."""
+        return F.expr(f"array('LOW', 'MEDIUM', 'HIGH')[if({self._fraud}, 1, 0) + if({self._severe}, 1, 0)]")
 
 
 DEFAULT_RULES = RiskRules()
 
 
-def class_probabilities(fraud_prob: Column) -> Column:
-    """Both classes with their probabilities, as an array of (label, prob); null for a null probability."""
-    classes = [
-        F.struct(F.lit(label).alias("label"), prob.alias("prob"))
-        for label, prob in enumerate((1 - fraud_prob, fraud_prob))
-    ]
-    return F.when(fraud_prob.isNotNull(), F.array(*classes))
+def class_probabilities() -> Column:
+    """Both classes with their probabilities, as an array of (label, prob); null where `fraud_prob` is."""
+    classes = "array((0 AS label, 1 - fraud_prob AS prob), (1 AS label, fraud_prob AS prob))"
+    return F.expr(f"if(fraud_prob IS NULL, NULL, {classes})")
 
 
 def probability_of_fraud(classes: Column | str = "predicted_fraud_flag_probs") -> Column:

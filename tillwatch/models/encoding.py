@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructType
 
-from tillwatch.functions.literals import constant_array
+from tillwatch.functions.literals import constant_array, double_sql
 from tillwatch.sources.small_tables import collect_at_most, small_table
 
 INTERCEPT = "intercept"
@@ -40,12 +40,13 @@ class Number:
         """The name of the column that holds the value."""
         return f"_value_{self.column}"
 
-    def value(self) -> Column:
+    @property
+    def value_sql(self) -> str:
         if self.column == INTERCEPT:
-            return F.lit(1.0)
+            return "1D"
         if self.spread == 0:
-            return F.lit(0.0)
-        return F.expr(f"coalesce((`{self.column}` - {self.center:.17e}D) / {self.spread:.17e}D, 0D)")
+            return "0D"
+        return f"coalesce((`{self.column}` - {double_sql(self.center)}) / {double_sql(self.spread)}, 0D)"
 
 
 @dataclass(frozen=True)
@@ -66,15 +67,17 @@ class Category:
 
     def locate(self, rows: DataFrame) -> tuple[DataFrame, Column]:
         """The rows, joined to a table of the levels if there are many, and the position of each row's level."""
-        text = F.col(self.column).cast("string")
         if len(self.levels) <= MAX_SEARCHED_LEVELS:
-            position = F.array_position(constant_array(self.levels, "string"), text).cast("int")
-        else:
-            schema = StructType().add(self.encoded, IntegerType()).add("_text", StringType())
-            positions = small_table(rows.sparkSession, enumerate(self.levels, 1), schema)
-            rows = rows.join(F.broadcast(positions), text == F.col("_text"), "left").drop("_text")
-            position = F.col(self.encoded)
-        return rows, F.coalesce(position, F.lit(0))
+            position = F.array_position(constant_array(self.levels, "string"), self._text).cast("int")
+            return rows, F.zeroifnull(position)
+        schema = StructType().add(self.encoded, IntegerType()).add("_text", StringType())
+        positions = small_table(rows.sparkSession, enumerate(self.levels, 1), schema)
+        joined = rows.join(F.broadcast(positions), self._text == F.col("_text"), "left").drop("_text")
+        return joined, F.zeroifnull(self.encoded)
+
+    @property
+    def _text(self) -> Column:
+        return F.expr(f"string(`{self.column}`)")
 
 
 @dataclass(frozen=True)
@@ -151,7 +154,7 @@ class Encoding:
 
     def encode(self, rows: DataFrame, **more_columns: Column) -> DataFrame:
         """Add the value of each number and the position of each category's level."""
-        columns = {number.encoded: number.value() for number in self.numbers}
+        columns = {number.encoded: F.expr(number.value_sql) for number in self.numbers}
         for category in self.categories:
             rows, columns[category.encoded] = category.locate(rows)
         return rows.withColumns(columns | more_columns)

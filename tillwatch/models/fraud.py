@@ -51,8 +51,8 @@ class FraudModel:
     def score(self, rows: DataFrame, name: str = "fraud_prob") -> DataFrame:
         """Add the probability of fraud. It is never null."""
         probability = F.expr(f"1 / (1 + exp(-({logit_sql(self.encoding)})))")
-        kept = [column for column in rows.columns if column != name]
-        return self._encode(rows).select(*kept, computed_once(**{name: probability}))
+        scored = self._encode(rows.drop(name)).select("*", computed_once(**{name: probability}))
+        return scored.drop("_parameters", *self.encoding.columns)
 
     def explain(self, rows: DataFrame) -> DataFrame:
         """Add `fraud_term`, the input that raises a row's logit most, and `fraud_contribution`, by how much.

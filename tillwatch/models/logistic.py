@@ -168,7 +168,8 @@ def _sums_by_levels(encoded: DataFrame, models: Sequence[FraudModel]) -> pd.Data
             "_odds / ((1 + _odds) * (1 + _odds)) AS _curvature",
         )
         .groupBy(*keys)
-        .agg(*map(F.expr, sums))
+        .agg(F.expr(f"struct({', '.join(sums)}) AS sums"))
+        .selectExpr(*keys, "sums.*")
     )
     return groups.toArrow().to_pandas().sort_values(keys)
 

@@ -88,6 +88,6 @@ def alerts_under_settings(scored: DataFrame, settings: DataFrame, defaults: Risk
         .withColumn("_chain_wide", chain_wide)
         .withColumn("_setting", F.coalesce(in_force("_own"), in_force("_chain_wide")))
         .withColumns(limits)
-        .where(RiskRules(F.col("fraud_prob_limit"), F.col("anomaly_score_limit")).is_alert())
+        .where("fraud_prob >= fraud_prob_limit OR anomaly_score > anomaly_score_limit")
         .drop("_own", "_chain_wide", "_setting")
     )

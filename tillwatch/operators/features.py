@@ -17,14 +17,11 @@ _WINDOW_INPUTS = ("product_id", "store_location", "timestamp", "transaction_amou
 
 
 def _product_measures() -> dict[str, Column]:
-    return {
-        "_cents": F.coalesce(cents(), F.lit(0.0)),
-        "_amounts": F.col("transaction_amount").isNotNull().cast("long"),
-    }
+    return {"_cents": F.zeroifnull(cents()), "_amounts": F.expr("int(transaction_amount IS NOT NULL)")}
 
 
 def _store_measures() -> dict[str, Column]:
-    return {"_sales": F.lit(1).cast("long"), "_returns": was_returned().cast("long")}
+    return {"_sales": F.lit(1), "_returns": was_returned().cast("int")}
 
 
 def _counted_if(condition: Column, measures: dict[str, Column]) -> dict[str, Column]:

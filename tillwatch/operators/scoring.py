@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.outcomes import has_id, return_indicator
@@ -30,21 +30,21 @@ def anomaly_table(features: DataFrame, model: AnomalyModel) -> DataFrame:
     return with_anomaly_score(features.select(*TRANSACTION_COLUMNS, *WINDOW_FEATURES), model, all_distances=True)
 
 
+def _prediction(rules: RiskRules) -> dict[str, Column]:
+    return {
+        "predicted_fraud_flag": F.when(F.isnotnull("fraud_prob"), rules.predicts_fraud().cast("int")),
+        "predicted_fraud_flag_probs": class_probabilities(),
+    }
+
+
 def with_prediction(scored: DataFrame, rules: RiskRules = DEFAULT_RULES) -> DataFrame:
     """Add the predicted class and both class probabilities. They are null where `fraud_prob` is."""
-    probability = F.col("fraud_prob")
-    return scored.withColumns(
-        {
-            "predicted_fraud_flag": F.when(probability.isNotNull(), rules.predicts_fraud().cast("int")),
-            "predicted_fraud_flag_probs": class_probabilities(probability),
-        }
-    )
+    return scored.withColumns(_prediction(rules))
 
 
 def with_risk(scored: DataFrame, rules: RiskRules = DEFAULT_RULES) -> DataFrame:
     """Add the prediction, the hybrid label and the risk bucket to rows that have both scores."""
-    verdicts = {"hybrid_risk_label": rules.label(), "risk_bucket": rules.bucket()}
-    return with_prediction(scored, rules).withColumns(verdicts)
+    return scored.withColumns({**_prediction(rules), "hybrid_risk_label": rules.label(), "risk_bucket": rules.bucket()})
 
 
 @dataclass(frozen=True)
