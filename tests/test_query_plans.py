@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from tillwatch.operators.skew import lookup
 from tillwatch.plans import alerts, defects, risk, scoring
 
 
@@ -37,9 +38,23 @@ def test_rankings_are_cut_before_they_are_shuffled(spark, data_dir, explain):
     assert "TakeOrderedAndProject" in explain(defects.defect_spike_ranking(spark, data_dir))
 
 
+@pytest.mark.parametrize("how", ["left", "left_anti"])
+def test_a_lookup_in_a_table_too_large_to_broadcast_splits_its_hot_key(spark, explain, how):
+    session = spark.newSession()
+    session.conf.unset("spark.sql.adaptive.forceOptimizeSkewedJoin")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64k")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "64k")
+    rows = session.range(200_000, numPartitions=8).selectExpr("id", "if(id % 20 = 0, id, NULL) AS key")
+    joined = lookup(rows, rows.groupBy("key").count(), ["key"], how).agg({"id": "sum", "*": "count"})
+    joined.collect()
+    assert "skew=true" in explain(joined, "simple")
+
+
 @pytest.mark.parametrize("plan", [alerts.suspicious_transactions, alerts.explain_alerts, scoring.assign_clusters])
 def test_generated_methods_are_short_enough_for_the_jvm_to_compile(spark, data_dir, explain, plan):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.unset("spark.sql.codegen.hugeMethodLimit")
     sizes = re.findall(r"maxMethodCodeSize:(\d+)", explain(plan(session, data_dir), "codegen"))
     assert max(map(int, sizes)) < 8000

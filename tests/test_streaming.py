@@ -54,8 +54,6 @@ def run_with_a_crash(spark, plan, warehouse, folder, tables):
     "name",
     [
         "monitor_risk_job",
-        "stream_dedupe_feed",
-        "stream_defect_alerts",
         "stream_defect_counts",
         "stream_features",
         "stream_feed_health",
@@ -71,6 +69,21 @@ def test_batches_and_restarts_do_not_change_the_result(spark, data_dir, warehous
     assert_same_rows(result, run_sql(definition(name), data_dir))
 
 
+def test_each_transaction_is_passed_on_once_and_messages_without_an_id_are_kept(spark, data_dir, warehouse, tmp_path):
+    result = run_with_a_crash(spark, live.stream_dedupe_feed, warehouse, tmp_path, awkward.tables())
+    assert_same_rows(result, run_sql(definition("stream_dedupe_feed"), data_dir))
+    without_id = run_sql("FROM transaction_feed WHERE transaction_id IS NULL", data_dir)
+    assert_same_rows(warehouse.read("messages_without_id").drop("batch_id"), without_id)
+
+
+def test_each_defect_alert_is_raised_once(spark, data_dir, warehouse, tmp_path):
+    result = run_with_a_crash(spark, live.stream_defect_alerts, warehouse, tmp_path, awkward.tables())
+    expected = run_sql(definition("stream_defect_alerts"), data_dir)
+    assert_same_rows(result, expected)
+    assert_same_rows(warehouse.read("defect_alerts").drop("batch_id"), expected.drop_columns("damaged_returns"))
+    assert tuples(result.where("product_id = 4"), "damaged_limit", "feed_id", "damaged_returns") == [(4.0, -24, 6)]
+
+
 def test_each_landing_file_is_loaded_once(spark, data_dir, warehouse, tmp_path):
     landing = tmp_path / "landing"
     lines = write_exports(data_dir, landing, "file_name >= 'f'")

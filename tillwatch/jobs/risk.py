@@ -1,7 +1,7 @@
 """The batch jobs that produce the hybrid risk table: one that trains its own models, and one that is given them."""
 
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 
@@ -35,14 +35,33 @@ def _store(warehouse: Warehouse, table: str, rows: DataFrame) -> Outcome:
     return Outcome(table_rows=warehouse.replace(table, rows).count())
 
 
-def score_with(scorer: RiskScorer, transactions: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Replace the features and the hybrid table, using models that are already trained. Returns the hybrid table."""
-    steps = {
-        "features": lambda: _store(warehouse, FEATURES, feature_table(transactions)),
-        "hybrid": lambda: _store(warehouse, HYBRID_DETECTION, scorer.score(warehouse.read(FEATURES))),
-    }
-    run_steps(warehouse, "scoring", steps)
-    return warehouse.read(HYBRID_DETECTION)
+@dataclass
+class ScoringJob:
+    """From transactions and the tables of two trained models to the hybrid table."""
+
+    warehouse: Warehouse
+    transactions: DataFrame
+    fraud_model: DataFrame
+    anomaly_model: DataFrame
+    rules: RiskRules = DEFAULT_RULES
+    _scorer: RiskScorer | None = field(default=None, init=False)
+
+    def run(self) -> DataFrame:
+        """Run all steps and return the hybrid table. A broken model stops the job before any table is replaced."""
+        steps = {"models": self._read_models, "features": self._build_features, "hybrid": self._label_risk}
+        with scratch_scope(self.warehouse.spark):
+            run_steps(self.warehouse, "scoring", steps)
+        return self.warehouse.read(HYBRID_DETECTION)
+
+    def _read_models(self) -> None:
+        models = FraudModel.from_table(self.fraud_model), AnomalyModel.from_table(self.anomaly_model)
+        self._scorer = RiskScorer(*models, self.rules)
+
+    def _build_features(self) -> Outcome:
+        return _store(self.warehouse, FEATURES, feature_table(self.transactions))
+
+    def _label_risk(self) -> Outcome:
+        return _store(self.warehouse, HYBRID_DETECTION, self._scorer.score(self.warehouse.read(FEATURES)))
 
 
 @dataclass(frozen=True)

@@ -104,7 +104,10 @@ def refine_centroids(points: DataFrame, model: AnomalyModel, iterations: int) ->
 def fit_clusterings(
     points: DataFrame, encoding: Encoding, cluster_counts: Sequence[int], seed: int = 42
 ) -> list[Clustering]:
-    """Fit a model for each number of clusters; they share every pass. The points are read several times."""
+    """Fit a model for each number of clusters; they share every pass. The points are read several times.
+
+    As in MLlib, a seed gives the same centroids again only if the points are partitioned in the same way.
+    """
     if min(cluster_counts) < 1:
         raise ValueError("the number of clusters must be at least 1")
     summary, weights = _summarise(points, encoding, seed)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, TimestampType
 
 from tillwatch.functions.csv_fields import field_text, split_fields, strict_cast
+from tillwatch.functions.literals import constant_array
 from tillwatch.schemas import TRANSACTION, TRANSACTION_COLUMNS
 
 # The values of `fault`. A line has the first one that fits.
@@ -16,6 +17,10 @@ BAD_VALUE = "bad_value"
 _DETECTABLE = {"BIGINT": LongType(), "DOUBLE": DoubleType(), "TIMESTAMP": TimestampType()}
 
 
+def _column_names() -> Column:
+    return constant_array(TRANSACTION_COLUMNS, "string")
+
+
 def _fields() -> Column:
     return split_fields(F.col("line"), len(TRANSACTION_COLUMNS))
 
@@ -41,8 +46,10 @@ def good_rows(parsed: DataFrame) -> DataFrame:
 def rejected_lines(parsed: DataFrame) -> DataFrame:
     """The bad lines of whole files. One header per file is expected; further copies of it are rejected."""
     bad = parsed.where(F.col("fault").isNotNull()).select("file_name", "line", "fault")
-    headers = bad.where(F.transform(_fields(), field_text) == F.lit(list(TRANSACTION_COLUMNS)))
-    return bad.exceptAll(headers.groupBy("file_name").agg(F.min("line"), F.min("fault")))
+    is_header = F.transform(_fields(), field_text).eqNullSafe(_column_names())
+    headers = bad.where(is_header)
+    header_copies = headers.exceptAll(headers.groupBy("file_name").agg(F.min("line"), F.min("fault")))
+    return bad.where(~is_header).union(header_copies)
 
 
 def audit_files(lines: DataFrame) -> DataFrame:
@@ -82,7 +89,7 @@ def detect_column_types(lines: DataFrame) -> DataFrame:
     return counts.select(
         "file_name",
         (F.col("index") + 1).alias("position"),
-        F.lit(list(TRANSACTION_COLUMNS))[F.col("index")].alias("column_name"),
+        _column_names()[F.col("index")].alias("column_name"),
         "filled_values",
         detected.otherwise("STRING").alias("detected_type"),
     )

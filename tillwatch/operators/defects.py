@@ -111,6 +111,7 @@ def largest_spikes(transactions: DataFrame, top: int) -> DataFrame:
         .orderBy(*by_size)
         .limit(top)
     )
+    # This window has no partitions, but it sees only the leaders.
     return leaders.select(
         F.row_number().over(Window.orderBy(*by_size)).alias("spike_rank"),
         "product_id",

@@ -25,6 +25,7 @@ def with_position(rows: DataFrame, name: str, order: Sequence[Column | str]) ->
     """Sort the rows and number them from 1 without gaps. The result stays sorted when it is written."""
     places = {"_range": F.spark_partition_id(), "_offset": F.monotonically_increasing_id() % _IDS_PER_PARTITION}
     ranged = checkpoint(rows.orderBy(*order).withColumns(places))
+    # One count per partition is all that leaves the executors.
     sizes = dict(ranged.groupBy("_range").count().collect())
     starts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=1)
     position = constant_array(starts, "long")[F.col("_range")] + F.col("_offset")

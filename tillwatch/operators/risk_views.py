@@ -35,17 +35,22 @@ def store_totals(scored: DataFrame, rules: RiskRules = DEFAULT_RULES) -> DataFra
     )
 
 
+def with_store_means(totals: DataFrame) -> DataFrame:
+    """Add the return rate and the mean scores to `store_totals`. Rows without scores don't count in the means."""
+    return totals.withColumns(
+        {
+            "return_rate": F.try_divide("returns", "transactions"),
+            "avg_fraud_prob": F.try_divide("total_fraud_prob", "scored_txns"),
+            "avg_anomaly_score": F.try_divide("total_anomaly_score", "scored_txns"),
+        }
+    )
+
+
 def rank_stores(totals: DataFrame) -> DataFrame:
-    """Rates and mean scores from `store_totals`, riskiest first. Rows without scores don't count in the means."""
-    return totals.select(
-        *STORE_AND_CATEGORY,
-        "transactions",
-        "returns",
-        F.try_divide("returns", "transactions").alias("return_rate"),
-        F.try_divide("total_fraud_prob", "scored_txns").alias("avg_fraud_prob"),
-        F.try_divide("total_anomaly_score", "scored_txns").alias("avg_anomaly_score"),
-        "flagged_txns",
-    ).orderBy(F.desc("avg_fraud_prob"), F.desc("avg_anomaly_score"))
+    """The stores and categories of `store_totals`, riskiest first."""
+    figures = "transactions", "returns", "return_rate", "avg_fraud_prob", "avg_anomaly_score", "flagged_txns"
+    ranked = with_store_means(totals).orderBy(F.desc("avg_fraud_prob"), F.desc("avg_anomaly_score"))
+    return ranked.select(*STORE_AND_CATEGORY, *figures)
 
 
 def product_totals(scored: DataFrame, rules: RiskRules = DEFAULT_RULES) -> DataFrame:

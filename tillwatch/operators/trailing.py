@@ -121,7 +121,7 @@ def _lane_totals(rows: DataFrame, slots: DataFrame, measures: _Measures) -> Data
     """The window totals, lane by lane. A product that has no slots is a single lane."""
     both = rows.withColumn("_is_row", F.lit(True)).unionByName(_middles(slots, measures), allowMissingColumns=True)
     lanes = both.withColumn("_lane", F.pmod("_slot", F.lit(WINDOW_SECONDS)))
-    return _window_totals(lanes, ["product_id", "_lane"], measures).where("_is_row").select(rows.columns)
+    return _window_totals(lanes, ["product_id", "_lane"], measures).where("_is_row").drop("_is_row", "_lane")
 
 
 def _pile_totals(rows: DataFrame, is_piled: Column, slots: DataFrame, measures: _Measures) -> DataFrame:

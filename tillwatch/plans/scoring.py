@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.functions.risk import DEFAULT_RULES, RiskRules
-from tillwatch.jobs.risk import RiskJob, score_with
+from tillwatch.jobs.risk import RiskJob, ScoringJob
 from tillwatch.jobs.upserts import FeatureTable
 from tillwatch.models.kmeans import NUM_CLUSTERS
 from tillwatch.operators.audits import with_findings
@@ -95,8 +95,9 @@ def score_risk_job(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, rules: RiskRules = DEFAULT_RULES
 ) -> DataFrame:
     """The daily job: replace `features` and `hybrid_detection` using the deployed models, without training."""
-    scorer = inputs.scorer(spark, data_dir, rules)
-    return _flat_columns(score_with(scorer, inputs.history(spark, data_dir), warehouse or Warehouse.temporary(spark)))
+    models = read_table(spark, data_dir, "deployed_fraud_model"), read_table(spark, data_dir, "deployed_anomaly_model")
+    job = ScoringJob(warehouse or Warehouse.temporary(spark), inputs.history(spark, data_dir), *models, rules)
+    return _flat_columns(job.run())
 
 
 def run_risk_job(

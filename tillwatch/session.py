@@ -17,6 +17,8 @@ SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # The JVM never compiles a longer method. With many clusters, Spark should rather split the stage's code.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # One batch of a live job compiles more classes than the default cache holds, so none would ever be reused.
     "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every column expression slows down plan building.

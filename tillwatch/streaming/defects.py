@@ -11,7 +11,7 @@ from tillwatch.operators.defects import damaged_limits
 from tillwatch.operators.ranking import with_running_total
 from tillwatch.operators.skew import lookup
 from tillwatch.schemas import schema_of
-from tillwatch.sources.partitioned import Rewrite, UpdatableTable, by_period
+from tillwatch.sources.partitioned import BatchLog, Rewrite, UpdatableTable, by_period
 from tillwatch.sources.warehouse import Warehouse
 from tillwatch.streaming.ingest import first_messages
 from tillwatch.streaming.runner import CATCH_UP, Pace, follow
@@ -24,9 +24,8 @@ _DAY_SUMS = schema_of(
     damaged_returns=LongType(), total_txns=LongType(), late_txns=LongType(), cents=DoubleType(), amounts=LongType()
 )
 _DAY_COUNTS = schema_of(_DAY, _DAY_SUMS, avg_price=DoubleType())
-_WATCHED_DAY = schema_of(
-    _DAY, feed_id=LongType(), received_at=TimestampType(), damaged_limit=DoubleType(), damaged_returns=LongType()
-)
+_ALERT = schema_of(_DAY, feed_id=LongType(), received_at=TimestampType(), damaged_limit=DoubleType())
+_WATCHED_DAY = schema_of(_ALERT, damaged_returns=LongType())
 
 
 def count_defects(
@@ -68,21 +67,24 @@ def watch_defects(
     pace: Pace = CATCH_UP,
     min_returns: int = MIN_ALERT_RETURNS,
 ) -> DataFrame:
-    """Count damaged returns in `defect_watch`, and note the message that takes a day above its product's limit.
+    """Append an alert to `defect_alerts`, once, when a day's damaged returns go above their product's limit.
 
-    The limits are taken from the history when the job first starts, and kept. Returns the days with an alert.
+    The limits are taken from the history when the job first starts, and kept. The counts go on in
+    `defect_watch`. Returns the days with an alert, with their counts so far.
     """
     if not warehouse.exists("damaged_limits"):
         warehouse.replace("damaged_limits", damaged_limits(history))
     limits = warehouse.read("damaged_limits")
     days = UpdatableTable(warehouse, "defect_watch", _WATCHED_DAY, by_period(F.col("date"), warehouse.partition_days))
+    alerts = BatchLog(warehouse, "defect_alerts", _ALERT)
 
     def plan(returns: DataFrame) -> Rewrite:
         partitions = days.partitions_of(returns)
         return partitions, _count_on(days.read(partitions), returns, limits, min_returns)
 
     def handle(returns: DataFrame, batch_id: int) -> None:
-        days.update(batch_id, lambda: plan(returns))
+        partitions = days.update(batch_id, lambda: plan(returns))
+        alerts.append(batch_id, days.read(partitions).join(returns, "feed_id", "left_semi"))
 
     damaged = (
         first_messages(feed)

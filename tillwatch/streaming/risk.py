@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType
 
 from tillwatch.jobs.upserts import FeatureTable, transaction_layout
+from tillwatch.operators import risk_views
 from tillwatch.operators.features import with_features_against
-from tillwatch.operators.risk_views import STORE_AND_CATEGORY, product_totals, rank_products, rank_stores, store_totals
 from tillwatch.operators.scoring import RiskScorer
 from tillwatch.schemas import FEATURES, SCORES, TRANSACTION, schema_of
 from tillwatch.sources.partitioned import BatchLog, UpdatableTable, by_hash
@@ -24,7 +24,13 @@ _STORE_SUMS = schema_of(
     total_anomaly_score=DoubleType(),
     flagged_txns=LongType(),
 )
-_STORE_TOTALS = schema_of(schema_of(store_location=StringType(), product_category=StringType()), _STORE_SUMS)
+_STORE_RISK = schema_of(
+    schema_of(store_location=StringType(), product_category=StringType()),
+    _STORE_SUMS,
+    return_rate=DoubleType(),
+    avg_fraud_prob=DoubleType(),
+    avg_anomaly_score=DoubleType(),
+)
 _PRODUCT_SUMS = schema_of(transactions=LongType(), total_fraud_prob=DoubleType(), flagged_txns=LongType())
 _PRODUCT_TOTALS = schema_of(schema_of(product_id=LongType()), _PRODUCT_SUMS, max_anomaly_score=DoubleType())
 
@@ -45,18 +51,19 @@ def score_messages(
 def track_store_risk(
     feed: DataFrame, history: DataFrame, scorer: RiskScorer, warehouse: Warehouse, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Add each transaction's scores to the totals in `store_totals`. Returns the stores and categories by risk."""
-    totals = UpdatableTable(warehouse, "store_totals", _STORE_TOTALS, by_hash("store_location", 1))
+    """Add each transaction to its store and category in `live_store_risk`. Returns them riskiest first."""
+    view = UpdatableTable(warehouse, "live_store_risk", _STORE_RISK, by_hash("store_location", 1))
 
     def add_up(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*STORE_AND_CATEGORY).agg(*[F.sum(name).alias(name) for name in _STORE_SUMS.names])
+        sums = [F.sum(name).alias(name) for name in _STORE_SUMS.names]
+        return risk_views.with_store_means(rows.groupBy(risk_views.STORE_AND_CATEGORY).agg(*sums))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         scored = scorer.score(with_features_against(batch, history))
-        totals.merge(batch_id, materialize(store_totals(scored, scorer.rules)), add_up)
+        view.merge(batch_id, materialize(risk_views.store_totals(scored, scorer.rules)), add_up)
 
-    follow(first_messages(feed), warehouse, "store_totals", handle, pace)
-    return rank_stores(totals.read())
+    follow(first_messages(feed), warehouse, "live_store_risk", handle, pace)
+    return risk_views.rank_stores(view.read())
 
 
 def track_product_risk(
@@ -71,10 +78,10 @@ def track_product_risk(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         scored = scorer.score(with_features_against(batch, history))
-        totals.merge(batch_id, materialize(product_totals(scored, scorer.rules)), add_up)
+        totals.merge(batch_id, materialize(risk_views.product_totals(scored, scorer.rules)), add_up)
 
     follow(first_messages(feed), warehouse, "product_totals", handle, pace)
-    return rank_products(totals.read())
+    return risk_views.rank_products(totals.read())
 
 
 def maintain_features(feed: DataFrame, history: DataFrame, warehouse: Warehouse, pace: Pace = CATCH_UP) -> DataFrame:
