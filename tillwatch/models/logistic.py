@@ -1,13 +1,14 @@
 """Training of the fraud model.
 
-Newton's method reaches the optimum in about eight passes over the rows, where MLlib's L-BFGS takes
+Newton's method reaches the optimum in a handful of passes over the rows, where MLlib's L-BFGS takes
 seventy to several hundred on these inputs. Each pass is one aggregation: rows with the same category
 levels differ only in their few numbers, so sums per combination of levels give the whole gradient and
 Hessian. Models with too many terms or combinations for that are left to MLlib.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 from itertools import combinations_with_replacement
 from math import prod
 
@@ -18,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.literals import each_parameter_set
-from tillwatch.models.encoding import INTERCEPT, Encoding
+from tillwatch.models.encoding import INTERCEPT, Encoding, Number
 from tillwatch.models.fraud import FRAUD_CATEGORIES, FRAUD_INPUTS, FRAUD_NUMBERS, FraudModel, logit_sql
 
 MAX_NEWTON_TERMS = 2_000
@@ -53,12 +54,13 @@ def fit_fraud_models(rows: DataFrame, strengths: Sequence[float], label: str = "
     encoding = Encoding.from_terms([(INTERCEPT, 0.0, 1.0), *inputs.scaled_terms])
     if not _suits_newton(encoding):
         return [_fit_with_mllib(examples, inputs, strength) for strength in strengths]
-    is_penalised = np.array(encoding.terms) != INTERCEPT
-    start = FraudModel(encoding, np.zeros(len(is_penalised)))
-    descents = _descend(examples, start, [strength * is_penalised for strength in strengths], _MAX_PASSES)
+    encoded = _encoded(examples, encoding)
+    counts = _counts_by_levels(encoded, encoding)
+    descents = [_Descent.towards_zero(_first_guess(counts, encoding, strength), strength) for strength in strengths]
+    _descend(descents, partial(_sums_by_levels, encoded), _MAX_PASSES)
     if not all(descent.is_done for descent in descents):
         raise ArithmeticError(f"the fraud model did not converge in {_MAX_PASSES} passes")
-    return [replace(start, weights=descent.weights) for descent in descents]
+    return [descent.model for descent in descents]
 
 
 def update_fraud_model(rows: DataFrame, model: FraudModel, label: str, strength: float) -> FraudModel:
@@ -68,15 +70,21 @@ def update_fraud_model(rows: DataFrame, model: FraudModel, label: str, strength:
     """
     if not _suits_newton(model.encoding):
         raise ValueError("the model has too many terms to be updated; train it anew")
-    (descent,) = _descend(_examples(rows, label), model, [np.full(len(model.weights), strength)], _MAX_UPDATE_PASSES)
-    return replace(model, weights=descent.weights)
+    descent = _Descent(model, model.weights, np.full(len(model.weights), strength))
+    _descend([descent], partial(_sums_by_levels, _encoded(_examples(rows, label), model.encoding)), _MAX_UPDATE_PASSES)
+    return descent.model
 
 
 def _examples(rows: DataFrame, label: str) -> DataFrame:
     return rows.where(F.col(label).isin(0, 1)).withColumn("_label", F.col(label).cast("double"))
 
 
+def _encoded(examples: DataFrame, encoding: Encoding) -> DataFrame:
+    return encoding.encode(examples).select("_label", *encoding.columns)
+
+
 def _suits_newton(encoding: Encoding) -> bool:
+    """Whether the Hessian and the sums per combination of levels are small enough to be collected."""
     combinations = prod(len(category.levels) + 1 for category in encoding.categories)
     return len(encoding.terms) <= MAX_NEWTON_TERMS and combinations <= MAX_LEVEL_COMBINATIONS
 
@@ -93,27 +101,37 @@ def _fit_with_mllib(examples: DataFrame, inputs: Encoding, strength: float) -> F
 
 @dataclass
 class _Descent:
-    """One model's way down: the best weights so far, and the step to try next."""
+    """One model's way down: the best model so far, and the step to try next.
+
+    The objective is the mean log loss plus, for each term, half its `penalty` times its squared gap to `anchor`.
+    """
 
-    anchor: np.ndarray
+    model: FraudModel
+    anchor: np.ndarray | float
     penalty: np.ndarray
-    weights: np.ndarray
     step: np.ndarray | float = 0.0
     objective: float = np.inf
     gradient: np.ndarray | None = None
     is_done: bool = False
 
+    @classmethod
+    def towards_zero(cls, start: FraudModel, strength: float) -> "_Descent":
+        return cls(start, 0.0, strength * (np.array(start.encoding.terms) != INTERCEPT))
+
     @property
-    def trial(self) -> np.ndarray:
-        return self.weights + self.step
-
-    def observe(self, loss: float, gradient: np.ndarray, hessian: np.ndarray) -> None:
-        """Take in the mean log loss at the trial weights and its derivatives."""
-        shift = self.trial - self.anchor
-        objective = loss + self.penalty @ shift**2 / 2
-        gradient = gradient + self.penalty * shift
+    def trial(self) -> FraudModel:
+        return replace(self.model, weights=self.model.weights + self.step)
+
+    def observe(self, sums: pd.DataFrame) -> None:
+        """Take in the sums by levels under the trial model."""
+        if sums.empty:
+            self.is_done = True
+            return
+        loss, gradient, hessian = _derivatives(self.model.encoding, sums)
+        shift = self.trial.weights - self.anchor
+        objective, gradient = loss + self.penalty @ shift**2 / 2, gradient + self.penalty * shift
         if objective < self.objective:
-            self.weights, self.objective, self.gradient = self.trial, objective, gradient
+            self.model, self.objective, self.gradient = self.trial, objective, gradient
             self.step = -np.linalg.solve(hessian + np.diag(self.penalty + _DAMPING), gradient)
             self.is_done = -gradient @ self.step / 2 < TOLERANCE
         else:
@@ -123,25 +141,48 @@ class _Descent:
             self.step = self.step * np.clip(crossing, 0.001, 0.5)
 
 
-def _descend(examples: DataFrame, start: FraudModel, penalties: Sequence[np.ndarray], passes: int) -> list[_Descent]:
-    """Lower the mean log loss under each set of per-term penalties on moving away from `start`."""
-    encoded = start.encoding.encode(examples).select("_label", *start.encoding.columns)
-    descents = [_Descent(start.weights, penalty, start.weights) for penalty in penalties]
+def _descend(descents: list[_Descent], sum_up: Callable[[list[FraudModel]], list[pd.DataFrame]], passes: int) -> None:
+    """Advance the descents together until all are done, in at most so many calls of `sum_up`."""
     for _ in range(passes):
         active = [descent for descent in descents if not descent.is_done]
         if not active:
-            break
-        sums = _sums_by_levels(encoded, [replace(start, weights=descent.trial) for descent in active])
-        for model_no, descent in enumerate(active):
-            if sums.empty:
-                descent.is_done = True
-            else:
-                descent.observe(*_derivatives(start.encoding, sums[sums["model"] == model_no]))
-    return descents
+            return
+        for descent, sums in zip(active, sum_up([descent.trial for descent in active])):
+            descent.observe(sums)
+
+
+def _counts_by_levels(encoded: DataFrame, encoding: Encoding) -> pd.DataFrame:
+    levels = [category.encoded for category in encoding.categories]
+    counts = encoded.groupBy(*levels).agg(F.count("*").alias("rows"), F.sum("_label").alias("frauds"))
+    return counts.where("rows > 0").toArrow().to_pandas().sort_values(levels)
+
+
+def _first_guess(counts: pd.DataFrame, encoding: Encoding, strength: float) -> FraudModel:
+    """The best model that ignores the numbers. It follows from the counts alone, and saves about half the passes."""
+    levels_only = Encoding((Number(INTERCEPT),), encoding.categories)
+
+    def sums_under(model: FraudModel) -> pd.DataFrame:
+        (logits,), of_categories = levels_only.split(model.weights)
+        for category, weights in zip(encoding.categories, of_categories):
+            logits = logits + np.append(0.0, weights)[counts[category.encoded]]
+        loss_of_others, loss_of_frauds = np.logaddexp(0, logits), np.logaddexp(0, -logits)
+        error = counts["rows"] * np.exp(-loss_of_frauds) - counts["frauds"]
+        curvature = counts["rows"] * np.exp(-loss_of_frauds - loss_of_others)
+        # The only number is the intercept, so both factors are 1.
+        return counts.assign(
+            loss=counts["rows"] * loss_of_others - counts["frauds"] * logits,
+            **dict.fromkeys(["error_0", "error_1"], error),
+            **dict.fromkeys(["curvature_0_0", "curvature_0_1", "curvature_1_1"], curvature),
+        )
+
+    descent = _Descent.towards_zero(FraudModel(levels_only, np.zeros(len(levels_only.terms))), strength)
+    _descend([descent], lambda models: [sums_under(model) for model in models], _MAX_PASSES)
+    found = dict(zip(levels_only.terms, descent.model.weights))
+    return FraudModel(encoding, np.array([found.get(term, 0.0) for term in encoding.terms]))
 
 
-def _sums_by_levels(encoded: DataFrame, models: Sequence[FraudModel]) -> pd.DataFrame:
-    """Per model and combination of levels: rows, log loss, and error and curvature times the row's factors.
+def _sums_by_levels(encoded: DataFrame, models: Sequence[FraudModel]) -> list[pd.DataFrame]:
+    """For each model, per combination of levels: rows, log loss, and error and curvature times the row's factors.
 
     Factor 0 is the constant 1, the value of the combination's indicators; the others are the numbers.
     """
@@ -171,7 +212,8 @@ def _sums_by_levels(encoded: DataFrame, models: Sequence[FraudModel]) -> pd.Data
         .agg(F.expr(f"struct({', '.join(sums)}) AS sums"))
         .selectExpr(*keys, "sums.*")
     )
-    return groups.toArrow().to_pandas().sort_values(keys)
+    collected = groups.toArrow().to_pandas().sort_values(keys)
+    return [collected[collected["model"] == index] for index in range(len(models))]
 
 
 def _derivatives(encoding: Encoding, sums: pd.DataFrame) -> tuple[float, np.ndarray, np.ndarray]:
