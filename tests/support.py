@@ -2,12 +2,15 @@
 
 import math
 import os
+from collections.abc import Callable
+from concurrent.futures import Future, ThreadPoolExecutor
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -116,6 +119,17 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
         assert _matches(found, wanted), f"{found} instead of {wanted}"
 
 
+def run_side_by_side(request: pytest.FixtureRequest, action: Callable[[str], object]) -> dict[str, Future]:
+    """For a fixture: run `action` for the `name` of each selected test that uses it, a few at a time.
+
+    A job on so few rows mostly waits. Each test gets its own outcome, or its own error, from its future.
+    """
+    users = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    names = dict.fromkeys(test.callspec.params["name"] for test in users)
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(action, name) for name in names}
+
+
 def _sort_key(value):
     if isinstance(value, dict):
         value = list(value.values())

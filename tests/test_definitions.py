@@ -4,7 +4,7 @@ from importlib.resources import files
 
 import pytest
 
-from tests.support import assert_same_rows, records, run_sql
+from tests.support import assert_same_rows, records, run_side_by_side, run_sql
 from tillwatch.cli import PLANS
 from tillwatch.plans import live, sql
 
@@ -12,9 +12,19 @@ DEFINED = {path.name.removesuffix(".sql") for path in files(sql).iterdir() if pa
 BATCH_PLANS = sorted(name for name in DEFINED if not hasattr(live, name))
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, data_dir):
+    return run_side_by_side(request, lambda name: PLANS[name](spark, data_dir).toArrow())
+
+
+@pytest.fixture(scope="module")
+def results_without_rows(request, spark, empty_dir):
+    return run_side_by_side(request, lambda name: PLANS[name](spark, empty_dir).toArrow())
+
+
 @pytest.mark.parametrize("name", BATCH_PLANS)
-def test_plan_matches_its_definition(spark, data_dir, name):
-    assert_same_rows(PLANS[name](spark, data_dir), run_sql(sql.definition(name), data_dir))
+def test_plan_matches_its_definition(results, data_dir, name):
+    assert_same_rows(results[name].result(), run_sql(sql.definition(name), data_dir))
 
 
 @pytest.mark.parametrize(
@@ -33,8 +43,8 @@ def test_plan_matches_its_definition(spark, data_dir, name):
         "validate_transactions",
     ],
 )
-def test_plan_matches_its_definition_without_any_rows(spark, empty_dir, name):
-    assert_same_rows(PLANS[name](spark, empty_dir), run_sql(sql.definition(name), empty_dir))
+def test_plan_matches_its_definition_without_any_rows(results_without_rows, empty_dir, name):
+    assert_same_rows(results_without_rows[name].result(), run_sql(sql.definition(name), empty_dir))
 
 
 @pytest.mark.parametrize(

@@ -1,17 +1,19 @@
 """Each live job gets its input in several batches, dies after writing one of them, and is started again."""
 
-from contextlib import contextmanager
+import uuid
+from dataclasses import replace
+from pathlib import Path
 
 import pyarrow as pa
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests import awkward, brute_force
-from tests.support import assert_same_rows, deliver, make_data_dir, run_sql, tuples, write_exports
+from tests.support import assert_same_rows, deliver, make_data_dir, run_side_by_side, run_sql, tuples, write_exports
+from tillwatch.jobs.upserts import FeatureTable
 from tillwatch.plans import live
 from tillwatch.plans.sql import definition, with_parts
-from tillwatch.sources.scratch import scratch_scope
-from tillwatch.streaming import runner
+from tillwatch.sources.warehouse import Warehouse
 from tillwatch.streaming.runner import Pace
 
 ONE_BY_ONE = Pace(files_per_batch=1)
@@ -22,32 +24,31 @@ def thirds(table: pa.Table, *order: str) -> list[pa.Table]:
     return [table.sort_by([(column, "ascending") for column in order]).slice(size * i, size) for i in range(3)]
 
 
-@contextmanager
-def dying_before_the_commit():
-    """The stream fails when its first batch is written but not yet recorded as done."""
-
-    @contextmanager
-    def fatal_scope(spark):
-        with scratch_scope(spark):
-            yield
-        raise OSError("the machine went away")
-
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException, match="went away"):
-        patch.setattr(runner, "scratch_scope", fatal_scope)
-        yield
+def undo_the_commit(warehouse_folder: Path) -> None:
+    """Leave things as if the job had died with its first batch written, but not yet recorded as done."""
+    (commits,) = warehouse_folder.glob("_checkpoints/*/commits")
+    for name in "0", ".0.crc":
+        (commits / name).unlink()
 
 
-def run_with_a_crash(spark, plan, warehouse, folder, tables):
-    """Deliver the feed in arrival order and the reviews newest first, in three files each."""
+def run_with_a_crash(spark, name: str, folder: Path, tables: dict[str, pa.Table]):
+    """Deliver the feed in arrival order and the reviews out of order, in three files each."""
+    warehouse = Warehouse(spark, f"test_{uuid.uuid4().hex}", str(folder / "warehouse"), key_buckets=2)
     feed = thirds(tables["transaction_feed"], "received_at", "feed_id")
     reviews = thirds(tables["alert_reviews"], "reviewed_at")[::-1]
     landing = make_data_dir(folder, **{**tables, "transaction_feed": feed[0], "alert_reviews": reviews[1]})
-    with dying_before_the_commit():
-        plan(spark, landing, warehouse, ONE_BY_ONE)
+    getattr(live, name)(spark, landing, warehouse, ONE_BY_ONE)
+    undo_the_commit(folder / "warehouse")
     for messages, verdicts in zip(feed[1:], reviews[::2]):
         deliver(landing, "transaction_feed", messages)
         deliver(landing, "alert_reviews", verdicts)
-    return plan(spark, landing, warehouse, ONE_BY_ONE)
+    return getattr(live, name)(spark, landing, warehouse, ONE_BY_ONE), warehouse
+
+
+@pytest.fixture(scope="module")
+def runs(request, spark, tmp_path_factory):
+    folder, tables = tmp_path_factory.mktemp("live"), awkward.tables()
+    return run_side_by_side(request, lambda name: run_with_a_crash(spark, name, folder / name, tables))
 
 
 @pytest.mark.parametrize(
@@ -64,31 +65,45 @@ def run_with_a_crash(spark, plan, warehouse, folder, tables):
         "stream_store_risk",
     ],
 )
-def test_batches_and_restarts_do_not_change_the_result(spark, data_dir, warehouse, tmp_path, name):
-    result = run_with_a_crash(spark, getattr(live, name), warehouse, tmp_path, awkward.tables())
+def test_batches_and_restarts_do_not_change_the_result(runs, data_dir, name):
+    result, _ = runs[name].result()
     assert_same_rows(result, run_sql(definition(name), data_dir))
 
 
-def test_each_transaction_is_passed_on_once_and_messages_without_an_id_are_kept(spark, data_dir, warehouse, tmp_path):
-    result = run_with_a_crash(spark, live.stream_dedupe_feed, warehouse, tmp_path, awkward.tables())
-    assert_same_rows(result, run_sql(definition("stream_dedupe_feed"), data_dir))
+@pytest.mark.parametrize("name", ["stream_dedupe_feed"])
+def test_each_transaction_is_passed_on_once_and_messages_without_an_id_are_kept(runs, data_dir, name):
+    result, warehouse = runs[name].result()
+    assert_same_rows(result, run_sql(definition(name), data_dir))
     without_id = run_sql("FROM transaction_feed WHERE transaction_id IS NULL", data_dir)
     assert_same_rows(warehouse.read("messages_without_id").drop("batch_id"), without_id)
 
 
-def test_each_defect_alert_is_raised_once(spark, data_dir, warehouse, tmp_path):
-    result = run_with_a_crash(spark, live.stream_defect_alerts, warehouse, tmp_path, awkward.tables())
-    expected = run_sql(definition("stream_defect_alerts"), data_dir)
+@pytest.mark.parametrize("name", ["stream_defect_alerts"])
+def test_each_defect_alert_is_raised_once(runs, data_dir, name):
+    result, warehouse = runs[name].result()
+    expected = run_sql(definition(name), data_dir)
     assert_same_rows(result, expected)
     assert_same_rows(warehouse.read("defect_alerts").drop("batch_id"), expected.drop_columns("damaged_returns"))
     assert tuples(result.where("product_id = 4"), "damaged_limit", "feed_id", "damaged_returns") == [(4.0, -24, 6)]
 
 
+def test_a_crash_between_two_tables_is_made_good_with_fine_partitions(spark, data_dir, warehouse, monkeypatch):
+    def merge_and_fail(*arguments):
+        merge(*arguments)
+        raise OSError("the machine went away")
+
+    merge, weekly = FeatureTable.merge, replace(warehouse, partition_days=7)
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="went away"):
+        patch.setattr(FeatureTable, "merge", merge_and_fail)
+        live.monitor_risk_job(spark, data_dir, weekly)
+    assert_same_rows(live.monitor_risk_job(spark, data_dir, weekly), run_sql(definition("monitor_risk_job"), data_dir))
+
+
 def test_each_landing_file_is_loaded_once(spark, data_dir, warehouse, tmp_path):
     landing = tmp_path / "landing"
     lines = write_exports(data_dir, landing, "file_name >= 'f'")
-    with dying_before_the_commit():
-        live.stream_load_csv(spark, str(landing), warehouse, ONE_BY_ONE)
+    live.stream_load_csv(spark, str(landing), warehouse)
+    undo_the_commit(tmp_path / "warehouse")
     lines += write_exports(data_dir, landing, "file_name < 'f'")
     loaded = live.stream_load_csv(spark, str(landing), warehouse)
 
@@ -102,7 +117,7 @@ def test_the_models_learn_a_new_kind_of_fraud_while_they_score(spark, warehouse,
     feed = tables["transaction_feed"]
     labels = [int(category == "Toys") for category in feed["product_category"].to_pylist()]
     tables["transaction_feed"] = feed.drop_columns("fraud_flag").append_column("fraud_flag", pa.array(labels, "int32"))
-    result = run_with_a_crash(spark, live.stream_model_refresh, warehouse, tmp_path, tables)
+    result, _ = run_with_a_crash(spark, "stream_model_refresh", tmp_path, tables)
 
     assert tuples(result.select("model_version", "latest_version").distinct()) == [(0, 3), (1, 3), (2, 3)]
     scores = result.toArrow().to_pandas().set_index("feed_id")
