@@ -68,9 +68,10 @@ def deliver(data_dir: Path | str, table: str, rows: list[dict] | pa.Table) -> No
     folder = Path(data_dir) / f"{table}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
     number = len(list(folder.iterdir()))
-    path = folder / f"delivery-{number}.parquet"
-    pq.write_table(arrow_table(rows, TABLE_SCHEMAS[table]) if isinstance(rows, list) else rows, path)
-    os.utime(path, (START.timestamp() + number,) * 2)
+    hidden = folder / ".unfinished"
+    pq.write_table(arrow_table(rows, TABLE_SCHEMAS[table]) if isinstance(rows, list) else rows, hidden)
+    os.utime(hidden, (START.timestamp() + number,) * 2)
+    hidden.rename(folder / f"delivery-{number}.parquet")
 
 
 def make_data_dir(folder: Path, **tables: list[dict] | pa.Table) -> str:

@@ -1,6 +1,8 @@
 """Each live job gets its input in several batches, dies after writing one of them, and is started again."""
 
+import time
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from pathlib import Path
 
@@ -9,7 +11,17 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests import awkward, brute_force
-from tests.support import assert_same_rows, deliver, make_data_dir, run_side_by_side, run_sql, tuples, write_exports
+from tests.support import (
+    assert_same_rows,
+    at,
+    deliver,
+    make_data_dir,
+    message,
+    run_side_by_side,
+    run_sql,
+    tuples,
+    write_exports,
+)
 from tillwatch.jobs.upserts import FeatureTable
 from tillwatch.plans import live
 from tillwatch.plans.sql import definition, with_parts
@@ -99,6 +111,27 @@ def test_a_crash_between_two_tables_is_made_good_with_fine_partitions(spark, dat
     assert_same_rows(live.monitor_risk_job(spark, data_dir, weekly), run_sql(definition("monitor_risk_job"), data_dir))
 
 
+def test_with_an_interval_a_job_keeps_running_and_picks_up_new_files(spark, warehouse, tmp_path):
+    def wait_for(batch_id: int) -> None:
+        commit, deadline = tmp_path / f"warehouse/_checkpoints/first_messages/commits/{batch_id}", time.time() + 120
+        while not commit.exists():
+            assert not job.done() and time.time() < deadline
+            time.sleep(0.1)
+
+    landing = make_data_dir(tmp_path, transaction_feed=[message(1, at(hours=1))])
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(live.stream_dedupe_feed, spark, landing, warehouse, Pace(interval="200 milliseconds"))
+        try:
+            wait_for(0)
+            resent_and_new = [message(2, at(days=400), transaction_id="M1"), message(3, at(days=400))]
+            deliver(landing, "transaction_feed", resent_and_new)
+            wait_for(1)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert tuples(job.result(), "feed_id") == [(1,), (3,)]
+
+
 def test_each_landing_file_is_loaded_once(spark, data_dir, warehouse, tmp_path):
     landing = tmp_path / "landing"
     lines = write_exports(data_dir, landing, "file_name >= 'f'")

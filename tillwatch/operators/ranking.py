@@ -43,6 +43,7 @@ def with_running_total(
     ranged = materialize(
         rows.repartitionByRange(*keys, *order).withColumns({"_range": F.spark_partition_id(), "_weight": weight})
     )
+    # This window sees one row per range.
     earlier_ranges = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     starts = (
         ranged.groupBy(*keys, "_range")
