@@ -1,4 +1,5 @@
 import random
+from dataclasses import replace
 from statistics import fmean
 
 import pytest
@@ -6,9 +7,10 @@ from pyspark.sql import functions as F
 
 from tests.support import arrow_table, assert_same_rows, at, frame, sale, tuples
 from tillwatch import schemas
-from tillwatch.operators.features import with_features, with_features_against
+from tillwatch.operators.features import with_features
 from tillwatch.operators.skew import hot_key_filters
 from tillwatch.sources.scratch import materialize
+from tillwatch.streaming.history import ScoringHistory
 
 FEATURED = schemas.schema_of(schemas.TRANSACTION, schemas.FEATURES)
 DAY = 86_400
@@ -105,7 +107,11 @@ def test_hot_values_are_found_level_by_level(spark):
     assert hot_key_filters(rows, ["coarse"], min_rows=2000) == []
 
 
-def test_newcomers_see_the_history_and_themselves_but_not_each_other(spark):
-    history, newcomers = random_sales(200, 2, near_window_edges), random_sales(60, 3, near_window_edges)
+@pytest.mark.parametrize("batch_id", [0, 1])
+def test_newcomers_see_the_history_and_themselves_but_not_each_other(spark, warehouse, batch_id):
+    history = random_sales(200, 2, near_window_edges) + random_sales(200, 4, TIME_PATTERNS["spread out"])
+    newcomers = random_sales(60, 3, lambda rng: rng.choice([None, 60 * DAY - 1, 60 * DAY, 60 * DAY + 1.5]))
     expected = arrow_table([with_slow_features(row, [*history, row]) for row in newcomers], FEATURED)
-    assert_same_rows(with_features_against(frame(spark, newcomers), frame(spark, history)), expected)
+    past = ScoringHistory(replace(warehouse, partition_days=7), "job", frame(spark, history))
+    assert_same_rows(past.with_features(frame(spark, newcomers), batch_id), expected)
+    assert warehouse.exists("job_history") == (batch_id > 0)

@@ -25,6 +25,12 @@ def transaction_layout(warehouse: Warehouse) -> Layout:
     return by_period(utc_day("timestamp"), warehouse.partition_days) | by_hash("product_id", warehouse.key_buckets)
 
 
+def partitions_around(table: UpdatableTable, warehouse: Warehouse, rows: DataFrame, first: int, last: int) -> list[str]:
+    """The partitions of a `transaction_layout` that hold each row's product from `first` to `last` seconds after it."""
+    times = shifted_through("timestamp", first, last, warehouse.partition_days * SECONDS_PER_DAY)
+    return table.partitions_of(rows.select("product_id", F.explode(times).alias("timestamp")))
+
+
 def merge_into_transactions(warehouse: Warehouse, history: DataFrame, messages: DataFrame) -> DataFrame:
     """Upsert messages into the stored copy of the history, and return it. Those without an id are set aside."""
     table = UpdatableTable(
@@ -74,8 +80,8 @@ class FeatureTable:
 
     def _plan(self, update_id: str, messages: DataFrame) -> Rewrite:
         changes = find_changes(self.read(), messages)
-        rewritten = self._partitions_near(changes.places, 0)
-        needed = self._partitions_near(changes.places, -WINDOW_SECONDS)
+        rewritten = partitions_around(self._table, self._warehouse, changes.places, 0, WINDOW_SECONDS)
+        needed = partitions_around(self._table, self._warehouse, changes.places, -WINDOW_SECONDS, WINDOW_SECONDS)
         rows = revise_features(changes.survivors(self.read(needed)), changes.added, changes.removed)
 
         revisable = ["revised_by", *(schemas.SCORES.names if self._scorer else [])]
@@ -84,9 +90,3 @@ class FeatureTable:
             rows = self._scorer.score(rows)
         current = {name: F.expr(f"if(is_revised, {name}, _before.{name})") for name in revisable}
         return rewritten, rows.withColumns(current)
-
-    def _partitions_near(self, places: DataFrame, from_seconds: int) -> list[str]:
-        """The partitions from so many seconds after each change to the end of the last window that holds it."""
-        period = self._warehouse.partition_days * SECONDS_PER_DAY
-        times = shifted_through("timestamp", from_seconds, WINDOW_SECONDS, period)
-        return self._table.partitions_of(places.withColumn("timestamp", F.explode(times)))

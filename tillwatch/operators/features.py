@@ -6,14 +6,17 @@ up to the row. `avg_price_30d` is the product's mean amount in all stores over t
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, LongType, StringType, TimestampType
 
 from tillwatch.functions.amounts import cents, mean_from_cents
 from tillwatch.functions.outcomes import was_returned
 from tillwatch.operators.skew import MIN_HOT_ROWS, lookup
 from tillwatch.operators.trailing import WINDOW_SECONDS, with_trailing_totals
-from tillwatch.schemas import FEATURE_TABLE_COLUMNS
+from tillwatch.schemas import FEATURE_TABLE_COLUMNS, schema_of
 
-_WINDOW_INPUTS = ("product_id", "store_location", "timestamp", "transaction_amount", "return_reason")
+_INSTANT = schema_of(product_id=LongType(), store_location=StringType(), timestamp=TimestampType())
+_SUMS = schema_of(_cents=DoubleType(), _amounts=LongType(), _sales=LongType(), _returns=LongType())
+WINDOW_MEASURES = schema_of(_INSTANT, _SUMS)
 
 
 def _product_measures() -> dict[str, Column]:
@@ -59,30 +62,34 @@ def _stretches_around(rows: DataFrame, offsets: list[int]) -> DataFrame:
     return rows.select("product_id", F.explode(neighbours).alias("_stretch")).distinct()
 
 
-def with_features_against(newcomers: DataFrame, history: DataFrame) -> DataFrame:
-    """Add the features that each newcomer would have if it were the only row added to the history.
+def window_measures(transactions: DataFrame) -> DataFrame:
+    """All that the windows of other rows need to know of these: where and when they are, and what they add."""
+    return transactions.withColumns(_product_measures() | _store_measures()).select(WINDOW_MEASURES.names)
 
-    Of the history, only the newcomers' time span is read, and only their products are sorted.
+
+def sums_by_second(measures: DataFrame) -> DataFrame:
+    """`window_measures` with one row per product, store and second, which adds the same to any window."""
+    whole_seconds = measures.withColumn("timestamp", F.timestamp_seconds(F.unix_seconds("timestamp")))
+    return whole_seconds.groupBy(_INSTANT.names).agg(*[F.sum(name).alias(name) for name in _SUMS.names])
+
+
+def with_features_against(newcomers: DataFrame, measures: DataFrame) -> DataFrame:
+    """Add the features that each newcomer would have as the only row added to a history with these measures.
+
+    Only the newcomers' time span is read, and only their products are sorted.
     """
     second = F.unix_seconds("timestamp")
-    first, last = newcomers.agg(F.min(second) - WINDOW_SECONDS, F.max(second) + 1).first()
-    in_span = F.col("timestamp").between(*(F.timestamp_seconds(F.lit(bound).cast("long")) for bound in (first, last)))
-    in_reach = lookup(
-        history.where(in_span | F.col("timestamp").isNull()).select(*_WINDOW_INPUTS, _stretch().alias("_stretch")),
-        _stretches_around(newcomers, [-1, 0]),
-        ["product_id", "_stretch"],
-        "left_semi",
-    )
-    both = newcomers.withColumn("_stored", F.lit(False)).unionByName(
-        in_reach.select(*_WINDOW_INPUTS, F.lit(True).alias("_stored")), allowMissingColumns=True
-    )
+    bounds = newcomers.agg(F.min(second) - WINDOW_SECONDS, F.max(second) + 1).first()
+    is_in_span = F.col("timestamp").between(*[F.timestamp_seconds(F.lit(bound).cast("long")) for bound in bounds])
+    in_span = measures.where(is_in_span | F.isnull("timestamp")).withColumn("_stretch", _stretch())
+    in_reach = lookup(in_span, _stretches_around(newcomers, [-1, 0]), ["product_id", "_stretch"], "left_semi")
+    both = newcomers.withColumn("_is_new", F.lit(True)).unionByName(in_reach.drop("_stretch"), allowMissingColumns=True)
 
-    is_stored = F.col("_stored")
     per_product, per_store = _product_measures(), _store_measures()
-    totals = with_trailing_totals(both, _counted_if(is_stored, per_product), _counted_if(is_stored, per_store))
-    with_itself = {name: F.col(name) + own for name, own in (per_product | per_store).items()}
-    featured = totals.where(~is_stored).withColumns(with_itself).withColumns(_features_from_totals())
-    return featured.drop("_stored", *with_itself)
+    of_history = [{name: F.zeroifnull(name) for name in scope} for scope in (per_product, per_store)]
+    totals = with_trailing_totals(both, *of_history).where("_is_new")
+    with_itself = totals.withColumns({name: F.col(name) + own for name, own in (per_product | per_store).items()})
+    return with_itself.withColumns(_features_from_totals()).drop("_is_new", *_SUMS.names)
 
 
 def revise_features(kept: DataFrame, added: DataFrame, removed: DataFrame) -> DataFrame:

@@ -16,12 +16,13 @@ from tillwatch.models.fraud import FraudModel
 from tillwatch.models.kmeans import measure_clusters
 from tillwatch.models.logistic import update_fraud_model
 from tillwatch.operators.alerts import with_reviewed_label
-from tillwatch.operators.features import with_features, with_features_against
+from tillwatch.operators.features import with_features
 from tillwatch.operators.scoring import RiskScorer, with_model_inputs
 from tillwatch.operators.skew import lookup
 from tillwatch.sources.partitioned import BatchLog
 from tillwatch.sources.scratch import materialize
 from tillwatch.sources.warehouse import Warehouse
+from tillwatch.streaming.history import ScoringHistory
 from tillwatch.streaming.reviews import messages_and_reviews, split_batch
 from tillwatch.streaming.runner import CATCH_UP, Pace, follow
 
@@ -75,6 +76,7 @@ def score_and_learn(
         warehouse.replace("history_features", with_features(history))
     scores = BatchLog(warehouse, "learning_scores", _SCORED_MESSAGE)
     all_reviews = BatchLog(warehouse, "learning_reviews", schemas.REVIEW)
+    past = ScoringHistory(warehouse, "learning_scores", history)
 
     def examples(batch_id: int) -> DataFrame:
         earlier_messages = scores.read().where(F.col("model_version") < batch_id).select(_EXAMPLE_COLUMNS)
@@ -88,7 +90,7 @@ def score_and_learn(
     def handle(batch: DataFrame, batch_id: int) -> None:
         messages, new_reviews = split_batch(batch)
         scorer = models.load(batch_id)
-        scored = scorer.score(with_features_against(messages, history))
+        scored = scorer.score(past.with_features(messages, batch_id))
         scores.append(batch_id, scored.withColumn("model_version", F.lit(batch_id)))
         all_reviews.append(batch_id, new_reviews)
         models.save(

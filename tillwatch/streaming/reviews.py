@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StringType, TimestampType
 
 from tillwatch.functions.dates import SECONDS_PER_DAY, SECONDS_PER_HOUR, hours_between, shifted_through, utc_day
-from tillwatch.operators.features import with_features_against
 from tillwatch.operators.scoring import RiskScorer
 from tillwatch.schemas import FEED_MESSAGE, REVIEW, schema_of
 from tillwatch.sources.partitioned import BatchLog, Rewrite, UpdatableTable, by_period
 from tillwatch.sources.scratch import materialize
 from tillwatch.sources.warehouse import Warehouse
+from tillwatch.streaming.history import ScoringHistory
 from tillwatch.streaming.ingest import first_messages
 from tillwatch.streaming.runner import CATCH_UP, Pace, follow
 
@@ -49,9 +49,10 @@ def track_overdue_alerts(
     review_times = BatchLog(warehouse, "review_times", _REVIEW_TIME)
     layout = by_period(utc_day("received_at"), warehouse.partition_days)
     outcomes = UpdatableTable(warehouse, "alert_outcomes", _OUTCOME, layout)
+    past = ScoringHistory(warehouse, "alert_outcomes", history)
 
-    def plan(messages: DataFrame, new_reviews: DataFrame) -> Rewrite:
-        scored = scorer.score(with_features_against(messages, history))
+    def plan(messages: DataFrame, new_reviews: DataFrame, batch_id: int) -> Rewrite:
+        scored = scorer.score(past.with_features(messages, batch_id))
         new_alerts = materialize(scored.where(scorer.rules.is_alert()).select(_ALERT.names))
         answerable = shifted_through("reviewed_at", -deadline_hours * SECONDS_PER_HOUR, 0, SECONDS_PER_DAY)
         times = new_alerts.select("received_at").union(new_reviews.select(F.explode(answerable)))
@@ -70,7 +71,7 @@ def track_overdue_alerts(
     def handle(batch: DataFrame, batch_id: int) -> None:
         messages, new_reviews = split_batch(batch)
         review_times.append(batch_id, new_reviews)
-        outcomes.update(batch_id, lambda: plan(messages, new_reviews))
+        outcomes.update(batch_id, lambda: plan(messages, new_reviews, batch_id))
 
     follow(messages_and_reviews(feed, reviews), warehouse, "alert_outcomes", handle, pace)
     return outcomes.read()

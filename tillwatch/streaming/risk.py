@@ -6,12 +6,12 @@ from pyspark.sql.types import DoubleType, LongType, StringType
 
 from tillwatch.jobs.upserts import FeatureTable, transaction_layout
 from tillwatch.operators import risk_views
-from tillwatch.operators.features import with_features_against
 from tillwatch.operators.scoring import RiskScorer
 from tillwatch.schemas import FEATURES, SCORES, TRANSACTION, schema_of
 from tillwatch.sources.partitioned import BatchLog, UpdatableTable, by_hash
 from tillwatch.sources.scratch import materialize
 from tillwatch.sources.warehouse import Warehouse
+from tillwatch.streaming.history import ScoringHistory
 from tillwatch.streaming.ingest import first_messages
 from tillwatch.streaming.runner import CATCH_UP, Pace, follow
 
@@ -40,9 +40,10 @@ def score_messages(
 ) -> DataFrame:
     """Append every message's scores to `message_scores`. Its features see the history and itself, so they are final."""
     scores = BatchLog(warehouse, "message_scores", _MESSAGE_SCORE)
+    past = ScoringHistory(warehouse, "message_scores", history)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        scores.append(batch_id, scorer.score(with_features_against(batch, history)))
+        scores.append(batch_id, scorer.score(past.with_features(batch, batch_id)))
 
     follow(feed, warehouse, "message_scores", handle, pace)
     return scores.read()
@@ -53,13 +54,14 @@ def track_store_risk(
 ) -> DataFrame:
     """Add each transaction to its store and category in `live_store_risk`. Returns them riskiest first."""
     view = UpdatableTable(warehouse, "live_store_risk", _STORE_RISK, by_hash("store_location", 1))
+    past = ScoringHistory(warehouse, "live_store_risk", history)
 
     def add_up(rows: DataFrame) -> DataFrame:
         sums = [F.sum(name).alias(name) for name in _STORE_SUMS.names]
         return risk_views.with_store_means(rows.groupBy(risk_views.STORE_AND_CATEGORY).agg(*sums))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        scored = scorer.score(with_features_against(batch, history))
+        scored = scorer.score(past.with_features(batch, batch_id))
         view.merge(batch_id, materialize(risk_views.store_totals(scored, scorer.rules)), add_up)
 
     follow(first_messages(feed), warehouse, "live_store_risk", handle, pace)
@@ -71,13 +73,14 @@ def track_product_risk(
 ) -> DataFrame:
     """Add each transaction's scores to the totals in `product_totals`. Returns the products with their risk rank."""
     totals = UpdatableTable(warehouse, "product_totals", _PRODUCT_TOTALS, by_hash("product_id", warehouse.key_buckets))
+    past = ScoringHistory(warehouse, "product_totals", history)
 
     def add_up(rows: DataFrame) -> DataFrame:
         sums = [F.sum(name).alias(name) for name in _PRODUCT_SUMS.names]
         return rows.groupBy("product_id").agg(*sums, F.max("max_anomaly_score").alias("max_anomaly_score"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        scored = scorer.score(with_features_against(batch, history))
+        scored = scorer.score(past.with_features(batch, batch_id))
         totals.merge(batch_id, materialize(risk_views.product_totals(scored, scorer.rules)), add_up)
 
     follow(first_messages(feed), warehouse, "product_totals", handle, pace)
