@@ -50,6 +50,7 @@ MESSAGES = [
     _message(8, 3, transaction_id="tie", **_COSTLY),
     _message(9, 4, transaction_id="withdrawn", **_COSTLY),
     _message(10, 240, transaction_id="withdrawn"),
+    _message(13, -500_000, transaction_id="received before 1970"),
     _message(11, 72, product_id=5),
     _message(12, 71.999, product_id=5),
     *[_message(20 + i, 40 * i, product_id=4, return_reason="Damaged") for i in range(6)],

@@ -84,6 +84,14 @@ def test_splitting_hot_products_changes_no_feature(spark, pattern):
     assert_same_rows(with_features(frame(spark, sales), min_hot_rows=10), expected)
 
 
+@pytest.mark.parametrize("min_hot_rows", [10, 1_000_000])
+def test_an_absurd_amount_leaves_no_trace_once_it_is_out_of_the_window(spark, min_hot_rows):
+    absurd = [sale(transaction_amount=4e15), sale(transaction_amount=-1e307, product_id=None, timestamp=None)]
+    sales = [*absurd, *random_sales(300, 5, TIME_PATTERNS["spread out"])]
+    expected = arrow_table([with_slow_features(row, sales) for row in sales], FEATURED)
+    assert_same_rows(with_features(frame(spark, sales), min_hot_rows), expected)
+
+
 @pytest.mark.parametrize("second", ["id * 37", "id % 3000", "0", "NULL"])
 def test_a_product_with_most_rows_is_spread_over_tasks(spark, second):
     rows = 200_000

@@ -8,6 +8,11 @@ SECONDS_PER_DAY = 24 * SECONDS_PER_HOUR
 MICROS_PER_HOUR = SECONDS_PER_HOUR * 1_000_000
 
 
+def utc_hour(instant: Column | str) -> Column:
+    """The start of the instant's UTC hour."""
+    return F.timestamp_seconds(F.floor(F.unix_seconds(instant) / SECONDS_PER_HOUR) * SECONDS_PER_HOUR)
+
+
 def utc_day(instant: Column | str) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / SECONDS_PER_DAY).cast("int"))
 

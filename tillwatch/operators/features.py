@@ -8,19 +8,29 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, TimestampType
 
-from tillwatch.functions.amounts import cents, mean_from_cents
+from tillwatch.functions.amounts import cents
 from tillwatch.functions.outcomes import was_returned
 from tillwatch.operators.skew import MIN_HOT_ROWS, lookup
 from tillwatch.operators.trailing import WINDOW_SECONDS, with_trailing_totals
 from tillwatch.schemas import FEATURE_TABLE_COLUMNS, schema_of
 
+# Window totals are differences of running totals. An amount this large, such as a barcode typed into the
+# price field, is added up apart, or it would swallow the cents of all later sales of its product.
+_IS_OUTSIZED = "abs(transaction_amount) >= 1e9"
+
 _INSTANT = schema_of(product_id=LongType(), store_location=StringType(), timestamp=TimestampType())
-_SUMS = schema_of(_cents=DoubleType(), _amounts=LongType(), _sales=LongType(), _returns=LongType())
+_SUMS = schema_of(
+    _cents=DoubleType(), _outsized=DoubleType(), _amounts=LongType(), _sales=LongType(), _returns=LongType()
+)
 WINDOW_MEASURES = schema_of(_INSTANT, _SUMS)
 
 
 def _product_measures() -> dict[str, Column]:
-    return {"_cents": F.zeroifnull(cents()), "_amounts": F.expr("int(transaction_amount IS NOT NULL)")}
+    return {
+        "_cents": F.when(F.expr(f"NOT {_IS_OUTSIZED}"), cents()).otherwise(0.0),
+        "_outsized": F.expr(f"if({_IS_OUTSIZED}, transaction_amount, 0)"),
+        "_amounts": F.expr("int(transaction_amount IS NOT NULL)"),
+    }
 
 
 def _store_measures() -> dict[str, Column]:
@@ -35,7 +45,7 @@ def _features_from_totals() -> dict[str, Column]:
     return {
         "txn_30d": F.col("_sales"),
         "returns_30d": F.col("_returns"),
-        "avg_price_30d": mean_from_cents(F.col("_cents"), F.col("_amounts")),
+        "avg_price_30d": F.expr("try_divide(_cents, _amounts * 100) + try_divide(_outsized, _amounts)"),
     }
 
 

@@ -4,39 +4,33 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, TimestampType
 
-from tillwatch.functions.dates import hours_between, utc_day
+from tillwatch.functions.dates import hours_between, utc_day, utc_hour
 from tillwatch.functions.outcomes import has_id
 from tillwatch.schemas import schema_of
 from tillwatch.sources.partitioned import UpdatableTable, by_period
 from tillwatch.sources.warehouse import Warehouse
 from tillwatch.streaming.runner import CATCH_UP, Pace, follow
 
-# The feed comes in the order of received_at, so any delay would do. This one also forgives a file that got stuck.
-MAX_DELIVERY_DELAY = "30 days"
-
 _STORE_HOUR = schema_of(hour=TimestampType(), store_location=StringType())
-_FIGURES = schema_of(messages=LongType(), without_id=LongType(), undated=LongType(), max_lag_hours=DoubleType())
+_COUNTS = schema_of(messages=LongType(), without_id=LongType(), undated=LongType())
+_HEALTH = schema_of(_STORE_HOUR, _COUNTS, max_lag_hours=DoubleType())
 
 
 def track_feed_health(feed: DataFrame, warehouse: Warehouse, pace: Pace = CATCH_UP) -> DataFrame:
     """Keep in `feed_health`, per store and hour of arrival, the messages, the broken ones and the longest lag."""
-    layout = by_period(utc_day("hour"), warehouse.partition_days)
-    health = UpdatableTable(warehouse, "feed_health", schema_of(_STORE_HOUR, _FIGURES), layout)
-    hours = (
-        feed.withWatermark("received_at", MAX_DELIVERY_DELAY)
-        .groupBy(F.window("received_at", "1 hour"), "store_location")
-        .agg(
-            F.count("*").alias("messages"),
-            F.count_if(~has_id()).alias("without_id"),
-            F.count_if(F.isnull("timestamp")).alias("undated"),
-            F.max(hours_between("timestamp", "received_at")).alias("max_lag_hours"),
-        )
-        .select(F.col("window.start").alias("hour"), "store_location", *_FIGURES.names)
+    health = UpdatableTable(warehouse, "feed_health", _HEALTH, by_period(utc_day("hour"), warehouse.partition_days))
+
+    def add_up(rows: DataFrame) -> DataFrame:
+        counts = [F.sum(name).alias(name) for name in _COUNTS.names]
+        return rows.groupBy(_STORE_HOUR.names).agg(*counts, F.max("max_lag_hours").alias("max_lag_hours"))
+
+    contributions = feed.select(
+        utc_hour("received_at").alias("hour"),
+        "store_location",
+        F.lit(1).cast("long").alias("messages"),
+        (~has_id()).cast("long").alias("without_id"),
+        F.isnull("timestamp").cast("long").alias("undated"),
+        hours_between("timestamp", "received_at").alias("max_lag_hours"),
     )
-
-    def keep_newest(rows: DataFrame) -> DataFrame:
-        newest = F.max_by(F.struct(*_FIGURES.names), "messages").alias("figures")
-        return rows.groupBy(_STORE_HOUR.names).agg(newest).select(*_STORE_HOUR.names, "figures.*")
-
-    follow(hours, warehouse, "feed_health", lambda rows, batch_id: health.merge(batch_id, rows, keep_newest), pace)
+    follow(contributions, warehouse, "feed_health", lambda rows, batch_id: health.merge(batch_id, rows, add_up), pace)
     return health.read()
