@@ -4,7 +4,7 @@ import logging
 from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.concurrency import map_concurrently
@@ -55,10 +55,13 @@ def write_report(scored: DataFrame, transactions: DataFrame, folder: str) -> Dat
 
 
 def _describe(chart_no: int, name: str, rows: DataFrame) -> DataFrame:
-    greatest = {"peak": _CHARTS[name], "threshold": "threshold" if "threshold" in rows.columns else None}
+    def greatest(column: str | None) -> Column:
+        return (F.max(column) if column in rows.columns else F.lit(None)).cast("double")
+
     return rows.agg(
         F.lit(chart_no).alias("chart_no"),
         F.lit(name).alias("data_set"),
         F.count("*").alias("data_rows"),
-        *[(F.max(column) if column else F.lit(None)).cast("double").alias(label) for label, column in greatest.items()],
+        greatest(_CHARTS[name]).alias("peak"),
+        greatest("threshold").alias("threshold"),
     )

@@ -55,7 +55,8 @@ def merge_into_transactions(warehouse: Warehouse, history: DataFrame, messages:
 class FeatureTable:
     """Transactions with their features and, given a scorer, their scores.
 
-    `revised_by` names the last update that put a change into a row's window.
+    `revised_by` names the last update that put a change into a row's window. Other rows keep their scores,
+    so build a new table when the models change.
     """
 
     def __init__(self, warehouse: Warehouse, name: str, history: DataFrame, scorer: RiskScorer | None = None):

@@ -154,6 +154,7 @@ def _descend(descents: list[_Descent], sum_up: Callable[[list[FraudModel]], list
 def _counts_by_levels(encoded: DataFrame, encoding: Encoding) -> pd.DataFrame:
     levels = [category.encoded for category in encoding.categories]
     counts = encoded.groupBy(*levels).agg(F.count("*").alias("rows"), F.sum("_label").alias("frauds"))
+    # Without any levels this is a global aggregate, which has a row even if there are no examples.
     return counts.where("rows > 0").toArrow().to_pandas().sort_values(levels)
 
 

@@ -112,12 +112,13 @@ def revise_features(kept: DataFrame, added: DataFrame, removed: DataFrame) -> Da
     changes = added.select("product_id", "timestamp").unionByName(removed.select("product_id", "timestamp"))
     surroundings = _stretches_around(changes, [-1, 0, 1]).withColumn("_near", F.lit(True))
     located = lookup(kept.withColumn("_stretch", _stretch()), surroundings, ["product_id", "_stretch"])
-    near, far = (located.where(test("_near")).select(kept.columns) for test in (F.isnotnull, F.isnull))
+    near = located.where(F.isnotnull("_near")).select(kept.columns)
+    far = located.where(F.isnull("_near")).select(kept.columns)
 
     involved = (
         near.withColumn("_role", F.lit("kept"))
         .unionByName(added.withColumn("_role", F.lit("added")), allowMissingColumns=True)
-        .unionByName(removed.select("product_id", "timestamp", F.lit("removed").alias("_role")), True)
+        .unionByName(removed.withColumn("_role", F.lit("removed")), allowMissingColumns=True)
     )
     remains = F.col("_role") != "removed"
     per_product = _counted_if(remains, _product_measures()) | {"_changes": (F.col("_role") != "kept").cast("long")}

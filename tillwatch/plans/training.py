@@ -14,7 +14,7 @@ from tillwatch.operators.alerts import with_reviewed_label
 from tillwatch.operators.evaluation import classifier_metrics
 from tillwatch.operators.scoring import with_fraud_prob, with_model_inputs, with_prediction
 from tillwatch.plans import inputs
-from tillwatch.sources.scratch import materialize
+from tillwatch.sources.scratch import materialize, scratch_scope
 from tillwatch.sources.warehouse import ANOMALY_MODEL, FRAUD_MODEL, Warehouse
 
 
@@ -22,7 +22,8 @@ def train_fraud_model(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, strength: float = 0.0
 ) -> DataFrame:
     """Fit the classifier to the labelled history, save it as `fraud_model`, and return its weights."""
-    model = fit_fraud_model(_examples(spark, data_dir), strength=strength)
+    with scratch_scope(spark):
+        model = fit_fraud_model(_examples(spark, data_dir), strength=strength)
     return (warehouse or Warehouse.temporary(spark)).replace(FRAUD_MODEL, model.to_table(spark))
 
 
@@ -37,7 +38,9 @@ def holdout_fraud_model(spark: SparkSession, data_dir: str, warehouse: Warehouse
 
 def tune_fraud_model(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Try several regularisation strengths, and save the one that does best on held-out ids as `fraud_model`."""
-    best, figures = selection.compare_strengths(_examples(spark, data_dir, selection.is_held_out().alias("held_out")))
+    with scratch_scope(spark):
+        examples = _examples(spark, data_dir, selection.is_held_out().alias("held_out"))
+        best, figures = selection.compare_strengths(examples)
     (warehouse or Warehouse.temporary(spark)).replace(FRAUD_MODEL, best.to_table(spark))
     return figures
 
@@ -61,13 +64,15 @@ def train_anomaly_model(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, num_clusters: int = NUM_CLUSTERS
 ) -> DataFrame:
     """Cluster the whole history, save the result as `anomaly_model`, and return its centroids."""
-    model = fit_anomaly_model(_points(spark, data_dir, *ANOMALY_INPUTS), num_clusters)
+    with scratch_scope(spark):
+        model = fit_anomaly_model(_points(spark, data_dir, *ANOMALY_INPUTS), num_clusters)
     return (warehouse or Warehouse.temporary(spark)).replace(ANOMALY_MODEL, model.to_table(spark))
 
 
 def choose_cluster_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """The elbow table: how much of the history's variance two to eight clusters explain."""
-    return selection.compare_cluster_counts(_points(spark, data_dir, *ANOMALY_INPUTS))
+    with scratch_scope(spark):
+        return selection.compare_cluster_counts(_points(spark, data_dir, *ANOMALY_INPUTS))
 
 
 def refine_anomaly_model(
@@ -75,7 +80,8 @@ def refine_anomaly_model(
 ) -> DataFrame:
     """Move the deployed centroids towards today's data, keeping their ids, and save `refined_anomaly_model`."""
     deployed = inputs.anomaly_model(spark, data_dir)
-    model, members = refine_centroids(_points(spark, data_dir, *deployed.encoding.inputs), deployed, iterations)
+    with scratch_scope(spark):
+        model, members = refine_centroids(_points(spark, data_dir, *deployed.encoding.inputs), deployed, iterations)
     saved = (warehouse or Warehouse.temporary(spark)).replace("refined_anomaly_model", model.to_table(spark))
     sizes = F.map_from_arrays(constant_array(model.centroid_ids, "long"), constant_array(members, "long"))
     return saved.select("centroid_id", "term", "coordinate", sizes[F.col("centroid_id")].alias("members"))
