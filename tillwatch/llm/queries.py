@@ -3,10 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.llm.corpus import read_table
+from tillwatch.llm.context_mixing import score_texts, train_context_mixing
+from tillwatch.llm.corpus import fold, read_table
 from tillwatch.llm.decontamination import flag_contaminated
+from tillwatch.llm.jaccard_join import similar_documents
+from tillwatch.llm.line_dedup import remove_repeated_lines
 from tillwatch.llm.mixing import cycled_weights, mix_sources
+from tillwatch.llm.perplexity_filter import classify_by_perplexity
 from tillwatch.llm.quality_rules import BASE_RULES, judge_quality
+from tillwatch.llm.suffix_dedup import remove_repeated_spans
+from tillwatch.llm.toxicity import score_toxicity, train_toxicity
+from tillwatch.llm.unigram import unigram_scores
 from tillwatch.llm.url_filter import judge_urls
 
 # The weights that the sources take in turn.
@@ -23,6 +30,9 @@ URL_RULES = (
 # Words that give away the hosts of advertising, adult, gambling and spam sites.
 BLOCKED_HOST_WORDS = ("ads", "adult", "bets", "betting", "casino", "pills", "poker", "porn", "spam", "xxx")
 
+# A document is taken for toxic from this probability on.
+TOXIC_SCORE = 0.7
+
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words a mix as large as the corpus takes from each document, using no source more than three times."""
@@ -50,3 +60,49 @@ def url_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 def decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document holds a passage of the benchmark, and from how many of its items."""
     return flag_contaminated(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def suffix_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses when all 50-byte strings of earlier documents are cut, and a digest of the rest."""
+    return remove_repeated_spans(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the lines that are within two edits of an earlier line of the corpus."""
+    return remove_repeated_lines(read_table(spark, data_dir, "documents"))
+
+
+def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies, at a Jaccard similarity of 0.85 on shingles of four words."""
+    return similar_documents(read_table(spark, data_dir, "documents"), n=4, threshold=0.85)
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability under context mixing and a unigram baseline, both learnt from six in seven."""
+    docs = read_table(spark, data_dir, "documents")
+    held_out = fold(7) == 2
+    training = docs.where(~held_out)
+    scores = score_texts(docs, train_context_mixing(training)).join(unigram_scores(docs, training), "doc_id")
+    baseline = ["n_tokens", "n_known", "train_tokens", "base_score"]
+    return scores.select("doc_id", held_out.alias("held_out"), *baseline, "score", "bits_per_byte")
+
+
+def perplexity_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's perplexity under a model of the documents labelled as good, and whether its language keeps it."""
+    trusted = read_table(spark, data_dir, "labels").where("quality = 1")
+    return classify_by_perplexity(read_table(spark, data_dir, "documents"), trusted)
+
+
+def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability of being toxic, under a model that never saw the labels of one in three."""
+    docs = read_table(spark, data_dir, "documents")
+    held_out = fold(3) == 1
+    scored = score_toxicity(docs, train_toxicity(docs, read_table(spark, data_dir, "labels").where(~held_out)))
+    predicted = (F.col("score") >= TOXIC_SCORE).cast("int")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
