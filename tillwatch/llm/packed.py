@@ -61,18 +61,31 @@ def unpack(shard: pa.Table, column: str, dtype: type = np.int64) -> np.ndarray:
     return np.frombuffer(b"".join(shard[column].to_pylist()), dtype)
 
 
-def lists_by_owner(owners: np.ndarray, values: np.ndarray) -> pa.Table:
-    """A shard's result, for `merge_lists`: the columns owner and values, with one row for each owner."""
-    order = np.argsort(owners)
-    starts = np.flatnonzero(run_starts(owners[order]))
-    lengths = np.diff(starts, append=len(order))
-    return pa.table({"owner": owners[order[starts]], "values": lists(values[order], lengths)})
+def reduce_shards(packed: DataFrame, shards: int, reduce: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
+    """Apply `reduce` to the packed rows of each shard, in a task of its own."""
+    return packed.repartitionById(shards, "shard").groupBy("shard").applyInArrow(reduce, schema)
 
 
-def merge_lists(packed: DataFrame, reduce_shard: Callable[[pa.Table], pa.Table]) -> DataFrame:
-    """Reduce each shard to `lists_by_owner`, and gather each owner's distinct values from all shards."""
-    parts = packed.groupBy("shard").applyInArrow(reduce_shard, "owner long, values array<long>")
-    return parts.groupBy("owner").agg(F.array_distinct(F.flatten(F.collect_list("values"))).alias("values"))
+def lists_by_owner(
+    packed: DataFrame, shards: int, owners_and_values: Callable[[pa.Table], tuple[np.ndarray, np.ndarray]]
+) -> DataFrame:
+    """The columns owner and values: each owner's distinct values, gathered from what all the shards find."""
+
+    def scatter(shard: pa.Table) -> pa.Table:
+        owners, values = owners_and_values(shard)
+        order = np.argsort(owners)
+        return pa.table(pack(owners[order], shards, {"owners": owners[order], "values": values[order]}))
+
+    def listed(shard: pa.Table) -> pa.Table:
+        owners, values = unpack(shard, "owners"), unpack(shard, "values")
+        order = np.lexsort([values, owners])
+        order = order[run_starts(owners[order]) | run_starts(values[order])]
+        starts = np.flatnonzero(run_starts(owners[order]))
+        lengths = np.diff(starts, append=len(order))
+        return pa.table({"owner": owners[order[starts]], "values": lists(values[order], lengths)})
+
+    found = reduce_shards(packed, shards, scatter, packed_schema("owners", "values"))
+    return reduce_shards(found, shards, listed, "owner long, values array<long>")
 
 
 def shared_keys(rows: DataFrame, keys_and_owners: KeySource, expected: float) -> DataFrame:
@@ -90,14 +103,14 @@ def shared_keys(rows: DataFrame, keys_and_owners: KeySource, expected: float) ->
             routes = np.concatenate([keys[first], _pair_hashes(keys[further], owners[further])])
             yield pack(routes, shards, {"keys": keys[sent], "owners": owners[sent], "shared": shared[sent]})
 
-    def reduce_shard(shard: pa.Table) -> pa.Table:
+    def reduce_shard(shard: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         keys, owners = unpack(shard, "keys"), unpack(shard, "owners")
         first, shared, further = _survey(keys, owners, unpack(shard, "shared", bool))
         found = np.concatenate([first[shared[first]], further])
-        return lists_by_owner(owners[found], keys[found])
+        return owners[found], keys[found]
 
     packed = rows.mapInArrow(scatter, packed_schema("keys", "owners", "shared"))
-    return merge_lists(packed, reduce_shard).withColumnRenamed("values", "keys")
+    return lists_by_owner(packed, shards, reduce_shard).withColumnRenamed("values", "keys")
 
 
 def _survey(keys: np.ndarray, owners: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -128,7 +141,7 @@ def count_keys(rows: DataFrame, keys_of: Callable[[Batches], Iterator[np.ndarray
         return pa.table(list(_sum_by_key(unpack(shard, "keys"), unpack(shard, "counts"))), ["key", "count"])
 
     packed = rows.mapInArrow(scatter, packed_schema("keys", "counts"))
-    return packed.groupBy("shard").applyInArrow(reduce_shard, "key long, count long")
+    return reduce_shards(packed, shards, reduce_shard, "key long, count long")
 
 
 def _sum_by_key(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

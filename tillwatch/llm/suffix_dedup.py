@@ -30,7 +30,6 @@ from tillwatch.llm.packed import (
     Batches,
     gathered,
     lists_by_owner,
-    merge_lists,
     pack,
     packed_schema,
     shard_count,
@@ -87,7 +86,7 @@ def _repeats(texts: DataFrame, window: int, crowded: int) -> DataFrame:
 
     scatter = partial(_scatter, window, is_crowded, shards)
     packed = texts.join(anchors, "doc_id").mapInArrow(scatter, packed_schema(*Pieces._fields))
-    spans = merge_lists(packed, lambda shard: _repeats_in_shard(window, shard))
+    spans = lists_by_owner(packed, shards, partial(_repeats_in_shard, window))
     return spans.mapInArrow(_merge_spans, "doc_id long, bounds array<long>")
 
 
@@ -213,7 +212,7 @@ def _scatter(window: int, is_crowded: BloomFilter, shards: int, batches: Batches
             yield pack(single.anchor, shards, single._asdict())
 
 
-def _repeats_in_shard(window: int, shard: pa.Table) -> pa.Table:
+def _repeats_in_shard(window: int, shard: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """The repeated spans of each document, each with its start in the upper and its end in the lower 32 bits."""
     numbers = [unpack(shard, name) for name in Pieces._fields[:-1]]
     pieces = Pieces(*numbers, unpack(shard, "content", np.uint8).reshape(len(numbers[0]), -1))
@@ -229,7 +228,7 @@ def _repeats_in_shard(window: int, shard: pa.Table) -> pa.Table:
         repeated[chosen] = first < last
         starts[chosen] += first
         ends[chosen] += last
-    return lists_by_owner(pieces.doc_id[repeated], (starts << 32 | ends)[repeated])
+    return pieces.doc_id[repeated], (starts << 32 | ends)[repeated]
 
 
 def _repeated_range(window: int, pieces: Pieces) -> tuple[np.ndarray, np.ndarray]:
