@@ -49,7 +49,8 @@ def enumerate_runs(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def number_values(values: np.ndarray | pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Number equal values alike, in order of appearance. Returns the numbers, and where each first appears."""
-    numbers = pc.dictionary_encode(values).indices.to_numpy()
+    # Arrow's own allocator would hold on to the hash table's memory, on top of what NumPy's does.
+    numbers = pc.dictionary_encode(values, memory_pool=pa.system_memory_pool()).indices.to_numpy()
     return numbers, np.flatnonzero(run_starts(np.maximum.accumulate(numbers)))
 
 

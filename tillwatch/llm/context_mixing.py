@@ -27,7 +27,7 @@ from tillwatch.sources.scratch import scratch_scope
 
 ORDERS = 5
 
-# The table grows with the training text up to this many slots, which take 32 MB.
+# The table grows with the training text up to this many slots, which take 16 MB.
 MAX_SLOTS = 2**22
 
 # A predictor has seen nothing, little, or from this count on enough. Each combination has its own weights.
@@ -37,11 +37,12 @@ _GATES = 3**ORDERS
 _MAP_REACH = 12
 _MAP_POINTS = 2 * _MAP_REACH + 1
 _PRIOR_COUNT = 0.4
+_MAX_COUNT = 2**16 - 1
 _LEARNING_RATE = 0.05
 
 _END = b"\n"
 _EVENT_BITS = 2**64 - 2 ** (56 - 8 * ORDERS)
-_BYTES_AT_ONCE = 2**22
+_BYTES_AT_ONCE = 2**21
 _BYTES_PER_EVENT = 12
 _EVENTS_AT_ONCE = 2**11
 _EVENTS_PER_STEP = 256
@@ -50,7 +51,7 @@ _EVENTS_PER_LANE = 2**19
 
 @dataclass(frozen=True)
 class ContextMixingModel:
-    """`counts` has a slot's zeros and ones, `weights` a column for each gate, and `corrections` is the map."""
+    """A slot of `counts` has 16 bits each for zeros and ones, `weights` a column per gate; `corrections` is the map."""
 
     counts: np.ndarray
     weights: np.ndarray
@@ -66,7 +67,7 @@ class ContextMixingModel:
         for first in range(0, len(events), _EVENTS_AT_ONCE):
             part = slice(first, first + _EVENTS_AT_ONCE)
             bits, nodes, slots = _decisions(events[part], len(self.counts))
-            zeros, ones = np.moveaxis(self.counts.take(slots, axis=0), -1, 0)
+            zeros, ones = self._counts_in(slots)
             *_, mixed = self._mix(zeros, ones)
             *_, refined = self._refine(nodes, mixed)
             surprise = np.where(bits, -refined, refined)
@@ -89,7 +90,7 @@ class ContextMixingModel:
         for first in range(0, len(events), _EVENTS_PER_STEP):
             part = slice(first, first + _EVENTS_PER_STEP)
             bits, nodes, slots = _decisions(events[part], len(self.counts))
-            zeros, ones = np.moveaxis(self.counts.take(slots, axis=0), -1, 0)
+            zeros, ones = self._counts_in(slots)
             inputs, gates, mixed = self._mix(zeros - ~bits, ones - bits)
             points, upper_share, refined = self._refine(nodes, mixed)
             mixer_error, map_error = ((sigmoid(logits) - bits) * emphasis[part] for logits in (mixed, refined))
@@ -97,6 +98,10 @@ class ContextMixingModel:
             shares = np.stack([1 - upper_share, upper_share])
             descend(self.corrections, map_squares, np.stack([points, points + 1]), map_error * shares)
 
+    def _counts_in(self, slots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        pairs = self.counts.take(slots)
+        return (pairs & _MAX_COUNT).astype(np.float32), (pairs >> 16).astype(np.float32)
+
     def _mix(self, zeros: np.ndarray, ones: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The predictors' log-odds, the gate that picks their weights, and the weighted sum."""
         inputs, seen = np.log((ones + _PRIOR_COUNT) / (zeros + _PRIOR_COUNT)), zeros + ones
@@ -122,12 +127,12 @@ def train_context_mixing(training: DataFrame, events_per_lane: int = _EVENTS_PER
         n_events = events.count()
         n_slots = min(2 ** (64 * n_events + 256).bit_length(), MAX_SLOTS)
         if not n_events:
-            return ContextMixingModel.untrained(np.zeros((n_slots, 2), np.float32))
+            return ContextMixingModel.untrained(np.zeros(n_slots, np.uint32))
 
         n_lanes = math.ceil(n_events / events_per_lane)
         # A lane of counts is the size of the whole table, so there are fewer of them.
         counts = sum_over_lanes(events, _lane(math.ceil(n_lanes / 4)), partial(_count_bits, n_slots), 2 * n_slots)
-        counts = counts.astype(np.float32).reshape(n_slots, 2)
+        counts = _slots_of(counts.reshape(n_slots, 2))
         learnt = sum_over_lanes(events, _lane(n_lanes), partial(_learn, counts), ORDERS * _GATES + 256 * _MAP_POINTS + 1)
     weights, corrections = np.split((learnt[:-1] / learnt[-1]).astype(np.float32), [ORDERS * _GATES])
     return ContextMixingModel(counts, weights.reshape(ORDERS, _GATES), corrections)
@@ -192,6 +197,13 @@ def _count_bits(n_slots: int, lane: pa.Table) -> np.ndarray:
     return counts
 
 
+def _slots_of(counts: np.ndarray) -> np.ndarray:
+    """Pack pairs of counts into slots. Pairs that don't fit are scaled down in place, which keeps their odds."""
+    full = np.flatnonzero((counts[:, 0] > _MAX_COUNT) | (counts[:, 1] > _MAX_COUNT))
+    counts[full] = np.ceil(counts[full] / counts[full].max(axis=1, keepdims=True) * _MAX_COUNT)
+    return counts.astype("<u2").view("<u4").ravel()
+
+
 def _learn(counts: np.ndarray, lane: pa.Table) -> np.ndarray:
     """The weights and map learnt from a lane, and a 1 to count the lanes by.
 

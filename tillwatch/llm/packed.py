@@ -155,9 +155,10 @@ def sum_over_lanes(rows: DataFrame, lane: Column, vector_of: Callable[[pa.Table]
     They are added up page by page on the executors, so what comes back doesn't grow with the number of lanes.
     """
 
-    def paged(table: pa.Table) -> pa.Table:
-        pages = np.split(vector_of(table).astype(np.float64, copy=False), range(_PAGE_SIZE, size, _PAGE_SIZE))
-        return pa.table({"page": np.arange(len(pages)), "numbers": [page.tobytes() for page in pages]})
+    def paged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        vector = vector_of(pa.Table.from_batches(batches))
+        for page, numbers in enumerate(np.split(vector, range(_PAGE_SIZE, size, _PAGE_SIZE))):
+            yield pa.record_batch({"page": [page], "numbers": [numbers.astype(np.float64).tobytes()]})
 
     def added(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = 0.0
