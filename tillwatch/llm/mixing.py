@@ -140,7 +140,8 @@ def _apportion(supply: DataFrame, n_sources: int, total: int, n_blocks: int, blo
     run = F.sequence("first", F.least(F.col("first") + MIN_BLOCKS, F.col("claims")) - 1)
     spread = runs.repartition(supply.sparkSession.sparkContext.defaultParallelism, "source", "first")
     quotients = spread.select("source", "target", F.explode(run).alias("block"))
-    order = [(F.col("target") / (2 * F.col("block") + 1)).desc(), F.asc_nulls_last("source")]
+    # A quotient's reciprocal is about the seat that it wins. Rounding it keeps the last bit from deciding a tie.
+    order = [F.round((F.col("block") + 0.5) * total / F.col("target"), 4), F.asc_nulls_last("source")]
     won = with_position(quotients, "seat", order).where(F.col("seat") <= n_blocks)
     return won.select(F.expr(f"(seat - 1) div {blocks_per_shard:d}").alias("shard"), "source", "block")
 

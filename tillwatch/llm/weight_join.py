@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.llm.arrays import lists, text_chunks
+from tillwatch.llm.arrays import lists, run_starts, text_chunks
 from tillwatch.llm.bloom import build_filter
 from tillwatch.llm.packed import Batches
 from tillwatch.llm.storage import store
@@ -42,11 +42,14 @@ def sum_weights(texts: DataFrame, keys_of: KeysOfTexts, table: DataFrame, head_s
             keys, owners = keys[likely], owners[likely]
             places = index.get_indexer(keys)
             found = places >= 0
+            n_found, weights = np.bincount(owners[found], minlength=len(chunk)), np.zeros(len(chunk))
+            # This adds pairwise, so the rounding error stays small however long a text is.
+            weights[n_found > 0] = np.add.reduceat(head_weights[places[found]], run_starts(owners[found]).nonzero()[0])
             columns = {
                 "doc_id": chunk["doc_id"],
                 "n_tokens": n_tokens,
-                "n_found": np.bincount(owners[found], minlength=len(chunk)),
-                "weight": np.bincount(owners[found], head_weights[places[found]], len(chunk)).astype(float),
+                "n_found": n_found,
+                "weight": weights,
                 "rest": lists(keys[~found], np.bincount(owners[~found], minlength=len(chunk))),
             }
             yield pa.record_batch(columns)
