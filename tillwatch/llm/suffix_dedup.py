@@ -13,7 +13,7 @@ Hashes only decide where bytes meet. Every match is found on the bytes themselve
 """
 
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -42,6 +42,10 @@ from tillwatch.llm.suffix_arrays import longest_previous_factors
 # An anchor in more documents than this would swell its shard, so its windows are sent apart, each by its own bytes.
 CROWDED_DOCUMENTS = 2000
 
+# Pieces overlap, so they are several times the size of the text that they cover. Shuffling them in this many waves,
+# each for a share of the anchors, bounds the disk that they hold.
+WAVES = 2
+
 _BYTES_AT_ONCE = 2**17
 _PIECES_AT_ONCE = 2**17
 _PIECES_PER_SORT = 2**10
@@ -77,17 +81,21 @@ def remove_repeated_spans(docs: DataFrame, min_bytes: int = 50, crowded: int = C
 
 @stored_step
 def _repeats(texts: DataFrame, window: int, crowded: int) -> DataFrame:
-    """doc_id and `bounds`, in which the starts and ends of its repeated spans alternate."""
+    """doc_id and its repeated `spans`, each with its start in the upper and its end in the lower 32 bits."""
     expected = total_bytes(texts) * 2 / _most_windows(window)
     anchors = store(shared_keys(texts, partial(_anchors, window), expected).withColumnRenamed("owner", "doc_id"))
     holders = anchors.select(F.explode("keys").alias("key")).groupBy("key").count()
     is_crowded = build_filter(store(holders.where(F.col("count") > crowded)), F.col("key"), bits_per_key=64)
-    shards = shard_count(texts, anchors.agg(F.sum(F.size("keys"))).first()[0] or 0, _PIECES_AT_ONCE)
-
+    shards = shard_count(texts, (anchors.agg(F.sum(F.size("keys"))).first()[0] or 0) / WAVES, _PIECES_AT_ONCE)
     scatter = partial(_scatter, window, is_crowded, shards)
-    packed = texts.join(anchors, "doc_id").mapInArrow(scatter, packed_schema(*Pieces._fields))
-    spans = lists_by_owner(packed, shards, partial(_repeats_in_shard, window))
-    return spans.mapInArrow(_merge_spans, "doc_id long, bounds array<long>")
+
+    def spans_of(wave: int) -> DataFrame:
+        own = anchors.withColumn("keys", F.filter("keys", lambda key: F.pmod(F.shiftright(key, 32), WAVES) == wave))
+        packed = texts.join(own, "doc_id").mapInArrow(scatter, packed_schema(*Pieces._fields))
+        return store(lists_by_owner(packed, shards, partial(_repeats_in_shard, window)).toDF("doc_id", "spans"))
+
+    waves = reduce(DataFrame.union, map(spans_of, range(WAVES)))
+    return waves.groupBy("doc_id").agg(F.flatten(F.collect_list("spans")).alias("spans"))
 
 
 def _most_windows(window: int) -> int:
@@ -213,7 +221,7 @@ def _scatter(window: int, is_crowded: BloomFilter, shards: int, batches: Batches
 
 
 def _repeats_in_shard(window: int, shard: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """The repeated spans of each document, each with its start in the upper and its end in the lower 32 bits."""
+    """The documents and spans that repeat earlier documents."""
     numbers = [unpack(shard, name) for name in Pieces._fields[:-1]]
     pieces = Pieces(*numbers, unpack(shard, "content", np.uint8).reshape(len(numbers[0]), -1))
     starts, ends = pieces.start.copy(), pieces.start + pieces.stretch
@@ -245,26 +253,23 @@ def _repeated_range(window: int, pieces: Pieces) -> tuple[np.ndarray, np.ndarray
     return np.where(whole, 0, begin), np.where(whole, pieces.windows + window - 1, end)
 
 
-def _merge_spans(batches: Batches) -> Batches:
-    def bounds(spans: np.ndarray) -> np.ndarray:
-        spans = np.sort(spans)
-        starts, reach = spans >> 32, np.maximum.accumulate(spans & 0xFFFFFFFF)
-        apart = starts[1:] > reach[:-1]
-        return np.column_stack([starts[np.append(True, apart)], reach[np.append(apart, True)]]).ravel()
-
-    for batch in batches:
-        merged = pa.array([bounds(spans.values.to_numpy()) for spans in batch["values"]], pa.list_(pa.int64()))
-        yield pa.record_batch({"doc_id": batch["owner"], "bounds": merged})
+def _maximal(spans: pa.ListScalar) -> tuple[np.ndarray, np.ndarray]:
+    """The starts and ends that are left when spans that touch or overlap are joined."""
+    ordered = np.sort(spans.values.to_numpy()) if spans.is_valid else np.zeros(0, np.int64)
+    starts, reach = ordered >> 32, np.maximum.accumulate(ordered & 0xFFFFFFFF)
+    after_gap = np.ones(len(ordered), bool)
+    after_gap[1:] = starts[1:] > reach[:-1]
+    return starts[after_gap], reach[np.roll(after_gap, -1)]
 
 
 def _cut(batches: Batches) -> Batches:
     span_lists = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
     for chunk in text_chunks(batches, 2**22):
         texts, spans, kept = chunk["text"].to_pylist(), [], []
-        for text, bounds in zip(texts, chunk["bounds"].to_pylist()):
-            edges = [0, *(bounds or ()), len(text)]
-            spans.append(list(zip(edges[1::2], edges[2::2])))
-            kept.append(b"".join(text[start:end] for start, end in zip(edges[::2], edges[1::2])))
+        for text, repeated in zip(texts, chunk["spans"]):
+            starts, ends = (edges.tolist() for edges in _maximal(repeated))
+            spans.append(list(zip(starts, ends)))
+            kept.append(b"".join(text[start:end] for start, end in zip([0, *ends], [*starts, len(text)])))
         sizes = [len(text) for text in texts]
         yield pa.record_batch(
             {"doc_id": chunk["doc_id"], "n_bytes": sizes, "spans": pa.array(spans, span_lists), "kept": kept}
