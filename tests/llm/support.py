@@ -22,7 +22,7 @@ def corpus(spark: SparkSession, texts: Iterable[str | None] | Mapping[int, str |
     """Documents in three partitions, numbered from 0 unless ids are given. `columns` are functions of the id."""
     texts = texts if isinstance(texts, Mapping) else dict(enumerate(texts))
     rows = [
-        {"doc_id": doc_id, "text": text, "n_chars": len(text or ""), **{name: of(doc_id) for name, of in columns.items()}}
+        {"doc_id": doc_id, "text": text, "n_chars": len(text or "")} | {key: of(doc_id) for key, of in columns.items()}
         for doc_id, text in texts.items()
     ]
     return frame(spark, rows, DOCUMENT).repartition(3)

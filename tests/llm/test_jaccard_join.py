@@ -63,6 +63,7 @@ def test_an_empty_table(spark):
 
 def test_components_of_long_chains(spark):
     chains = [random.Random(first).sample(range(first, first + 60), 60) for first in (0, 100)]
-    links = spark.createDataFrame([link for chain in chains for link in pairwise(chain)] + [(500, 500)], "a long, b long")
+    pairs = [link for chain in chains for link in pairwise(chain)]
+    links = spark.createDataFrame([*pairs, (500, 500)], "a long, b long")
     wanted = {node: min(chain) for chain in chains for node in chain if node != min(chain)}
     assert sorted(map(tuple, connected_components(links).collect())) == sorted(wanted.items())

@@ -44,7 +44,8 @@ def test_matches_all_pairs(spark, max_edits, min_length, block_lines):
         for rank, (doc_id, line_no, line) in enumerate(lines)
         if split_words(line) and any(is_copy(line, other) for _, _, other in lines[:rank])
     ]
-    assert sorted(map(tuple, repeated_lines(corpus(spark, texts), max_edits, min_length, block_lines).collect())) == wanted
+    found = repeated_lines(corpus(spark, texts), max_edits, min_length, block_lines)
+    assert sorted(map(tuple, found.collect())) == wanted
 
 
 def test_later_copies_are_cut_from_untidy_documents(spark):

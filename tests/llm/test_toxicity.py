@@ -24,7 +24,8 @@ def test_words_pairs_and_skip_grams_are_learnt_in_several_lanes(spark):
     texts, toxic = [], [int(doc_id % 4 == 0) for doc_id in range(1600)]
     for label in toxic:
         insult = rng.choice(["Blorf!", "mud face", f"go {prose(rng, 1)} away"]) if label else ""
-        texts.append(" ".join(f"{part} {prose(rng, rng.randint(3, 20))}" for part in ["face", "mud", insult, "away", "go"]))
+        parts = "face", "mud", insult, "away", "go"
+        texts.append(" ".join(f"{part} {prose(rng, rng.randint(3, 20))}" for part in parts))
     docs = corpus(spark, texts + [f"{prose(rng, 100_000)} blorf", prose(rng, 100_000)])
     known = [*enumerate(toxic[:1200]), (0, 0), (1, None), (2, 7), (None, 1), (99_999, 1)]
     model = train_toxicity(untidy(docs), labels(spark, known), docs_per_lane=500)

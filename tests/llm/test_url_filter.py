@@ -42,7 +42,8 @@ def test_long_lists_match_brute_force_even_with_tiny_filters(spark):
     rng = random.Random(0)
 
     def address() -> tuple[str, str]:
-        return ".".join(rng.choices("abcdef", k=rng.randint(2, 4))), "/" + "".join(rng.choices("xyz", k=rng.randint(0, 4)))
+        host = ".".join(rng.choices("abcdef", k=rng.randint(2, 4)))
+        return host, "/" + "".join(rng.choices("xyz", k=rng.randint(0, 4)))
 
     rules = [(rng.choice(["allow", "block"]), *address()) for _ in range(400)]
     wanted = []
@@ -61,7 +62,7 @@ def test_empty_tables(spark):
 
 
 def test_a_cascade_of_several_levels_is_exact_on_its_universe(spark):
-    universe = spark.range(20_000).select(F.col("id").cast("string").alias("key"), (F.col("id") % 9 == 0).alias("listed"))
+    universe = spark.range(20_000).selectExpr("string(id) AS key", "id % 9 = 0 AS listed")
     cascade = build_cascade(universe.where("listed"), universe, bits_per_key=6)
     assert len(cascade.levels) > 3
     assert universe.where(cascade.contains(F.col("key")) != F.col("listed")).count() == 0

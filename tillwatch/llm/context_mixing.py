@@ -133,7 +133,8 @@ def train_context_mixing(training: DataFrame, events_per_lane: int = _EVENTS_PER
         # A lane of counts is the size of the whole table, so there are fewer of them.
         counts = sum_over_lanes(events, _lane(math.ceil(n_lanes / 4)), partial(_count_bits, n_slots), 2 * n_slots)
         counts = _slots_of(counts.reshape(n_slots, 2))
-        learnt = sum_over_lanes(events, _lane(n_lanes), partial(_learn, counts), ORDERS * _GATES + 256 * _MAP_POINTS + 1)
+        n_parameters = ORDERS * _GATES + 256 * _MAP_POINTS
+        learnt = sum_over_lanes(events, _lane(n_lanes), partial(_learn, counts), n_parameters + 1)
     weights, corrections = np.split((learnt[:-1] / learnt[-1]).astype(np.float32), [ORDERS * _GATES])
     return ContextMixingModel(counts, weights.reshape(ORDERS, _GATES), corrections)
 

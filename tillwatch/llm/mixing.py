@@ -114,7 +114,8 @@ def _targets(sizes: DataFrame, weights: DataFrame, share: float, max_epochs: int
     a level for the rest; no such level is too high, and the right supposition is among them, so the greatest holds.
     """
     positive = weights.where("weight > 0 AND NOT isnan(weight)").groupBy("source").agg(F.max("weight").alias("weight"))
-    sources = lookup(_few_sources(sizes.groupBy("source").agg(F.sum("size").alias("source_size"))), positive, ["source"])
+    totals = _few_sources(sizes.groupBy("source").agg(F.sum("size").alias("source_size")))
+    sources = lookup(totals, positive, ["source"])
     weight, limit = F.coalesce(F.col("weight").cast("double"), F.lit(0.0)), F.col("source_size") * max_epochs
 
     drying = Window.orderBy(F.try_divide(limit, weight).asc_nulls_last(), "source")

@@ -125,7 +125,8 @@ def text_counts(text: Column, stop_words: Sequence[str] = STOP_WORDS) -> Column:
         }
         return F.struct(*(count.cast("long").alias(name) for name, count in named.items()))
 
-    return let(words(text), lambda tokens: let(matching(F.split(text, "\n"), WORD), lambda lines: counts(tokens, lines)))
+    filled_lines = matching(F.split(text, "\n"), WORD)
+    return let(words(text), lambda tokens: let(filled_lines, lambda lines: counts(tokens, lines)))
 
 
 def _repeated_words(tokens: Column) -> Column:

@@ -171,7 +171,8 @@ def _examples(keys: np.ndarray, batches: Batches) -> Batches:
     for chunk in text_chunks(batches):
         owners, features = _known_features(index, chunk)
         features = lists(features, np.bincount(owners, minlength=len(chunk)))
-        yield pa.record_batch({"doc_id": chunk["doc_id"].cast(pa.int64()), "toxic": chunk["toxic"], "features": features})
+        doc_ids = chunk["doc_id"].cast(pa.int64())
+        yield pa.record_batch({"doc_id": doc_ids, "toxic": chunk["toxic"], "features": features})
 
 
 def _epoch(optimiser: Ftrl, values: np.ndarray, state: np.ndarray, epoch: int, lane: pa.Table) -> np.ndarray:
