@@ -1,21 +1,24 @@
 """Training of the anomaly model.
 
-A single k-means run, such as MLlib's, can settle far from the best centroids, and restarts over all rows
-are expensive. So the restarts only choose where to begin, on a small weighted summary of the points
-(Bachem et al., "Scalable k-Means Clustering via Lightweight Coresets", 2018). From there the centroids
-are fitted to all rows, with one aggregation per iteration.
+A single k-means run, such as MLlib's, can settle far from the best centroids. Here, k-means|| (Bahmani et al., 2012)
+first draws candidates from all rows, each round favouring the rows that the candidates so far serve worst, and every
+row is assigned to one. Many restarts then cluster the resulting cells, the best few are measured on all rows, and
+the winner is fitted to all rows, with one aggregation per iteration.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, LongType
 
 from tillwatch.functions.literals import each_parameter_set
 from tillwatch.models.anomaly import ANOMALY_CATEGORIES, ANOMALY_NUMBERS, AnomalyModel, with_nearest_centroid
 from tillwatch.models.encoding import MAX_PARAMETERS, Encoding
+from tillwatch.schemas import schema_of
 from tillwatch.sources.small_tables import collect_at_most
 
 NUM_CLUSTERS = 5
@@ -23,9 +26,10 @@ NUM_CLUSTERS = 5
 # Training stops when one more iteration would lower the total squared distance by less than this share.
 MIN_GAIN = 0.002
 
+_SEEDING_ROUNDS = 4
+_DRAWS_PER_CLUSTER = 5
 _RESTARTS = 20
-_SUMMARY_POINTS = 3_000
-_MAX_SUMMARY_VALUES = 30_000_000
+_FINALISTS = 3
 
 
 @dataclass(frozen=True, eq=False)
@@ -54,20 +58,22 @@ class Clustering:
 def measure_clusters(points: DataFrame, models: Sequence[AnomalyModel]) -> list[Clustering]:
     """Assign all points under each of several models of one encoding, in a single pass."""
     encoding = models[0].encoding
-    levels = [category.encoded for category in encoding.categories]
-    values = [number.encoded for number in encoding.numbers]
     # Smaller models are filled up with copies of their own centroids, which lose every tie.
     most = max(len(model.centroid_ids) for model in models)
     parameter_sets = [np.resize(model.parameters, most * encoding.slot_count) for model in models]
     encoded = encoding.encode(points).select(*encoding.columns, each_parameter_set(parameter_sets))
-    groups = (
-        with_nearest_centroid(encoded, encoding, most)
-        .groupBy("model", F.col("_nearest").alias("cluster"), *levels)
-        .agg(
-            F.count("*").alias("members"),
-            F.sum("_least_square").alias("cost"),
-            *[F.sum(value).alias(value) for value in values],
-        )
+    return _clusterings(with_nearest_centroid(encoded, encoding, most), models)
+
+
+def _clusterings(assigned: DataFrame, models: Sequence[AnomalyModel]) -> list[Clustering]:
+    """Sum up encoded rows that carry the index of a `model`, and their `_nearest` and `_least_square` under it."""
+    encoding = models[0].encoding
+    levels = [category.encoded for category in encoding.categories]
+    values = [number.encoded for number in encoding.numbers]
+    groups = assigned.groupBy("model", F.col("_nearest").alias("cluster"), *levels).agg(
+        F.count("*").alias("members"),
+        F.sum("_least_square").alias("cost"),
+        *[F.sum(value).alias(value) for value in values],
     )
 
     members = [np.zeros(len(model.centroid_ids), dtype=np.int64) for model in models]
@@ -110,14 +116,16 @@ def fit_clusterings(
     """
     if min(cluster_counts) < 1:
         raise ValueError("the number of clusters must be at least 1")
-    summary, weights = _summarise(points, encoding, seed)
+    cells = _seed_cells(points, encoding, _DRAWS_PER_CLUSTER * max(cluster_counts), seed)
     random = np.random.default_rng(seed)
-    starts = [
-        AnomalyModel(encoding, tuple(range(1, count + 1)), _best_start(summary, weights, count, random))
+    starts = [_numbered(encoding, start) for count in cluster_counts for start in _best_starts(cells, count, random)]
+    finalists = measure_clusters(points, starts)
+    winners = [
+        min((fit for fit in finalists if len(fit.members) == count), key=lambda fit: fit.cost)
         for count in cluster_counts
     ]
 
-    fits = [_fill_empty_clusters(points, fit) for fit in measure_clusters(points, starts)]
+    fits = [_fill_empty_clusters(points, fit) for fit in winners]
     unsettled = list(range(len(fits)))
     while unsettled:
         advanced = zip(unsettled, measure_clusters(points, [fits[i].moved() for i in unsettled]))
@@ -139,21 +147,54 @@ def fit_anomaly_model(
     return fit.model
 
 
-def _summarise(points: DataFrame, encoding: Encoding, seed: int) -> tuple[np.ndarray, np.ndarray]:
-    """A few thousand of the points, outlying ones more likely, and the number of points that each stands for."""
-    count = points.count()
-    if count == 0:
-        return np.zeros((1, len(encoding.terms))), np.ones(1)
-    size = min(_SUMMARY_POINTS, _MAX_SUMMARY_VALUES // len(encoding.terms))
-    # The squares of a standardised number average 1 at most, so fewer than `size` points are expected.
-    mean_square = sum(F.col(number.encoded) ** 2 for number in encoding.numbers) / len(encoding.numbers)
-    chances = encoding.encode(points).withColumn("_chance", F.least(size / count * (1 + mean_square) / 2, F.lit(1.0)))
-    rows = sorted(chances.where(F.rand(seed) < F.col("_chance")).select(*encoding.columns, "_chance").collect())
-    return encoding.to_points(rows), np.array([1 / row["_chance"] for row in rows])
-
-
-def _best_start(summary: np.ndarray, weights: np.ndarray, count: int, random: np.random.Generator) -> np.ndarray:
-    """The best of several k-means++ runs over the weighted summary, with the largest cluster first."""
+def _numbered(encoding: Encoding, coordinates: np.ndarray) -> AnomalyModel:
+    return AnomalyModel(encoding, tuple(range(1, len(coordinates) + 1)), coordinates)
+
+
+def _seed_cells(points: DataFrame, encoding: Encoding, draws: int, seed: int) -> Clustering:
+    """Divide all points among candidates, drawn with chances in proportion to their squared distance from the rest."""
+    encoded = encoding.encode(points).select(*encoding.columns)
+    # The origin is the mean of the standardised numbers.
+    candidates = _numbered(encoding, np.zeros((1, len(encoding.terms))))
+    for turn in range(_SEEDING_ROUNDS):
+        # The shortest exponential waiting times are a weighted draw, for which the total weight needn't be known.
+        wait = F.try_divide(-F.log1p(-F.rand(seed + 1_000_003 * turn)), "_least_square")
+        waiting = _with_nearest_candidate(encoded, candidates).withColumn("_wait", wait)
+        if drawn := waiting.orderBy(F.asc_nulls_last("_wait")).take(draws):
+            grown = np.vstack([candidates.coordinates, encoding.to_points(drawn)])
+            candidates = _numbered(encoding, np.unique(grown, axis=0))
+    (cells,) = _clusterings(_with_nearest_candidate(encoded, candidates).withColumn("model", F.lit(0)), [candidates])
+    return cells
+
+
+def _with_nearest_candidate(encoded: DataFrame, candidates: AnomalyModel) -> DataFrame:
+    """`with_nearest_centroid` for a hundred centroids or so, whose distances are too much code to compile."""
+    numbers = [number.encoded for number in candidates.encoding.numbers]
+    categories = [(category.encoded, len(category.levels) + 1) for category in candidates.encoding.categories]
+    slots = candidates.parameters.reshape(len(candidates.centroid_ids), -1).T.copy()
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        coordinates = slots[: len(numbers)]
+        for batch in batches:
+            values = np.column_stack([batch[name].to_numpy() for name in numbers])
+            squares, first = np.einsum("ij,jk->ik", values, -2 * coordinates), len(numbers)
+            squares += (coordinates**2).sum(axis=0)
+            for name, size in categories:
+                squares += slots[first + batch[name].to_numpy()]
+                first += size
+            nearest = squares.argmin(axis=1)
+            least = np.maximum(squares[np.arange(len(batch)), nearest] + (values**2).sum(axis=1), 0)
+            yield batch.append_column("_nearest", pa.array(nearest)).append_column("_least_square", pa.array(least))
+
+    return encoded.mapInArrow(measure, schema_of(encoded.schema, _nearest=LongType(), _least_square=DoubleType()))
+
+
+def _best_starts(cells: Clustering, count: int, random: np.random.Generator) -> list[np.ndarray]:
+    """The best few outcomes of several k-means++ runs over the cells, each with its largest cluster first.
+
+    A cell's cost about a centroid is that about its own mean plus its size times the squared distance between the two.
+    """
+    summary, weights = cells.means, cells.members if cells.members.any() else np.ones(1)
     norms = (summary**2).sum(axis=1)
 
     def squares_to(centroids: np.ndarray) -> np.ndarray:
@@ -175,7 +216,8 @@ def _best_start(summary: np.ndarray, weights: np.ndarray, count: int, random: np
                 return cost, centroids[np.argsort(-sizes, kind="stable")]
             np.divide(membership @ summary, sizes[:, None], out=centroids, where=sizes[:, None] > 0)
 
-    return min((attempt() for _ in range(_RESTARTS)), key=lambda result: result[0])[1]
+    by_cost = {float(f"{cost:.9g}"): centroids for cost, centroids in (attempt() for _ in range(_RESTARTS))}
+    return [by_cost[cost] for cost in sorted(by_cost)[:_FINALISTS]]
 
 
 def _fill_empty_clusters(points: DataFrame, fit: Clustering) -> Clustering:
