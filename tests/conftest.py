@@ -28,7 +28,7 @@ def spark(tmp_path_factory):
 
 @pytest.fixture
 def warehouse(spark, tmp_path):
-    return Warehouse(spark, f"test_{uuid.uuid4().hex}", str(tmp_path / "warehouse"), key_buckets=2)
+    return Warehouse(spark, f"test_{uuid.uuid4().hex}", str(tmp_path / "warehouse"), partition_days=30, key_buckets=2)
 
 
 @pytest.fixture(scope="session")

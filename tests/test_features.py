@@ -1,5 +1,4 @@
 import random
-from dataclasses import replace
 from statistics import fmean
 
 import pytest
@@ -92,6 +91,13 @@ def test_an_absurd_amount_leaves_no_trace_once_it_is_out_of_the_window(spark, mi
     assert_same_rows(with_features(frame(spark, sales), min_hot_rows), expected)
 
 
+@pytest.mark.parametrize(("expired", "amount"), [([1e26], 2e9), ([1e308, 1e308], 10.0)])
+def test_amounts_of_any_size_are_forgotten_after_thirty_days(spark, expired, amount):
+    later = [sale(transaction_amount=amount, timestamp=at(days=days, seconds=1)) for days in (30, 100)]
+    featured = with_features(frame(spark, [sale(transaction_amount=old) for old in expired] + later))
+    assert tuples(featured.where(F.col("transaction_amount") == amount), "avg_price_30d") == [(amount,)] * 2
+
+
 @pytest.mark.parametrize("second", ["id * 37", "id % 3000", "0", "NULL"])
 def test_a_product_with_most_rows_is_spread_over_tasks(spark, second):
     rows = 200_000
@@ -115,11 +121,19 @@ def test_hot_values_are_found_level_by_level(spark):
     assert hot_key_filters(rows, ["coarse"], min_rows=2000) == []
 
 
-@pytest.mark.parametrize("batch_id", [0, 1])
-def test_newcomers_see_the_history_and_themselves_but_not_each_other(spark, warehouse, batch_id):
-    history = random_sales(200, 2, near_window_edges) + random_sales(200, 4, TIME_PATTERNS["spread out"])
-    newcomers = random_sales(60, 3, lambda rng: rng.choice([None, 60 * DAY - 1, 60 * DAY, 60 * DAY + 1.5]))
+@pytest.mark.parametrize("pattern", ["spread out", "around 1970", "within an hour", "piled on single seconds"])
+def test_newcomers_see_the_history_and_themselves_but_not_each_other(spark, warehouse, pattern):
+    history = random_sales(300, 2, TIME_PATTERNS[pattern]) + random_sales(200, 4, TIME_PATTERNS["spread out"])
+    newcomers = random_sales(30, 3, lambda rng: rng.choice([None, 60 * DAY - 1, 60 * DAY, 60 * DAY + 1.5]))
+    newcomers += random_sales(30, 6, TIME_PATTERNS[pattern])
     expected = arrow_table([with_slow_features(row, [*history, row]) for row in newcomers], FEATURED)
-    past = ScoringHistory(replace(warehouse, partition_days=7), "job", frame(spark, history))
-    assert_same_rows(past.with_features(frame(spark, newcomers), batch_id), expected)
-    assert warehouse.exists("job_history") == (batch_id > 0)
+    past = ScoringHistory(warehouse, "job", frame(spark, history))
+    assert_same_rows(past.with_features(frame(spark, newcomers)), expected)
+
+
+def test_a_message_of_a_busy_product_reads_single_seconds_only_at_the_ends_of_its_window(spark, warehouse):
+    every_minute = [sale(timestamp=at(minutes=minute)) for minute in range(40 * 24 * 60)]
+    past = ScoringHistory(warehouse, "job", frame(spark, every_minute))
+    message = frame(spark, [sale(timestamp=at(days=35, minutes=90))])
+    assert tuples(past.sums_for(message).groupBy("seconds").count()) == [(1, 2 * 60), (3600, 2 * 24), (DAY, 40)]
+    assert tuples(past.with_features(message), "txn_30d") == [(30 * 24 * 60 + 2,)]

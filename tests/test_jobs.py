@@ -77,7 +77,7 @@ def test_the_risk_job_stops_at_a_failure_and_a_rerun_completes_it(spark, data_di
 
     from_warehouse = hybrid_rows_with_probability(spark, warehouse.location)
     assert_same_rows(from_warehouse, hybrid.select(from_warehouse.columns))
-    assert all("/features/" in file for file in from_warehouse.inputFiles())
+    assert all("/hybrid_detection/" in file for file in from_warehouse.inputFiles())
 
 
 def test_views_of_the_id_matched_table_leave_unscored_rows_out_of_their_means(spark, data_dir, warehouse):

@@ -23,9 +23,13 @@ from tests.support import (
     write_exports,
 )
 from tillwatch.jobs.upserts import FeatureTable
+from tillwatch.models.anomaly import AnomalyModel
+from tillwatch.models.fraud import FraudModel
+from tillwatch.operators.scoring import RiskScorer
 from tillwatch.plans import live
 from tillwatch.plans.sql import definition, with_parts
 from tillwatch.sources.warehouse import Warehouse
+from tillwatch.streaming.learning import Evidence, learn
 from tillwatch.streaming.runner import Pace
 
 ONE_BY_ONE = Pace(files_per_batch=1)
@@ -45,7 +49,8 @@ def undo_the_commit(warehouse_folder: Path) -> None:
 
 def run_with_a_crash(spark, name: str, folder: Path, tables: dict[str, pa.Table]):
     """Deliver the feed in arrival order and the reviews out of order, in three files each."""
-    warehouse = Warehouse(spark, f"test_{uuid.uuid4().hex}", str(folder / "warehouse"), key_buckets=2)
+    namespace = f"test_{uuid.uuid4().hex}"
+    warehouse = Warehouse(spark, namespace, str(folder / "warehouse"), partition_days=30, key_buckets=2)
     feed = thirds(tables["transaction_feed"], "received_at", "feed_id")
     reviews = thirds(tables["alert_reviews"], "reviewed_at")[::-1]
     landing = make_data_dir(folder, **{**tables, "transaction_feed": feed[0], "alert_reviews": reviews[1]})
@@ -164,3 +169,33 @@ def test_the_models_learn_a_new_kind_of_fraud_while_they_score(spark, warehouse,
     loss, loss_unchanged = (brute_force.log_loss(last["fraud_flag"], rows["fraud_prob"]) for rows in (last, unchanged))
     assert loss < 0.9 * loss_unchanged
     assert (last["anomaly_score"] ** 2).sum() < (unchanged["anomaly_score"] ** 2).sum()
+
+
+def test_a_file_out_of_order_is_reported_and_the_state_holds_no_message(spark, warehouse, tmp_path, caplog):
+    landing = make_data_dir(tmp_path, transaction_feed=[message(2, at(hours=2)), message(3, at(hours=3))])
+    late_file = [message(1, at(hours=1), transaction_id="M2"), message(4, at(hours=4), transaction_id="M3")]
+    deliver(landing, "transaction_feed", late_file)
+    assert tuples(live.stream_dedupe_feed(spark, landing, warehouse, ONE_BY_ONE), "feed_id") == [(2,), (3,)]
+    assert tuples(warehouse.read("first_messages_out_of_order"), "feed_id") == [(1,)]
+    assert "1 messages of batch 1 came out of order" in caplog.text
+    state = spark.read.format("statestore").load(f"{warehouse.location}/_checkpoints/first_messages")
+    assert "string" not in state.schema["value"].simpleString()
+
+
+def test_one_odd_batch_does_not_erase_what_the_models_have_learnt(spark):
+    def batch(amount: float, frauds_in_ten: int):
+        columns = f"{amount}D AS transaction_amount", "'' AS return_reason", f"int(id % 10 < {frauds_in_ten}) AS label"
+        return [spark.range(200_000).selectExpr(*columns)] * 2
+
+    def summary(scorer: RiskScorer) -> tuple[float, float]:
+        return brute_force.sigmoid(scorer.fraud_model.weights[0]), scorer.anomaly_model.coordinates[0, 0]
+
+    fraud_model = FraudModel.from_records([("intercept", 0, 1, 0.0)])
+    anomaly_model = AnomalyModel.from_records([(1, "transaction_amount", 0, 1, 0.0)])
+    scorer, evidence = RiskScorer(fraud_model, anomaly_model), Evidence(as_of=0)
+    for _ in range(9):
+        scorer, evidence = learn(scorer, evidence, *batch(10, 1))
+    assert summary(scorer) == pytest.approx((0.1, 10), rel=0.01)
+    assert summary(learn(scorer, evidence, *batch(110, 5))[0]) == pytest.approx((0.14, 20), rel=0.06)
+    much_later = evidence.faded(300 * 86_400, half_life_days=30)
+    assert summary(learn(scorer, much_later, *batch(110, 5))[0]) == pytest.approx((0.5, 110), rel=0.02)

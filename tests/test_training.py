@@ -2,11 +2,12 @@ import hashlib
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
 from tests import brute_force
 from tests.brute_force import ANOMALY_INPUTS, FRAUD_INPUTS, best_classifier, encode, log_loss
-from tests.support import frame, records, run_sql, sale, tuples
+from tests.support import frame, make_data_dir, records, run_sql, sale, tuples
 from tillwatch import schemas
 from tillwatch.models import logistic
 from tillwatch.models.anomaly import AnomalyModel
@@ -57,12 +58,29 @@ def test_the_classifier_reaches_the_least_log_loss_and_can_be_loaded(spark, data
     assert sorted(FraudModel.from_table(warehouse.read("fraud_model")).weights) == sorted(model["weight"])
 
 
-def test_a_model_with_very_many_terms_is_fitted_by_mllib_to_the_same_optimum(spark, labeled, monkeypatch):
-    monkeypatch.setattr(logistic, "MAX_NEWTON_TERMS", 0)
-    with_nulls = labeled[FEATURED.names].astype(object).where(labeled.notna(), None)
-    rows = materialize(frame(spark, with_nulls.to_dict("records"), FEATURED).coalesce(1))
-    found = as_pandas(logistic.fit_fraud_model(rows, strength=0.01).score(rows))["fraud_prob"]
-    assert found.tolist() == pytest.approx(best_classifier(labeled, labeled["fraud_flag"], 0.01)(labeled), abs=1e-3)
+def test_a_model_with_thousands_of_spellings_reaches_the_least_loss_and_can_be_updated(spark):
+    random, size = np.random.default_rng(0), 12_000
+    numbers, categories = FRAUD_INPUTS
+    codes = {name: random.integers(0, 720, size) for name in categories}
+    table = pd.DataFrame({name: random.normal(size=size) for name in numbers} | codes).astype(dict.fromkeys(codes, str))
+    chance = brute_force.sigmoid(table[numbers[0]] + sum(np.sin(code) for code in codes.values()) / 2 - 0.5)
+    labels = table["fraud_flag"] = (random.random(size) < chance).astype(int)
+    rows = materialize(spark.createDataFrame(pa.Table.from_pandas(table)))
+
+    model = logistic.fit_fraud_model(rows)
+    inputs = encode(table, table, numbers, categories).assign(intercept=1.0)[model.encoding.terms].to_numpy(float)
+    best = model.weights.copy()
+    for _ in range(4):
+        fitted = brute_force.sigmoid(inputs @ best)
+        hessian = (inputs.T * (fitted * (1 - fitted))) @ inputs + 1e-6 * np.eye(len(best))
+        best -= np.linalg.solve(hessian, inputs.T @ (fitted - labels))
+    least = log_loss(labels, brute_force.sigmoid(inputs @ best))
+    assert len(model.weights) > 2_000
+    assert log_loss(labels, brute_force.sigmoid(inputs @ model.weights)) == pytest.approx(least, abs=1e-4)
+
+    blank = FraudModel(model.encoding, np.zeros(len(best)))
+    updated, _ = logistic.update_fraud_model(rows, blank, "fraud_flag", np.full(len(best), 1e-4))
+    assert log_loss(labels, brute_force.sigmoid(inputs @ updated.weights)) == pytest.approx(least, abs=1e-4)
 
 
 @pytest.mark.parametrize("labels", [[None, 2], [1, 1], [0, 0], [0, 1]])
@@ -78,7 +96,7 @@ def test_unlabelled_one_sided_and_separable_rows_give_finite_weights(spark, labe
 def test_an_update_improves_a_model_whose_inputs_have_grown_out_of_all_scale(spark):
     model = FraudModel.from_records([("intercept", 0, 1, -3.0), ("txn_30d", 5, 10, 0.05)])
     rows = spark.range(1000).selectExpr("if(id < 500, 60000, id % 9) AS txn_30d", "int(id % 25 = 0) AS label")
-    updated = logistic.update_fraud_model(rows, model, "label", 0.001)
+    updated, _ = logistic.update_fraud_model(rows, model, "label", np.ones(2))
     before, after = as_pandas(model.score(rows)), as_pandas(updated.score(rows))
     assert log_loss(after["label"], after["fraud_prob"]) < 0.25 < 10 < log_loss(before["label"], before["fraud_prob"])
 
@@ -157,6 +175,20 @@ def test_every_distinct_point_gets_a_cluster_however_rare_it_is(spark, value, cl
     assert tuples(scored.selectExpr("count(DISTINCT centroid_id)", "max(anomaly_score) < 1e-6")) == [(clusters, True)]
 
 
+def test_a_rare_group_between_large_ones_gets_its_own_centroid(spark, tmp_path):
+    random = np.random.default_rng(0)
+    centres = np.array([(0.1, 20), (0.1, 200), (0.9, 20), (0.9, 200), (0.5, 110)])
+    groups = np.append(random.integers(0, 4, 300_000), [4] * 20)
+    rates, amounts = (centres[groups] + random.normal(0, [0.001, 0.2], (len(groups), 2))).T
+    days = np.full(len(groups), 7, np.int32)
+    profiles = pa.table([groups, rates, amounts, days], schemas.RETURN_PROFILE.names)
+    found = as_pandas(anomalies.detect_profile_anomalies(spark, make_data_dir(tmp_path, return_profiles=profiles)))
+
+    points = encode(found, found, ["return_rate", "avg_transaction_amount"], [])
+    attainable = ((points - points.groupby(found["product_id"]).transform("mean")) ** 2).sum(axis=1).mean()
+    assert (found["anomaly_score"] ** 2).mean() == pytest.approx(attainable, rel=0.01)
+
+
 def test_the_elbow_table(spark, data_dir, history):
     points = encode(history, history, *ANOMALY_INPUTS).to_numpy()
     found = records(training.choose_cluster_count(spark, data_dir))

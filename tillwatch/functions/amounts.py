@@ -4,13 +4,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def cents(amount: str = "transaction_amount") -> Column:
-    """The amount in cents, as a double.
+def cents(amount: str = "transaction_amount", unit: int = 1) -> Column:
+    """The amount in cents, as a double. A `unit` of a power of two cents is just as exact, and overflows later.
 
     Whole numbers add and subtract exactly in a double up to 2^53, at a fraction of the cost of
     decimals. An amount with fractions of a cent keeps them.
     """
-    return F.expr(f"if(rint({amount} * 100) / 100 = {amount}, rint({amount} * 100), {amount} * 100)")
+    whole = f"rint({amount} * 100)"
+    return F.expr(f"if({whole} / 100 = {amount}, {whole} / {unit}, {amount} / {unit} * 100)")
 
 
 def mean_from_cents(total_cents: Column, amounts: Column) -> Column:

@@ -34,5 +34,5 @@ def hours_between(start: Column | str, end: Column | str) -> Column:
 
 def shifted_through(instant: Column | str, first: int, last: int, step: int) -> Column:
     """An array of the instant's whole second shifted by `first` to `last` seconds, at most `step` apart."""
-    shifts = *range(first, last, step), last
-    return F.array(*[F.timestamp_seconds(F.unix_seconds(instant) + shift) for shift in shifts])
+    shifts = F.expr(f"array_append(sequence({first}L, {last}L, {step}L), {last}L)")
+    return F.transform(shifts, lambda shift: F.timestamp_seconds(F.unix_seconds(instant) + shift))

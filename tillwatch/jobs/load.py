@@ -1,12 +1,17 @@
 """Loading a CSV export into the transactions table."""
 
+import csv
 import logging
 
+from pyspark.sql import DataFrame
+
 from tillwatch.jobs.steps import Outcome
-from tillwatch.operators.csv_lines import good_rows, parse_lines, rejected_lines
-from tillwatch.schemas import TRANSACTION
-from tillwatch.sources.csv_files import read_inferred, read_lines
+from tillwatch.operators import csv_lines
+from tillwatch.schemas import LOADED_TRANSACTION, REJECTED_LINE, TRANSACTION
+from tillwatch.sources.csv_files import first_line, read_inferred, read_lines, report_hidden_files
+from tillwatch.sources.partitioned import BatchLog
 from tillwatch.sources.scratch import materialize, scratch_scope
+from tillwatch.sources.small_tables import small_table
 from tillwatch.sources.warehouse import REJECTED_LINES, TRANSACTIONS, Warehouse
 
 logger = logging.getLogger(__name__)
@@ -23,17 +28,53 @@ def load_if_missing(warehouse: Warehouse, csv_path: str, infer_schema: bool = Fa
         warehouse.replace(TRANSACTIONS, read_inferred(warehouse.spark, csv_path, TRANSACTION))
     elif not reused:
         _load_declared(warehouse, csv_path)
-    table = warehouse.read(TRANSACTIONS)
+    return _report(warehouse.qualified(TRANSACTIONS), loaded_transactions(warehouse), reused)
+
+
+def loaded_transactions(warehouse: Warehouse) -> DataFrame:
+    """The transactions table without the columns that tell which file and batch a row came with."""
+    return warehouse.read(TRANSACTIONS).drop("file_name", "batch_id")
+
+
+def load_detected_if_missing(warehouse: Warehouse, csv_path: str, table: str) -> Outcome | None:
+    """Create a table from CSV files of any columns, unless it exists. Without a single line there is none to create.
+
+    The names come from the header and the types from the values. Lines that don't fit go to `<table>_rejected`.
+    """
+    spark, reused = warehouse.spark, warehouse.exists(table)
+    if not reused:
+        header = first_line(spark, csv_path)
+        if header is None:
+            return None
+        (names,) = csv.reader([header])
+        lines = csv_lines.without_headers(read_lines(spark, csv_path), names)
+        schema = csv_lines.detect_schema(lines, names)
+        with scratch_scope(spark):
+            parsed = materialize(csv_lines.parse_into(lines, schema))
+            bad = parsed.where("fault IS NOT NULL").select(REJECTED_LINE.names)
+            warehouse.replace(f"{table}_rejected", _with_hidden_files(bad, csv_path))
+            warehouse.replace(table, parsed.where("fault IS NULL").drop(*REJECTED_LINE.names).toDF(*names))
+    return _report(warehouse.qualified(table), warehouse.read(table), reused)
+
+
+def _report(name: str, table: DataFrame, reused: bool) -> Outcome:
     rows = table.count()
-    action = "found" if reused else "loaded"
-    logger.info("%s %s: %d rows, %d columns", action, warehouse.qualified(TRANSACTIONS), rows, len(table.columns))
+    logger.info("%s %s: %d rows, %d columns", "found" if reused else "loaded", name, rows, len(table.columns))
     return Outcome(reused, rows)
 
 
+def _with_hidden_files(rejected: DataFrame, csv_path: str) -> DataFrame:
+    spark = rejected.sparkSession
+    hidden = [(name, None, csv_lines.HIDDEN_FILE) for name in report_hidden_files(spark, csv_path)]
+    return rejected.union(small_table(spark, hidden, REJECTED_LINE)) if hidden else rejected
+
+
 def _load_declared(warehouse: Warehouse, csv_path: str) -> None:
+    """Both tables get the layout in which the live loader can go on appending to them."""
     with scratch_scope(warehouse.spark):
-        parsed = materialize(parse_lines(read_lines(warehouse.spark, csv_path)))
+        parsed = materialize(csv_lines.parse_lines(read_lines(warehouse.spark, csv_path)))
+        quarantine = BatchLog(warehouse, REJECTED_LINES, REJECTED_LINE)
+        quarantine.append(BatchLog.INITIAL_BATCH, _with_hidden_files(csv_lines.rejected_lines(parsed), csv_path))
         # The transactions come last: once they exist, the load counts as done.
-        rejected = warehouse.replace(REJECTED_LINES, rejected_lines(parsed))
-        warehouse.replace(TRANSACTIONS, good_rows(parsed).drop("file_name"))
-    logger.info("set %d bad lines aside in %s", rejected.count(), warehouse.qualified(REJECTED_LINES))
+        BatchLog(warehouse, TRANSACTIONS, LOADED_TRANSACTION, initial=lambda: csv_lines.good_rows(parsed))
+    logger.info("set %d bad lines aside in %s", quarantine.read().count(), warehouse.qualified(REJECTED_LINES))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from tillwatch.functions.risk import DEFAULT_RULES, RiskRules
 from tillwatch.jobs.load import load_if_missing
 from tillwatch.jobs.report import write_report
+from tillwatch.jobs.stages import anomaly_origin, scores_origin
 from tillwatch.jobs.steps import Outcome, run_steps
 from tillwatch.models.anomaly import AnomalyModel
 from tillwatch.models.fraud import FraudModel
@@ -26,13 +27,29 @@ from tillwatch.sources.warehouse import (
     KMEANS_SCORED,
     TRANSACTIONS,
     Warehouse,
+    version_of,
 )
 
 logger = logging.getLogger(__name__)
 
 
-def _store(warehouse: Warehouse, table: str, rows: DataFrame) -> Outcome:
-    return Outcome(table_rows=warehouse.replace(table, rows).count())
+def saved_model_metrics(warehouse: Warehouse, model: str, table: str, rules: RiskRules = DEFAULT_RULES) -> DataFrame:
+    """The metrics of any saved classifier on any stored table that has features and labels."""
+    scored = with_fraud_prob(warehouse.read(table), FraudModel.from_table(warehouse.read(model)))
+    return classifier_metrics(scored, rules=rules)
+
+
+def _store(warehouse: Warehouse, table: str, rows: DataFrame, origin: str) -> Outcome:
+    return Outcome(table_rows=warehouse.replace(table, rows, origin).count())
+
+
+def _store_features(warehouse: Warehouse, transactions: DataFrame) -> Outcome:
+    return _store(warehouse, FEATURES, feature_table(transactions), version_of(transactions))
+
+
+def _store_scores(warehouse: Warehouse, scorer: RiskScorer) -> Outcome:
+    origin = scores_origin(warehouse.origin(FEATURES), scorer)
+    return _store(warehouse, HYBRID_DETECTION, scorer.score(warehouse.read(FEATURES)), origin)
 
 
 @dataclass
@@ -58,10 +75,10 @@ class ScoringJob:
         self._scorer = RiskScorer(*models, self.rules)
 
     def _build_features(self) -> Outcome:
-        return _store(self.warehouse, FEATURES, feature_table(self.transactions))
+        return _store_features(self.warehouse, self.transactions)
 
     def _label_risk(self) -> Outcome:
-        return _store(self.warehouse, HYBRID_DETECTION, self._scorer.score(self.warehouse.read(FEATURES)))
+        return _store_scores(self.warehouse, self._scorer)
 
 
 @dataclass(frozen=True)
@@ -102,14 +119,14 @@ class RiskJob:
         return load_if_missing(self.warehouse, self.csv_path)
 
     def build_features(self) -> Outcome:
-        return _store(self.warehouse, FEATURES, feature_table(self.warehouse.read(TRANSACTIONS)))
+        return _store_features(self.warehouse, self.warehouse.read(TRANSACTIONS))
 
     def train_fraud_model(self) -> None:
         self.warehouse.replace(FRAUD_MODEL, fit_fraud_model(self._features()).to_table(self.warehouse.spark))
 
     def evaluate_fraud_model(self) -> None:
         """Store the classifier's metrics on the rows it was trained on."""
-        metrics = classifier_metrics(with_fraud_prob(self._features(), self._fraud_model()), rules=self.rules)
+        metrics = saved_model_metrics(self.warehouse, FRAUD_MODEL, FEATURES, self.rules)
         logger.info("fraud model: %s", self.warehouse.replace(FRAUD_MODEL_METRICS, metrics).first().asDict())
 
     def train_anomaly_model(self) -> None:
@@ -117,11 +134,12 @@ class RiskJob:
         self.warehouse.replace(ANOMALY_MODEL, model.to_table(self.warehouse.spark))
 
     def score_anomalies(self) -> Outcome:
-        return _store(self.warehouse, KMEANS_SCORED, anomaly_table(self._features(), self._anomaly_model()))
+        model = self._anomaly_model()
+        origin = anomaly_origin(self.warehouse.origin(FEATURES), model)
+        return _store(self.warehouse, KMEANS_SCORED, anomaly_table(self._features(), model), origin)
 
     def label_risk(self) -> Outcome:
-        scorer = RiskScorer(self._fraud_model(), self._anomaly_model(), self.rules)
-        return _store(self.warehouse, HYBRID_DETECTION, scorer.score(self._features()))
+        return _store_scores(self.warehouse, RiskScorer(self._fraud_model(), self._anomaly_model(), self.rules))
 
     def write_report(self) -> None:
         write_report(self.warehouse.read(HYBRID_DETECTION), self.warehouse.read(TRANSACTIONS), self.report_folder)

@@ -1,7 +1,8 @@
 """Tables that start from the history and take in new, late and corrected transactions from the feed.
 
 Deliveries may be repeated, interrupted or out of order: the table always ends up as if it had been
-built from scratch with the last message of each id.
+built from scratch with the last message of each id. A delivery reads only the partitions around
+its changes, and rewrites only those in which a row comes, goes or is revised.
 """
 
 from pyspark.sql import DataFrame
@@ -12,12 +13,14 @@ from tillwatch import schemas
 from tillwatch.functions.dates import SECONDS_PER_DAY, shifted_through, utc_day
 from tillwatch.functions.outcomes import has_id
 from tillwatch.operators.features import revise_features, with_features
-from tillwatch.operators.feed import before_any_message, find_changes
+from tillwatch.operators.feed import Changes, before_any_message, find_changes
 from tillwatch.operators.scoring import RiskScorer
+from tillwatch.operators.skew import lookup
 from tillwatch.operators.trailing import WINDOW_SECONDS
+from tillwatch.sources.id_lookup import in_id_order, with_ids_of
 from tillwatch.sources.partitioned import Layout, Rewrite, UpdatableTable, by_hash, by_period, new_update_id
-from tillwatch.sources.scratch import scratch_scope
-from tillwatch.sources.warehouse import Warehouse
+from tillwatch.sources.scratch import materialize, scratch_scope
+from tillwatch.sources.warehouse import MERGED_TRANSACTIONS, Warehouse
 
 
 def transaction_layout(warehouse: Warehouse) -> Layout:
@@ -25,24 +28,41 @@ def transaction_layout(warehouse: Warehouse) -> Layout:
     return by_period(utc_day("timestamp"), warehouse.partition_days) | by_hash("product_id", warehouse.key_buckets)
 
 
-def partitions_around(table: UpdatableTable, warehouse: Warehouse, rows: DataFrame, first: int, last: int) -> list[str]:
-    """The partitions of a `transaction_layout` that hold each row's product from `first` to `last` seconds after it."""
-    times = shifted_through("timestamp", first, last, warehouse.partition_days * SECONDS_PER_DAY)
-    return table.partitions_of(rows.select("product_id", F.explode(times).alias("timestamp")))
+class _IdIndex:
+    """`<table>_ids` has every product and time under which a table has held each id, and so the partitions to search.
+
+    It is only ever added to, and before the table changes. An entry too many costs a read; none is ever missing.
+    """
+
+    _COLUMNS = ("transaction_id", "product_id", "timestamp")
+
+    def __init__(self, warehouse: Warehouse, name: str, table: UpdatableTable):
+        self._warehouse, self._name, self._table = warehouse, f"{name}_ids", table
+        if not warehouse.exists(self._name):
+            with scratch_scope(warehouse.spark):
+                warehouse.replace(self._name, in_id_order(materialize(table.read().select(*self._COLUMNS).distinct())))
+
+    def changes(self, messages: DataFrame) -> Changes:
+        places = with_ids_of(self._warehouse.read(self._name), messages)
+        changes = find_changes(self._table.read(self._table.partitions_of(places)), messages)
+        entries = in_id_order(changes.added.select(*self._COLUMNS))
+        entries.write.saveAsTable(self._warehouse.qualified(self._name), format="parquet", mode="append")
+        return changes
 
 
 def merge_into_transactions(warehouse: Warehouse, history: DataFrame, messages: DataFrame) -> DataFrame:
     """Upsert messages into the stored copy of the history, and return it. Those without an id are set aside."""
     table = UpdatableTable(
         warehouse,
-        "merged_transactions",
+        MERGED_TRANSACTIONS,
         schemas.MERGED_TRANSACTION,
-        transaction_layout(warehouse),
+        transaction_layout(warehouse.sized_for(history)),
         initial=lambda: before_any_message(history),
     )
+    index = _IdIndex(warehouse, MERGED_TRANSACTIONS, table)
 
     def plan() -> Rewrite:
-        changes = find_changes(table.read(), messages)
+        changes = index.changes(messages)
         partitions = table.partitions_of(changes.places)
         return partitions, changes.survivors(table.read(partitions)).unionByName(changes.added)
 
@@ -62,6 +82,7 @@ class FeatureTable:
     def __init__(self, warehouse: Warehouse, name: str, history: DataFrame, scorer: RiskScorer | None = None):
         self._warehouse = warehouse
         self._scorer = scorer
+        self.layout = transaction_layout(warehouse.sized_for(history))
         parts = [schemas.MERGED_TRANSACTION, schemas.FEATURES, *([schemas.SCORES] if scorer else [])]
 
         def initial() -> DataFrame:
@@ -69,7 +90,8 @@ class FeatureTable:
             return scorer.score(rows) if scorer else rows
 
         schema = schemas.schema_of(*parts, revised_by=StringType())
-        self._table = UpdatableTable(warehouse, name, schema, transaction_layout(warehouse), initial)
+        self._table = UpdatableTable(warehouse, name, schema, self.layout, initial)
+        self._index = _IdIndex(warehouse, name, self._table)
 
     def read(self, partitions: list[str] | None = None) -> DataFrame:
         return self._table.read(partitions)
@@ -80,14 +102,17 @@ class FeatureTable:
             return self._table.update(update_id, lambda: self._plan(update_id, messages))
 
     def _plan(self, update_id: str, messages: DataFrame) -> Rewrite:
-        changes = find_changes(self.read(), messages)
-        rewritten = partitions_around(self._table, self._warehouse, changes.places, 0, WINDOW_SECONDS)
-        needed = partitions_around(self._table, self._warehouse, changes.places, -WINDOW_SECONDS, WINDOW_SECONDS)
-        rows = revise_features(changes.survivors(self.read(needed)), changes.added, changes.removed)
-
-        revisable = ["revised_by", *(schemas.SCORES.names if self._scorer else [])]
-        rows = rows.withColumns({"_before": F.struct(*revisable), "revised_by": F.lit(update_id)})
-        if self._scorer:
-            rows = self._scorer.score(rows)
-        current = {name: F.expr(f"if(is_revised, {name}, _before.{name})") for name in revisable}
-        return rewritten, rows.withColumns(current)
+        changes = self._index.changes(messages)
+        step = self._warehouse.partition_days * SECONDS_PER_DAY
+        nearby = F.explode(shifted_through("timestamp", -WINDOW_SECONDS, WINDOW_SECONDS, step)).alias("timestamp")
+        needed = self._table.partitions_of(changes.places.select("product_id", nearby))
+        revised = revise_features(changes.survivors(self.read(needed)), changes.added, changes.removed)
+        revised = revised.withColumn("revised_by", F.lit(update_id))
+        revised = materialize(self._scorer.score(revised).select(revised.columns) if self._scorer else revised)
+
+        # Rows of one product and time have the same window, so either all of them are revised or none.
+        place = ["product_id", "timestamp"]
+        rewritten = self._table.partitions_of(revised.select(place).union(changes.places))
+        stored = changes.survivors(self.read(rewritten))
+        untouched = lookup(stored, revised.select(place).distinct(), place, "left_anti")
+        return rewritten, untouched.unionByName(revised)

@@ -10,7 +10,6 @@ from dataclasses import dataclass
 from itertools import chain
 
 import numpy as np
-from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructType
@@ -182,22 +181,6 @@ class Encoding:
             parts.append(positions == np.arange(1, len(category.levels) + 1))
         return np.hstack(parts)
 
-    def with_vector(self, rows: DataFrame, name: str = "features") -> DataFrame:
-        """Add all term values as one MLlib vector."""
-        rows = self.encode(rows)
-        positions = [category.encoded for category in self.categories]
-        indicators = [f"{position}_indicators" for position in positions]
-        for category in self.categories:
-            # Unknown text takes the last slot, which the encoder drops. Stating the size spares it a scan.
-            slots = len(category.levels) + 1
-            slot = F.pmod(F.col(category.encoded) - 1, F.lit(slots))
-            size = {"ml_attr": {"type": "nominal", "num_vals": slots}}
-            rows = rows.withColumn(category.encoded, slot.alias(category.encoded, metadata=size))
-        if positions:
-            rows = OneHotEncoder(inputCols=positions, outputCols=indicators).fit(rows).transform(rows)
-        parts = [number.encoded for number in self.numbers] + indicators
-        return VectorAssembler(inputCols=parts, outputCol=name).transform(rows).drop(*self.columns, *indicators)
-
 
 def computed_once(**columns: Column) -> Column:
     """The named columns as a one-row generator, which keeps the optimiser from copying them into later filters.

@@ -1,39 +1,34 @@
 """Training of the fraud model.
 
 Newton's method reaches the optimum in a handful of passes over the rows, where MLlib's L-BFGS takes
-seventy to several hundred on these inputs. Each pass is one aggregation: rows with the same category
-levels differ only in their few numbers, so sums per combination of levels give the whole gradient and
-Hessian. Models with too many terms or combinations for that are left to MLlib.
+seventy to several hundred on these inputs. Each pass is one aggregation, which returns the gradient and
+the Hessian's entries for the pairs of terms that occur together. That sparse system is solved by
+conjugate gradients, so a model with thousands of stray spellings is fitted in the same way as a small one.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from functools import partial
 from itertools import combinations_with_replacement
-from math import prod
 
 import numpy as np
-import pandas as pd
-from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.literals import each_parameter_set
-from tillwatch.models.encoding import INTERCEPT, Encoding, Number
+from tillwatch.models.encoding import INTERCEPT, Encoding
 from tillwatch.models.fraud import FRAUD_CATEGORIES, FRAUD_INPUTS, FRAUD_NUMBERS, FraudModel, logit_sql
 
-MAX_NEWTON_TERMS = 2_000
-MAX_LEVEL_COMBINATIONS = 500_000
+# The most sums that a pass may return. More is an error, never a cut.
+MAX_HESSIAN_ENTRIES = 20_000_000
 
 # Training stops when the objective is estimated to lie less than this above its minimum.
 TOLERANCE = 1e-5
 
 _MAX_PASSES = 200
-_MAX_UPDATE_PASSES = 10
 # A category's indicators add up to the intercept, so the Hessian is singular without this.
 _DAMPING = 1e-10
-# Training rows of a single class call for an infinite intercept. This one is as good and can be stored.
-_CERTAIN_LOGIT = 40.0
+# Besides the Hessian, a pass returns these sums, under rows that no term has.
+_GRADIENT, _LOSS, _COUNT = -1, -2, -3
 
 
 def fit_fraud_model(rows: DataFrame, label: str = "fraud_flag", strength: float = 0.0) -> FraudModel:
@@ -52,27 +47,34 @@ def fit_fraud_models(rows: DataFrame, strengths: Sequence[float], label: str = "
     examples = _examples(rows.select(label, *FRAUD_INPUTS), label)
     inputs = Encoding.fit(examples, FRAUD_NUMBERS, FRAUD_CATEGORIES)
     encoding = Encoding.from_terms([(INTERCEPT, 0.0, 1.0), *inputs.scaled_terms])
-    if not _suits_newton(encoding):
-        return [_fit_with_mllib(examples, inputs, strength) for strength in strengths]
-    encoded = _encoded(examples, encoding)
-    counts = _counts_by_levels(encoded, encoding)
-    descents = [_Descent.towards_zero(_first_guess(counts, encoding, strength), strength) for strength in strengths]
-    _descend(descents, partial(_sums_by_levels, encoded), _MAX_PASSES)
-    if not all(descent.is_done for descent in descents):
-        raise ArithmeticError(f"the fraud model did not converge in {_MAX_PASSES} passes")
+    encoded, blank = _encoded(examples, encoding), FraudModel(encoding, np.zeros(len(encoding.terms)))
+    (at_zero,) = _measure(encoded, [blank])
+    if not at_zero.rows:
+        return [blank] * len(strengths)
+    is_penalised = np.array(encoding.terms) != INTERCEPT
+    descents = []
+    for strength in strengths:
+        # With a penalty the best weights are unique, and a tolerance in proportion to it brings each of them close.
+        tolerance = TOLERANCE * min(strength or 1, 1)
+        descents.append(_Descent(_first_guess(blank, at_zero, strength), 0.0, strength * is_penalised, tolerance))
+    _descend(descents, encoded)
     return [descent.model for descent in descents]
 
 
-def update_fraud_model(rows: DataFrame, model: FraudModel, label: str, strength: float) -> FraudModel:
-    """Move the weights towards new rows, at a cost of `strength / 2` times their squared change.
+def update_fraud_model(
+    rows: DataFrame, model: FraudModel, label: str, inertia: np.ndarray
+) -> tuple[FraudModel, np.ndarray]:
+    """Minimise the rows' summed log loss plus, for each weight, half its `inertia` times its squared change.
 
-    A live job can't wait for the optimum, so this takes the best weights that a few passes find.
+    Also returns the curvature of that summed loss along each weight: the inertia that these rows add for the future.
     """
-    if not _suits_newton(model.encoding):
-        raise ValueError("the model has too many terms to be updated; train it anew")
-    descent = _Descent(model, model.weights, np.full(len(model.weights), strength))
-    _descend([descent], partial(_sums_by_levels, _encoded(_examples(rows, label), model.encoding)), _MAX_UPDATE_PASSES)
-    return descent.model
+    encoded = _encoded(_examples(rows, label), model.encoding)
+    count = encoded.count()
+    if not count:
+        return model, np.zeros(len(model.weights))
+    descent = _Descent(model, model.weights, inertia / count, TOLERANCE)
+    _descend([descent], encoded)
+    return descent.model, descent.loss.curvature * count
 
 
 def _examples(rows: DataFrame, label: str) -> DataFrame:
@@ -83,20 +85,34 @@ def _encoded(examples: DataFrame, encoding: Encoding) -> DataFrame:
     return encoding.encode(examples).select("_label", *encoding.columns)
 
 
-def _suits_newton(encoding: Encoding) -> bool:
-    """Whether the Hessian and the sums per combination of levels are small enough to be collected."""
-    combinations = prod(len(category.levels) + 1 for category in encoding.categories)
-    return len(encoding.terms) <= MAX_NEWTON_TERMS and combinations <= MAX_LEVEL_COMBINATIONS
-
-
-def _fit_with_mllib(examples: DataFrame, inputs: Encoding, strength: float) -> FraudModel:
-    trainer = LogisticRegression(
-        labelCol="_label", family="binomial", regParam=strength, standardization=False, maxIter=1000
-    )
-    fitted = trainer.fit(inputs.with_vector(examples))
-    intercept = np.nan_to_num(fitted.intercept, posinf=_CERTAIN_LOGIT, neginf=-_CERTAIN_LOGIT)
-    records = [(*term, weight) for term, weight in zip(inputs.scaled_terms, fitted.coefficients.toArray())]
-    return FraudModel.from_records([(INTERCEPT, 0.0, 1.0, intercept), *records])
+@dataclass(frozen=True)
+class _Loss:
+    """A model's mean log loss and its derivatives. The Hessian is its diagonal, and a `coupling` for pairs of terms."""
+
+    rows: float
+    mean: float
+    gradient: np.ndarray
+    curvature: np.ndarray
+    pairs: np.ndarray
+    coupling: np.ndarray
+
+    def newton_step(self, gradient: np.ndarray, penalty: np.ndarray) -> np.ndarray:
+        """Solve (Hessian + penalty) · step = -gradient by conjugate gradients, preconditioned with the diagonal."""
+        diagonal, (left, right), size = self.curvature + penalty + _DAMPING, self.pairs, len(gradient)
+        step, residual = np.zeros(size), -gradient
+        direction = residual / diagonal
+        remaining = at_first = residual @ direction
+        # Without rounding, `size` turns would do. Any number gives a way down, and the next pass checks it.
+        for _ in range(10 * size):
+            if remaining <= 1e-14 * at_first:
+                break
+            change = diagonal * direction + np.bincount(left, self.coupling * direction[right], size)
+            change += np.bincount(right, self.coupling * direction[left], size)
+            length = remaining / (direction @ change)
+            step, residual = step + length * direction, residual - length * change
+            remaining, before = residual @ (residual / diagonal), remaining
+            direction = residual / diagonal + remaining / before * direction
+        return step
 
 
 @dataclass
@@ -109,31 +125,26 @@ class _Descent:
     model: FraudModel
     anchor: np.ndarray | float
     penalty: np.ndarray
+    tolerance: float
     step: np.ndarray | float = 0.0
     objective: float = np.inf
     gradient: np.ndarray | None = None
+    loss: _Loss | None = None
     is_done: bool = False
 
-    @classmethod
-    def towards_zero(cls, start: FraudModel, strength: float) -> "_Descent":
-        return cls(start, 0.0, strength * (np.array(start.encoding.terms) != INTERCEPT))
-
     @property
     def trial(self) -> FraudModel:
         return replace(self.model, weights=self.model.weights + self.step)
 
-    def observe(self, sums: pd.DataFrame) -> None:
-        """Take in the sums by levels under the trial model."""
-        if sums.empty:
-            self.is_done = True
-            return
-        loss, gradient, hessian = _derivatives(self.model.encoding, sums)
+    def observe(self, loss: _Loss) -> None:
+        """Take in the loss of the trial model."""
         shift = self.trial.weights - self.anchor
-        objective, gradient = loss + self.penalty @ shift**2 / 2, gradient + self.penalty * shift
+        objective, gradient = loss.mean + self.penalty @ shift**2 / 2, loss.gradient + self.penalty * shift
         if objective < self.objective:
-            self.model, self.objective, self.gradient = self.trial, objective, gradient
-            self.step = -np.linalg.solve(hessian + np.diag(self.penalty + _DAMPING), gradient)
-            self.is_done = -gradient @ self.step / 2 < TOLERANCE
+            self.model, self.objective, self.gradient, self.loss = self.trial, objective, gradient, loss
+            self.step = loss.newton_step(gradient, self.penalty)
+            # Gains that are far smaller still would drown in the rounding of the sums.
+            self.is_done = -gradient @ self.step / 2 < max(self.tolerance, 1e-11)
         else:
             # The step went too far. Cut it back to where the tangents at its two ends cross.
             near_slope, far_slope = self.gradient @ self.step, gradient @ self.step
@@ -141,66 +152,85 @@ class _Descent:
             self.step = self.step * np.clip(crossing, 0.001, 0.5)
 
 
-def _descend(descents: list[_Descent], sum_up: Callable[[list[FraudModel]], list[pd.DataFrame]], passes: int) -> None:
-    """Advance the descents together until all are done, in at most so many calls of `sum_up`."""
-    for _ in range(passes):
-        active = [descent for descent in descents if not descent.is_done]
-        if not active:
+def _descend(descents: list[_Descent], encoded: DataFrame) -> None:
+    """Advance the descents together, one pass over the rows at a time, until all have converged."""
+    for _ in range(_MAX_PASSES):
+        for descent, loss in zip(descents, _measure(encoded, [descent.trial for descent in descents])):
+            descent.observe(loss)
+        descents = [descent for descent in descents if not descent.is_done]
+        if not descents:
             return
-        for descent, sums in zip(active, sum_up([descent.trial for descent in active])):
-            descent.observe(sums)
-
-
-def _counts_by_levels(encoded: DataFrame, encoding: Encoding) -> pd.DataFrame:
-    levels = [category.encoded for category in encoding.categories]
-    counts = encoded.groupBy(*levels).agg(F.count("*").alias("rows"), F.sum("_label").alias("frauds"))
-    # Without any levels this is a global aggregate, which has a row even if there are no examples.
-    return counts.where("rows > 0").toArrow().to_pandas().sort_values(levels)
-
-
-def _first_guess(counts: pd.DataFrame, encoding: Encoding, strength: float) -> FraudModel:
-    """The best model that ignores the numbers. It follows from the counts alone, and saves about half the passes."""
-    levels_only = Encoding((Number(INTERCEPT),), encoding.categories)
-
-    def sums_under(model: FraudModel) -> pd.DataFrame:
-        (logits,), of_categories = levels_only.split(model.weights)
-        for category, weights in zip(encoding.categories, of_categories):
-            logits = logits + np.append(0.0, weights)[counts[category.encoded]]
-        loss_of_others, loss_of_frauds = np.logaddexp(0, logits), np.logaddexp(0, -logits)
-        error = counts["rows"] * np.exp(-loss_of_frauds) - counts["frauds"]
-        curvature = counts["rows"] * np.exp(-loss_of_frauds - loss_of_others)
-        # The only number is the intercept, so both factors are 1.
-        return counts.assign(
-            loss=counts["rows"] * loss_of_others - counts["frauds"] * logits,
-            **dict.fromkeys(["error_0", "error_1"], error),
-            **dict.fromkeys(["curvature_0_0", "curvature_0_1", "curvature_1_1"], curvature),
+    raise ArithmeticError(f"the fraud model did not converge in {_MAX_PASSES} passes")
+
+
+def _first_guess(blank: FraudModel, at_zero: _Loss, strength: float) -> FraudModel:
+    """Give each level the log odds that its own rows suggest, which saves about half the passes.
+
+    With all weights 0 every probability is 1/2, so an indicator's curvature and gradient tell its rows and frauds.
+    """
+    terms = blank.encoding.terms
+    intercept, levels = terms.index(INTERCEPT), slice(len(blank.encoding.numbers), None)
+    counts = 4 * at_zero.curvature * at_zero.rows
+    frauds = counts / 2 - at_zero.gradient * at_zero.rows
+    overall = (frauds[intercept] + 0.5) / (counts[intercept] + 1)
+    rates = (frauds[levels] + overall) / (counts[levels] + 1)
+    evidence = counts[levels] / at_zero.rows * rates * (1 - rates)
+
+    weights = np.zeros(len(terms))
+    weights[intercept] = np.log(overall / (1 - overall))
+    weights[levels] = (np.log(rates / (1 - rates)) - weights[intercept]) * evidence / (evidence + strength)
+    return replace(blank, weights=weights)
+
+
+def _measure(encoded: DataFrame, models: Sequence[FraudModel]) -> list[_Loss]:
+    """The loss of each of several models of one encoding, in a single pass."""
+    encoding = models[0].encoding
+    sums = _sums(encoded, models).limit(MAX_HESSIAN_ENTRIES + 1).toArrow()
+    if len(sums) > MAX_HESSIAN_ENTRIES:
+        raise ValueError(f"found more than {MAX_HESSIAN_ENTRIES} pairs of terms that occur together")
+    sums = sums.sort_by([(name, "ascending") for name in ("model", "row", "column")])
+    model_of, *entries = (column.to_numpy() for column in sums.columns)
+    size = len(encoding.terms)
+    # The slots for unknown text belong to no term, and get -1.
+    term_of_slot = FraudModel(encoding, np.arange(1, size + 1)).parameters.astype(int) - 1
+
+    def loss_of(row: np.ndarray, column: np.ndarray, total: np.ndarray) -> _Loss:
+        count = total[row == _COUNT].sum()
+        mean, first, second = total / max(count, 1), term_of_slot[np.maximum(row, 0)], term_of_slot[column]
+        gradient, curvature = (
+            np.bincount(second[chosen & (second >= 0)], mean[chosen & (second >= 0)], size)
+            for chosen in (row == _GRADIENT, row == column)
         )
+        coupled = (row >= 0) & (row != column) & (first >= 0) & (second >= 0)
+        pairs = np.stack([first[coupled], second[coupled]])
+        return _Loss(count, mean[row == _LOSS].sum(), gradient, curvature, pairs, mean[coupled])
 
-    descent = _Descent.towards_zero(FraudModel(levels_only, np.zeros(len(levels_only.terms))), strength)
-    _descend([descent], lambda models: [sums_under(model) for model in models], _MAX_PASSES)
-    found = dict(zip(levels_only.terms, descent.model.weights))
-    return FraudModel(encoding, np.array([found.get(term, 0.0) for term in encoding.terms]))
+    return [loss_of(*(entry[model_of == index] for entry in entries)) for index in range(len(models))]
 
 
-def _sums_by_levels(encoded: DataFrame, models: Sequence[FraudModel]) -> list[pd.DataFrame]:
-    """For each model, per combination of levels: rows, log loss, and error and curvature times the row's factors.
+def _sums(encoded: DataFrame, models: Sequence[FraudModel]) -> DataFrame:
+    """The columns model, row, column and total: the upper half of the Hessian by slots, and the other sums of a pass.
 
-    Factor 0 is the constant 1, the value of the combination's indicators; the others are the numbers.
+    Rows with the same category levels differ only in their few numbers, so they are summed up first. Factor 0 is the
+    constant 1, the value of their indicators; the other factors are the numbers.
     """
     encoding = models[0].encoding
     keys = ["model", *(category.encoded for category in encoding.categories)]
-    factors = list(enumerate(["1", *(number.encoded for number in encoding.numbers)]))
-    sums = [
-        "count(*) AS rows",
-        "sum(ln(1 + _odds) + greatest(_logit, 0) - _label * _logit) AS loss",
-        *(f"sum(_error * {factor}) AS error_{i}" for i, factor in factors),
+    factors = ["1", *(number.encoded for number in encoding.numbers)]
+    number_slots, category_slots = encoding.slots_sql()
+    inputs = [*enumerate(number_slots, 1), *((0, slot) for slot in category_slots)]
+    entries = [
+        (_COUNT, 0, "double(count(*))"),
+        (_LOSS, 0, "sum(ln(1 + _odds) + greatest(_logit, 0) - _label * _logit)"),
+        *((_GRADIENT, slot, f"sum(_error * {factors[i]})") for i, slot in inputs),
         *(
-            f"sum(_curvature * {left} * {right}) AS curvature_{i}_{j}"
-            for (i, left), (j, right) in combinations_with_replacement(factors, 2)
+            (row, column, f"sum(_curvature * {factors[min(i, j)]} * {factors[max(i, j)]})")
+            for (i, row), (j, column) in combinations_with_replacement(inputs, 2)
         ),
     ]
+    rows, columns, totals = (f"array({', '.join(map(str, part))})" for part in zip(*entries))
     # The odds of the less likely class can't overflow, however extreme the logit.
-    groups = (
+    return (
         encoded.select("*", each_parameter_set([model.parameters for model in models]))
         .selectExpr(
             "*",
@@ -210,27 +240,8 @@ def _sums_by_levels(encoded: DataFrame, models: Sequence[FraudModel]) -> list[pd
             "_odds / ((1 + _odds) * (1 + _odds)) AS _curvature",
         )
         .groupBy(*keys)
-        .agg(F.expr(f"struct({', '.join(sums)}) AS sums"))
-        .selectExpr(*keys, "sums.*")
+        .agg(F.expr(f"{totals} AS totals"))
+        .selectExpr("model", f"inline(arrays_zip({rows}, {columns}, totals)) AS (row, column, total)")
+        .groupBy("model", "row", "column")
+        .agg(F.sum("total").alias("total"))
     )
-    collected = groups.toArrow().to_pandas().sort_values(keys)
-    return [collected[collected["model"] == index] for index in range(len(models))]
-
-
-def _derivatives(encoding: Encoding, sums: pd.DataFrame) -> tuple[float, np.ndarray, np.ndarray]:
-    """The mean log loss of one model, with its gradient and Hessian."""
-    size = len(encoding.terms)
-    of_numbers, of_categories = encoding.split(np.arange(size))
-    # Each input as its term in every combination, and its factor. Unknown text goes to a spare last term.
-    inputs = [(np.full(len(sums), term), factor) for factor, term in enumerate(of_numbers, 1)]
-    inputs += [
-        (np.append(size, terms)[sums[category.encoded]], 0)
-        for category, terms in zip(encoding.categories, of_categories)
-    ]
-    gradient, hessian = np.zeros(size + 1), np.zeros((size + 1, size + 1))
-    for terms, i in inputs:
-        np.add.at(gradient, terms, sums[f"error_{i}"].to_numpy())
-        for other_terms, j in inputs:
-            np.add.at(hessian, (terms, other_terms), sums[f"curvature_{min(i, j)}_{max(i, j)}"].to_numpy())
-    rows = sums["rows"].sum()
-    return sums["loss"].sum() / rows, gradient[:size] / rows, hessian[:size, :size] / rows

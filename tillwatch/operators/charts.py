@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tillwatch.functions.literals import constant_array
 from tillwatch.operators.anomalies import sigma_threshold
 from tillwatch.operators.distributions import density_curve, histogram
+from tillwatch.operators.ranking import with_position
 from tillwatch.operators.sampling import SEED, exact_sample
 from tillwatch.sources.scratch import materialize
 from tillwatch.sources.small_tables import collect_at_most
@@ -18,7 +19,7 @@ SCORE_BINS = 50
 SAMPLE_SIZE = 15_000
 SAMPLE_COLUMNS = ("transaction_id", "timestamp", "fraud_prob", "anomaly_score", "hybrid_risk_label")
 
-# The most stores or categories that a heat map can have. It is also Spark's default limit for a pivot.
+# The most categories that a heat map can have. It is also Spark's default limit for a pivot.
 MAX_AXIS_LENGTH = 10_000
 
 
@@ -60,16 +61,15 @@ def heat_map_cells(scored: DataFrame) -> DataFrame:
         .agg(F.avg("fraud_prob").alias("avg_fraud_prob"))
     )
     categories = _axis(means, "product_category")
-    stores = _axis(means, "store_location")
     return (
         means.groupBy(store)
         .agg(F.map_from_entries(F.collect_list(F.struct(category, "avg_fraud_prob"))).alias("_by_category"))
-        .withColumn("row_no", F.array_position(constant_array(stores, "string"), store).cast("int"))
+        .transform(with_position, "row_no", [store])
         .select("*", F.posexplode(constant_array(categories, "string")).alias("_index", "product_category"))
         .select(
             store,
             category,
-            "row_no",
+            F.col("row_no").cast("int"),
             (F.col("_index") + 1).alias("column_no"),
             F.col("_by_category")[category].alias("avg_fraud_prob"),
         )

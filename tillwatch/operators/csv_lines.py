@@ -1,8 +1,10 @@
 """Raw lines of a transaction export: parsing them, and describing what is wrong with a file before it is loaded."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType, StringType, TimestampType
+from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType, TimestampType
 
 from tillwatch.functions.csv_fields import field_text, split_fields, strict_cast
 from tillwatch.functions.literals import constant_array
@@ -12,6 +14,11 @@ from tillwatch.schemas import TRANSACTION, TRANSACTION_COLUMNS
 BLANK = "blank"
 BAD_SHAPE = "bad_shape"
 BAD_VALUE = "bad_value"
+# Stands for a whole file that was not read.
+HIDDEN_FILE = "hidden_file"
+
+# A column gets the first type that this percentage of its values fit.
+DETECTION_PERCENT = 90
 
 # The types that detection tries, narrowest first.
 _DETECTABLE = {"BIGINT": LongType(), "DOUBLE": DoubleType(), "TIMESTAMP": TimestampType()}
@@ -21,35 +28,61 @@ def _column_names() -> Column:
     return constant_array(TRANSACTION_COLUMNS, "string")
 
 
-def _fields() -> Column:
-    return split_fields(F.col("line"), len(TRANSACTION_COLUMNS))
+def _fields(count: int = len(TRANSACTION_COLUMNS)) -> Column:
+    return split_fields(F.col("line"), count)
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
-    """Add the typed transaction columns and the `fault` of each `line`. A good line has no fault and loses its text."""
-    texts = {f"_text_{name}": field_text(F.col("_fields")[i]) for i, name in enumerate(TRANSACTION_COLUMNS)}
-    values = {field.name: strict_cast(F.col(f"_text_{field.name}"), field.dataType) for field in TRANSACTION}
+def parse_into(lines: DataFrame, schema: StructType) -> DataFrame:
+    """Add the `fault` of each `line`, and its typed values as `_value_<index>`. A good line loses its text."""
+    texts = {f"_text_{i}": field_text(F.col("_fields")[i]) for i in range(len(schema))}
+    values = {f"_value_{i}": strict_cast(F.col(f"_text_{i}"), field.dataType) for i, field in enumerate(schema)}
     is_unreadable = F.lit(False)
-    for field in TRANSACTION:
+    for field, text, value in zip(schema, texts, values):
         if field.dataType != StringType():
-            is_unreadable |= F.col(field.name).isNull() & F.col(f"_text_{field.name}").isNotNull()
+            is_unreadable |= F.isnull(value) & F.isnotnull(text)
     fault = F.when(F.col("line") == "", BLANK).when(F.col("_fields").isNull(), BAD_SHAPE).when(is_unreadable, BAD_VALUE)
-    typed = lines.withColumn("_fields", _fields()).withColumns(texts).withColumns(values)
+    typed = lines.withColumn("_fields", _fields(len(schema))).withColumns(texts).withColumns(values)
     judged = typed.withColumn("fault", fault).drop("_fields", *texts)
     return judged.withColumn("line", F.when(F.col("fault").isNotNull(), F.col("line")))
 
 
+def parse_lines(lines: DataFrame) -> DataFrame:
+    """`parse_into` the declared columns of a transaction, under their own names."""
+    names = {f"_value_{i}": name for i, name in enumerate(TRANSACTION_COLUMNS)}
+    return parse_into(lines, TRANSACTION).withColumnsRenamed(names)
+
+
 def good_rows(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("fault").isNull()).select("file_name", *TRANSACTION_COLUMNS)
 
 
+def without_headers(lines: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Take one header line out of each file. Further copies of it stay."""
+    is_header = F.transform(_fields(len(names)), field_text).eqNullSafe(constant_array(names, "string"))
+    headers = lines.where(is_header)
+    one_per_file = headers.groupBy("file_name").agg(F.min(F.struct(*lines.columns)).alias("row")).select("row.*")
+    return lines.where(~is_header).union(headers.exceptAll(one_per_file))
+
+
 def rejected_lines(parsed: DataFrame) -> DataFrame:
     """The bad lines of whole files. One header per file is expected; further copies of it are rejected."""
     bad = parsed.where(F.col("fault").isNotNull()).select("file_name", "line", "fault")
-    is_header = F.transform(_fields(), field_text).eqNullSafe(_column_names())
-    headers = bad.where(is_header)
-    header_copies = headers.exceptAll(headers.groupBy("file_name").agg(F.min("line"), F.min("fault")))
-    return bad.where(~is_header).union(header_copies)
+    return without_headers(bad, TRANSACTION_COLUMNS)
+
+
+def _type_counts() -> list[Column]:
+    fitting = [F.count(strict_cast(F.col("text"), data_type)).alias(name) for name, data_type in _DETECTABLE.items()]
+    return [F.count("text").alias("filled_values"), *fitting]
+
+
+def detect_schema(lines: DataFrame, names: Sequence[str], percent: int = DETECTION_PERCENT) -> StructType:
+    """Give each column the narrowest type that `percent` of its values on the well-formed lines fit, or else text."""
+    texts = lines.select(F.posexplode(F.transform(_fields(len(names)), field_text)).alias("index", "text"))
+    types = [StringType()] * len(names)
+    for index, filled, *fitting in texts.dropna().groupBy("index").agg(*_type_counts()).collect():
+        suitable = (kind for kind, count in zip(_DETECTABLE.values(), fitting) if 100 * count >= percent * filled)
+        types[index] = next(suitable, StringType())
+    return StructType([StructField(name, data_type) for name, data_type in zip(names, types)])
 
 
 def audit_files(lines: DataFrame) -> DataFrame:
@@ -78,10 +111,7 @@ def detect_column_types(lines: DataFrame) -> DataFrame:
         lines.select("file_name", F.posexplode(fields).alias("index", "field"))
         .withColumn("text", field_text(F.col("field")))
         .groupBy("file_name", "index")
-        .agg(
-            F.count("text").alias("filled_values"),
-            *[F.count(strict_cast(F.col("text"), data_type)).alias(name) for name, data_type in _DETECTABLE.items()],
-        )
+        .agg(*_type_counts())
     )
     detected = F.when(F.col("filled_values") == 0, "STRING")
     for name in _DETECTABLE:

@@ -4,33 +4,35 @@
 up to the row. `avg_price_30d` is the product's mean amount in all stores over the same days.
 """
 
+from itertools import chain
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType, StringType, TimestampType
+from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, TimestampType
 
 from tillwatch.functions.amounts import cents
+from tillwatch.functions.dates import SECONDS_PER_DAY, SECONDS_PER_HOUR
 from tillwatch.functions.outcomes import was_returned
 from tillwatch.operators.skew import MIN_HOT_ROWS, lookup
 from tillwatch.operators.trailing import WINDOW_SECONDS, with_trailing_totals
 from tillwatch.schemas import FEATURE_TABLE_COLUMNS, schema_of
+from tillwatch.sources.scratch import materialize
+
+# Amounts are summed in units of this many cents, so that even the largest double has room.
+_UNIT = 2**20
+
+_PLACE = schema_of(product_id=LongType(), store_location=StringType(), timestamp=TimestampType())
+_SUMS = schema_of(_cents=DoubleType(), _amounts=LongType(), _sales=LongType(), _returns=LongType())
 
-# Window totals are differences of running totals. An amount this large, such as a barcode typed into the
-# price field, is added up apart, or it would swallow the cents of all later sales of its product.
-_IS_OUTSIZED = "abs(transaction_amount) >= 1e9"
+# The sums of a product and store over a slot of `seconds` that starts at `timestamp`, in a longer one from `parent` on.
+SLOT_SUMS = schema_of(_PLACE, _SUMS, seconds=IntegerType(), parent=LongType())
 
-_INSTANT = schema_of(product_id=LongType(), store_location=StringType(), timestamp=TimestampType())
-_SUMS = schema_of(
-    _cents=DoubleType(), _outsized=DoubleType(), _amounts=LongType(), _sales=LongType(), _returns=LongType()
-)
-WINDOW_MEASURES = schema_of(_INSTANT, _SUMS)
+# The length of each kind of slot, and that of the slots which it divides.
+SLOT_PARENTS = {SECONDS_PER_DAY: WINDOW_SECONDS, SECONDS_PER_HOUR: SECONDS_PER_DAY, 1: SECONDS_PER_HOUR}
 
 
 def _product_measures() -> dict[str, Column]:
-    return {
-        "_cents": F.when(F.expr(f"NOT {_IS_OUTSIZED}"), cents()).otherwise(0.0),
-        "_outsized": F.expr(f"if({_IS_OUTSIZED}, transaction_amount, 0)"),
-        "_amounts": F.expr("int(transaction_amount IS NOT NULL)"),
-    }
+    return {"_cents": F.zeroifnull(cents(unit=_UNIT)), "_amounts": F.expr("int(transaction_amount IS NOT NULL)")}
 
 
 def _store_measures() -> dict[str, Column]:
@@ -45,7 +47,7 @@ def _features_from_totals() -> dict[str, Column]:
     return {
         "txn_30d": F.col("_sales"),
         "returns_30d": F.col("_returns"),
-        "avg_price_30d": F.expr("try_divide(_cents, _amounts * 100) + try_divide(_outsized, _amounts)"),
+        "avg_price_30d": F.expr(f"try_divide(_cents, _amounts * 100 / {_UNIT})"),
     }
 
 
@@ -72,28 +74,46 @@ def _stretches_around(rows: DataFrame, offsets: list[int]) -> DataFrame:
     return rows.select("product_id", F.explode(neighbours).alias("_stretch")).distinct()
 
 
-def window_measures(transactions: DataFrame) -> DataFrame:
-    """All that the windows of other rows need to know of these: where and when they are, and what they add."""
-    return transactions.withColumns(_product_measures() | _store_measures()).select(WINDOW_MEASURES.names)
+def _start_sql(second: str, length: int | str) -> str:
+    return f"{second} - pmod({second}, {length})"
 
 
-def sums_by_second(measures: DataFrame) -> DataFrame:
-    """`window_measures` with one row per product, store and second, which adds the same to any window."""
-    whole_seconds = measures.withColumn("timestamp", F.timestamp_seconds(F.unix_seconds("timestamp")))
-    return whole_seconds.groupBy(_INSTANT.names).agg(*[F.sum(name).alias(name) for name in _SUMS.names])
+def slot_sums(transactions: DataFrame) -> DataFrame:
+    """All that the windows of other rows need to know of these, as `SLOT_SUMS` by day, by hour and by second."""
+    measures = transactions.withColumns(_product_measures() | _store_measures())
+    kinds = ", ".join(f"({length}, {parent})" for length, parent in SLOT_PARENTS.items())
+    return (
+        measures.selectExpr("*", f"inline(array({kinds})) AS (seconds, _parent_seconds)")
+        .withColumn("parent", F.expr(_start_sql("unix_seconds(timestamp)", "_parent_seconds")))
+        .withColumn("timestamp", F.timestamp_seconds(F.expr(_start_sql("unix_seconds(timestamp)", "seconds"))))
+        .groupBy(*_PLACE.names, "seconds", "parent")
+        .agg(*[F.sum(name).alias(name) for name in _SUMS.names])
+    )
 
 
-def with_features_against(newcomers: DataFrame, measures: DataFrame) -> DataFrame:
-    """Add the features that each newcomer would have as the only row added to a history with these measures.
+def cut_slots(newcomers: DataFrame) -> DataFrame:
+    """The stretches, days and hours in which a window of the newcomers begins or ends: product_id, _length, _start."""
+    return (
+        newcomers.selectExpr("product_id", "unix_seconds(timestamp) AS _second")
+        .selectExpr("product_id", f"explode(array(_second - {WINDOW_SECONDS}, _second)) AS _end")
+        .selectExpr("*", f"explode(array{tuple(SLOT_PARENTS.values())}) AS _length")
+        .selectExpr("product_id", "_length", f"{_start_sql('_end', '_length')} AS _start")
+        .distinct()
+    )
+
+
+def with_features_against(newcomers: DataFrame, sums: DataFrame) -> DataFrame:
+    """Add the features that each newcomer would have as the only row added to a history with these `slot_sums`.
 
-    Only the newcomers' time span is read, and only their products are sorted.
+    A slot that no window's end cuts lies wholly inside or outside each window, so it counts as a single row. Only a
+    slot that is cut is replaced by its parts.
     """
-    second = F.unix_seconds("timestamp")
-    bounds = newcomers.agg(F.min(second) - WINDOW_SECONDS, F.max(second) + 1).first()
-    is_in_span = F.col("timestamp").between(*[F.timestamp_seconds(F.lit(bound).cast("long")) for bound in bounds])
-    in_span = measures.where(is_in_span | F.isnull("timestamp")).withColumn("_stretch", _stretch())
-    in_reach = lookup(in_span, _stretches_around(newcomers, [-1, 0]), ["product_id", "_stretch"], "left_semi")
-    both = newcomers.withColumn("_is_new", F.lit(True)).unionByName(in_reach.drop("_stretch"), allowMissingColumns=True)
+    cut, slot = cut_slots(newcomers), ["product_id", "_length", "_start"]
+    parent_length = F.expr(f"map{tuple(chain(*SLOT_PARENTS.items()))}[seconds]")
+    parts = lookup(sums.withColumns({"_length": parent_length, "_start": F.col("parent")}), cut, slot, "left_semi")
+    own_slot = {"_length": F.col("seconds"), "_start": F.unix_seconds("timestamp")}
+    whole = lookup(parts.withColumns(own_slot), cut, slot, "left_anti").select(*_PLACE.names, *_SUMS.names)
+    both = newcomers.withColumn("_is_new", F.lit(True)).unionByName(materialize(whole), allowMissingColumns=True)
 
     per_product, per_store = _product_measures(), _store_measures()
     of_history = [{name: F.zeroifnull(name) for name in scope} for scope in (per_product, per_store)]
@@ -103,28 +123,19 @@ def with_features_against(newcomers: DataFrame, measures: DataFrame) -> DataFram
 
 
 def revise_features(kept: DataFrame, added: DataFrame, removed: DataFrame) -> DataFrame:
-    """Bring features up to date after rows were added to and removed from a table.
+    """The kept and added rows whose window holds a change, with their features brought up to date.
 
-    `kept` are stored rows with their old features, at least all within 30 days of a change. `removed`
-    needs only product_id and timestamp. The result has the kept and added rows; `is_revised` marks
-    those whose window holds a change. Kept rows far from any change skip the windows.
+    `kept` are stored rows, at least all within 30 days of a change. `removed` needs only product_id and timestamp.
     """
     changes = added.select("product_id", "timestamp").unionByName(removed.select("product_id", "timestamp"))
-    surroundings = _stretches_around(changes, [-1, 0, 1]).withColumn("_near", F.lit(True))
-    located = lookup(kept.withColumn("_stretch", _stretch()), surroundings, ["product_id", "_stretch"])
-    near = located.where(F.isnotnull("_near")).select(kept.columns)
-    far = located.where(F.isnull("_near")).select(kept.columns)
-
+    surroundings = _stretches_around(changes, [-1, 0, 1])
+    near = lookup(kept.withColumn("_stretch", _stretch()), surroundings, ["product_id", "_stretch"], "left_semi")
     involved = (
-        near.withColumn("_role", F.lit("kept"))
+        near.select(*kept.columns, F.lit("kept").alias("_role"))
         .unionByName(added.withColumn("_role", F.lit("added")), allowMissingColumns=True)
         .unionByName(removed.withColumn("_role", F.lit("removed")), allowMissingColumns=True)
     )
     remains = F.col("_role") != "removed"
     per_product = _counted_if(remains, _product_measures()) | {"_changes": (F.col("_role") != "kept").cast("long")}
-    totals = with_trailing_totals(involved, per_product, _counted_if(remains, _store_measures()))
-
-    is_revised = F.col("_changes") > 0
-    current = {name: F.when(is_revised, new).otherwise(F.col(name)) for name, new in _features_from_totals().items()}
-    revised = totals.where(remains).withColumns(current).select(*kept.columns, is_revised.alias("is_revised"))
-    return revised.unionByName(far.withColumn("is_revised", F.lit(False)))
+    totals = with_trailing_totals(materialize(involved), per_product, _counted_if(remains, _store_measures()))
+    return totals.where(remains & (F.col("_changes") > 0)).withColumns(_features_from_totals()).select(kept.columns)

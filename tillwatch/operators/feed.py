@@ -70,3 +70,10 @@ def find_changes(stored: DataFrame, messages: DataFrame) -> Changes:
         .select(MERGED_TRANSACTION.names)
     )
     return Changes(added, matches.where("_is_outdated").drop("_is_outdated"))
+
+
+def as_if_merged(history: DataFrame, messages: DataFrame) -> DataFrame:
+    """The rows that a table of the history would have after the messages, for a job that needn't store them."""
+    stored = before_any_message(history)
+    changes = find_changes(stored, messages)
+    return changes.survivors(stored).unionByName(changes.added)

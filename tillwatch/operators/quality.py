@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from tillwatch.functions.outcomes import is_labeled
 from tillwatch.models.encoding import Category
 from tillwatch.models.fraud import FRAUD_CATEGORIES, FraudModel
-from tillwatch.schemas import TRANSACTION_COLUMNS
+from tillwatch.schemas import COLUMN_LISTING, TRANSACTION_COLUMNS
+from tillwatch.sources.small_tables import small_table
 
 
 def count_faults(transactions: DataFrame, model: FraudModel) -> DataFrame:
@@ -45,3 +46,35 @@ def _one_row_per_check(rows: DataFrame, total: Column, failed: dict[str, Column]
     counts = rows.agg(*[F.zeroifnull(count).alias(name) for name, count in {"total_rows": total, **failed}.items()])
     checks = counts.unpivot("total_rows", list(failed), "check_name", "failed_rows")
     return checks.select("check_name", "failed_rows", "total_rows")
+
+
+def describe_columns(table: DataFrame) -> DataFrame:
+    """Each column's position, name and type, its nulls and distinct values, and the range of its numbers or times."""
+    kinds = ("string", "bigint", "double", "timestamp")
+    types = [kind if kind in kinds else "string" for _, kind in table.dtypes]
+    entries = [
+        F.struct(
+            F.lit(position).alias("position"),
+            *[(F.col(f"_{position}") if own == kind else F.lit(None)).cast(kind).alias(kind) for kind in kinds],
+        )
+        for position, own in enumerate(types, 1)
+    ]
+    cells = table.toDF(*[f"_{position}" for position in range(1, len(types) + 1)]).select(F.inline(F.array(*entries)))
+    number = F.coalesce("double", F.col("bigint").cast("double"))
+    is_null = F.isnull("string") & number.isNull() & F.isnull("timestamp")
+    figures = (
+        cells.groupBy("position", *kinds)
+        .count()
+        .groupBy("position")
+        .agg(
+            F.sum(F.when(is_null, F.col("count"))).alias("null_values"),
+            F.count_if(~is_null).alias("distinct_values"),
+            F.min(number).alias("min_number"),
+            F.max(number).alias("max_number"),
+            F.min("timestamp").alias("min_time"),
+            F.max("timestamp").alias("max_time"),
+        )
+    )
+    columns = [(position, name, kind.upper()) for position, (name, kind) in enumerate(table.dtypes, 1)]
+    listed = small_table(table.sparkSession, columns, COLUMN_LISTING).join(figures, "position", "left")
+    return listed.fillna(0, ["null_values", "distinct_values"])

@@ -11,6 +11,9 @@ from tillwatch.models.anomaly import AnomalyModel
 from tillwatch.models.fraud import FraudModel
 from tillwatch.schemas import HYBRID_TABLE_COLUMNS, TRANSACTION_COLUMNS, WINDOW_FEATURES
 
+# The combinations of an id on more rows than this are spread over all tasks.
+_PROLIFIC_ROWS = 8
+
 
 def with_model_inputs(features: DataFrame) -> DataFrame:
     """Add `is_return`, the one model input that the feature table doesn't store."""
@@ -69,11 +72,20 @@ def combine_by_id(
     Rows without an id or without a match have null scores and count as normal. An id that is on
     several rows gets every combination of them, so where ids repeat, use `RiskScorer.score`.
     """
-    matched = (
-        features.where(has_id())
-        .join(predictions.select("transaction_id", "fraud_prob"), "transaction_id", "left")
-        .join(anomaly_scores.select("transaction_id", "anomaly_score"), "transaction_id", "left")
-    )
     # Rows without an id match nothing, and would all be shuffled to one task.
-    combined = matched.unionByName(features.where(~has_id()), allowMissingColumns=True)
+    scores = (
+        predictions.select("transaction_id", "fraud_prob")
+        .unionByName(anomaly_scores.select("transaction_id", "anomaly_score"), allowMissingColumns=True)
+        .where(has_id())
+        .groupBy("transaction_id")
+        .agg(F.collect_list("fraud_prob").alias("_probs"), F.collect_list("anomaly_score").alias("_scores"))
+    )
+    matched = features.where(has_id()).join(scores, "transaction_id", "left")
+    is_prolific = F.coalesce(F.array_size("_probs"), F.lit(0)) > _PROLIFIC_ROWS
+    paired = matched.withColumn("fraud_prob", F.explode_outer("_probs"))
+    # Adaptive execution sizes tasks by their input, which is tiny for an id that makes millions of rows.
+    tasks = int(features.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = paired.where(~is_prolific).union(paired.where(is_prolific).repartition(tasks))
+    combined = spread.withColumn("anomaly_score", F.explode_outer("_scores"))
+    combined = combined.unionByName(features.where(~has_id()), allowMissingColumns=True)
     return with_risk(combined, rules).select(*HYBRID_TABLE_COLUMNS)

@@ -4,7 +4,9 @@ A row's window holds the rows 0 to 30 days before it, both ends included, with t
 whole seconds. Rows without a time form one window of their own.
 
 Spark adds up a sliding frame anew for every row, which is quadratic for a busy product. A frame
-that only grows is updated row by row, so each total is taken as the difference of two such frames.
+that only grows is updated row by row, so each count is taken as the difference of two such frames.
+In floating point, such a difference would let one huge amount spoil all later windows. So time is cut into
+stretches of 30 days, and an amount's total is the end of the stretch before plus the start of the row's own.
 
 A product that is too large for one task has its time cut into slots. A window then consists of part
 of the row's own slot, part of the slot exactly 30 days before, and the whole slots in between:
@@ -35,6 +37,13 @@ _SLOT_SECONDS = (SECONDS_PER_DAY, SECONDS_PER_HOUR, 60, 1)
 
 _INSTANT = ["product_id", "store_location", "_second"]
 
+_STRETCH_COLUMNS = {
+    "_offset": f"pmod(_second, {WINDOW_SECONDS})",
+    "_stretch": f"floor(_second / {WINDOW_SECONDS})",
+    "_pair_0": f"floor(_second / {2 * WINDOW_SECONDS})",
+    "_pair_1": f"floor((_second + {WINDOW_SECONDS}) / {2 * WINDOW_SECONDS})",
+}
+
 
 @dataclass(frozen=True)
 class _Measures:
@@ -55,7 +64,7 @@ def with_trailing_totals(
     """Add, under each given name, the total of that non-null measure over the row's window.
 
     `per_product` measures are totalled over the row's product in all stores, `per_store` measures over
-    its product in its own store. The rows are shuffled once.
+    its product in its own store; these must be whole numbers. The rows are shuffled once.
     """
     measures = _Measures(tuple(per_product), tuple(per_store))
     measured = rows.withColumns({"_second": F.unix_seconds("timestamp"), **per_product, **per_store})
@@ -83,16 +92,36 @@ def _total_up_to(measure: str, keys: Sequence[str], seconds_back: int) -> str:
     return f"coalesce(sum({measure}) OVER (PARTITION BY {', '.join(keys)} {frame}), 0)"
 
 
+def _stretch_total(measure: str, keys: Sequence[str], margin: int) -> str:
+    """SQL for the total over a dated row's window without `margin` seconds at each end, in which nothing is subtracted.
+
+    Two adjacent stretches, laid over each other and read backwards, have the end of the earlier one ahead of each row
+    of the later one. Even and odd stretches pair up differently.
+    """
+
+    def total(value: str, group: str, direction: str) -> str:
+        frame = f"ORDER BY _offset {direction} RANGE BETWEEN UNBOUNDED PRECEDING AND {margin} PRECEDING"
+        return f"coalesce(sum({value}) OVER (PARTITION BY {', '.join(keys)}, {group} {frame}), 0)"
+
+    after_even, after_odd = (total(f"if(_stretch & 1 = {i}, {measure}, 0)", f"_pair_{i}", "DESC") for i in (0, 1))
+    return f"{total(measure, '_stretch', 'ASC')} + if(_stretch & 1 = 1, {after_even}, {after_odd})"
+
+
+def _with_stretches(rows: DataFrame) -> DataFrame:
+    return rows.selectExpr("*", *(f"{value} AS {name}" for name, value in _STRETCH_COLUMNS.items()))
+
+
 def _window_totals(rows: DataFrame, keys: Sequence[str], measures: _Measures) -> DataFrame:
-    for scope, names in (keys, measures.per_product), ([*keys, "store_location"], measures.per_store):
-        totals = {}
-        for name in names:
-            # Undated rows sort first and are peers in both frames: they cancel out for dated rows, and
-            # keep their own total by subtracting nothing.
-            so_far, expired = _total_up_to(name, scope, 0), _total_up_to(name, scope, WINDOW_SECONDS + 1)
-            totals[name] = F.expr(f"{so_far} - if(_second IS NULL, 0, {expired})")
-        rows = rows.withColumns(totals)
-    return rows
+    totals = {}
+    for name in measures.all:
+        scope = keys if name in measures.per_product else [*keys, "store_location"]
+        # Undated rows sort first and are peers in every frame: they cancel out for dated rows, and
+        # keep their own total by subtracting nothing.
+        so_far, expired = _total_up_to(name, scope, 0), _total_up_to(name, scope, WINDOW_SECONDS + 1)
+        difference = f"{so_far} - if(_second IS NULL, 0, {expired})"
+        totals[name] = F.expr(_stretch_total(name, scope, 0) if name in measures.per_product else difference)
+    # One shuffle by the keys serves all the windows, which would each ask for their own.
+    return _with_stretches(rows.repartition(*keys)).withColumns(totals).drop(*_STRETCH_COLUMNS)
 
 
 def _slot_sums(rows: DataFrame, measures: _Measures) -> DataFrame:
@@ -108,13 +137,13 @@ def _middles(slots: DataFrame, measures: _Measures) -> DataFrame:
 
     Dated one second before the slot, they are in all of its windows and in none of the lane's next slot.
     """
-    keys, middles = ["product_id", "store_location", "_is_product"], []
-    for applies, names in ("_is_product", measures.per_product), ("NOT _is_product", measures.per_store):
-        for name in names:
-            between = f"{_total_up_to(name, keys, 1)} - {_total_up_to(name, keys, WINDOW_SECONDS)}"
-            middles.append(f"if({applies}, {between}, 0) AS {name}")
+    keys = ["product_id", "store_location", "_is_product"]
+    middles = [f"if(_is_product, {_stretch_total(name, keys, 1)}, 0) AS {name}" for name in measures.per_product]
+    for name in measures.per_store:
+        between = f"{_total_up_to(name, keys, 1)} - {_total_up_to(name, keys, WINDOW_SECONDS)}"
+        middles.append(f"if(_is_product, 0, {between}) AS {name}")
     dated = slots.where(F.col("_slot").isNotNull()).withColumn("_second", F.col("_slot") - 1)
-    return dated.selectExpr(*_INSTANT, "_slot", *middles)
+    return _with_stretches(dated).selectExpr(*_INSTANT, "_slot", *middles)
 
 
 def _lane_totals(rows: DataFrame, slots: DataFrame, measures: _Measures) -> DataFrame:

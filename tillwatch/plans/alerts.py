@@ -9,7 +9,7 @@ from tillwatch.plans import inputs
 from tillwatch.schemas import HYBRID_TABLE_COLUMNS
 from tillwatch.sources.csv_files import read_csv, write_csv
 from tillwatch.sources.scratch import new_folder
-from tillwatch.sources.tables import read_table
+from tillwatch.sources.tables import DataDir, read_table
 from tillwatch.sources.warehouse import Warehouse
 
 _ALERT_COLUMNS = (
@@ -26,18 +26,18 @@ _ALERT_COLUMNS = (
 )
 
 
-def suspicious_transactions(spark: SparkSession, data_dir: str, rules: RiskRules = DEFAULT_RULES) -> DataFrame:
+def suspicious_transactions(spark: SparkSession, data_dir: DataDir, rules: RiskRules = DEFAULT_RULES) -> DataFrame:
     """Every transaction for which either model raises an alert, with its features, scores and labels."""
     return inputs.alerts(spark, data_dir, rules).select(*HYBRID_TABLE_COLUMNS)
 
 
-def open_alerts(spark: SparkSession, data_dir: str, rules: RiskRules = DEFAULT_RULES) -> DataFrame:
+def open_alerts(spark: SparkSession, data_dir: DataDir, rules: RiskRules = DEFAULT_RULES) -> DataFrame:
     """The alerts that still wait for a review."""
     alerts = inputs.alerts(spark, data_dir, rules).select(*_ALERT_COLUMNS).drop("product_name")
     return unreviewed(alerts, inputs.reviews(spark, data_dir))
 
 
-def alerts_by_thresholds(spark: SparkSession, data_dir: str, rules: RiskRules = DEFAULT_RULES) -> DataFrame:
+def alerts_by_thresholds(spark: SparkSession, data_dir: DataDir, rules: RiskRules = DEFAULT_RULES) -> DataFrame:
     """The alerts under the limits that were set for the store, or else for the chain, at the time of the sale."""
     settings = read_table(spark, data_dir, "alert_thresholds")
     return alerts_under_settings(inputs.scored(spark, data_dir, rules), settings, rules).select(
@@ -52,7 +52,7 @@ def alerts_by_thresholds(spark: SparkSession, data_dir: str, rules: RiskRules =
     )
 
 
-def explain_alerts(spark: SparkSession, data_dir: str, rules: RiskRules = DEFAULT_RULES) -> DataFrame:
+def explain_alerts(spark: SparkSession, data_dir: DataDir, rules: RiskRules = DEFAULT_RULES) -> DataFrame:
     """For each alert, the input that did most to raise each of its two scores."""
     scorer = inputs.scorer(spark, data_dir, rules)
     alerts = scorer.score(inputs.features(spark, data_dir)).where(rules.is_alert())
@@ -68,7 +68,7 @@ def explain_alerts(spark: SparkSession, data_dir: str, rules: RiskRules = DEFAUL
 
 
 def export_alerts(
-    spark: SparkSession, data_dir: str, export_folder: str | None = None, rules: RiskRules = DEFAULT_RULES
+    spark: SparkSession, data_dir: DataDir, export_folder: str | None = None, rules: RiskRules = DEFAULT_RULES
 ) -> DataFrame:
     """Write the alerts with their last verdict and note as CSV to `<export_folder>/alerts`, and read them back."""
     alerts = inputs.alerts(spark, data_dir, rules).select(*_ALERT_COLUMNS)
@@ -79,7 +79,7 @@ def export_alerts(
 
 
 def mark_alerts_reviewed(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, rules: RiskRules = DEFAULT_RULES
+    spark: SparkSession, data_dir: DataDir, warehouse: Warehouse | None = None, rules: RiskRules = DEFAULT_RULES
 ) -> DataFrame:
     """Merge the reviews into the stored `alert_status` table, which has one row per alerted transaction id."""
     table = AlertTable(warehouse or Warehouse.temporary(spark), inputs.alerts(spark, data_dir, rules))
@@ -87,6 +87,6 @@ def mark_alerts_reviewed(
     return table.read()
 
 
-def alert_review_outcomes(spark: SparkSession, data_dir: str, rules: RiskRules = DEFAULT_RULES) -> DataFrame:
+def alert_review_outcomes(spark: SparkSession, data_dir: DataDir, rules: RiskRules = DEFAULT_RULES) -> DataFrame:
     """How much of each month's alerts the analysts reviewed, how long that took, and how many were real."""
     return review_outcomes(inputs.alerts(spark, data_dir, rules), inputs.reviews(spark, data_dir))

@@ -10,18 +10,17 @@ from tillwatch.operators.anomalies import CONTAMINATION, flag_against_baseline,
 from tillwatch.operators.returns import product_behaviour, with_probes
 from tillwatch.operators.risk_views import describe_clusters
 from tillwatch.operators.sampling import SEED, shuffled
-from tillwatch.operators.scoring import with_anomaly_score
 from tillwatch.plans import inputs
 from tillwatch.schemas import RETURN_PROFILE, TRANSACTION_COLUMNS
 from tillwatch.sources.csv_files import write_csv
 from tillwatch.sources.scratch import materialize, new_folder
-from tillwatch.sources.tables import read_table
+from tillwatch.sources.tables import DataDir, read_table
 
 _CLUSTERED = ("centroid_id", "anomaly_score")
 _FLAGGED = ("centroid_id", "normalized_distance", "threshold", "is_anomaly")
 
 
-def anomaly_view(spark: SparkSession, data_dir: str, rules: RiskRules = DEFAULT_RULES) -> DataFrame:
+def anomaly_view(spark: SparkSession, data_dir: DataDir, rules: RiskRules = DEFAULT_RULES) -> DataFrame:
     """Each transaction's anomaly score and label, and whether it is anomalous whatever the classifier says."""
     return inputs.scored(spark, data_dir, rules).select(
         "product_id",
@@ -34,32 +33,32 @@ def anomaly_view(spark: SparkSession, data_dir: str, rules: RiskRules = DEFAULT_
     )
 
 
-def sigma_outliers(spark: SparkSession, data_dir: str, sigmas: float = OUTLIER_SIGMAS) -> DataFrame:
+def sigma_outliers(spark: SparkSession, data_dir: DataDir, sigmas: float = OUTLIER_SIGMAS) -> DataFrame:
     """The transactions whose anomaly score is more than `sigmas` standard deviations above the mean."""
-    scored = materialize(inputs.anomaly_scored(spark, data_dir).select(*TRANSACTION_COLUMNS, *_CLUSTERED))
+    scored = inputs.rereadable(spark, data_dir, TRANSACTION_COLUMNS + _CLUSTERED, score=inputs.anomaly_scored)
     return flag_by_sigmas(scored, sigmas).where("is_anomaly").drop("is_anomaly")
 
 
-def detect_anomalies(spark: SparkSession, data_dir: str, contamination: float = CONTAMINATION) -> DataFrame:
+def detect_anomalies(spark: SparkSession, data_dir: DataDir, contamination: float = CONTAMINATION) -> DataFrame:
     """The given share of transactions that lie farthest out, measured in radii of their own cluster."""
-    scored = materialize(inputs.anomaly_scored(spark, data_dir).select(*TRANSACTION_COLUMNS, *_CLUSTERED))
+    scored = inputs.rereadable(spark, data_dir, TRANSACTION_COLUMNS + _CLUSTERED, score=inputs.anomaly_scored)
     return flag_by_contamination(scored, contamination).where("is_anomaly").select(*TRANSACTION_COLUMNS, *_FLAGGED)
 
 
-def detect_anomalies_approx(spark: SparkSession, data_dir: str, contamination: float = CONTAMINATION) -> DataFrame:
+def detect_anomalies_approx(spark: SparkSession, data_dir: DataDir, contamination: float = CONTAMINATION) -> DataFrame:
     """All transactions, with about the given share flagged. The cut-off comes from a sketch, which saves a pass."""
     identity = ("transaction_id", "product_id", "store_location")
-    scored = materialize(inputs.anomaly_scored(spark, data_dir).select(*identity, *_CLUSTERED))
+    scored = inputs.rereadable(spark, data_dir, identity + _CLUSTERED, score=inputs.anomaly_scored)
     return flag_by_contamination(scored, contamination, approximate=True).select(*identity, *_FLAGGED)
 
 
-def cluster_profile(spark: SparkSession, data_dir: str, rules: RiskRules = DEFAULT_RULES) -> DataFrame:
+def cluster_profile(spark: SparkSession, data_dir: DataDir, rules: RiskRules = DEFAULT_RULES) -> DataFrame:
     """Size, scores, returns and known fraud of each deployed cluster, to see what kind of behaviour it stands for."""
-    model = inputs.anomaly_model(spark, data_dir)
-    return describe_clusters(with_anomaly_score(inputs.features(spark, data_dir), model), model.centroid_ids, rules)
+    centroid_ids = inputs.anomaly_model(spark, data_dir).centroid_ids
+    return describe_clusters(inputs.anomaly_scored(spark, data_dir), centroid_ids, rules)
 
 
-def unusual_products(spark: SparkSession, data_dir: str, num_clusters: int = NUM_CLUSTERS) -> DataFrame:
+def unusual_products(spark: SparkSession, data_dir: DataDir, num_clusters: int = NUM_CLUSTERS) -> DataFrame:
     """Cluster the products by return rate, damage rate and price, and flag those that belong nowhere."""
     products = materialize(product_behaviour(inputs.history(spark, data_dir)))
     model = fit_anomaly_model(products, num_clusters, ["return_rate", "damaged_rate", "avg_amount"], categories=[])
@@ -67,7 +66,7 @@ def unusual_products(spark: SparkSession, data_dir: str, num_clusters: int = NUM
 
 
 def detect_profile_anomalies(
-    spark: SparkSession, data_dir: str, num_clusters: int = NUM_CLUSTERS, contamination: float = CONTAMINATION
+    spark: SparkSession, data_dir: DataDir, num_clusters: int = NUM_CLUSTERS, contamination: float = CONTAMINATION
 ) -> DataFrame:
     """Flag unusual return profiles. The probes are scored but not learnt from, so they show what gets caught."""
     rows, is_real = _profiles_and_probes(spark, data_dir), ~F.col("is_probe")
@@ -78,7 +77,7 @@ def detect_profile_anomalies(
 
 
 def inject_and_shuffle(
-    spark: SparkSession, data_dir: str, export_folder: str | None = None, seed: int = SEED
+    spark: SparkSession, data_dir: DataDir, export_folder: str | None = None, seed: int = SEED
 ) -> DataFrame:
     """Write a blind test set: the return profiles with the probes hidden among them. Returns its answer key."""
     mixed = shuffled(_profiles_and_probes(spark, data_dir), seed)
@@ -86,6 +85,6 @@ def inject_and_shuffle(
     return mixed
 
 
-def _profiles_and_probes(spark: SparkSession, data_dir: str) -> DataFrame:
+def _profiles_and_probes(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     profiles = read_table(spark, data_dir, "return_profiles")
     return with_probes(profiles, read_table(spark, data_dir, "return_profile_probes"))

@@ -8,42 +8,45 @@ from tillwatch.operators import charts
 from tillwatch.operators.returns import return_rate_matrix
 from tillwatch.operators.sampling import SEED
 from tillwatch.plans import inputs
-from tillwatch.sources.scratch import materialize, new_folder
+from tillwatch.sources.scratch import new_folder
+from tillwatch.sources.tables import DataDir
 
 
-def fraud_probability_histogram(spark: SparkSession, data_dir: str, bins: int = charts.PROBABILITY_BINS) -> DataFrame:
+def fraud_probability_histogram(
+    spark: SparkSession, data_dir: DataDir, bins: int = charts.PROBABILITY_BINS
+) -> DataFrame:
     """Histograms of fraud probability for known fraud and for the rest, which show how well the two separate."""
     return charts.probability_histogram(_probabilities(spark, data_dir), bins)
 
 
-def fraud_probability_density(spark: SparkSession, data_dir: str) -> DataFrame:
+def fraud_probability_density(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The smooth curves that go with the fraud probability histograms."""
     return charts.probability_curves(_probabilities(spark, data_dir))
 
 
-def anomaly_score_histogram(spark: SparkSession, data_dir: str, bins: int = charts.SCORE_BINS) -> DataFrame:
+def anomaly_score_histogram(spark: SparkSession, data_dir: DataDir, bins: int = charts.SCORE_BINS) -> DataFrame:
     """The histogram of anomaly scores, with the three-sigma line at which its outlier tail begins."""
     return charts.score_histogram(_anomaly_scores(spark, data_dir), bins)
 
 
-def anomaly_score_density(spark: SparkSession, data_dir: str, bins: int = charts.SCORE_BINS) -> DataFrame:
+def anomaly_score_density(spark: SparkSession, data_dir: DataDir, bins: int = charts.SCORE_BINS) -> DataFrame:
     """The smooth curve that goes with the anomaly score histogram."""
     return charts.score_curve(_anomaly_scores(spark, data_dir), bins)
 
 
 def risk_quadrant_sample(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: DataDir,
     size: int = charts.SAMPLE_SIZE,
     seed: int = SEED,
     rules: RiskRules = DEFAULT_RULES,
 ) -> DataFrame:
     """A repeatable uniform sample of transactions for the scatter plot of one score against the other."""
-    scored = materialize(inputs.scored(spark, data_dir, rules).select(*charts.SAMPLE_COLUMNS))
+    scored = inputs.rereadable(spark, data_dir, charts.SAMPLE_COLUMNS, rules)
     return charts.quadrant_sample(scored, size, seed)
 
 
-def store_category_matrix(spark: SparkSession, data_dir: str, report_folder: str | None = None) -> DataFrame:
+def store_category_matrix(spark: SparkSession, data_dir: DataDir, report_folder: str | None = None) -> DataFrame:
     """The cells of the heat map of mean fraud probability. It is also written with a column per category."""
     cells = charts.heat_map_cells(inputs.fraud_scored(spark, data_dir))
     path = f"{report_folder or new_folder(spark, 'report')}/store_category_table"
@@ -51,22 +54,22 @@ def store_category_matrix(spark: SparkSession, data_dir: str, report_folder: str
     return cells
 
 
-def store_return_rate_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+def store_return_rate_matrix(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The heat map of return rates, with a row per store and a column per main category."""
     return return_rate_matrix(inputs.history(spark, data_dir))
 
 
 def generate_risk_report(
-    spark: SparkSession, data_dir: str, report_folder: str | None = None, rules: RiskRules = DEFAULT_RULES
+    spark: SparkSession, data_dir: DataDir, report_folder: str | None = None, rules: RiskRules = DEFAULT_RULES
 ) -> DataFrame:
     """Score the history once, write the data of all five charts to a folder, and list what was written."""
-    scored = materialize(inputs.scored(spark, data_dir, rules).select(*SCORED_COLUMNS))
+    scored = inputs.rereadable(spark, data_dir, SCORED_COLUMNS, rules)
     return write_report(scored, inputs.history(spark, data_dir), report_folder or new_folder(spark, "report"))
 
 
-def _probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
-    return materialize(inputs.fraud_scored(spark, data_dir).select("fraud_flag", "fraud_prob"))
+def _probabilities(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+    return inputs.rereadable(spark, data_dir, ["fraud_flag", "fraud_prob"], score=inputs.fraud_scored)
 
 
-def _anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    return materialize(inputs.anomaly_scored(spark, data_dir).select("anomaly_score"))
+def _anomaly_scores(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+    return inputs.rereadable(spark, data_dir, ["anomaly_score"], score=inputs.anomaly_scored)

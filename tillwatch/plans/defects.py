@@ -5,28 +5,29 @@ from pyspark.sql import DataFrame, SparkSession
 from tillwatch.functions.statistics import OUTLIER_SIGMAS
 from tillwatch.operators import defects
 from tillwatch.plans import inputs
+from tillwatch.sources.tables import DataDir
 
 
-def defect_timeseries(spark: SparkSession, data_dir: str) -> DataFrame:
+def defect_timeseries(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Damaged returns, mean price and transactions of each product on each day, in that order."""
     return defects.daily_series(inputs.history(spark, data_dir)).orderBy("product_id", "date")
 
 
-def top_defect_product_series(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_defect_product_series(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The daily series of the product that had the worst single day of damaged returns."""
     return defects.worst_product_series(inputs.history(spark, data_dir))
 
 
-def defect_flags(spark: SparkSession, data_dir: str, sigmas: float = OUTLIER_SIGMAS) -> DataFrame:
+def defect_flags(spark: SparkSession, data_dir: DataDir, sigmas: float = OUTLIER_SIGMAS) -> DataFrame:
     """The days with both signs of a mass defect: a spike of damaged returns and a price below the usual."""
     return defects.flagged_days(inputs.history(spark, data_dir), sigmas)
 
 
-def defect_episodes(spark: SparkSession, data_dir: str, sigmas: float = OUTLIER_SIGMAS) -> DataFrame:
+def defect_episodes(spark: SparkSession, data_dir: DataDir, sigmas: float = OUTLIER_SIGMAS) -> DataFrame:
     """Runs of spiking days. One that reaches many stores points to the product rather than to a store's handling."""
     return defects.episodes(inputs.history(spark, data_dir), sigmas)
 
 
-def defect_spike_ranking(spark: SparkSession, data_dir: str, top: int = 100) -> DataFrame:
+def defect_spike_ranking(spark: SparkSession, data_dir: DataDir, top: int = 100) -> DataFrame:
     """The `top` products by their worst day of damaged returns, and how far their price had fallen by then."""
     return defects.largest_spikes(inputs.history(spark, data_dir), top)

@@ -7,40 +7,41 @@ from tillwatch.operators import evaluation
 from tillwatch.operators.anomalies import CONTAMINATION
 from tillwatch.operators.audits import detection_by_finding
 from tillwatch.plans import inputs
+from tillwatch.sources.tables import DataDir
 
 
-def evaluate_fraud_model(spark: SparkSession, data_dir: str, rules: RiskRules = DEFAULT_RULES) -> DataFrame:
+def evaluate_fraud_model(spark: SparkSession, data_dir: DataDir, rules: RiskRules = DEFAULT_RULES) -> DataFrame:
     """Precision, recall, accuracy, F1, log loss and ROC AUC of the deployed classifier on the labelled history."""
     return evaluation.classifier_metrics(inputs.fraud_scored(spark, data_dir), rules=rules)
 
 
-def fraud_model_calibration(spark: SparkSession, data_dir: str, bands: int = 10) -> DataFrame:
+def fraud_model_calibration(spark: SparkSession, data_dir: DataDir, bands: int = 10) -> DataFrame:
     """Whether a fraud probability of 0.7 means fraud seven times in ten, which limits on it take for granted."""
     return evaluation.calibration(inputs.fraud_scored(spark, data_dir), bands)
 
 
-def fraud_auc_by_store_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+def fraud_auc_by_store_approx(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The classifier's ROC AUC in each store, to within 0.001. A low one marks a store that it doesn't understand."""
     return evaluation.approximate_auc(inputs.fraud_scored(spark, data_dir), "store_location")
 
 
-def hybrid_label_performance(spark: SparkSession, data_dir: str, rules: RiskRules = DEFAULT_RULES) -> DataFrame:
+def hybrid_label_performance(spark: SparkSession, data_dir: DataDir, rules: RiskRules = DEFAULT_RULES) -> DataFrame:
     """The known fraud under each hybrid label and risk bucket, which shows what either model contributes."""
     return evaluation.fraud_by_label(inputs.scored(spark, data_dir, rules))
 
 
-def alert_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+def alert_threshold_sweep(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Alert volume against precision and recall over a grid of limits, to fit the limits to the team's capacity."""
     return evaluation.sweep_thresholds(inputs.scored(spark, data_dir))
 
 
 def anomaly_cutoff_comparison(
-    spark: SparkSession, data_dir: str, contamination: float = CONTAMINATION, rules: RiskRules = DEFAULT_RULES
+    spark: SparkSession, data_dir: DataDir, contamination: float = CONTAMINATION, rules: RiskRules = DEFAULT_RULES
 ) -> DataFrame:
     """The two fixed, the three-sigma and the contamination cut-off side by side: what each costs and finds."""
     return evaluation.compare_cutoffs(inputs.scored(spark, data_dir, rules), contamination, rules)
 
 
-def anomaly_type_detection(spark: SparkSession, data_dir: str, rules: RiskRules = DEFAULT_RULES) -> DataFrame:
+def anomaly_type_detection(spark: SparkSession, data_dir: DataDir, rules: RiskRules = DEFAULT_RULES) -> DataFrame:
     """For each kind of audit finding, the cases that one model, both or neither would have caught."""
     return detection_by_finding(inputs.scored(spark, data_dir, rules), inputs.audited(spark, data_dir), rules)

@@ -1,23 +1,25 @@
 """Getting transactions in, and checking them on the way."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillwatch.jobs.load import load_if_missing
+from tillwatch.jobs.load import load_detected_if_missing, load_if_missing, loaded_transactions
 from tillwatch.jobs.upserts import merge_into_transactions
 from tillwatch.operators.csv_lines import audit_files, detect_column_types
-from tillwatch.operators.quality import count_faults
+from tillwatch.operators.quality import count_faults, describe_columns
 from tillwatch.plans import inputs
-from tillwatch.schemas import TRANSACTION_COLUMNS
-from tillwatch.sources.tables import read_table
-from tillwatch.sources.warehouse import TRANSACTIONS, Warehouse
+from tillwatch.schemas import LOAD_DESCRIPTION, TRANSACTION_COLUMNS
+from tillwatch.sources.small_tables import small_table
+from tillwatch.sources.tables import DataDir, read_table
+from tillwatch.sources.warehouse import Warehouse
 
 
-def audit_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def audit_csv_load(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Tell for each export file, ahead of a load, how many lines are good and what is wrong with the rest."""
     return audit_files(read_table(spark, data_dir, "transaction_csv_lines"))
 
 
-def detect_csv_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+def detect_csv_schema(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Infer each export file's column types from its values, which shows where schema inference would go wrong."""
     return detect_column_types(read_table(spark, data_dir, "transaction_csv_lines"))
 
@@ -28,16 +30,33 @@ def load_transactions(
     """Load CSV files into the `transactions` table unless it exists; bad lines go to `rejected_lines`."""
     warehouse = warehouse or Warehouse.temporary(spark)
     load_if_missing(warehouse, csv_path, infer_schema)
-    return warehouse.read(TRANSACTIONS)
+    return loaded_transactions(warehouse)
 
 
-def validate_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_with_detected_schema(
+    spark: SparkSession, csv_path: str, warehouse: Warehouse | None = None, table: str = "detected_transactions"
+) -> DataFrame:
+    """Load CSV files whose columns nobody declared, unless the table exists, and describe each stored column.
+
+    A column is whole numbers, decimals or times if nine in ten of its values are; lines with any other value there,
+    or of the wrong shape, go to `<table>_rejected`.
+    """
+    warehouse = warehouse or Warehouse.temporary(spark)
+    outcome = load_detected_if_missing(warehouse, csv_path, table)
+    if outcome is None:
+        return small_table(spark, [], LOAD_DESCRIPTION)
+    rejected = warehouse.read(f"{table}_rejected").where("line IS NOT NULL").count()
+    counts = {"table_rows": F.lit(outcome.table_rows), "rejected_lines": F.lit(rejected)}
+    return describe_columns(warehouse.read(table)).withColumns(counts).to(LOAD_DESCRIPTION)
+
+
+def validate_transactions(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Count the nulls, repeats, shared ids, odd values and unknown spellings in the history."""
     return count_faults(inputs.history(spark, data_dir), inputs.fraud_model(spark, data_dir))
 
 
 def scan_table(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, table: str = "labeled_transactions"
+    spark: SparkSession, data_dir: DataDir, warehouse: Warehouse | None = None, table: str = "labeled_transactions"
 ) -> DataFrame:
     """Store an input table in the warehouse under its name, and fetch all of its rows from there."""
     warehouse = warehouse or Warehouse.temporary(spark)
@@ -45,7 +64,7 @@ def scan_table(
     return warehouse.read(table)
 
 
-def merge_transaction_feed(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+def merge_transaction_feed(spark: SparkSession, data_dir: DataDir, warehouse: Warehouse | None = None) -> DataFrame:
     """Upsert the feed into a stored copy of the history; `origin` tells kept, updated and inserted rows apart."""
     feed = read_table(spark, data_dir, "transaction_feed")
     merged = merge_into_transactions(warehouse or Warehouse.temporary(spark), inputs.history(spark, data_dir), feed)

@@ -1,55 +1,84 @@
-"""What most plans start from: the history of a data folder, its features, and the scores of the deployed models."""
+"""What most plans start from: the history of a data folder, its features, and the scores of the deployed models.
+
+Where the folder is a warehouse that holds the features or the scores of just this history, they are read from there.
+"""
+
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.functions.risk import DEFAULT_RULES, RiskRules
+from tillwatch.jobs.stages import scores_origin
 from tillwatch.models.anomaly import AnomalyModel
 from tillwatch.models.fraud import FraudModel
 from tillwatch.operators.features import feature_table
 from tillwatch.operators.scoring import RiskScorer, with_anomaly_score, with_fraud_prob
-from tillwatch.sources.tables import read_table, stored_features
+from tillwatch.sources.scratch import materialize
+from tillwatch.sources.tables import DataDir, read_if_current, read_table
+from tillwatch.sources.warehouse import FEATURES, HYBRID_DETECTION, version_of
 
 
-def history(spark: SparkSession, data_dir: str) -> DataFrame:
+def history(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     return read_table(spark, data_dir, "retail_transactions")
 
 
-def reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+def reviews(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     return read_table(spark, data_dir, "alert_reviews")
 
 
-def audited(spark: SparkSession, data_dir: str) -> DataFrame:
+def audited(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     return read_table(spark, data_dir, "labeled_transactions")
 
 
-def fraud_model(spark: SparkSession, data_dir: str) -> FraudModel:
+def fraud_model(spark: SparkSession, data_dir: DataDir) -> FraudModel:
     return FraudModel.from_table(read_table(spark, data_dir, "deployed_fraud_model"))
 
 
-def anomaly_model(spark: SparkSession, data_dir: str) -> AnomalyModel:
+def anomaly_model(spark: SparkSession, data_dir: DataDir) -> AnomalyModel:
     return AnomalyModel.from_table(read_table(spark, data_dir, "deployed_anomaly_model"))
 
 
-def scorer(spark: SparkSession, data_dir: str, rules: RiskRules = DEFAULT_RULES) -> RiskScorer:
+def scorer(spark: SparkSession, data_dir: DataDir, rules: RiskRules = DEFAULT_RULES) -> RiskScorer:
     return RiskScorer(fraud_model(spark, data_dir), anomaly_model(spark, data_dir), rules)
 
 
-def features(spark: SparkSession, data_dir: str) -> DataFrame:
-    stored = stored_features(spark, data_dir)
-    return feature_table(history(spark, data_dir)) if stored is None else stored
+def features(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+    transactions = history(spark, data_dir)
+    return read_if_current(spark, data_dir, FEATURES, lambda: version_of(transactions)) or feature_table(transactions)
+
+
+def stored_scores(spark: SparkSession, data_dir: DataDir, rules: RiskRules = DEFAULT_RULES) -> DataFrame | None:
+    def origin() -> str:
+        return scores_origin(version_of(history(spark, data_dir)), scorer(spark, data_dir, rules))
+
+    return read_if_current(spark, data_dir, HYBRID_DETECTION, origin)
+
+
+def fraud_scored(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+    return stored_scores(spark, data_dir) or with_fraud_prob(features(spark, data_dir), fraud_model(spark, data_dir))
 
 
-def fraud_scored(spark: SparkSession, data_dir: str) -> DataFrame:
-    return with_fraud_prob(features(spark, data_dir), fraud_model(spark, data_dir))
+def anomaly_scored(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+    stored = stored_scores(spark, data_dir)
+    return stored or with_anomaly_score(features(spark, data_dir), anomaly_model(spark, data_dir))
 
 
-def anomaly_scored(spark: SparkSession, data_dir: str) -> DataFrame:
-    return with_anomaly_score(features(spark, data_dir), anomaly_model(spark, data_dir))
+def rereadable(
+    spark: SparkSession,
+    data_dir: DataDir,
+    columns: Sequence[str],
+    rules: RiskRules = DEFAULT_RULES,
+    score: Callable[[SparkSession, DataDir], DataFrame] | None = None,
+) -> DataFrame:
+    """Columns of the scored history for several passes: the stored ones, or else a scratch copy of `score`."""
+    if stored := stored_scores(spark, data_dir, rules):
+        return stored.select(*columns)
+    return materialize((score(spark, data_dir) if score else scored(spark, data_dir, rules)).select(*columns))
 
 
-def scored(spark: SparkSession, data_dir: str, rules: RiskRules = DEFAULT_RULES) -> DataFrame:
-    return scorer(spark, data_dir, rules).score(features(spark, data_dir))
+def scored(spark: SparkSession, data_dir: DataDir, rules: RiskRules = DEFAULT_RULES) -> DataFrame:
+    return stored_scores(spark, data_dir, rules) or scorer(spark, data_dir, rules).score(features(spark, data_dir))
 
 
-def alerts(spark: SparkSession, data_dir: str, rules: RiskRules = DEFAULT_RULES) -> DataFrame:
+def alerts(spark: SparkSession, data_dir: DataDir, rules: RiskRules = DEFAULT_RULES) -> DataFrame:
     return scored(spark, data_dir, rules).where(rules.is_alert())

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillwatch.functions.risk import DEFAULT_RULES, RiskRules
 from tillwatch.plans import inputs
 from tillwatch.schemas import TRANSACTION_COLUMNS, WINDOW_FEATURES
-from tillwatch.sources.tables import stream_table
+from tillwatch.sources.tables import DataDir, stream_table
 from tillwatch.sources.warehouse import Warehouse
 from tillwatch.streaming import bursts, defects, health, ingest, learning, reviews, risk
 from tillwatch.streaming.runner import CATCH_UP, Pace
@@ -19,21 +19,21 @@ def stream_load_csv(
 
 
 def stream_dedupe_feed(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession, data_dir: DataDir, warehouse: Warehouse | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep the first message of each transaction and drop all later ones; those without an id are set aside."""
     return ingest.keep_first_messages(_feed(spark, data_dir, pace), warehouse or Warehouse.temporary(spark), pace)
 
 
 def stream_feed_health(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession, data_dir: DataDir, warehouse: Warehouse | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Messages, broken messages and the longest lag per store and hour, to tell a quiet store from a failing one."""
+    """Each store's messages in every hour, beside its usual number, to tell a quiet store from a failing feed."""
     return health.track_feed_health(_feed(spark, data_dir, pace), warehouse or Warehouse.temporary(spark), pace)
 
 
 def stream_features(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession, data_dir: DataDir, warehouse: Warehouse | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Merge the feed into a feature table, revising the 30 days after every new, late or corrected transaction."""
     feed, history = _feed(spark, data_dir, pace), inputs.history(spark, data_dir)
@@ -43,7 +43,7 @@ def stream_features(
 
 def stream_score(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: DataDir,
     warehouse: Warehouse | None = None,
     pace: Pace = CATCH_UP,
     rules: RiskRules = DEFAULT_RULES,
@@ -56,7 +56,7 @@ def stream_score(
 
 def stream_store_risk(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: DataDir,
     warehouse: Warehouse | None = None,
     pace: Pace = CATCH_UP,
     rules: RiskRules = DEFAULT_RULES,
@@ -69,7 +69,7 @@ def stream_store_risk(
 
 def stream_product_risk(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: DataDir,
     warehouse: Warehouse | None = None,
     pace: Pace = CATCH_UP,
     rules: RiskRules = DEFAULT_RULES,
@@ -82,7 +82,7 @@ def stream_product_risk(
 
 def monitor_risk_job(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: DataDir,
     warehouse: Warehouse | None = None,
     pace: Pace = CATCH_UP,
     rules: RiskRules = DEFAULT_RULES,
@@ -103,14 +103,14 @@ def monitor_risk_job(
 
 
 def stream_defect_counts(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession, data_dir: DataDir, warehouse: Warehouse | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """The daily defect series of the feed. Two days after its end a day is closed, and later messages count as late."""
     return defects.count_defects(_feed(spark, data_dir, pace), warehouse or Warehouse.temporary(spark), pace)
 
 
 def stream_defect_alerts(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession, data_dir: DataDir, warehouse: Warehouse | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """One alert per product and day, raised by the damaged return that takes the day beyond the product's history."""
     feed, history = _feed(spark, data_dir, pace), inputs.history(spark, data_dir)
@@ -118,7 +118,7 @@ def stream_defect_alerts(
 
 
 def stream_return_bursts(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession, data_dir: DataDir, warehouse: Warehouse | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Five or more returns of a product in one store with at most a day between them, as organised fraud leaves."""
     return bursts.track_bursts(_feed(spark, data_dir, pace), warehouse or Warehouse.temporary(spark), pace)
@@ -126,7 +126,7 @@ def stream_return_bursts(
 
 def stream_overdue_alerts(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: DataDir,
     warehouse: Warehouse | None = None,
     pace: Pace = CATCH_UP,
     rules: RiskRules = DEFAULT_RULES,
@@ -138,7 +138,11 @@ def stream_overdue_alerts(
 
 
 def stream_model_refresh(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession,
+    data_dir: DataDir,
+    warehouse: Warehouse | None = None,
+    pace: Pace = CATCH_UP,
+    half_life_days: float = learning.HALF_LIFE_DAYS,
 ) -> DataFrame:
     """Score the feed while both models learn from it and from the reviews.
 
@@ -147,13 +151,14 @@ def stream_model_refresh(
     warehouse = warehouse or Warehouse.temporary(spark)
     models = learning.LiveModels(warehouse, inputs.scorer(spark, data_dir))
     streams = _feed(spark, data_dir, pace), _reviews(spark, data_dir, pace)
-    scores = learning.score_and_learn(*streams, inputs.history(spark, data_dir), models, warehouse, pace)
+    history = inputs.history(spark, data_dir)
+    scores = learning.score_and_learn(*streams, history, models, warehouse, pace, half_life_days)
     return learning.beside_latest(scores, models)
 
 
-def _feed(spark: SparkSession, data_dir: str, pace: Pace) -> DataFrame:
+def _feed(spark: SparkSession, data_dir: DataDir, pace: Pace) -> DataFrame:
     return stream_table(spark, data_dir, "transaction_feed", pace.files_per_batch)
 
 
-def _reviews(spark: SparkSession, data_dir: str, pace: Pace) -> DataFrame:
+def _reviews(spark: SparkSession, data_dir: DataDir, pace: Pace) -> DataFrame:
     return stream_table(spark, data_dir, "alert_reviews", pace.files_per_batch)

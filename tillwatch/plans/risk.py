@@ -5,53 +5,60 @@ from pyspark.sql import DataFrame, SparkSession
 from tillwatch.functions.risk import DEFAULT_RULES, RiskRules
 from tillwatch.operators import returns, risk_views
 from tillwatch.operators.audits import RETURN_FRAUD, findings_by_product_store
+from tillwatch.operators.losses import refund_losses
 from tillwatch.plans import inputs
 from tillwatch.sources.scratch import materialize
+from tillwatch.sources.tables import DataDir
 
 
-def store_risk(spark: SparkSession, data_dir: str, rules: RiskRules = DEFAULT_RULES) -> DataFrame:
+def store_risk(spark: SparkSession, data_dir: DataDir, rules: RiskRules = DEFAULT_RULES) -> DataFrame:
     """Returns, mean scores and flagged transactions per store and category, with the first to investigate on top."""
     return risk_views.rank_stores(risk_views.store_totals(inputs.scored(spark, data_dir, rules), rules))
 
 
-def product_risk(spark: SparkSession, data_dir: str, rules: RiskRules = DEFAULT_RULES) -> DataFrame:
+def product_risk(spark: SparkSession, data_dir: DataDir, rules: RiskRules = DEFAULT_RULES) -> DataFrame:
     """Every product's scores, ranked by the share of its transactions that either model flags."""
     totals = risk_views.product_totals(inputs.scored(spark, data_dir, rules), rules)
     return risk_views.rank_products(materialize(totals))
 
 
-def risk_trend(spark: SparkSession, data_dir: str, rules: RiskRules = DEFAULT_RULES) -> DataFrame:
+def risk_trend(spark: SparkSession, data_dir: DataDir, rules: RiskRules = DEFAULT_RULES) -> DataFrame:
     """The daily and seven-day number of transactions in each risk bucket."""
     return risk_views.buckets_by_day(inputs.scored(spark, data_dir, rules))
 
 
-def risk_quadrant_counts(spark: SparkSession, data_dir: str, rules: RiskRules = DEFAULT_RULES) -> DataFrame:
+def risk_quadrant_counts(spark: SparkSession, data_dir: DataDir, rules: RiskRules = DEFAULT_RULES) -> DataFrame:
     """How many transactions, and how many known frauds, look like known fraud, like something new, both or neither."""
     return risk_views.count_quadrants(inputs.scored(spark, data_dir, rules), rules)
 
 
-def score_quantiles_by_store(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_quantiles_by_store(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The median and upper percentiles of both scores in each store, from which to choose its alert limits."""
     return risk_views.score_quantiles(inputs.scored(spark, data_dir))
 
 
-def score_trend_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_trend_by_category(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Both scores per category and month, beside the month before, to notice drift."""
     return risk_views.scores_by_month(inputs.scored(spark, data_dir))
 
 
 def return_fraud_hotspots(
-    spark: SparkSession, data_dir: str, top: int = 10, rules: RiskRules = DEFAULT_RULES
+    spark: SparkSession, data_dir: DataDir, top: int = 10, rules: RiskRules = DEFAULT_RULES
 ) -> DataFrame:
     """Each store's `top` products by the number of returns that raise an alert."""
     return risk_views.return_hotspots(inputs.scored(spark, data_dir, rules), top, rules)
 
 
-def suspicious_returns_by_product_store(spark: SparkSession, data_dir: str, label: str = RETURN_FRAUD) -> DataFrame:
+def suspicious_returns_by_product_store(spark: SparkSession, data_dir: DataDir, label: str = RETURN_FRAUD) -> DataFrame:
     """The products and stores in which the auditors' findings of return fraud pile up."""
     return findings_by_product_store(inputs.audited(spark, data_dir), label)
 
 
-def return_reason_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def return_reason_trend(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Why each category's goods came back in each month, and how many of those returns were fraud."""
     return returns.reasons_by_month(inputs.history(spark, data_dir))
+
+
+def return_loss_report(spark: SparkSession, data_dir: DataDir, rules: RiskRules = DEFAULT_RULES) -> DataFrame:
+    """Refunds, the loss to expect from them, and known fraud that alerts caught or missed, by store and month."""
+    return refund_losses(inputs.scored(spark, data_dir, rules), rules)

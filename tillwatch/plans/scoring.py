@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.risk import DEFAULT_RULES, RiskRules
 from tillwatch.jobs.risk import RiskJob, ScoringJob
+from tillwatch.jobs.stages import anomaly_origin
 from tillwatch.jobs.upserts import FeatureTable
 from tillwatch.models.kmeans import NUM_CLUSTERS
 from tillwatch.operators.audits import with_findings
@@ -13,29 +14,30 @@ from tillwatch.operators.scoring import anomaly_table, combine_by_id, with_fraud
 from tillwatch.plans import inputs
 from tillwatch.schemas import FEATURE_TABLE_COLUMNS, PREDICTION_COLUMNS, TRANSACTION_COLUMNS, WINDOW_FEATURES
 from tillwatch.sources.partitioned import new_update_id
-from tillwatch.sources.tables import read_table
-from tillwatch.sources.warehouse import FEATURES, HYBRID_DETECTION, KMEANS_SCORED, Warehouse
+from tillwatch.sources.tables import DataDir, read_table
+from tillwatch.sources.warehouse import FEATURES, HYBRID_DETECTION, KMEANS_SCORED, Warehouse, version_of
 
 
-def build_features(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+def build_features(spark: SparkSession, data_dir: DataDir, warehouse: Warehouse | None = None) -> DataFrame:
     """Replace the `features` table: each transaction with its product's sales, returns and price over 30 days."""
-    return (warehouse or Warehouse.temporary(spark)).replace(FEATURES, feature_table(inputs.history(spark, data_dir)))
+    history = inputs.history(spark, data_dir)
+    return (warehouse or Warehouse.temporary(spark)).replace(FEATURES, feature_table(history), version_of(history))
 
 
-def build_labeled_features(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+def build_labeled_features(spark: SparkSession, data_dir: DataDir, warehouse: Warehouse | None = None) -> DataFrame:
     """Replace the `labeled_features` table: the features with each id's audit count and most frequent finding."""
     labeled = with_findings(inputs.features(spark, data_dir), inputs.audited(spark, data_dir))
     warehouse = warehouse or Warehouse.temporary(spark)
     return warehouse.replace("labeled_features", labeled.select(*FEATURE_TABLE_COLUMNS, "audits"))
 
 
-def predict_fraud(spark: SparkSession, data_dir: str, rules: RiskRules = DEFAULT_RULES) -> DataFrame:
+def predict_fraud(spark: SparkSession, data_dir: DataDir, rules: RiskRules = DEFAULT_RULES) -> DataFrame:
     """Give each transaction the deployed classifier's verdict and the probabilities of both classes."""
     predicted = with_prediction(inputs.fraud_scored(spark, data_dir), rules)
     return predicted.select(*FEATURE_TABLE_COLUMNS, *PREDICTION_COLUMNS)
 
 
-def assign_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def assign_clusters(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Give each transaction its cluster in the deployed anomaly model, and all centroids from near to far."""
     return anomaly_table(inputs.features(spark, data_dir), inputs.anomaly_model(spark, data_dir)).select(
         "transaction_id",
@@ -49,30 +51,34 @@ def assign_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def score_anomalies(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+def score_anomalies(spark: SparkSession, data_dir: DataDir, warehouse: Warehouse | None = None) -> DataFrame:
     """Replace the `kmeans_scored` table, and return each transaction's distance to its nearest centroid."""
-    scored = anomaly_table(inputs.features(spark, data_dir), inputs.anomaly_model(spark, data_dir))
-    return (warehouse or Warehouse.temporary(spark)).replace(KMEANS_SCORED, scored).drop("nearest_centroids_distance")
+    warehouse, model = warehouse or Warehouse.temporary(spark), inputs.anomaly_model(spark, data_dir)
+    origin = anomaly_origin(version_of(inputs.history(spark, data_dir)), model)
+    stored = warehouse.replace(KMEANS_SCORED, anomaly_table(inputs.features(spark, data_dir), model), origin)
+    return stored.drop("nearest_centroids_distance")
 
 
 def hybrid_detection(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, rules: RiskRules = DEFAULT_RULES
+    spark: SparkSession, data_dir: DataDir, warehouse: Warehouse | None = None, rules: RiskRules = DEFAULT_RULES
 ) -> DataFrame:
     """Replace the `hybrid_detection` table by matching the stored features and anomaly scores on transaction id.
 
-    Either table is built first if it is missing. An id on n rows gives n³ combinations and a null id
+    Either table is built first if it is missing or stale. An id on n rows gives n³ combinations and a null id
     gives no scores; `score_risk_job` makes the same table with exactly one row per transaction.
     """
     warehouse = warehouse or Warehouse.temporary(spark)
-    features = warehouse.read(FEATURES) if warehouse.exists(FEATURES) else build_features(spark, data_dir, warehouse)
-    if not warehouse.exists(KMEANS_SCORED):
-        warehouse.replace(KMEANS_SCORED, anomaly_table(features, inputs.anomaly_model(spark, data_dir)))
+    history, model = inputs.history(spark, data_dir), inputs.anomaly_model(spark, data_dir)
+    version = version_of(history)
+    warehouse.renew(FEATURES, version, lambda: feature_table(history))
+    features = warehouse.read(FEATURES)
+    warehouse.renew(KMEANS_SCORED, anomaly_origin(version, model), lambda: anomaly_table(features, model))
     predictions = with_fraud_prob(features, inputs.fraud_model(spark, data_dir))
     hybrid = combine_by_id(features, predictions, warehouse.read(KMEANS_SCORED), rules)
     return warehouse.replace(HYBRID_DETECTION, hybrid)
 
 
-def hybrid_rows_with_probability(spark: SparkSession, data_dir: str, rules: RiskRules = DEFAULT_RULES) -> DataFrame:
+def hybrid_rows_with_probability(spark: SparkSession, data_dir: DataDir, rules: RiskRules = DEFAULT_RULES) -> DataFrame:
     """The flat risk table for analysts: each transaction with both scores as plain numbers, and its label."""
     return inputs.scored(spark, data_dir, rules).select(
         "transaction_id",
@@ -92,7 +98,7 @@ def hybrid_rows_with_probability(spark: SparkSession, data_dir: str, rules: Risk
 
 
 def score_risk_job(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, rules: RiskRules = DEFAULT_RULES
+    spark: SparkSession, data_dir: DataDir, warehouse: Warehouse | None = None, rules: RiskRules = DEFAULT_RULES
 ) -> DataFrame:
     """The daily job: replace `features` and `hybrid_detection` using the deployed models, without training."""
     models = read_table(spark, data_dir, "deployed_fraud_model"), read_table(spark, data_dir, "deployed_anomaly_model")
@@ -115,7 +121,7 @@ def run_risk_job(
 
 
 def refresh_risk_table(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, rules: RiskRules = DEFAULT_RULES
+    spark: SparkSession, data_dir: DataDir, warehouse: Warehouse | None = None, rules: RiskRules = DEFAULT_RULES
 ) -> DataFrame:
     """Merge the feed into the stored `scored_transactions`, and return the rows that had to be scored again."""
     warehouse = warehouse or Warehouse.temporary(spark)

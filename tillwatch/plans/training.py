@@ -15,11 +15,12 @@ from tillwatch.operators.evaluation import classifier_metrics
 from tillwatch.operators.scoring import with_fraud_prob, with_model_inputs, with_prediction
 from tillwatch.plans import inputs
 from tillwatch.sources.scratch import materialize, scratch_scope
+from tillwatch.sources.tables import DataDir
 from tillwatch.sources.warehouse import ANOMALY_MODEL, FRAUD_MODEL, Warehouse
 
 
 def train_fraud_model(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, strength: float = 0.0
+    spark: SparkSession, data_dir: DataDir, warehouse: Warehouse | None = None, strength: float = 0.0
 ) -> DataFrame:
     """Fit the classifier to the labelled history, save it as `fraud_model`, and return its weights."""
     with scratch_scope(spark):
@@ -27,7 +28,7 @@ def train_fraud_model(
     return (warehouse or Warehouse.temporary(spark)).replace(FRAUD_MODEL, model.to_table(spark))
 
 
-def holdout_fraud_model(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+def holdout_fraud_model(spark: SparkSession, data_dir: DataDir, warehouse: Warehouse | None = None) -> DataFrame:
     """Fit the classifier without a fifth of the ids, predict all labelled rows, and store `holdout_metrics`."""
     examples = _examples(spark, data_dir, "transaction_id", selection.is_held_out().alias("held_out"))
     predicted = with_prediction(fit_fraud_model(examples.where(~F.col("held_out"))).score(examples))
@@ -36,7 +37,7 @@ def holdout_fraud_model(spark: SparkSession, data_dir: str, warehouse: Warehouse
     return predicted.select("transaction_id", "fraud_flag", "held_out", "fraud_prob", "predicted_fraud_flag")
 
 
-def tune_fraud_model(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+def tune_fraud_model(spark: SparkSession, data_dir: DataDir, warehouse: Warehouse | None = None) -> DataFrame:
     """Try several regularisation strengths, and save the one that does best on held-out ids as `fraud_model`."""
     with scratch_scope(spark):
         examples = _examples(spark, data_dir, selection.is_held_out().alias("held_out"))
@@ -45,12 +46,12 @@ def tune_fraud_model(spark: SparkSession, data_dir: str, warehouse: Warehouse |
     return figures
 
 
-def backtest_fraud_model(spark: SparkSession, data_dir: str, strength: float = 0.001) -> DataFrame:
+def backtest_fraud_model(spark: SparkSession, data_dir: DataDir, strength: float = 0.001) -> DataFrame:
     """How the classifier would have done in each month, had it been retrained on everything before that month."""
     return selection.backtest(_examples(spark, data_dir, "timestamp"), strength)
 
 
-def retrain_with_reviews(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+def retrain_with_reviews(spark: SparkSession, data_dir: DataDir, warehouse: Warehouse | None = None) -> DataFrame:
     """Let the analysts' verdicts overrule the labels, save `retrained_fraud_model`, and score with old and new."""
     deployed = with_fraud_prob(inputs.features(spark, data_dir), inputs.fraud_model(spark, data_dir), "deployed_prob")
     compared = ("transaction_id", "label", "from_review", "deployed_prob")
@@ -61,7 +62,7 @@ def retrain_with_reviews(spark: SparkSession, data_dir: str, warehouse: Warehous
 
 
 def train_anomaly_model(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, num_clusters: int = NUM_CLUSTERS
+    spark: SparkSession, data_dir: DataDir, warehouse: Warehouse | None = None, num_clusters: int = NUM_CLUSTERS
 ) -> DataFrame:
     """Cluster the whole history, save the result as `anomaly_model`, and return its centroids."""
     with scratch_scope(spark):
@@ -69,14 +70,14 @@ def train_anomaly_model(
     return (warehouse or Warehouse.temporary(spark)).replace(ANOMALY_MODEL, model.to_table(spark))
 
 
-def choose_cluster_count(spark: SparkSession, data_dir: str) -> DataFrame:
+def choose_cluster_count(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The elbow table: how much of the history's variance two to eight clusters explain."""
     with scratch_scope(spark):
         return selection.compare_cluster_counts(_points(spark, data_dir, *ANOMALY_INPUTS))
 
 
 def refine_anomaly_model(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, iterations: int = 10
+    spark: SparkSession, data_dir: DataDir, warehouse: Warehouse | None = None, iterations: int = 10
 ) -> DataFrame:
     """Move the deployed centroids towards today's data, keeping their ids, and save `refined_anomaly_model`."""
     deployed = inputs.anomaly_model(spark, data_dir)
@@ -87,11 +88,11 @@ def refine_anomaly_model(
     return saved.select("centroid_id", "term", "coordinate", sizes[F.col("centroid_id")].alias("members"))
 
 
-def _examples(spark: SparkSession, data_dir: str, *more_columns: Column | str) -> DataFrame:
+def _examples(spark: SparkSession, data_dir: DataDir, *more_columns: Column | str) -> DataFrame:
     """The labelled rows, stored for the passes of training. Their features still count the unlabelled ones."""
     labeled = inputs.features(spark, data_dir).where(is_labeled())
     return materialize(labeled.select("fraud_flag", *FRAUD_INPUTS, *more_columns))
 
 
-def _points(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+def _points(spark: SparkSession, data_dir: DataDir, *columns: str) -> DataFrame:
     return materialize(with_model_inputs(inputs.features(spark, data_dir)).select(*columns))

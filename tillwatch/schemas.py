@@ -51,8 +51,21 @@ ANOMALY_MODEL = schema_of(
     centroid_id=LongType(), term=StringType(), center=DoubleType(), spread=DoubleType(), coordinate=DoubleType()
 )
 
+LOADED_TRANSACTION = schema_of(schema_of(file_name=StringType()), TRANSACTION)
 MERGED_TRANSACTION = schema_of(TRANSACTION, feed_id=LongType(), received_at=TimestampType(), origin=StringType())
 REJECTED_LINE = schema_of(file_name=StringType(), line=StringType(), fault=StringType())
+COLUMN_LISTING = schema_of(position=IntegerType(), column_name=StringType(), detected_type=StringType())
+LOAD_DESCRIPTION = schema_of(
+    COLUMN_LISTING,
+    table_rows=LongType(),
+    rejected_lines=LongType(),
+    null_values=LongType(),
+    distinct_values=LongType(),
+    min_number=DoubleType(),
+    max_number=DoubleType(),
+    min_time=TimestampType(),
+    max_time=TimestampType(),
+)
 FEATURES = schema_of(txn_30d=LongType(), returns_30d=LongType(), avg_price_30d=DoubleType())
 SCORES = schema_of(
     fraud_prob=DoubleType(), anomaly_score=DoubleType(), hybrid_risk_label=StringType(), risk_bucket=StringType()

@@ -1,5 +1,6 @@
 """CSV files: the raw lines of exports that come in, and faithful files that go out."""
 
+import logging
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,6 +8,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from tillwatch.schemas import schema_of
+from tillwatch.sources import files
+
+logger = logging.getLogger(__name__)
 
 # RFC 4180 quoting, with times in UTC to the microsecond. Spark's defaults would trim text and shorten times.
 _DIALECT = {
@@ -32,6 +36,21 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return _with_file_name(spark.read.schema(_LINE).text(path))
 
 
+def first_line(spark: SparkSession, path: str) -> str | None:
+    """The first line of one of the files at the path, or None if all are empty."""
+    found = spark.read.schema(_LINE).text(path).where("_metadata.file_block_start = 0").first()
+    return found.line if found else None
+
+
+def report_hidden_files(spark: SparkSession, path: str) -> list[str]:
+    """Log and return the names of the CSV files in a folder that Spark passes over, as they start with `_` or `.`."""
+    file_system, pattern = files.locate(spark, f"{path}/[._]*.[cC][sS][vV]")
+    names = sorted(status.getPath().getName() for status in file_system.globStatus(pattern) or ())
+    for name in names:
+        logger.warning("%s/%s is hidden by its name and will not be loaded", path, name)
+    return names
+
+
 def stream_lines(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """`read_lines` for the files that land in a folder, each of them once."""
     reader = spark.readStream.schema(_LINE)

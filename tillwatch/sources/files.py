@@ -42,3 +42,18 @@ def read_text(spark: SparkSession, path: str) -> str | None:
         return bytes(stream.readAllBytes()).decode()
     finally:
         stream.close()
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty marker file, or give it a new time."""
+    file_system, hadoop_path = locate(spark, path)
+    file_system.create(hadoop_path).close()
+
+
+def size_and_time(spark: SparkSession, path: str) -> tuple[int, int] | None:
+    """A file's length and when it was last written, or None if there is no such file."""
+    file_system, hadoop_path = locate(spark, path)
+    if not file_system.exists(hadoop_path):
+        return None
+    status = file_system.getFileStatus(hadoop_path)
+    return status.getLen(), status.getModificationTime()

@@ -81,9 +81,14 @@ class _PartitionedTable:
 
 
 class BatchLog(_PartitionedTable):
-    """A table that a stream appends to, with a partition for each batch."""
+    """A table that a stream appends to, with a partition for each batch. `initial` gives a new one a batch -1."""
 
-    def __init__(self, warehouse: Warehouse, name: str, schema: StructType):
+    INITIAL_BATCH = -1
+
+    def __init__(
+        self, warehouse: Warehouse, name: str, schema: StructType, initial: Callable[[], DataFrame] | None = None
+    ):
+        self._initial = initial
         super().__init__(warehouse, name, schema, ["batch_id"])
 
     def read(self, batch_id: int | None = None) -> DataFrame:
@@ -96,9 +101,16 @@ class BatchLog(_PartitionedTable):
         return self._spark.table(self._name).agg(F.max("batch_id")).first()[0]
 
     def append(self, batch_id: int, rows: DataFrame) -> None:
-        rows.select(self._schema.names).write.parquet(f"{self._path}/batch_id={batch_id}", mode="overwrite")
+        self._write(batch_id, rows)
         self._register([f"batch_id={batch_id}"])
 
+    def _fill(self) -> None:
+        if self._initial:
+            self._write(self.INITIAL_BATCH, self._initial())
+
+    def _write(self, batch_id: int, rows: DataFrame) -> None:
+        rows.select(self._schema.names).write.parquet(f"{self._path}/batch_id={batch_id}", mode="overwrite")
+
 
 class UpdatableTable(_PartitionedTable):
     """A table that is changed by overwriting the partitions concerned. If it is missing, `initial` gives its rows.
@@ -125,6 +137,13 @@ class UpdatableTable(_PartitionedTable):
         rows = self._spark.table(self._name)
         return (rows if partitions is None else self._only(rows, partitions)).select(self._schema.names)
 
+    def read_from(self, first: DataFrame) -> DataFrame:
+        """Of a table laid out `by_period` alone, the rows from the period on in which the only row of `first` lies."""
+        ((name, period),) = self._layout.items()
+        (earliest,) = first.select(period).first()
+        is_wanted = F.col(name) >= earliest if earliest != _UNDATED else F.lit(False)
+        return self._spark.table(self._name).where(is_wanted).select(self._schema.names)
+
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions that these rows belong in. They need only the columns that the layout uses."""
         folders = rows.withColumns(self._layout).select(self._folder()).distinct()
@@ -186,4 +205,6 @@ class UpdatableTable(_PartitionedTable):
             if files.exists(self._spark, f"{self._path}/{emptied}"):
                 small_table(self._spark, [], self._schema).write.parquet(f"{self._path}/{emptied}", "overwrite")
         self._register(filled)
+        # An update counts as a new version of the table even if it moved no row.
+        files.touch(self._spark, f"{self._path}/_SUCCESS")
         files.write_text(self._spark, self._receipt(update_id), json.dumps(partitions))

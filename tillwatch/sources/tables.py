@@ -4,6 +4,9 @@ The folder of a warehouse in which the risk job has run can be given instead. It
 are then the history, and the models that it trained are the deployed ones.
 """
 
+from collections.abc import Callable
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch import schemas
@@ -29,22 +32,45 @@ _WAREHOUSE_TABLES = {
 }
 
 
-def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    reader = spark.read.schema(TABLE_SCHEMAS[table])
-    if _is_in_warehouse(spark, data_dir, table):
-        return reader.parquet(f"{data_dir}/{_WAREHOUSE_TABLES[table]}").select(TABLE_SCHEMAS[table].names)
-    return reader.parquet(f"{data_dir}/{table}.parquet")
+@dataclass(frozen=True)
+class DataFolder:
+    """A data folder or warehouse, with other tables chosen as its history or its models.
+
+    Each is the name of a table in the folder, such as `merged_transactions` or `live_fraud_models/batch_id=7`, or the
+    full path of one elsewhere. `stages` is another warehouse in which to look for current features and scores.
+    """
+
+    path: str
+    transactions: str | None = None
+    fraud_model: str | None = None
+    anomaly_model: str | None = None
+    stages: str | None = None
+
+    def __str__(self) -> str:
+        return self.path
+
+    def chosen_as(self, table: str) -> str | None:
+        return dict(zip(_WAREHOUSE_TABLES, (self.transactions, self.fraud_model, self.anomaly_model))).get(table)
+
+
+DataDir = str | DataFolder
+
+
+def read_table(spark: SparkSession, data_dir: DataDir, table: str) -> DataFrame:
+    schema = TABLE_SCHEMAS[table]
+    return spark.read.schema(schema).parquet(_path_of(spark, data_dir, table)).select(schema.names)
 
 
-def stored_features(spark: SparkSession, data_dir: str) -> DataFrame | None:
-    """The features of the history, if the folder is a warehouse that has them already."""
-    path = f"{data_dir}/{warehouse.FEATURES}"
-    if _is_in_warehouse(spark, data_dir, "retail_transactions") and warehouse.is_complete(spark, path):
+def read_if_current(spark: SparkSession, data_dir: DataDir, table: str, origin: Callable[[], str]) -> DataFrame | None:
+    """A derived table, if the folder is a warehouse that has it and it was built from this origin."""
+    stages = data_dir.stages if isinstance(data_dir, DataFolder) else None
+    path = f"{stages or data_dir}/{table}"
+    if warehouse.is_complete(spark, path) and warehouse.is_current(spark, path, origin()):
         return spark.read.parquet(path)
     return None
 
 
-def stream_table(spark: SparkSession, data_dir: str, table: str, files_per_batch: int | None = None) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: DataDir, table: str, files_per_batch: int | None = None) -> DataFrame:
     """Follow a table as a stream of its files, oldest first."""
     reader = spark.readStream.schema(TABLE_SCHEMAS[table])
     if files_per_batch:
@@ -53,9 +79,12 @@ def stream_table(spark: SparkSession, data_dir: str, table: str, files_per_batch
     return reader.parquet(f"{data_dir}/{{{table}.parquet}}")
 
 
-def _is_in_warehouse(spark: SparkSession, data_dir: str, table: str) -> bool:
-    return (
-        table in _WAREHOUSE_TABLES
-        and not files.exists(spark, f"{data_dir}/{table}.parquet")
-        and warehouse.is_complete(spark, f"{data_dir}/{_WAREHOUSE_TABLES[table]}")
-    )
+def _path_of(spark: SparkSession, data_dir: DataDir, table: str) -> str:
+    chosen = data_dir.chosen_as(table) if isinstance(data_dir, DataFolder) else None
+    if chosen and (chosen.startswith("/") or ":/" in chosen):
+        return chosen
+    plain = f"{data_dir}/{chosen or table}.parquet"
+    if not (chosen or table in _WAREHOUSE_TABLES) or files.exists(spark, plain):
+        return plain
+    stored = f"{data_dir}/{chosen or _WAREHOUSE_TABLES[table]}"
+    return stored if warehouse.is_complete(spark, stored) else plain

@@ -1,11 +1,17 @@
 """The namespace in which the jobs keep their tables and models."""
 
+import hashlib
+import math
 import re
 import uuid
-from dataclasses import dataclass
+from collections.abc import Callable
+from dataclasses import dataclass, replace
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tillwatch.functions.dates import utc_day
 from tillwatch.sources import files
 from tillwatch.sources.scratch import new_folder
 
@@ -18,6 +24,13 @@ HYBRID_DETECTION = "hybrid_detection"
 FRAUD_MODEL = "fraud_model"
 FRAUD_MODEL_METRICS = "fraud_model_metrics"
 ANOMALY_MODEL = "anomaly_model"
+MERGED_TRANSACTIONS = "merged_transactions"
+
+# Buckets are sized so that a day's partition has about this many transactions, or one ordinary Parquet file.
+PARTITION_ROWS = 2_000_000
+
+# Lies in the table's own folder, so whatever replaces the table also takes the record of its origin away.
+_ORIGIN = "_built_from"
 
 
 def _identifier(name: str) -> str:
@@ -31,20 +44,46 @@ def is_complete(spark: SparkSession, table_path: str) -> bool:
     return files.exists(spark, f"{table_path}/_SUCCESS")
 
 
+def digest(*parts: object) -> str:
+    return hashlib.sha256(repr(parts).encode()).hexdigest()
+
+
+def version_of(rows: DataFrame) -> str:
+    """A value that changes whenever a stored table behind the rows is written to. No row is read for it.
+
+    Rows that come from no file have a new version each time, as nothing tells whether they are the same.
+    """
+    data_files = sorted(unquote(name) for name in rows.inputFiles())
+    if not data_files and not rows.isEmpty():
+        return uuid.uuid4().hex
+
+    def witness(path: str) -> str:
+        """Spark never reuses a file's name, and marks each write in the table's folder. Other files may change."""
+        return re.sub(r"(/[^/=]+=[^/]*)*/part-\d+-[0-9a-f-]{36}[^/]*$", "/_SUCCESS", path)
+
+    stamps = [files.size_and_time(rows.sparkSession, path) for path in sorted(set(map(witness, data_files)))]
+    return digest([re.sub("^file:/+", "/", name) for name in data_files], stamps)
+
+
+def is_current(spark: SparkSession, table_path: str, origin: str) -> bool:
+    """True if the table is complete and was built from exactly this origin."""
+    return files.read_text(spark, f"{table_path}/{_ORIGIN}") == origin
+
+
 @dataclass
 class Warehouse:
     """A catalog namespace whose Parquet tables lie in sub-folders of `location`.
 
     Tables that are updated in place are partitioned into periods of `partition_days` days, into
-    `key_buckets` buckets of a key, or both. An update rewrites whole partitions, so choose more of
-    them for larger tables.
+    `key_buckets` buckets of a key, or both. An update rewrites whole partitions, so they should be small.
+    With `key_buckets` 0, the first job chooses their number from the size of its history.
     """
 
     spark: SparkSession
     namespace: str
     location: str
-    partition_days: int = 30
-    key_buckets: int = 4
+    partition_days: int = 1
+    key_buckets: int = 0
 
     def __post_init__(self) -> None:
         # The catalog and the file system would each resolve a relative path in their own way.
@@ -55,6 +94,17 @@ class Warehouse:
         """A new, empty warehouse in the scratch space, for a run whose tables nobody needs afterwards."""
         return cls(spark, f"tillwatch_{uuid.uuid4().hex}", new_folder(spark, "warehouse"))
 
+    def sized_for(self, transactions: DataFrame) -> "Warehouse":
+        """This warehouse with a number of buckets that suits the transactions. The first choice is kept for good."""
+        if self.key_buckets:
+            return self
+        choice = f"{self.location}/_key_buckets"
+        if not files.exists(self.spark, choice):
+            rows, days = transactions.agg(F.count("*"), F.count_distinct(utc_day("timestamp"))).first()
+            buckets = math.ceil(rows / max(days, 1) * self.partition_days / PARTITION_ROWS)
+            files.write_text(self.spark, choice, str(max(buckets, 1)))
+        return replace(self, key_buckets=int(files.read_text(self.spark, choice)))
+
     def qualified(self, table: str) -> str:
         return f"{_identifier(self.namespace)}.{_identifier(table)}"
 
@@ -87,13 +137,25 @@ class Warehouse:
                 catalog.recoverPartitions(name)
         return self.spark.table(name)
 
-    def replace(self, table: str, rows: DataFrame) -> DataFrame:
-        """Create or replace a table, and return it as stored."""
+    def replace(self, table: str, rows: DataFrame, origin: str | None = None) -> DataFrame:
+        """Create or replace a table, and return it as stored. `origin` stands for all that the rows were built from."""
         self.create_namespace()
         rows.write.saveAsTable(self.qualified(table), format="parquet", mode="overwrite", path=self.path(table))
         self.mark_complete(table)
+        if origin:
+            files.write_text(self.spark, f"{self.path(table)}/{_ORIGIN}", origin)
         return self.spark.table(self.qualified(table))
 
+    def origin(self, table: str) -> str | None:
+        return files.read_text(self.spark, f"{self.path(table)}/{_ORIGIN}")
+
+    def renew(self, table: str, origin: str, build: Callable[[], DataFrame]) -> bool:
+        """Replace a table unless it was built from this origin. Tells whether it had to be."""
+        is_stale = self.origin(table) != origin
+        if is_stale:
+            self.replace(table, build(), origin)
+        return is_stale
+
     def append_new(self, table: str, rows: DataFrame, key: str) -> DataFrame:
         """Append the rows whose key the table doesn't hold yet, so that repeating the call adds nothing."""
         rows = rows.dropDuplicates([key])

@@ -5,13 +5,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, TimestampType
 
 from tillwatch.functions.amounts import cents
-from tillwatch.functions.dates import MICROS_PER_HOUR, hours_between
+from tillwatch.functions.dates import MICROS_PER_HOUR, hours_between, utc_day
 from tillwatch.functions.outcomes import was_returned
+from tillwatch.operators.skew import lookup
 from tillwatch.schemas import schema_of
-from tillwatch.sources.partitioned import UpdatableTable, by_hash
+from tillwatch.sources.partitioned import Rewrite, UpdatableTable, by_period
+from tillwatch.sources.scratch import materialize
 from tillwatch.sources.warehouse import Warehouse
-from tillwatch.streaming.ingest import first_messages
-from tillwatch.streaming.runner import CATCH_UP, Pace, follow
+from tillwatch.streaming.ingest import follow_first_messages
+from tillwatch.streaming.runner import CATCH_UP, Pace
 
 GAP_HOURS = 24
 MIN_BURST_RETURNS = 5
@@ -38,25 +40,30 @@ def track_bursts(
 
     Short runs are kept as well, because a return that comes in late can extend one or join two. A
     session window would need a watermark, and would drop such a return.
+
+    Runs are stored by the day on which they end. A batch reads none that ended more than a gap before its earliest
+    return, and rewrites only the days of the runs that it reaches.
     """
-    bursts = UpdatableTable(warehouse, "return_bursts", _BURST, by_hash("product_id", warehouse.key_buckets))
+    layout = by_period(utc_day("last_at"), warehouse.partition_days)
+    bursts = UpdatableTable(warehouse, "return_bursts", _BURST, layout)
+    gap = F.make_dt_interval(secs=F.lit(gap_hours * 3600))
 
-    def handle(spans: DataFrame, batch_id: int) -> None:
-        bursts.merge(batch_id, spans, lambda rows: join_spans(rows, gap_hours))
+    def plan(spans: DataFrame) -> Rewrite:
+        bounds = (F.min("first_at") - gap).alias("_from"), (F.max("last_at") + gap).alias("_to")
+        reach = spans.groupBy(*_PLACE).agg(*bounds)
+        recent = bursts.read_from(reach.agg(F.min("_from").alias("last_at")))
+        reached = lookup(recent, reach, _PLACE, "inner").where("last_at >= _from AND first_at <= _to")
+        reached = materialize(reached.select(_BURST.names))
+        joined = materialize(join_spans(reached.unionByName(spans), gap_hours))
+        partitions = bursts.partitions_of(reached.unionByName(joined))
+        return partitions, bursts.read(partitions).join(reached, [*_PLACE, "first_at"], "left_anti").unionByName(joined)
 
-    single_returns = (
-        first_messages(feed)
-        .where(was_returned())
-        .dropna(subset=[*_PLACE, "timestamp"])
-        .select(
-            *_PLACE,
-            F.col("timestamp").alias("first_at"),
-            F.col("timestamp").alias("last_at"),
-            F.lit(1).cast("long").alias("returns"),
-            F.col("transaction_amount").alias("total_amount"),
-        )
-    )
-    follow(single_returns, warehouse, "return_bursts", handle, pace)
+    def handle(messages: DataFrame, batch_id: int) -> None:
+        returns = messages.where(was_returned()).dropna(subset=[*_PLACE, "timestamp"])
+        spans = returns.select(*_PLACE, "timestamp", "timestamp", F.lit(1).cast("long"), "transaction_amount")
+        bursts.update(batch_id, lambda: plan(spans.toDF(*_BURST.names)))
+
+    follow_first_messages(feed, warehouse, "return_bursts", handle, pace)
     return bursts.read().where(F.col("returns") >= min_returns)
 
 

@@ -13,8 +13,8 @@ from tillwatch.operators.skew import lookup
 from tillwatch.schemas import schema_of
 from tillwatch.sources.partitioned import BatchLog, Rewrite, UpdatableTable, by_period
 from tillwatch.sources.warehouse import Warehouse
-from tillwatch.streaming.ingest import first_messages
-from tillwatch.streaming.runner import CATCH_UP, Pace, follow
+from tillwatch.streaming.ingest import follow_first_messages
+from tillwatch.streaming.runner import CATCH_UP, Pace
 
 CLOSING_HOURS = 48
 MIN_ALERT_RETURNS = 3
@@ -43,10 +43,8 @@ def count_defects(
         sums = rows.groupBy(_DAY.names).agg(*[F.sum(name).alias(name) for name in _DAY_SUMS.names])
         return sums.withColumn("avg_price", mean_from_cents(F.col("cents"), F.col("amounts")))
 
-    contributions = (
-        first_messages(feed)
-        .where(F.col("timestamp").isNotNull())
-        .select(
+    def handle(messages: DataFrame, batch_id: int) -> None:
+        contributions = messages.where(F.col("timestamp").isNotNull()).select(
             "product_id",
             utc_day("timestamp").alias("date"),
             (in_time & was_damaged()).cast("long").alias("damaged_returns"),
@@ -55,8 +53,9 @@ def count_defects(
             F.when(in_time, cents()).alias("cents"),
             (in_time & F.col("transaction_amount").isNotNull()).cast("long").alias("amounts"),
         )
-    )
-    follow(contributions, warehouse, "defect_counts", lambda rows, batch_id: counts.merge(batch_id, rows, add_up), pace)
+        counts.merge(batch_id, contributions, add_up)
+
+    follow_first_messages(feed, warehouse, "defect_counts", handle, pace)
     return counts.read().select(*_DAY.names, "damaged_returns", "avg_price", "total_txns", "late_txns")
 
 
@@ -82,16 +81,13 @@ def watch_defects(
         partitions = days.partitions_of(returns)
         return partitions, _count_on(days.read(partitions), returns, limits, min_returns)
 
-    def handle(returns: DataFrame, batch_id: int) -> None:
+    def handle(messages: DataFrame, batch_id: int) -> None:
+        damaged = messages.where(was_damaged()).dropna(subset=["product_id", "timestamp"])
+        returns = damaged.select("product_id", utc_day("timestamp").alias("date"), "received_at", "feed_id")
         partitions = days.update(batch_id, lambda: plan(returns))
         alerts.append(batch_id, days.read(partitions).join(returns, "feed_id", "left_semi"))
 
-    damaged = (
-        first_messages(feed)
-        .where(was_damaged() & F.col("product_id").isNotNull() & F.col("timestamp").isNotNull())
-        .select("product_id", utc_day("timestamp").alias("date"), "received_at", "feed_id")
-    )
-    follow(damaged, warehouse, "defect_watch", handle, pace)
+    follow_first_messages(feed, warehouse, "defect_watch", handle, pace)
     return days.read().where(F.col("feed_id").isNotNull())
 
 

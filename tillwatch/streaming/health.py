@@ -1,23 +1,33 @@
 """The health of the feed itself. A store whose messages dry up or come in broken raises no alerts either."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, TimestampType
 
-from tillwatch.functions.dates import hours_between, utc_day, utc_hour
+from tillwatch.functions.dates import SECONDS_PER_DAY, hours_between, utc_day, utc_hour
 from tillwatch.functions.outcomes import has_id
 from tillwatch.schemas import schema_of
 from tillwatch.sources.partitioned import UpdatableTable, by_period
+from tillwatch.sources.small_tables import only_value
 from tillwatch.sources.warehouse import Warehouse
 from tillwatch.streaming.runner import CATCH_UP, Pace, follow
 
+# An hour is compared with the same hour of so many days before.
+USUAL_DAYS = 7
+
+# Counts of independent arrivals vary by their square root. An hour this many times that below the usual is no chance.
+SHORTFALL_SIGMAS = 3
+
 _STORE_HOUR = schema_of(hour=TimestampType(), store_location=StringType())
 _COUNTS = schema_of(messages=LongType(), without_id=LongType(), undated=LongType())
 _HEALTH = schema_of(_STORE_HOUR, _COUNTS, max_lag_hours=DoubleType())
 
 
 def track_feed_health(feed: DataFrame, warehouse: Warehouse, pace: Pace = CATCH_UP) -> DataFrame:
-    """Keep in `feed_health`, per store and hour of arrival, the messages, the broken ones and the longest lag."""
+    """Keep in `feed_health`, per store and hour of arrival, the messages, the broken ones and the longest lag.
+
+    Returns them `with_silent_hours`.
+    """
     health = UpdatableTable(warehouse, "feed_health", _HEALTH, by_period(utc_day("hour"), warehouse.partition_days))
 
     def add_up(rows: DataFrame) -> DataFrame:
@@ -33,4 +43,28 @@ def track_feed_health(feed: DataFrame, warehouse: Warehouse, pace: Pace = CATCH_
         hours_between("timestamp", "received_at").alias("max_lag_hours"),
     )
     follow(contributions, warehouse, "feed_health", lambda rows, batch_id: health.merge(batch_id, rows, add_up), pace)
-    return health.read()
+    return with_silent_hours(health.read())
+
+
+def with_silent_hours(health: DataFrame) -> DataFrame:
+    """Fill in each store's hours without messages, from its first one up to the feed's latest, and judge all hours.
+
+    `usual_messages` is the mean of the same hour on the days before, and null on a store's first day. `is_failing`
+    marks an hour that falls far short of it: a quiet store has few messages as usual, a failing one unusually few.
+    """
+    one_hour = F.expr("INTERVAL 1 HOUR")
+    next_heard = F.lead("hour").over(Window.partitionBy("store_location").orderBy("hour"))
+    quiet_until = F.coalesce(next_heard - one_hour, only_value(health.agg(F.max("hour"))))
+    spans = health.withColumn("_until", quiet_until)
+    hours = spans.withColumn("_hour", F.explode(F.sequence("hour", "_until", one_hour)))
+    was_heard = F.col("_hour") == F.col("hour")
+    filled = hours.select(
+        F.col("_hour").alias("hour"),
+        "store_location",
+        *[F.when(was_heard, F.col(name)).otherwise(0).alias(name) for name in _COUNTS.names],
+        F.when(was_heard, F.col("max_lag_hours")).alias("max_lag_hours"),
+    )
+    same_hour = Window.partitionBy("store_location", F.pmod(F.unix_seconds("hour"), SECONDS_PER_DAY)).orderBy("hour")
+    judged = filled.withColumn("usual_messages", F.avg("messages").over(same_hour.rowsBetween(-USUAL_DAYS, -1)))
+    shortfall = F.col("usual_messages") - F.col("messages")
+    return judged.withColumn("is_failing", (shortfall > SHORTFALL_SIGMAS * F.sqrt("usual_messages")).eqNullSafe(True))

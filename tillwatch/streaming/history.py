@@ -1,36 +1,47 @@
 """The fixed history against which a live job works out the features of new messages."""
 
-from functools import cached_property
-
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tillwatch.jobs.upserts import partitions_around, transaction_layout
-from tillwatch.operators.features import WINDOW_MEASURES, sums_by_second, window_measures, with_features_against
+from tillwatch.functions.dates import SECONDS_PER_DAY
+from tillwatch.operators.features import SLOT_PARENTS, SLOT_SUMS, cut_slots, slot_sums, with_features_against
 from tillwatch.operators.trailing import WINDOW_SECONDS
-from tillwatch.sources.partitioned import UpdatableTable
+from tillwatch.sources.small_tables import collect_at_most
 from tillwatch.sources.warehouse import Warehouse
 
+# The most hours, days and stretches in which the windows of one batch may end: those of more than a century.
+_MAX_CUT_SLOTS = 1_000_000
+
 
 class ScoringHistory:
     """Spares a job from scanning the whole history, and shuffling all sales of a busy product, for every batch.
 
-    The history is summed once per product, store and second into `<job>_history`, and a batch reads only
-    the partitions that its windows reach. That doesn't pay off for a single batch, so it waits for the second.
+    The history is summed once into `<job>_history`, by day, by hour and by second, and sorted by time. A batch reads
+    the days that its windows span, but hours and seconds only where one of them begins or ends.
     """
 
     def __init__(self, warehouse: Warehouse, job: str, transactions: DataFrame):
-        self._warehouse = warehouse
-        self._name = f"{job}_history"
-        self._measures = window_measures(transactions)
-
-    def with_features(self, messages: DataFrame, batch_id: int) -> DataFrame:
+        name = f"{job}_history"
+        if not warehouse.exists(name):
+            sums = slot_sums(transactions).withColumn("stretch", F.floor(F.col("parent") / WINDOW_SECONDS))
+            # Each file holds few days, so that its statistics rule it out for the others.
+            by_day = sums.withColumn("day", F.floor(F.col("parent") / SECONDS_PER_DAY)).hint("rebalance", "day")
+            in_order = by_day.drop("day").sortWithinPartitions("stretch", "seconds", "parent")
+            in_order.write.parquet(warehouse.path(name), "overwrite", "stretch")
+            warehouse.mark_complete(name)
+        self._sums = warehouse.spark.read.schema(f"{SLOT_SUMS.toDDL()}, stretch long").parquet(warehouse.path(name))
+
+    def with_features(self, messages: DataFrame) -> DataFrame:
         """Add the features that each message would have if it were the only row added to the history."""
-        if batch_id == 0:
-            return with_features_against(messages, self._measures)
-        partitions = partitions_around(self._sums, self._warehouse, messages, -WINDOW_SECONDS, 0)
-        return with_features_against(messages, self._sums.read(partitions))
-
-    @cached_property
-    def _sums(self) -> UpdatableTable:
-        layout, rows = transaction_layout(self._warehouse), sums_by_second(self._measures)
-        return UpdatableTable(self._warehouse, self._name, WINDOW_MEASURES, layout, initial=lambda: rows)
+        return with_features_against(messages, self.sums_for(messages))
+
+    def sums_for(self, messages: DataFrame) -> DataFrame:
+        """The parts of the slots that the messages' windows cut, by a filter that reaches the scan."""
+        cut = collect_at_most(cut_slots(messages).drop("product_id").distinct(), _MAX_CUT_SLOTS, "slots in one batch")
+        wanted = ["stretch IS NULL AND parent IS NULL"] if any(start is None for _, start in cut) else ["false"]
+        for seconds, parent_length in SLOT_PARENTS.items():
+            if starts := sorted(start for length, start in cut if length == parent_length and start is not None):
+                stretches = ", ".join(str(stretch) for stretch in sorted({start // WINDOW_SECONDS for start in starts}))
+                parents = ", ".join(f"{start}L" for start in starts)
+                wanted.append(f"stretch IN ({stretches}) AND seconds = {seconds} AND parent IN ({parents})")
+        return self._sums.where(" OR ".join(wanted)).select(SLOT_SUMS.names)

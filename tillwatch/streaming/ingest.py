@@ -1,37 +1,71 @@
 """Taking in CSV files and feed messages exactly once."""
 
+import logging
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from tillwatch.functions.outcomes import has_id
 from tillwatch.operators.csv_lines import good_rows, parse_lines, rejected_lines
 from tillwatch.operators.feed import arrival
-from tillwatch.schemas import FEED_MESSAGE, REJECTED_LINE, TRANSACTION, schema_of
-from tillwatch.sources.csv_files import stream_lines
+from tillwatch.operators.skew import lookup
+from tillwatch.schemas import FEED_MESSAGE, LOADED_TRANSACTION, REJECTED_LINE
+from tillwatch.sources.csv_files import report_hidden_files, stream_lines
 from tillwatch.sources.partitioned import BatchLog
+from tillwatch.sources.scratch import materialize, scratch_scope
 from tillwatch.sources.warehouse import REJECTED_LINES, TRANSACTIONS, Warehouse
 from tillwatch.streaming.runner import CATCH_UP, Pace, follow
 
+logger = logging.getLogger(__name__)
+
 
-def first_messages(feed: DataFrame) -> DataFrame:
-    """The first message of each transaction id, once, from a stream that comes in arrival order.
+def follow_first_messages(
+    feed: DataFrame,
+    warehouse: Warehouse,
+    job: str,
+    handle: Callable[[DataFrame, int], None],
+    pace: Pace,
+    beside: DataFrame | None = None,
+) -> None:
+    """`follow` the first message of each transaction id, once, together with all rows of the stream `beside`.
 
-    `dropDuplicates` would keep an arbitrary message of the id's first batch. An aggregate picks the
-    right one, and tells a new id by its having been seen at a single batch time. There is no
-    watermark, because a message can be sent again at any time.
+    For each id, Spark's state holds only how many messages it has had and when the first arrived. An id is new if
+    all of those are in the current batch. There is no watermark, because a message can be sent again at any time.
+
+    Files should land in order of arrival. A message that arrived before the one already passed on for its id comes
+    too late to replace it; it is logged, and kept in `<job>_out_of_order`.
     """
-    return (
-        feed.where(has_id())
-        .withColumn("_batch_time", F.current_timestamp())
-        .groupBy("transaction_id")
-        .agg(
-            F.min_by(F.struct(*FEED_MESSAGE.names), arrival()).alias("message"),
-            (F.min("_batch_time") == F.max("_batch_time")).alias("is_new"),
+    feed = feed.where(has_id())
+    messages = feed.select("transaction_id", F.struct(*FEED_MESSAGE.names).alias("_message"))
+    tallies = feed.groupBy("transaction_id").agg(F.count("*").alias("_ever"), F.min(arrival()).alias("_first"))
+    stream = messages.unionByName(tallies, allowMissingColumns=True)
+    if beside is not None:
+        stream = stream.unionByName(beside.select(F.struct("*").alias("_beside")), allowMissingColumns=True)
+
+    def handle_firsts(batch: DataFrame, batch_id: int) -> None:
+        arrived = F.when(F.isnotnull("_message"), F.struct("_message.received_at", "_message.feed_id"))
+        earliest = materialize(
+            batch.where(has_id())
+            .groupBy("transaction_id")
+            .agg(
+                F.min_by("_message", arrived).alias("_message"),
+                (F.count("_message") == F.max("_ever")).alias("_is_new"),
+                F.max("_first.feed_id").alias("_first_id"),
+            )
+            .where("_message.feed_id = _first_id")
+            .select("_message.*", "_is_new")
         )
-        .where("is_new")
-        .select("message.*")
-    )
+        overtaken = earliest.where("NOT _is_new")
+        if count := overtaken.count():
+            logger.warning("%s: %d messages of batch %d came out of order", job, count, batch_id)
+            BatchLog(warehouse, f"{job}_out_of_order", FEED_MESSAGE).append(batch_id, overtaken)
+        rows = earliest.where("_is_new").drop("_is_new")
+        if beside is not None:
+            rows = rows.unionByName(batch.where(F.isnotnull("_beside")).select("_beside.*"), allowMissingColumns=True)
+        handle(rows, batch_id)
+
+    follow(stream, warehouse, job, handle_firsts, pace)
 
 
 def keep_first_messages(feed: DataFrame, warehouse: Warehouse, pace: Pace = CATCH_UP) -> DataFrame:
@@ -43,19 +77,27 @@ def keep_first_messages(feed: DataFrame, warehouse: Warehouse, pace: Pace = CATC
         firsts.append(batch_id, batch.where(has_id()))
         quarantine.append(batch_id, batch.where(~has_id()))
 
-    follow(first_messages(feed).unionByName(feed.where(~has_id())), warehouse, "first_messages", handle, pace)
+    follow_first_messages(feed, warehouse, "first_messages", handle, pace, beside=feed.where(~has_id()))
     return firsts.read()
 
 
 def load_landing_files(folder: str, warehouse: Warehouse, pace: Pace = CATCH_UP) -> DataFrame:
-    """Append the good lines of each CSV file that lands in the folder to the transactions, and set the rest aside."""
-    transactions = BatchLog(warehouse, TRANSACTIONS, schema_of(schema_of(file_name=StringType()), TRANSACTION))
+    """Append the good lines of each CSV file that lands in the folder to the transactions, and set the rest aside.
+
+    The tables may have been started by a batch load; files with a name that it loaded are then passed over.
+    """
+    transactions = BatchLog(warehouse, TRANSACTIONS, LOADED_TRANSACTION)
     quarantine = BatchLog(warehouse, REJECTED_LINES, REJECTED_LINE)
+    report_hidden_files(warehouse.spark, folder)
+    with scratch_scope(warehouse.spark):
+        good, bad = (table.read(BatchLog.INITIAL_BATCH).select("file_name") for table in (transactions, quarantine))
+        preloaded = materialize(good.union(bad).distinct())
 
-    def handle(parsed: DataFrame, batch_id: int) -> None:
-        transactions.append(batch_id, good_rows(parsed))
-        quarantine.append(batch_id, rejected_lines(parsed))
+        def handle(parsed: DataFrame, batch_id: int) -> None:
+            parsed = lookup(parsed, preloaded, ["file_name"], "left_anti")
+            transactions.append(batch_id, good_rows(parsed))
+            quarantine.append(batch_id, rejected_lines(parsed))
 
-    lines = stream_lines(warehouse.spark, folder, pace.files_per_batch)
-    follow(parse_lines(lines), warehouse, "landing_files", handle, pace)
+        lines = stream_lines(warehouse.spark, folder, pace.files_per_batch)
+        follow(parse_lines(lines), warehouse, "landing_files", handle, pace)
     return transactions.read()

@@ -2,15 +2,20 @@
 
 Each batch is scored with the models as they stand and only then learnt from, so the stored scores are
 an honest test of them. Every batch saves a new version of both, which makes a restart or a rollback simple.
+
+A version also records how much evidence stands behind each weight and centroid. A batch moves them in proportion to
+what it adds to that, so the models follow the feed as a whole and not its last batch. Evidence fades with time.
 """
 
-from dataclasses import replace
+from dataclasses import dataclass, replace
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType
+from pyspark.sql.types import ArrayType, DoubleType, IntegerType, LongType
 
 from tillwatch import schemas
+from tillwatch.functions.dates import SECONDS_PER_DAY
 from tillwatch.models.anomaly import AnomalyModel
 from tillwatch.models.fraud import FraudModel
 from tillwatch.models.kmeans import measure_clusters
@@ -18,22 +23,44 @@ from tillwatch.models.logistic import update_fraud_model
 from tillwatch.operators.alerts import with_reviewed_label
 from tillwatch.operators.features import with_features
 from tillwatch.operators.scoring import RiskScorer, with_model_inputs
-from tillwatch.operators.skew import lookup
+from tillwatch.sources.id_lookup import in_id_order, with_ids_of
 from tillwatch.sources.partitioned import BatchLog
-from tillwatch.sources.scratch import materialize
+from tillwatch.sources.scratch import materialize, scratch_scope
+from tillwatch.sources.small_tables import small_table
 from tillwatch.sources.warehouse import Warehouse
 from tillwatch.streaming.history import ScoringHistory
-from tillwatch.streaming.reviews import messages_and_reviews, split_batch
-from tillwatch.streaming.runner import CATCH_UP, Pace, follow
+from tillwatch.streaming.reviews import follow_messages_and_reviews
+from tillwatch.streaming.runner import CATCH_UP, Pace
 
-# Changing a weight by d has to lower the summed log loss of a batch by more than d² times half of this.
-WEIGHT_INERTIA = 25.0
+# What the models have learnt from a batch counts half after this many days of the feed.
+HALF_LIFE_DAYS = 30.0
 
-# A centroid's old position counts as this many rows when it is averaged with its new members.
-CENTROID_INERTIA = 1_000
+# The evidence that never fades, which is all that the deployed models start with: the curvature of the summed log
+# loss along each weight, and the members of each centroid.
+LEAST_CURVATURE = 25.0
+LEAST_MEMBERS = 1_000
 
 _EXAMPLE_COLUMNS = [*schemas.TRANSACTION_COLUMNS, *schemas.WINDOW_FEATURES]
 _SCORED_MESSAGE = schemas.schema_of(schemas.FEED_MESSAGE, schemas.FEATURES, schemas.SCORES, model_version=IntegerType())
+_EVIDENCE = schemas.schema_of(curvature=ArrayType(DoubleType()), members=ArrayType(DoubleType()), as_of=LongType())
+
+
+@dataclass(frozen=True)
+class Evidence:
+    """What the feed has shown for each weight and each centroid, as of a second of arrival time."""
+
+    curvature: np.ndarray | float = 0.0
+    members: np.ndarray | float = 0.0
+    as_of: int | None = None
+
+    def faded(self, now: int | None, half_life_days: float) -> "Evidence":
+        """What is left of it by `now`. Time stands still in a batch that brings no later message."""
+        if self.as_of is None:
+            return replace(self, as_of=now)
+        if now is None or now <= self.as_of:
+            return self
+        share = 0.5 ** ((now - self.as_of) / (half_life_days * SECONDS_PER_DAY))
+        return Evidence(self.curvature * share, self.members * share, now)
 
 
 class LiveModels:
@@ -42,6 +69,7 @@ class LiveModels:
     def __init__(self, warehouse: Warehouse, deployed: RiskScorer):
         self._spark = warehouse.spark
         self._deployed = deployed
+        self._evidence = BatchLog(warehouse, "live_model_evidence", _EVIDENCE)
         self._fraud = BatchLog(warehouse, "live_fraud_models", schemas.FRAUD_MODEL)
         self._anomaly = BatchLog(warehouse, "live_anomaly_models", schemas.ANOMALY_MODEL)
 
@@ -54,9 +82,32 @@ class LiveModels:
         fraud_model = FraudModel.from_table(self._fraud.read(version))
         return RiskScorer(fraud_model, AnomalyModel.from_table(self._anomaly.read(version)), self._deployed.rules)
 
-    def save(self, version: int, fraud_model: FraudModel, anomaly_model: AnomalyModel) -> None:
-        self._fraud.append(version, fraud_model.to_table(self._spark))
-        self._anomaly.append(version, anomaly_model.to_table(self._spark))
+    def evidence(self, version: int) -> Evidence:
+        if version == 0:
+            return Evidence()
+        curvature, members, as_of = self._evidence.read(version).first()
+        return Evidence(np.array(curvature), np.array(members), as_of)
+
+    def save(self, version: int, scorer: RiskScorer, evidence: Evidence) -> None:
+        record = evidence.curvature, evidence.members, evidence.as_of
+        self._evidence.append(version, small_table(self._spark, [record], _EVIDENCE))
+        self._fraud.append(version, scorer.fraud_model.to_table(self._spark))
+        self._anomaly.append(version, scorer.anomaly_model.to_table(self._spark))
+
+
+def learn(
+    scorer: RiskScorer, evidence: Evidence, examples: DataFrame, points: DataFrame
+) -> tuple[RiskScorer, Evidence]:
+    """Update the classifier with the examples, which have a `label`, and the centroids with the points."""
+    inertia = evidence.curvature + np.full(len(scorer.fraud_model.weights), LEAST_CURVATURE)
+    fraud_model, curvature = update_fraud_model(with_model_inputs(examples), scorer.fraud_model, "label", inertia)
+
+    (clustering,) = measure_clusters(with_model_inputs(points), [scorer.anomaly_model])
+    members, before = evidence.members + clustering.members, scorer.anomaly_model.coordinates
+    pull = clustering.members / (members + LEAST_MEMBERS)
+    anomaly_model = replace(scorer.anomaly_model, coordinates=before + pull[:, None] * (clustering.means - before))
+    learnt = Evidence(evidence.curvature + curvature, members, evidence.as_of)
+    return RiskScorer(fraud_model, anomaly_model, scorer.rules), learnt
 
 
 def score_and_learn(
@@ -66,40 +117,39 @@ def score_and_learn(
     models: LiveModels,
     warehouse: Warehouse,
     pace: Pace = CATCH_UP,
+    half_life_days: float = HALF_LIFE_DAYS,
 ) -> DataFrame:
     """Append each transaction's scores to `learning_scores`, and learn from its label and from new verdicts.
 
     The centroids learn from all new transactions. The classifier learns from those with a label, and
-    again from any transaction of the feed or the history when an analyst gives a verdict on it.
+    again from any transaction of the feed or the history when an analyst gives a verdict on it. All that
+    a batch needs of earlier transactions and reviews is looked up by id.
     """
     if not warehouse.exists("history_features"):
-        warehouse.replace("history_features", with_features(history))
+        with scratch_scope(warehouse.spark):
+            warehouse.replace("history_features", in_id_order(materialize(with_features(history))))
     scores = BatchLog(warehouse, "learning_scores", _SCORED_MESSAGE)
     all_reviews = BatchLog(warehouse, "learning_reviews", schemas.REVIEW)
     past = ScoringHistory(warehouse, "learning_scores", history)
 
-    def examples(batch_id: int) -> DataFrame:
+    def examples(new: DataFrame, new_reviews: DataFrame, batch_id: int) -> DataFrame:
         earlier_messages = scores.read().where(F.col("model_version") < batch_id).select(_EXAMPLE_COLUMNS)
-        earlier = warehouse.read("history_features").unionByName(earlier_messages)
-        reviewed_ids = all_reviews.read(batch_id).select("transaction_id").distinct()
-        revisited = lookup(earlier, reviewed_ids, ["transaction_id"], "left_semi").withColumn("_is_new", F.lit(False))
-        new = scores.read(batch_id).select(*_EXAMPLE_COLUMNS, F.lit(True).alias("_is_new"))
-        labeled = with_reviewed_label(new.unionByName(revisited), all_reviews.read())
-        return with_model_inputs(labeled.where(F.col("label").isNotNull() & (F.col("_is_new") | F.col("from_review"))))
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        messages, new_reviews = split_batch(batch)
+        revisited = with_ids_of(warehouse.read("history_features").unionByName(earlier_messages), new_reviews)
+        rows = new.select(*_EXAMPLE_COLUMNS, F.lit(True).alias("_is_new"))
+        rows = materialize(rows.unionByName(revisited.withColumn("_is_new", F.lit(False))))
+        labeled = with_reviewed_label(rows, with_ids_of(all_reviews.read(), rows))
+        return materialize(labeled.where("label IS NOT NULL AND (_is_new OR from_review)"))
+
+    def handle(messages: DataFrame, new_reviews: DataFrame, batch_id: int) -> None:
         scorer = models.load(batch_id)
-        scored = scorer.score(past.with_features(messages, batch_id))
-        scores.append(batch_id, scored.withColumn("model_version", F.lit(batch_id)))
-        all_reviews.append(batch_id, new_reviews)
-        models.save(
-            batch_id + 1,
-            _learn_weights(scorer.fraud_model, materialize(examples(batch_id))),
-            _learn_centroids(scorer.anomaly_model, with_model_inputs(scores.read(batch_id))),
-        )
-
-    follow(messages_and_reviews(feed, reviews), warehouse, "learning_scores", handle, pace)
+        scored = materialize(scorer.score(past.with_features(messages)).withColumn("model_version", F.lit(batch_id)))
+        scores.append(batch_id, in_id_order(scored))
+        all_reviews.append(batch_id, in_id_order(new_reviews))
+        (now,) = messages.agg(F.max(F.unix_seconds("received_at"))).first()
+        evidence = models.evidence(batch_id).faded(now, half_life_days)
+        models.save(batch_id + 1, *learn(scorer, evidence, examples(scored, new_reviews, batch_id), scored))
+
+    follow_messages_and_reviews(feed, reviews, warehouse, "learning_scores", handle, pace)
     return scores.read()
 
 
@@ -117,14 +167,3 @@ def beside_latest(scores: DataFrame, models: LiveModels) -> DataFrame:
         F.col("fraud_prob").alias("latest_fraud_prob"),
         F.col("anomaly_score").alias("latest_anomaly_score"),
     )
-
-
-def _learn_weights(model: FraudModel, examples: DataFrame) -> FraudModel:
-    count = examples.count()
-    return update_fraud_model(examples, model, "label", WEIGHT_INERTIA / count) if count else model
-
-
-def _learn_centroids(model: AnomalyModel, points: DataFrame) -> AnomalyModel:
-    (clustering,) = measure_clusters(points, [model])
-    pull = clustering.members / (clustering.members + CENTROID_INERTIA)
-    return replace(model, coordinates=model.coordinates + pull[:, None] * (clustering.means - model.coordinates))

@@ -1,5 +1,7 @@
 """Matching live alerts with the analysts' reviews, to show which ones nobody looked at in time."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StringType, TimestampType
@@ -11,8 +13,8 @@ from tillwatch.sources.partitioned import BatchLog, Rewrite, UpdatableTable, by_
 from tillwatch.sources.scratch import materialize
 from tillwatch.sources.warehouse import Warehouse
 from tillwatch.streaming.history import ScoringHistory
-from tillwatch.streaming.ingest import first_messages
-from tillwatch.streaming.runner import CATCH_UP, Pace, follow
+from tillwatch.streaming.ingest import follow_first_messages
+from tillwatch.streaming.runner import CATCH_UP, Pace
 
 DEADLINE_HOURS = 72
 
@@ -21,16 +23,21 @@ _ALERT = schema_of(transaction_id=StringType(), received_at=TimestampType(), ris
 _OUTCOME = schema_of(_ALERT, answered_at=TimestampType(), overdue=BooleanType())
 
 
-def messages_and_reviews(feed: DataFrame, reviews: DataFrame) -> DataFrame:
-    """Each id's first message and all reviews as one stream, so that both advance under one checkpoint."""
-    tagged = reviews.withColumn("_is_review", F.lit(True))
-    return first_messages(feed).withColumn("_is_review", F.lit(False)).unionByName(tagged, allowMissingColumns=True)
+def follow_messages_and_reviews(
+    feed: DataFrame,
+    reviews: DataFrame,
+    warehouse: Warehouse,
+    job: str,
+    handle: Callable[[DataFrame, DataFrame, int], None],
+    pace: Pace,
+) -> None:
+    """Pass each batch's first messages, its reviews and its id to `handle`. Both advance under one checkpoint."""
 
+    def split(batch: DataFrame, batch_id: int) -> None:
+        messages = batch.where(F.isnull("_is_review")).select(FEED_MESSAGE.names)
+        handle(messages, batch.where("_is_review").select(REVIEW.names), batch_id)
 
-def split_batch(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The messages and the reviews in a batch of `messages_and_reviews`."""
-    is_review = F.col("_is_review")
-    return batch.where(~is_review).select(FEED_MESSAGE.names), batch.where(is_review).select(REVIEW.names)
+    follow_first_messages(feed, warehouse, job, split, pace, beside=reviews.withColumn("_is_review", F.lit(True)))
 
 
 def track_overdue_alerts(
@@ -51,8 +58,8 @@ def track_overdue_alerts(
     outcomes = UpdatableTable(warehouse, "alert_outcomes", _OUTCOME, layout)
     past = ScoringHistory(warehouse, "alert_outcomes", history)
 
-    def plan(messages: DataFrame, new_reviews: DataFrame, batch_id: int) -> Rewrite:
-        scored = scorer.score(past.with_features(messages, batch_id))
+    def plan(messages: DataFrame, new_reviews: DataFrame) -> Rewrite:
+        scored = scorer.score(past.with_features(messages))
         new_alerts = materialize(scored.where(scorer.rules.is_alert()).select(_ALERT.names))
         answerable = shifted_through("reviewed_at", -deadline_hours * SECONDS_PER_HOUR, 0, SECONDS_PER_DAY)
         times = new_alerts.select("received_at").union(new_reviews.select(F.explode(answerable)))
@@ -68,12 +75,11 @@ def track_overdue_alerts(
             .withColumn("overdue", F.isnull("answered_at"))
         )
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        messages, new_reviews = split_batch(batch)
+    def handle(messages: DataFrame, new_reviews: DataFrame, batch_id: int) -> None:
         review_times.append(batch_id, new_reviews)
-        outcomes.update(batch_id, lambda: plan(messages, new_reviews, batch_id))
+        outcomes.update(batch_id, lambda: plan(messages, new_reviews))
 
-    follow(messages_and_reviews(feed, reviews), warehouse, "alert_outcomes", handle, pace)
+    follow_messages_and_reviews(feed, reviews, warehouse, "alert_outcomes", handle, pace)
     return outcomes.read()
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType
 
-from tillwatch.jobs.upserts import FeatureTable, transaction_layout
+from tillwatch.jobs.upserts import FeatureTable
 from tillwatch.operators import risk_views
 from tillwatch.operators.scoring import RiskScorer
 from tillwatch.schemas import FEATURES, SCORES, TRANSACTION, schema_of
@@ -12,7 +12,7 @@ from tillwatch.sources.partitioned import BatchLog, UpdatableTable, by_hash
 from tillwatch.sources.scratch import materialize
 from tillwatch.sources.warehouse import Warehouse
 from tillwatch.streaming.history import ScoringHistory
-from tillwatch.streaming.ingest import first_messages
+from tillwatch.streaming.ingest import follow_first_messages
 from tillwatch.streaming.runner import CATCH_UP, Pace, follow
 
 _MESSAGE_SCORE = schema_of(schema_of(feed_id=LongType(), transaction_id=StringType()), FEATURES, SCORES)
@@ -43,7 +43,7 @@ def score_messages(
     past = ScoringHistory(warehouse, "message_scores", history)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        scores.append(batch_id, scorer.score(past.with_features(batch, batch_id)))
+        scores.append(batch_id, scorer.score(past.with_features(batch)))
 
     follow(feed, warehouse, "message_scores", handle, pace)
     return scores.read()
@@ -61,10 +61,10 @@ def track_store_risk(
         return risk_views.with_store_means(rows.groupBy(risk_views.STORE_AND_CATEGORY).agg(*sums))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        scored = scorer.score(past.with_features(batch, batch_id))
+        scored = scorer.score(past.with_features(batch))
         view.merge(batch_id, materialize(risk_views.store_totals(scored, scorer.rules)), add_up)
 
-    follow(first_messages(feed), warehouse, "live_store_risk", handle, pace)
+    follow_first_messages(feed, warehouse, "live_store_risk", handle, pace)
     return risk_views.rank_stores(view.read())
 
 
@@ -72,7 +72,8 @@ def track_product_risk(
     feed: DataFrame, history: DataFrame, scorer: RiskScorer, warehouse: Warehouse, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Add each transaction's scores to the totals in `product_totals`. Returns the products with their risk rank."""
-    totals = UpdatableTable(warehouse, "product_totals", _PRODUCT_TOTALS, by_hash("product_id", warehouse.key_buckets))
+    layout = by_hash("product_id", warehouse.sized_for(history).key_buckets)
+    totals = UpdatableTable(warehouse, "product_totals", _PRODUCT_TOTALS, layout)
     past = ScoringHistory(warehouse, "product_totals", history)
 
     def add_up(rows: DataFrame) -> DataFrame:
@@ -80,10 +81,10 @@ def track_product_risk(
         return rows.groupBy("product_id").agg(*sums, F.max("max_anomaly_score").alias("max_anomaly_score"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        scored = scorer.score(past.with_features(batch, batch_id))
+        scored = scorer.score(past.with_features(batch))
         totals.merge(batch_id, materialize(risk_views.product_totals(scored, scorer.rules)), add_up)
 
-    follow(first_messages(feed), warehouse, "product_totals", handle, pace)
+    follow_first_messages(feed, warehouse, "product_totals", handle, pace)
     return risk_views.rank_products(totals.read())
 
 
@@ -111,7 +112,7 @@ def monitor(
         return transactions.read(partitions).where(scorer.rules.is_alert())
 
     schema = schema_of(TRANSACTION, SCORES)
-    alerts = UpdatableTable(warehouse, "live_alerts", schema, transaction_layout(warehouse), initial=alerts_in)
+    alerts = UpdatableTable(warehouse, "live_alerts", schema, transactions.layout, initial=alerts_in)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         partitions = transactions.merge(f"batch-{batch_id}", batch)
