@@ -8,16 +8,32 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.functions.risk import DEFAULT_RULES, RiskRules
-from tillwatch.plans import alerts, anomalies, charts, defects, evaluation, ingest, live, risk, scoring, training
+from tillwatch.plans import (
+    alerts,
+    anomalies,
+    charts,
+    dashboard,
+    defects,
+    evaluation,
+    ingest,
+    live,
+    release,
+    risk,
+    scoring,
+    training,
+)
 from tillwatch.session import build_session
+from tillwatch.sources.tables import DataFolder
 from tillwatch.sources.warehouse import Warehouse
 from tillwatch.streaming.runner import Pace
 
 Plan = Callable[..., DataFrame]
 
+_MODULES = ingest, scoring, training, evaluation, release, anomalies, alerts, risk, defects, charts, dashboard, live
+
 PLANS: dict[str, Plan] = {
     name: function
-    for module in (ingest, scoring, training, evaluation, anomalies, alerts, risk, defects, charts, live)
+    for module in _MODULES
     for name, function in vars(module).items()
     if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
 }
@@ -59,7 +75,11 @@ def _add_options(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         kind = {"action": "store_true"} if default is False else {"type": str if default is None else type(default)}
         command.add_argument(f"--{name.replace('_', '-')}", **kind, default=default, help=f"default: {default}")
 
-    if parameter.default is parameter.empty:
+    if parameter.name == "data_dir":
+        command.add_argument("data_dir", help="a data folder or a warehouse")
+        for role in "transactions", "fraud-model", "anomaly-model":
+            command.add_argument(f"--{role}", metavar="TABLE", help="use this table of the folder, or this full path")
+    elif parameter.default is parameter.empty:
         command.add_argument(parameter.name)
     elif parameter.name == "warehouse":
         command.add_argument("--warehouse", metavar="FOLDER", help="where to keep the tables; default: scratch space")
@@ -77,6 +97,8 @@ def _add_options(command: argparse.ArgumentParser, parameter: inspect.Parameter)
 
 
 def _argument(name: str, options: argparse.Namespace, spark: SparkSession) -> object:
+    if name == "data_dir":
+        return DataFolder(options.data_dir, options.transactions, options.fraud_model, options.anomaly_model)
     if name == "warehouse" and options.warehouse:
         return Warehouse(spark, options.namespace, options.warehouse, options.partition_days, options.key_buckets)
     if name == "rules":
