@@ -36,7 +36,9 @@ def test_plan_matches_its_definition(results, data_dir, name):
         "cluster_profile",
         "evaluate_fraud_model",
         "mark_alerts_reviewed",
+        "monitor_input_drift",
         "monitor_risk_job",
+        "return_loss_report",
         "risk_quadrant_counts",
         "stream_defect_alerts",
         "stream_overdue_alerts",

@@ -8,8 +8,11 @@ from tillwatch.models.anomaly import AnomalyModel
 from tillwatch.models.encoding import MAX_SEARCHED_LEVELS
 from tillwatch.models.fraud import FraudModel
 from tillwatch.operators.anomalies import flag_by_contamination, flag_by_sigmas
+from tillwatch.operators.evaluation import approximate_auc
+from tillwatch.operators.risk_views import score_quantiles
 from tillwatch.operators.scoring import with_risk
 from tillwatch.plans import alerts, anomalies, evaluation, risk
+from tillwatch.sources.scratch import materialize
 
 SCORES = "fraud_prob double, anomaly_score double"
 
@@ -119,3 +122,25 @@ def test_the_sketched_auc_of_each_store_is_within_a_thousandth(spark, data_dir):
         assert (frauds, frauds + non_frauds) == (of_store["fraud_flag"].sum(), len(of_store))
         exact = brute_force.auc(of_store["fraud_flag"], of_store["fraud_prob"])
         assert roc_auc == (None if np.isnan(exact) else pytest.approx(exact, abs=0.001))
+
+
+def test_the_sketches_keep_their_bounds_on_many_more_rows_than_they_hold(spark):
+    scored = materialize(
+        spark.range(300_000, numPartitions=6).selectExpr(
+            "if(id % 5 = 0, NULL, 'North') AS store_location",
+            "id % 3 AS centroid_id",
+            "pow(rand(1), 3) AS fraud_prob",
+            "exp(randn(2)) AS anomaly_score",
+            "int(rand(30) < fraud_prob) AS fraud_flag",
+        )
+    )
+    rows = flag_by_contamination(scored, 0.023, approximate=True).toArrow().to_pandas()
+    assert_is_near_quantile(rows["threshold"][0], rows["normalized_distance"], 0.977)
+    stores = {store: rows[rows["store_location"].isin([store])] for store in ("North", None)}
+    for store, percentile, _, fraud_prob, anomaly_score in tuples(score_quantiles(scored)):
+        assert_is_near_quantile(fraud_prob, stores[store]["fraud_prob"], percentile / 100)
+        assert_is_near_quantile(anomaly_score, stores[store]["anomaly_score"], percentile / 100)
+    for store, _, _, roc_auc in tuples(approximate_auc(scored, "store_location")):
+        is_fraud, ranks = stores[store]["fraud_flag"] == 1, stores[store]["fraud_prob"].rank()
+        exact = (ranks[is_fraud].mean() - (is_fraud.sum() + 1) / 2) / (~is_fraud).sum()
+        assert roc_auc == pytest.approx(exact, abs=0.001)
