@@ -27,7 +27,7 @@ def test_the_band_agrees_with_the_full_matrix(one, other, limit):
     assert (first ^ second).bit_count() <= SIGNATURE_BITS_PER_EDIT * distance
 
 
-@pytest.mark.parametrize(("max_edits", "min_length", "block_lines"), [(2, 30, 512), (3, 8, 4)])
+@pytest.mark.parametrize(("max_edits", "min_length", "block_lines"), [(2, 30, 512), (2, 12, 3), (3, 8, 4)])
 def test_matches_all_pairs(spark, max_edits, min_length, block_lines):
     rng = random.Random(max_edits)
     originals = [prose(rng, rng.randint(1, 12)) for _ in range(25)] + ["", " "]

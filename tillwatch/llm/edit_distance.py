@@ -51,9 +51,9 @@ def within_edits(one: str, other: str, limit: int) -> bool:
     return True
 
 
-def signatures(lines: Sequence[str]) -> list[int]:
+def signatures(lines: Sequence[str]) -> np.ndarray:
     """For each line, 64 parities of its pairs of adjacent characters. Lines that differ much differ in about half."""
     codes = np.frombuffer("\n".join(["", *lines, ""]).encode("utf-32-le"), np.uint32)
     classes = (codes[:-1] * 0x9E3779B1 + codes[1:]) * 0x85EBCA6B >> 26
     starts = np.cumsum([0, *(len(line) + 1 for line in lines)])[:-1]
-    return np.bitwise_xor.reduceat(np.uint64(1) << classes, starts).tolist()
+    return np.bitwise_xor.reduceat(np.uint64(1) << classes, starts)

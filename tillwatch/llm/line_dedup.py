@@ -3,16 +3,22 @@
 Near copies are found by a partition-based edit join (Li et al., 2011). A line cut into one more segment than there
 may be edits keeps at least one segment intact, so each line is indexed by its segments, and probes with the few
 substrings where a segment of a line of about its length could lie. Lines that meet in a bucket are verified.
+
+Lines from one template would all meet in the buckets of its fixed parts. So a crowded bucket's lines are cut anew,
+where they differ. If a bucket is still crowded, a few of its earliest lines settle the true near copies, and the
+rest is compared block by block in separate tasks.
 """
 
+from collections.abc import Iterator, Sequence
 from functools import partial
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillwatch.llm.arrays import text_chunks
 from tillwatch.llm.bloom import build_filter
 from tillwatch.llm.corpus import WORD, identified, let
 from tillwatch.llm.edit_distance import SIGNATURE_BITS_PER_EDIT, signatures, within_edits
@@ -23,6 +29,8 @@ from tillwatch.operators.skew import lookup
 # A bucket with more lines is cut into blocks of about this size, which are compared in separate tasks.
 BLOCK_LINES = 512
 
+_LINES_TO_CUT_BY = 128
+
 
 @stored_step
 def repeated_lines(
@@ -94,17 +102,25 @@ def _remaining(text: Column) -> Column:
     return F.when(F.col("removed").isNull(), text).otherwise(let(F.split(text, "\n"), rejoined))
 
 
-def _bucket(max_edits: int, segment: int, longer_by: int = 0, shift: int = 0) -> Column:
-    """The key of the substring where a segment of a line that is `longer_by` shorter lies, if moved by `shift`."""
+def _key(length: Column, cuts: Sequence[Column], segment: int, shift: int = 0) -> Column:
+    """The key of the substring of `line` where that segment of a line of this length lies, if moved by `shift`."""
+    start, end = cuts[segment], cuts[segment + 1]
+    return F.xxhash64(length, start, F.lit(segment), F.substring("line", start + (shift + 1), end - start))
+
+
+def _even_key(max_edits: int, segment: int, shift: int = 0, longer_by: int = 0) -> Column:
     length = F.length("line") - longer_by
-    start, end = (F.call_function("div", length * part, F.lit(max_edits + 1)) for part in (segment, segment + 1))
-    return F.xxhash64(length, F.lit(segment), F.substring("line", start + (shift + 1), end - start))
+    cuts = [F.call_function("div", length * part, F.lit(max_edits + 1)) for part in range(max_edits + 2)]
+    return _key(length, cuts, segment, shift)
+
 
+def _probes(max_edits: int) -> list[tuple[int, int, int]]:
+    """Each segment, shift and surplus of length to try.
 
-def _probes(max_edits: int) -> list[Column]:
-    """Some intact segment i has at most i edits before it and the rest after it, which leaves it few positions."""
+    Some intact segment i has at most i edits before it and the rest after it, which leaves it few positions.
+    """
     return [
-        _bucket(max_edits, segment, longer_by, shift)
+        (segment, shift, longer_by)
         for longer_by in range(max_edits + 1)
         for segment in range(max_edits + 1)
         for shift in range(-segment, segment + 1)
@@ -114,33 +130,85 @@ def _probes(max_edits: int) -> list[Column]:
 
 def _near_copies(lines: DataFrame, n_lines: int, max_edits: int, block_lines: int) -> DataFrame:
     """The first place of each line that is within `max_edits` of a different, earlier line. Places may repeat."""
-    probes = _probes(max_edits)
-    probing = lines.select("owner", F.array(*probes).alias("keys"))
-    shared = store(shared_keys(probing, _flat_keys, n_lines * len(probes)))
-    is_candidate = build_filter(shared, F.col("owner"), bits_per_key=16)
-    segments = F.array(*(_bucket(max_edits, segment) for segment in range(max_edits + 1)))
-    candidates = store(
-        lines.where(is_candidate.might_contain(F.col("owner")))
-        .groupBy("owner", "line")
-        .agg(F.min("place").alias("place"))
-        .withColumn("segments", segments)
+    keys = [_even_key(max_edits, *probe) for probe in _probes(max_edits)]
+    shared = store(shared_keys(lines.select("owner", F.array(*keys).alias("keys")), _flat_keys, n_lines * len(keys)))
+    is_candidate = build_filter(shared, F.col("owner"), bits_per_key=16).might_contain(F.col("owner"))
+    candidates = store(lines.where(is_candidate).groupBy("owner", "line").agg(F.min("place").alias("place")))
+    texts = candidates.select("place", "line")
+
+    segments = F.array(*(_even_key(max_edits, segment) for segment in range(max_edits + 1)))
+    entries = (
+        candidates.select("owner", "place", segments.alias("segments"))
+        .join(shared, "owner")
+        .withColumn("key", F.explode("keys"))
+        .select("key", "place", F.array_contains("segments", F.col("key")).alias("indexed"))
     )
-    entries = candidates.join(shared, "owner").select("place", "segments", F.explode("keys").alias("key"))
-    entries = store(entries.select("key", "place", F.array_contains("segments", F.col("key")).alias("indexed")))
+    members, is_crowded = _buckets(entries), F.col("lines") > block_lines
+    compare = partial(_compare, texts, max_edits, block_lines)
+    if members.where(is_crowded).isEmpty():
+        return compare(members.where("place > first"), members)
+
+    members = members.where(~is_crowded).union(_buckets(_recut(members.where(is_crowded), texts, max_edits)))
+    crowded = members.where(is_crowded)
+    settled = store(compare(crowded, _scouts(crowded, block_lines)))
+    return settled.union(compare(store(members.where("place > first").join(settled, "place", "anti")), members))
+
+
+def _buckets(entries: DataFrame) -> DataFrame:
+    """The entries under the keys that index one line and that another has too, with their bucket's size and start."""
+    entries = store(entries)
     buckets = entries.groupBy("key").agg(
         F.count("*").alias("lines"), F.min("place").alias("first"), F.bool_or("indexed").alias("has_segment")
     )
-    members = store(lookup(entries, buckets.where("has_segment"), ["key"], "inner"))
+    return store(lookup(entries, buckets.where("has_segment AND lines > 1"), ["key"], "inner"))
+
+
+def _scouts(members: DataFrame, count: int) -> DataFrame:
+    """Up to `count` early lines of each bucket, its first among them."""
+    return members.groupBy("key", F.pmod(F.hash("place"), F.lit(count))).agg(F.min("place").alias("place"))
 
-    # One earlier copy settles a line. Trying a crowded bucket's first line first spares a group of near copies
-    # from being compared with each other.
-    compare = partial(_compare, candidates.select("place", "line"), max_edits, block_lines)
-    crowded = members.where(F.col("lines") > block_lines)
-    settled = store(compare(crowded, crowded.where("place = first")))
-    return settled.union(compare(members.where("place > first").join(settled, "place", "anti"), members))
+
+def _recut(crowded: DataFrame, texts: DataFrame, max_edits: int) -> DataFrame:
+    """New entries for the lines of these buckets, from segments that each hold an equal share of their variety.
+
+    The cuts are chosen on a few of a bucket's lines. Any cuts find every near copy; good ones find little else.
+    """
+    letters = (
+        _scouts(crowded.where("indexed"), _LINES_TO_CUT_BY)
+        .join(texts, "place")
+        .select("key", F.posexplode(F.split("line", "")).alias("position", "letter"))
+        .groupBy("key", "position", "letter")
+        .count()
+    )
+    # The collision entropy of a position, with a trace added so that those without any are shared out evenly.
+    entropy = F.expr("ln(pow(sum(count), 2) / sum(count * count)) + 1e-6")
+    variety = letters.groupBy("key", "position").agg(entropy.alias("own"))
+    bucket = Window.partitionBy("key")
+    reached = (F.sum("own").over(bucket.orderBy("position")) - F.col("own") / 2) / F.sum("own").over(bucket)
+    cuts = [F.col(f"cut_{part}") for part in range(max_edits + 2)]
+    partitions = (
+        variety.withColumn("segment", F.floor(reached * (max_edits + 1)))
+        .groupBy("key")
+        .agg(*(F.count_if(F.col("segment") < part).alias(f"cut_{part}") for part in range(max_edits + 2)))
+    )
+
+    def entry(segment: int, shift: int, longer_by: int) -> Column:
+        key = F.when(F.length("line") == cuts[-1] + longer_by, _key(cuts[-1], cuts, segment, shift))
+        return F.struct(key.alias("key"), F.lit(shift == longer_by == 0).alias("indexed"))
+
+    return (
+        lookup(crowded, partitions, ["key"], "inner")
+        .select("place", *cuts)
+        .distinct()
+        .join(texts, "place")
+        .select("place", F.inline(F.array(*(entry(*probe) for probe in _probes(max_edits)))))
+        .where("key IS NOT NULL")
+        .groupBy(F.xxhash64("key").alias("key"), "place")
+        .agg(F.bool_or("indexed").alias("indexed"))
+    )
 
 
-def _flat_keys(batches: Batches):
+def _flat_keys(batches: Batches) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     for batch in batches:
         keys = batch["keys"]
         yield keys.flatten().to_numpy(), np.repeat(batch["owner"].to_numpy(), keys.value_lengths().to_numpy())
@@ -156,7 +224,7 @@ def _compare(texts: DataFrame, max_edits: int, block_lines: int, asking: DataFra
         return lookup(side, grid, ["key"], "inner").select(
             "key",
             "place",
-            F.lit(own == "asking").alias("asks"),
+            F.lit(own == "offered").alias("offers"),
             F.pmod(F.xxhash64("place"), f"{own}_blocks").alias(own),
             F.explode(F.sequence(F.lit(0), F.col(f"{other}_blocks") - 1)).alias(other),
         )
@@ -167,28 +235,25 @@ def _compare(texts: DataFrame, max_edits: int, block_lines: int, asking: DataFra
         .unionByName(spread(offered, "offered", "asking"))
         .join(texts, "place")
         .groupBy("key", "asking", "offered")
-        .agg(F.sort_array(F.collect_list(F.struct("place", (~F.col("asks")).alias("offers"), "line"))).alias("lines"))
+        .agg(F.sort_array(F.collect_list(F.struct("place", "offers", "line"))).alias("lines"))
     )
     return tiles.select("lines").mapInArrow(partial(_verify, max_edits), "place struct<doc_id long, line_no int>")
 
 
 def _verify(max_edits: int, batches: Batches) -> Batches:
-    """Walk through each tile in corpus order. A line that both asks and offers comes twice, and asks first."""
-    most_bits = SIGNATURE_BITS_PER_EDIT * max_edits
+    """The lines of a tile are in corpus order. One that both asks and offers comes twice, and asks first."""
     for batch in batches:
-        for first in range(0, len(batch), 64):
-            tiles = batch["lines"].slice(first, 64)
-            entries = tiles.flatten()
-            lines, offers = entries.field("line").to_pylist(), entries.field("offers").to_pylist()
-            marks, copies = signatures(lines), []
-            for start, end in pairwise(np.cumsum([0, *tiles.value_lengths().to_pylist()])):
-                earlier = []
-                for index in range(start, end):
-                    line, mark = lines[index], marks[index]
-                    if offers[index]:
-                        earlier.append((mark, line))
-                        continue
-                    alike = (other for other_mark, other in earlier if (mark ^ other_mark).bit_count() <= most_bits)
-                    if any(within_edits(line, other, max_edits) for other in alike):
-                        copies.append(index)
-            yield pa.record_batch({"place": entries.field("place").take(pa.array(copies, pa.int64()))})
+        entries = batch["lines"].flatten()
+        lines, offers = entries.field("line"), entries.field("offers").to_numpy(zero_copy_only=False)
+        chunks = text_chunks([pa.record_batch({"text": lines})])
+        marks, copies = np.concatenate([signatures(chunk["text"].to_pylist()) for chunk in chunks]), []
+        for start, end in pairwise(np.cumsum([0, *batch["lines"].value_lengths().to_pylist()])):
+            asking, offered = (start + np.flatnonzero(offers[start:end] == side) for side in (False, True))
+            differing = np.bitwise_count(marks[asking, None] ^ marks[offered])
+            alike = (differing <= SIGNATURE_BITS_PER_EDIT * max_edits) & (offered < asking[:, None])
+            for row in np.flatnonzero(alike.any(axis=1)):
+                line, others = lines[asking[row]].as_py(), np.flatnonzero(alike[row])
+                likeliest_first = offered[others[np.argsort(differing[row, others])]]
+                if any(within_edits(line, lines[other].as_py(), max_edits) for other in likeliest_first):
+                    copies.append(asking[row])
+        yield pa.record_batch({"place": entries.field("place").take(pa.array(copies, pa.int64()))})
