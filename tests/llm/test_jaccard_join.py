@@ -37,7 +37,10 @@ def test_matches_all_pairs(spark, n, percent, block_rows):
     drifting = prose(rng, 200).split()
     texts += [" ".join(drifting[start : start + 80]) for start in range(0, 120, 4)] + ODD_TEXTS * 2
     rng.shuffle(texts)
-    assert joined(corpus(spark, texts), n, percent / 100, block_rows) == brute_force(texts, n, percent)
+    docs, wanted = corpus(spark, texts), brute_force(texts, n, percent)
+    assert joined(docs, n, percent / 100, block_rows) == wanted
+    uncounted = similar_documents(docs, n, percent / 100, block_rows, count_links=False)
+    assert by_id(uncounted, "n_shingles", "component_id") == {doc_id: row[:2] for doc_id, row in wanted.items()}
 
 
 def test_a_pair_exactly_at_the_threshold_is_linked(spark):

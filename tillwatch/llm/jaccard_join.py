@@ -4,7 +4,8 @@ With A the document by n-gram incidence matrix, A·Aᵀ holds the size of every
 never computed:
 
 1. Documents with equal sets become one row, and n-grams that only one row has are dropped.
-2. Rows that have too few entries left to reach the threshold are dropped.
+2. Rows that have too few entries left to reach the threshold are dropped. Rows that are now equal, such as the
+   fillings of one template, become one.
 3. Two rows can only reach it if they share one of their rarest n-grams, their prefixes (Bayardo et al., 2007).
    Rows are sorted into bands by one such n-gram, and two bands meet only with the rows whose prefixes touch.
 4. What meets is cut into blocks of bounded size. A task multiplies two blocks, discards the pairs below the bound
@@ -36,7 +37,7 @@ from tillwatch.llm.storage import store, stored_step
 from tillwatch.operators.skew import lookup
 
 # A block has about this many rows or entries, whichever is reached first.
-BLOCK_ROWS = 512
+BLOCK_ROWS = 1024
 BLOCK_ENTRIES = 2**19
 
 # Two blocks are multiplied this many columns at a time.
@@ -44,12 +45,16 @@ _PANEL_COLUMNS = 2048
 
 
 @stored_step
-def similar_documents(docs: DataFrame, n: int = 5, threshold: float = 0.8, block_rows: int = BLOCK_ROWS) -> DataFrame:
-    """One row per document: doc_id, n_shingles, component_id and n_links.
+def similar_documents(
+    docs: DataFrame, n: int = 5, threshold: float = 0.8, block_rows: int = BLOCK_ROWS, count_links: bool = True
+) -> DataFrame:
+    """One row per document: doc_id, n_shingles, component_id and, with `count_links`, n_links.
 
     A document's set holds its distinct runs of `n` words, with A-Z lower-cased; a shorter text is one shingle. Two
     documents are linked if intersection / union is at least `threshold`, compared as exact fractions.
     component_id is the smallest doc_id that links lead to, and n_links counts the direct links, copies included.
+    Counting them means measuring all pairs of a group of different near copies; without it, pairs that are known
+    to be connected are skipped.
 
     A text that is null or has no words has an empty set and no links. Shingles and sets are told apart by 64-bit
     hashes. Ids are read as in `identified`, and further columns are ignored.
@@ -59,37 +64,68 @@ def similar_documents(docs: DataFrame, n: int = 5, threshold: float = 0.8, block
     least = Fraction(threshold).limit_denominator(10**6)
     texts = utf8_texts(identified(docs))
     described = store(texts.mapInArrow(partial(_describe_sets, n), "doc_id long, set_hash long, size long"))
+    shared = shared_keys(texts, partial(_incidence, n), described.agg(F.sum("size")).first()[0] or 0)
     sets = store(
         described.where("size > 0")
         .groupBy("set_hash", "size")
-        .agg(F.min("doc_id").alias("row"), F.count("*").alias("copies"))
+        .agg(F.min("doc_id").alias("first"), F.count("*").alias("equals"))
+        .join(shared.toDF("set_hash", "keys"), "set_hash", "left")
+        .withColumn("keys", F.when(F.array_size("keys") >= _least_overlap(F.col("size"), least), F.col("keys")))
+        .withColumn("entries", F.array_size("keys").cast("long"))
+        .withColumn("row_hash", F.when(F.isnotnull("keys"), F.xxhash64("keys")).otherwise(F.col("set_hash")))
     )
-    shared = shared_keys(texts, partial(_incidence, n), described.agg(F.sum("size")).first()[0] or 0)
     matrix = store(
-        lookup(sets, shared.withColumnRenamed("owner", "set_hash"), ["set_hash"], "inner")
-        .where(F.size("keys") >= _least_overlap(F.col("size"), least))
-        .select("row", "size", "copies", "keys")
+        sets.where("keys IS NOT NULL")
+        .groupBy("row_hash", "size", "keys")
+        .agg(F.min("first").alias("row"), F.sum("equals").alias("copies"))
     )
 
-    tiles = _tiles(_prefixes(matrix, least), least, block_rows).join(matrix, "row")
-    operands = tiles.groupBy("tile").agg(F.collect_list(F.struct(*matrix.columns, "left", "right")).alias("rows"))
-    linked = store(operands.select("rows").mapInArrow(partial(_multiply, least), "row long, root long, links long"))
-
-    components = connected_components(linked.select("row", "root")).withColumnRenamed("node", "row")
-    links = linked.groupBy("row").agg(F.sum("links").alias("links"))
-    classes = sets.join(components, "row", "left").join(links, "row", "left")
+    linked = _links(matrix, least, block_rows, count_links)
+    rows = (
+        matrix.drop("keys")
+        .join(connected_components(linked.select("row", "root")).toDF("row", "component"), "row", "left")
+        .join(linked.groupBy("row").agg(F.sum("links").alias("links")), "row", "left")
+    )
+    # Different sets in one row share exactly its entries, and have the same links to other rows.
+    are_linked = F.col("entries") * (least.numerator + least.denominator) >= 2 * least.numerator * F.col("size")
+    component = F.when(are_linked | (F.col("links") > 0), F.coalesce("component", "row"))
+    n_links = F.when(are_linked, F.col("copies")).otherwise(F.col("equals")) - 1 + F.zeroifnull("links")
+    classes = lookup(sets.drop("keys"), rows, ["row_hash", "size"])
     return lookup(described, classes, ["set_hash", "size"]).select(
         "doc_id",
         F.col("size").alias("n_shingles"),
-        F.coalesce("component", "row", "doc_id").alias("component_id"),
-        F.expr("coalesce(copies - 1, 0) + coalesce(links, 0)").alias("n_links"),
+        F.coalesce(component, "first", "doc_id").alias("component_id"),
+        *([F.zeroifnull(n_links).alias("n_links")] if count_links else []),
     )
 
 
 def drop_near_duplicates(docs: DataFrame, n: int = 5, threshold: float = 0.8) -> DataFrame:
     """Of each component of `similar_documents`, the document with the smallest id, with all its columns."""
     docs = identified(docs)
-    return without(docs, store(similar_documents(docs, n, threshold).where("component_id != doc_id").select("doc_id")))
+    grouped = similar_documents(docs, n, threshold, count_links=False)
+    return without(docs, store(grouped.where("component_id != doc_id").select("doc_id")))
+
+
+def _links(matrix: DataFrame, least: Fraction, block_rows: int, count_links: bool) -> DataFrame:
+    """For each tile in which a row has links: the row, the `root` that they lead to there, and their number."""
+
+    def multiplied(tiles: DataFrame) -> DataFrame:
+        operand = F.struct("row", "size", "copies", "keys", "left", "right")
+        blocks = tiles.join(matrix, "row").groupBy("tile").agg(F.collect_list(operand).alias("rows"))
+        return store(blocks.select("rows").mapInArrow(partial(_multiply, least), "row long, root long, links long"))
+
+    prefixes = _prefixes(matrix, least).withColumn("core", F.lit(None).cast("long"))
+    members = _members(prefixes, least, block_rows)
+    crowded = members.where("band = partner AND blocks > 1")
+    if count_links or crowded.isEmpty():
+        return multiplied(_tiles(members, F.col("partner_blocks")))
+
+    # Against its first block alone, most of a crowded band joins up. Large components then needn't meet themselves.
+    first_links = multiplied(_tiles(crowded, F.expr("if(block = 0, blocks, 1)")))
+    joined = connected_components(first_links.select("row", "root")).toDF("row", "core")
+    cores = lookup(joined, joined.groupBy("core").count().where(F.col("count") > block_rows), ["core"], "left_semi")
+    prefixes = store(prefixes.drop("core").join(cores, "row", "left").withColumn("band", F.xxhash64("band", "core")))
+    return first_links.union(multiplied(_tiles(_members(prefixes, least, block_rows), F.col("partner_blocks"))))
 
 
 def _least_overlap(size: Column, least: Fraction) -> Column:
@@ -147,14 +183,15 @@ def _prefixes(matrix: DataFrame, least: Fraction) -> DataFrame:
     return store(ranked.select("row", "size", F.size("ranked").alias("entries"), described))
 
 
-def _tiles(prefixes: DataFrame, least: Fraction, block_rows: int) -> DataFrame:
-    """The pairs of blocks to multiply: tile, row, and whether the row is left, right or both. No rows meet twice."""
-    probes = prefixes.select("row", "size", "entries", "band", F.explode("prefix").alias("key"))
-    bands = probes.groupBy("key", F.col("band").alias("partner")).agg(
+def _members(prefixes: DataFrame, least: Fraction, block_rows: int) -> DataFrame:
+    """Each row once for every `partner` band that it could have a link to, with its block on that side of the pair."""
+    probes = prefixes.select("row", "size", "entries", "band", "core", F.explode("prefix").alias("key"))
+    bands = probes.groupBy("key", F.col("band").alias("partner"), F.col("core").alias("partner_core")).agg(
         F.min("size").alias("smallest"), F.max("size").alias("largest")
     )
     members = store(
         probes.join(bands, "key")
+        .where("core IS NULL OR core IS DISTINCT FROM partner_core")
         .where(F.col("largest") >= _least_overlap(F.col("size"), least))
         .where(F.col("size") >= _least_overlap(F.col("smallest"), least))
         .select("row", "entries", "band", "partner")
@@ -163,11 +200,15 @@ def _tiles(prefixes: DataFrame, least: Fraction, block_rows: int) -> DataFrame:
     n_blocks = F.ceil(F.greatest(F.count("*") / block_rows, F.sum("entries") / BLOCK_ENTRIES))
     sides = store(members.groupBy("band", "partner").agg(n_blocks.alias("blocks")))
     facing = sides.join(sides.toDF("partner", "band", "partner_blocks"), ["band", "partner"])
-    own = F.array("band", F.pmod(F.xxhash64("row"), "blocks"))
-    other = F.array("partner", "partner_block")
+    placed = lookup(members, facing, ["band", "partner"], "inner")
+    return placed.withColumn("block", F.pmod(F.xxhash64("row"), "blocks"))
+
+
+def _tiles(members: DataFrame, partner_blocks: Column) -> DataFrame:
+    """The pairs of blocks to multiply: tile, row, and whether the row is left, right or both. No rows meet twice."""
+    own, other = F.array("band", "block"), F.array("partner", "partner_block")
     return (
-        lookup(members, facing, ["band", "partner"], "inner")
-        .withColumn("partner_block", F.explode(F.sequence(F.lit(0), F.col("partner_blocks") - 1)))
+        members.withColumn("partner_block", F.explode(F.sequence(F.lit(0), partner_blocks - 1)))
         .withColumn("tile", F.concat(F.least(own, other), F.greatest(own, other)))
         .select("tile", "row", (own <= other).alias("left"), (own >= other).alias("right"))
     )
