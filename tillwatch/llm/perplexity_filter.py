@@ -25,7 +25,7 @@ def classify_by_perplexity(
     max_training_bytes: int = 2**24,
     min_calibration_docs: int = 20,
 ) -> DataFrame:
-    """One row per document: doc_id, lang, trained_on, n_tokens, perplexity, limit, kept and bucket.
+    """One row per document: doc_id, perplexity, kept, bucket, lang, limit, n_tokens and trained_on.
 
     The model is fitted on whole documents whose doc_id is in `trusted`, up to `max_training_bytes` of them. A
     document is kept if its perplexity is at most its language's limit: the `keep_quantile` of all that language's
@@ -62,11 +62,11 @@ def classify_by_perplexity(
     )
     return lookup(scored, store(limits), ["lang"]).select(
         "doc_id",
-        "lang",
-        "trained_on",
-        "n_tokens",
         "perplexity",
-        F.pow(10.0, F.col("highest") / _GRID).alias("limit"),
         F.expr("step <= highest").alias("kept"),
         F.expr("CASE WHEN step <= head THEN 'head' WHEN step <= middle THEN 'middle' ELSE 'tail' END").alias("bucket"),
+        "lang",
+        F.pow(10.0, F.col("highest") / _GRID).alias("limit"),
+        "n_tokens",
+        "trained_on",
     )
