@@ -44,8 +44,7 @@ def first_line(spark: SparkSession, path: str) -> str | None:
 
 def report_hidden_files(spark: SparkSession, path: str) -> list[str]:
     """Log and return the names of the CSV files in a folder that Spark passes over, as they start with `_` or `.`."""
-    file_system, pattern = files.locate(spark, f"{path}/[._]*.[cC][sS][vV]")
-    names = sorted(status.getPath().getName() for status in file_system.globStatus(pattern) or ())
+    names = sorted(status.getPath().getName() for status in files.matching(spark, f"{path}/[._]*.[cC][sS][vV]"))
     for name in names:
         logger.warning("%s/%s is hidden by its name and will not be loaded", path, name)
     return names

@@ -1,5 +1,7 @@
 """Small marker files on whichever file system Spark is configured to reach."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import SparkSession
 
 
@@ -19,6 +21,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(hadoop_path)
 
 
+def matching(spark: SparkSession, pattern: str) -> Sequence:
+    """Hadoop's statuses of the files and folders that fit a glob pattern."""
+    file_system, hadoop_pattern = locate(spark, pattern)
+    return file_system.globStatus(hadoop_pattern) or ()
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a file that appears with all of its text or not at all."""
     file_system, finished = locate(spark, path)

@@ -184,6 +184,12 @@ class UpdatableTable(_PartitionedTable):
     def _fill(self) -> None:
         if self._initial:
             self._write(self._initial().withColumns(self._layout), self._path)
+            # Without a single file, a table that starts empty would have neither a schema nor a version.
+            if not files.matching(self._spark, f"{self._path}/*=*"):
+                self._empty("/".join(f"{name}=0" for name in self._layout))
+
+    def _empty(self, partition: str) -> None:
+        small_table(self._spark, [], self._schema).write.parquet(f"{self._path}/{partition}", "overwrite")
 
     def _write(self, rows: DataFrame, path: str) -> None:
         # Rebalancing gives each partition a few large files, and splits a big partition over several tasks.
@@ -203,7 +209,7 @@ class UpdatableTable(_PartitionedTable):
             rows.write.option("partitionOverwriteMode", "dynamic").parquet(self._path, "overwrite", list(self._layout))
         for emptied in set(partitions).difference(filled):
             if files.exists(self._spark, f"{self._path}/{emptied}"):
-                small_table(self._spark, [], self._schema).write.parquet(f"{self._path}/{emptied}", "overwrite")
+                self._empty(emptied)
         self._register(filled)
         # An update counts as a new version of the table even if it moved no row.
         files.touch(self._spark, f"{self._path}/_SUCCESS")
