@@ -58,11 +58,6 @@ def fold(folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
 
 
-def only(docs: DataFrame, chosen: DataFrame) -> DataFrame:
-    """The rows of `docs`, unchanged, whose `doc_id` is in `chosen`."""
-    return docs.alias("docs").join(chosen.select("doc_id").alias("ids"), F.expr("docs.doc_id = ids.doc_id"), "semi")
-
-
 def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     """The rows of `docs`, unchanged, whose `doc_id` is not in `dropped`."""
     return docs.alias("docs").join(dropped.select("doc_id").alias("ids"), F.expr("docs.doc_id = ids.doc_id"), "anti")
