@@ -19,6 +19,9 @@ KeySource = Callable[[Batches], Iterator[tuple[np.ndarray, np.ndarray]]]
 # About how many keys a worker holds at a time, before a shuffle and after it.
 KEYS_AT_ONCE = 2**20
 
+# Beyond this many shards, a task takes several, one after the other.
+MAX_TASKS = 100_000
+
 _PAGE_SIZE = 2**16
 
 
@@ -61,8 +64,8 @@ def unpack(shard: pa.Table, column: str, dtype: type = np.int64) -> np.ndarray:
 
 
 def reduce_shards(packed: DataFrame, shards: int, reduce: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
-    """Apply `reduce` to the packed rows of each shard, in a task of its own."""
-    return packed.repartitionById(shards, "shard").groupBy("shard").applyInArrow(reduce, schema)
+    """Apply `reduce` to the packed rows of each shard. The shards are dealt to the tasks in turn."""
+    return packed.repartitionById(min(shards, MAX_TASKS), "shard").groupBy("shard").applyInArrow(reduce, schema)
 
 
 def lists_by_owner(
@@ -91,7 +94,8 @@ def shared_keys(rows: DataFrame, keys_and_owners: KeySource, expected: float) ->
     """The columns owner and keys: the keys of each owner that some other owner has too. `expected` counts all keys.
 
     No key is hot. A task sends each key to its shard once; any further owner that it sees is already known to
-    share the key, and is spread over the other shards.
+    share the key, and is spread over the other shards. Where a record goes thus depends on the rows before it. They
+    are sorted by their first column, which must identify them, so that a task that runs again sends the same.
     """
     shards = shard_count(rows, expected)
 
@@ -108,7 +112,7 @@ def shared_keys(rows: DataFrame, keys_and_owners: KeySource, expected: float) ->
         found = np.concatenate([first[shared[first]], further])
         return owners[found], keys[found]
 
-    packed = rows.mapInArrow(scatter, packed_schema("keys", "owners", "shared"))
+    packed = rows.sortWithinPartitions(rows.columns[0]).mapInArrow(scatter, packed_schema("keys", "owners", "shared"))
     return lists_by_owner(packed, shards, reduce_shard).withColumnRenamed("values", "keys")
 
 

@@ -91,7 +91,9 @@ def _repeats(texts: DataFrame, window: int, crowded: int) -> DataFrame:
 
     def spans_of(wave: int) -> DataFrame:
         own = anchors.withColumn("keys", F.filter("keys", lambda key: F.pmod(F.shiftright(key, 32), WAVES) == wave))
-        packed = texts.join(own, "doc_id").mapInArrow(scatter, packed_schema(*Pieces._fields))
+        # In a fixed order, a task that runs again combines the same pieces.
+        in_order = texts.join(own, "doc_id").sortWithinPartitions("doc_id")
+        packed = in_order.mapInArrow(scatter, packed_schema(*Pieces._fields))
         return store(lists_by_owner(packed, shards, partial(_repeats_in_shard, window)).toDF("doc_id", "spans"))
 
     waves = reduce(DataFrame.union, map(spans_of, range(WAVES)))
