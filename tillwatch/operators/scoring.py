@@ -85,7 +85,9 @@ def combine_by_id(
     paired = matched.withColumn("fraud_prob", F.explode_outer("_probs"))
     # Adaptive execution sizes tasks by their input, which is tiny for an id that makes millions of rows.
     tasks = int(features.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spread = paired.where(~is_prolific).union(paired.where(is_prolific).repartition(tasks))
+    # Dealing rows out in turn survives a lost executor only if they come out the same when computed again.
+    prolific = paired.where(is_prolific).withColumn("_scores", F.sort_array("_scores")).drop("_probs")
+    spread = paired.where(~is_prolific).drop("_probs").union(prolific.repartition(tasks))
     combined = spread.withColumn("anomaly_score", F.explode_outer("_scores"))
     combined = combined.unionByName(features.where(~has_id()), allowMissingColumns=True)
     return with_risk(combined, rules).select(*HYBRID_TABLE_COLUMNS)
