@@ -29,14 +29,23 @@ def test_any_two_substitutions_are_tolerated_and_no_three(spark):
     assert flags == {doc_id: len(edit) == 2 for doc_id, edit in enumerate(edits)}
 
 
-def test_matches_all_alignments(spark):
+@pytest.mark.parametrize("crowded", [128, 0])
+def test_matches_all_alignments(spark, crowded):
     rng = random.Random(0)
     items = [prose(rng, rng.randint(14, 30)) for _ in range(6)]
     leaks = [reworded(rng, rng.choice(items), rng.randrange(10)) for _ in range(80)]
     texts = [f"{prose(rng, rng.randrange(9))} {leak} {prose(rng, rng.randrange(9))}" for leak in leaks]
     wanted = [(i, j) for i, text in enumerate(texts) for j, item in enumerate(items) if overlaps(text, item)]
     assert 20 < len(wanted) < 70
-    assert tuples(find_overlaps(corpus(spark, texts), benchmark(spark, items)), "doc_id", "item_id") == wanted
+    found = find_overlaps(corpus(spark, texts), benchmark(spark, items), crowded=crowded)
+    assert tuples(found, "doc_id", "item_id") == wanted
+
+
+def test_a_template_of_many_items_is_no_overlap_by_itself(spark):
+    template = "which of the following statements is true about"
+    items = [f"{template} a{number} b{number} c{number} d{number} e{number}" for number in range(500)]
+    texts = [f"{template} a7 b7 other d7", f"{template} a7 b7 c8 d8 e9", *(f"{template} x{n} y z" for n in range(500))]
+    assert tuples(find_overlaps(corpus(spark, texts), benchmark(spark, items)), "doc_id", "item_id") == [(0, 7)]
 
 
 def test_case_punctuation_short_items_and_untidy_rows(spark):

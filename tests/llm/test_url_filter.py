@@ -1,3 +1,5 @@
+"""All addresses in these tests are made up."""
+
 import random
 
 import numpy as np

@@ -2,6 +2,9 @@
 
 Both sides are hashed through spaced seeds (Ma et al., 2002): masks that skip some token positions. Equal hashes
 are joined, and each hit is verified on the tokens around it. Only the hits are shuffled, never the corpus.
+
+A seed from a template that many items share would pair every hit with all of them. It is lengthened instead, by every
+way of hashing all but the tolerated substitutions of a window around it, so that whatever still meets is an overlap.
 """
 
 from dataclasses import dataclass
@@ -10,9 +13,14 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillwatch.functions.literals import constant_array
 from tillwatch.llm.bloom import build_filter
 from tillwatch.llm.corpus import whole_text, without
 from tillwatch.llm.storage import store, stored_step
+from tillwatch.operators.skew import lookup
+
+# A seed with more different surroundings than this is lengthened, which costs about as many probes.
+CROWDED_SEED = 128
 
 # Letters and digits only, so that a passage is found whatever its punctuation and layout.
 _TOKEN = r"[\p{L}\p{M}\p{N}]+"
@@ -51,6 +59,17 @@ class SeedDesign:
         """How many tokens ahead of a seed a window that holds it can begin."""
         return self.window - min(map(len, self.masks))
 
+    def completions(self, mask: str) -> list[list[int]]:
+        """Each least set of places around a seed, counted from `reach` before it, whose equality is an overlap."""
+        seed = {self.reach + offset for offset in _ones(mask)}
+        windows = (set(range(start, start + self.window)) for start in range(self.reach + 1))
+        return [
+            sorted(window.difference(replaced))
+            for window in windows
+            if seed <= window
+            for replaced in combinations(sorted(window - seed), self.substitutions)
+        ]
+
 
 def _ones(mask: str) -> list[int]:
     return [offset for offset, mark in enumerate(mask) if mark == "1"]
@@ -60,12 +79,14 @@ DEFAULT_DESIGN = SeedDesign()
 
 
 @stored_step
-def find_overlaps(docs: DataFrame, benchmark: DataFrame, design: SeedDesign = DEFAULT_DESIGN) -> DataFrame:
+def find_overlaps(
+    docs: DataFrame, benchmark: DataFrame, design: SeedDesign = DEFAULT_DESIGN, crowded: int = CROWDED_SEED
+) -> DataFrame:
     """One row per document and benchmark item that overlap: doc_id, item_id, first_token, last_token, equal_tokens.
 
     Tokens are runs of letters and digits, compared without regard to case. first_token and last_token, counted
     from 0, enclose the verified seeds in the document; equal_tokens is the most equal tokens in one window.
-    Where items share a passage, the smallest item_id stands for all of them, so a template doesn't multiply hits.
+    Where items share a passage, the smallest item_id can stand for all of them.
 
     Null and empty texts overlap with nothing. Rows that share a doc_id are one document, and rows without one are
     left out; an item without an id still counts. Further columns are ignored.
@@ -75,9 +96,10 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, design: SeedDesign = DE
     hits = (
         _seeds(docs.where(F.col("doc_id").isNotNull()), "doc_id", design)
         .where(is_seed.might_contain(F.col("seed")))
-        .select("doc_id", "start", "seed", _surroundings(design).alias("in_document"))
-        .join(index, "seed")
+        .select("doc_id", "start", "mask", "seed", _surroundings(design).alias("in_document"))
     )
+    hits, index = _lengthen_crowded(hits, index, design, crowded)
+    hits = hits.join(index, ["mask", "seed"])
     equal = F.zip_with("in_document", "in_item", lambda left, right: F.when(left == right, 1).otherwise(0))
 
     def most_in_a_window(flags: Column) -> Column:
@@ -120,6 +142,7 @@ def _index(benchmark: DataFrame, design: SeedDesign) -> DataFrame:
         _seeds(benchmark, "item_id", design)
         .where(item_tokens >= F.greatest(F.col("start") + span, F.lit(design.min_item_tokens)))
         .groupBy(
+            "mask",
             "seed",
             span.alias("span"),
             _surroundings(design).alias("in_item"),
@@ -129,6 +152,36 @@ def _index(benchmark: DataFrame, design: SeedDesign) -> DataFrame:
     )
 
 
+def _lengthen_crowded(
+    hits: DataFrame, index: DataFrame, design: SeedDesign, crowded: int
+) -> tuple[DataFrame, DataFrame]:
+    """Both sides with longer seeds for the crowded ones. Items too short for a whole window keep theirs."""
+    fills_window = F.col("needed") == design.window - design.substitutions
+    templates = store(index.where(fills_window).groupBy("seed", "needed").count().where(F.col("count") > crowded))
+    if templates.isEmpty():
+        return hits, index
+    completions = constant_array(map(design.completions, design.masks), "array<array<int>>")[F.col("mask")]
+
+    def longer_seeds(tokens: str) -> Column:
+        def hashed(places: Column) -> Column:
+            return F.xxhash64(places, F.transform(places, lambda place: F.zeroifnull(F.get(tokens, place))))
+
+        return F.transform(completions, hashed)
+
+    lengthened = (
+        lookup(index, templates, ["seed", "needed"], "left_semi")
+        .withColumn("seed", F.explode(longer_seeds("in_item")))
+        .groupBy("mask", "seed", "span", "needed")
+        .agg(F.min(F.struct("item_id", "in_item")).alias("first"))
+        .select("mask", "seed", "span", "needed", "first.*")
+    )
+    index = store(lookup(index, templates, ["seed", "needed"], "left_anti").unionByName(lengthened))
+    is_template = build_filter(templates, F.col("seed"), bits_per_key=64).might_contain(F.col("seed"))
+    seeds = F.when(is_template, F.array_append(longer_seeds("in_document"), F.col("seed"))).otherwise(F.array("seed"))
+    is_indexed = build_filter(index, F.col("seed"), bits_per_key=64).might_contain(F.col("seed"))
+    return hits.withColumn("seed", F.explode(seeds)).where(is_indexed), index
+
+
 def _seeds(texts: DataFrame, id_column: str, design: SeedDesign) -> DataFrame:
     """A row for each mask at each token. `tokens` begins with nulls, so that the first seeds have surroundings too."""
     # Unlike lower case, upper case also makes `ß` equal to `SS`.
