@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tillwatch.llm.arrays import enumerate_runs, ngram_hashes, text_chunks, word_hashes
 from tillwatch.llm.corpus import identified, utf8_texts
 from tillwatch.llm.packed import Batches
-from tillwatch.llm.storage import store, stored_step
+from tillwatch.llm.storage import in_waves, store, stored_step
 from tillwatch.llm.weight_join import HEAD_SIZE, sum_weights
 from tillwatch.operators.skew import lookup
 from tillwatch.sources.scratch import new_folder, scratch_scope
@@ -28,6 +28,8 @@ _BEGIN, _END = 0x243F6A8885A308D3, 0x13198A2E03707344
 # The discounts of counts 1, 2 and 3 or more, where there is too little text to estimate them.
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
+_WAVES = 2
+
 
 @dataclass(frozen=True)
 class NgramModel:
@@ -42,39 +44,17 @@ def train_kneser_ney(docs: DataFrame, order: int = 3) -> NgramModel:
     """Count every row's words, with A-Z lower-cased, and its end. Without rows, every text has the probability 1."""
     if not 2 <= order <= 8:
         raise ValueError("order must be from 2 to 8")
+    spark, path = docs.sparkSession, new_folder(docs.sparkSession, "ngrams")
     # Words are named by their distance from the end of the n-gram.
     names = [f"word_{distance}" for distance in range(order)]
-    path = new_folder(docs.sparkSession, "ngrams")
-    with scratch_scope(docs.sparkSession):
+    with scratch_scope(spark):
         longest = utf8_texts(docs).mapInArrow(partial(_longest_ngrams, names), ", ".join(f"{n} long" for n in names))
-        counts = {order: store(longest.groupBy(*names).count()).withColumn("adjusted", F.col("count"))}
-        for n in range(order - 1, 0, -1):
-            # Below the top, an n-gram counts once for each different word that precedes it.
-            shorter = counts[n + 1].groupBy(*names[:n])
-            counts[n] = store(shorter.agg(F.sum("count").alias("count"), F.count("*").alias("adjusted")))
-
-        unigrams = _discounted(counts[1])
-        vocabulary, total, freed = unigrams.agg(F.count("*"), F.sum("adjusted"), F.sum("discount")).first()
-        unknown = freed / total / (vocabulary + 1) if vocabulary else 1.0
-        level = _interpolated(unigrams, F.lit(total).cast("long"), F.lit(unknown))
-        terms = [_terms(level, names[:1], F.col("gain"))]
-        for n in range(2, order + 1):
-            ngrams, context = _discounted(counts[n]), names[1:n]
-            contexts = store(
-                ngrams.groupBy(*context).agg(
-                    F.sum("adjusted").alias("total"),
-                    (F.sum("discount") / F.sum("adjusted")).alias("backoff"),
-                    F.sum("count").alias("count"),
-                )
-            )
-            shorter = level.select(*names[: n - 1], F.col("probability").alias("shorter"))
-            joined = lookup(lookup(ngrams, contexts.drop("count"), context), shorter, names[: n - 1])
-            level = _interpolated(joined, F.col("total"), F.expr("backoff * shorter"))
-            level = store(level.select(*names[:n], "count", "probability", "gain"))
-            terms += [_terms(level, names[:n], F.col("gain")), _terms(contexts, context, F.log10("backoff"))]
-        by_key = reduce(DataFrame.union, terms).groupBy("key")
-        table = store(by_key.agg(F.max("count").alias("count"), F.sum("weight").alias("weight")), path)
-    return NgramModel(order, table, math.log10(unknown))
+        terms_path = new_folder(spark, "terms")
+        with scratch_scope(spark):
+            terms, unknown = _estimate(longest)
+            terms = store(terms, terms_path)
+        table = terms.groupBy("key").agg(F.max("count").alias("count"), F.sum("weight").alias("weight"))
+        return NgramModel(order, store(table, path), math.log10(unknown))
 
 
 @stored_step
@@ -98,6 +78,44 @@ def discounts(counts_of_counts: list[int]) -> tuple[float, ...]:
     return estimates if min(estimates) > 0 else FALLBACK_DISCOUNTS
 
 
+def _estimate(longest: DataFrame) -> tuple[DataFrame, float]:
+    """From every occurrence of the longest n-grams: all terms, and the probability of an unknown word."""
+    names, order = longest.columns, len(longest.columns)
+    counts = {order: store(longest.groupBy(*names).count()).withColumn("adjusted", F.col("count"))}
+    for n in range(order - 1, 0, -1):
+        # Below the top, an n-gram counts once for each different word that precedes it.
+        shorter = counts[n + 1].groupBy(*names[:n])
+        counts[n] = store(shorter.agg(F.sum("count").alias("count"), F.count("*").alias("adjusted")))
+
+    unigrams = _discounted(counts[1])
+    vocabulary, total, freed = unigrams.agg(F.count("*"), F.sum("adjusted"), F.sum("discount")).first()
+    unknown = freed / total / (vocabulary + 1) if vocabulary else 1.0
+    level = _interpolated(unigrams, F.lit(total).cast("long"), F.lit(unknown))
+    terms = [_terms(level, names[:1], F.col("gain"))]
+    for n in range(2, order + 1):
+        ngrams = _discounted(counts[n])
+        contexts = store(
+            ngrams.groupBy(*names[1:n]).agg(
+                F.sum("adjusted").alias("total"),
+                (F.sum("discount") / F.sum("adjusted")).alias("backoff"),
+                F.sum("count").alias("count"),
+            )
+        )
+        level = in_waves(_WAVES, partial(_next_level, names[:n], ngrams, contexts, level))
+        terms += [_terms(level, names[:n], F.col("gain")), _terms(contexts, names[1:n], F.log10("backoff"))]
+    return reduce(DataFrame.union, terms), unknown
+
+
+def _next_level(names: list[str], ngrams: DataFrame, contexts: DataFrame, level: DataFrame, wave: int) -> DataFrame:
+    """Interpolate one wave of the n-grams with the level of those that are a word shorter."""
+    in_wave = F.pmod(names[1], _WAVES) == wave
+    shorter = level.select(*names[:-1], F.col("probability").alias("shorter"))
+    with_context = lookup(ngrams.where(in_wave), contexts.where(in_wave).drop("count"), names[1:])
+    joined = lookup(with_context, shorter.where(in_wave) if len(names) > 2 else shorter, names[:-1])
+    interpolated = _interpolated(joined, F.col("total"), F.expr("backoff * shorter"))
+    return interpolated.select(*names, "count", "probability", "gain")
+
+
 def _discounted(ngrams: DataFrame) -> DataFrame:
     adjusted = F.col("adjusted")
     once, twice, more = discounts(list(ngrams.agg(*(F.count_if(adjusted == c) for c in (1, 2, 3, 4))).first()))

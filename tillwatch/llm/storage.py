@@ -4,7 +4,7 @@ They lie in the shared scratch space, so a lost executor costs only the tasks of
 """
 
 from collections.abc import Callable
-from functools import wraps
+from functools import reduce, wraps
 
 from pyspark.sql import DataFrame
 
@@ -23,7 +23,7 @@ def store(rows: DataFrame, path: str | None = None) -> DataFrame:
     before = spark.conf.get(_RELEASE_SHUFFLES)
     spark.conf.set(_RELEASE_SHUFFLES, "true")
     try:
-        rows.write.parquet(path)
+        rows.write.parquet(path, compression="zstd")
     finally:
         # Finding it on may mean that another thread is in here too; that one turns it off.
         if before != "true":
@@ -41,3 +41,8 @@ def stored_step(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
             return store(step(rows, *args, **kwargs), path)
 
     return run
+
+
+def in_waves(waves: int, share_of: Callable[[int], DataFrame]) -> DataFrame:
+    """Store one share of a result after the other, so that only one share's shuffles are on disk at a time."""
+    return reduce(DataFrame.union, (store(share_of(wave)) for wave in range(waves)))

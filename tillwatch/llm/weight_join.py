@@ -15,11 +15,13 @@ from pyspark.sql import functions as F
 from tillwatch.llm.arrays import lists, run_starts, text_chunks
 from tillwatch.llm.bloom import build_filter
 from tillwatch.llm.packed import Batches
-from tillwatch.llm.storage import store
+from tillwatch.llm.storage import in_waves, store
 
 # The most n-grams that travel with the tasks: 8 MB of keys and weights.
 HEAD_SIZE = 2**19
 
+_WAVES = 3
+
 # From texts to their keys, the ascending number of each key's text, and each text's number of tokens.
 KeysOfTexts = Callable[[list[bytes]], tuple[np.ndarray, np.ndarray, np.ndarray]]
 
@@ -56,8 +58,13 @@ def sum_weights(texts: DataFrame, keys_of: KeysOfTexts, table: DataFrame, head_s
 
     schema = "doc_id long, n_tokens long, n_found long, weight double, rest array<long>"
     partial = store(texts.mapInArrow(look_up_head, schema))
-    joined = partial.select("doc_id", F.explode("rest").alias("key")).join(table.where(~is_frequent), "key")
-    terms = partial.drop("rest").union(joined.select("doc_id", F.lit(0), F.lit(1), "weight"))
+
+    def joined(wave: int) -> DataFrame:
+        rare = table.where(~is_frequent & (F.pmod("key", _WAVES) == wave))
+        found = partial.select("doc_id", F.explode("rest").alias("key")).join(rare, "key")
+        return found.groupBy("doc_id").agg(F.lit(0), F.count("*"), F.sum("weight")).toDF(*partial.columns[:-1])
+
+    terms = partial.drop("rest").union(in_waves(_WAVES, joined))
     return terms.groupBy("doc_id").agg(*(F.sum(name).alias(name) for name in ("n_tokens", "n_found", "weight")))
 
 
