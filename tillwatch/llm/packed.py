@@ -136,9 +136,14 @@ def count_keys(rows: DataFrame, keys_of: Callable[[Batches], Iterator[np.ndarray
     shards = shard_count(rows, expected)
 
     def scatter(batches: Batches) -> Batches:
-        for parts in gathered(np.unique(keys, return_counts=True) for keys in keys_of(batches)):
-            keys, counts = _sum_by_key(*parts)
-            yield pack(keys, shards, {"keys": keys, "counts": counts})
+        keys = counts = np.zeros(0, np.int64)
+        chunks = (np.unique(chunk, return_counts=True) for chunk in keys_of(batches))
+        for more_keys, more_counts in gathered(chunks, KEYS_AT_ONCE // 2):
+            if len(keys) > KEYS_AT_ONCE:
+                yield pack(keys, shards, {"keys": keys, "counts": counts})
+                keys, counts = keys[:0], counts[:0]
+            keys, counts = _sum_by_key(np.append(keys, more_keys), np.append(counts, more_counts))
+        yield pack(keys, shards, {"keys": keys, "counts": counts})
 
     def reduce_shard(shard: pa.Table) -> pa.Table:
         return pa.table(list(_sum_by_key(unpack(shard, "keys"), unpack(shard, "counts"))), ["key", "count"])

@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.llm.bloom import build_filter
 from tillwatch.llm.storage import store
 from tillwatch.operators.ranking import with_running_total
 
+# Up to this many chosen ids travel to the texts, which then need no shuffle.
+_MAX_BROADCAST_IDS = 1_000_000
+
 
 def training_sample(texts: DataFrame, labelled: DataFrame, max_bytes: int, seed: int = 0) -> DataFrame:
     """The rows of `labelled`, one per doc_id, with their whole `text`: in a seeded order, as many as fit the bound."""
@@ -14,6 +16,4 @@ def training_sample(texts: DataFrame, labelled: DataFrame, max_bytes: int, seed:
     order = [F.xxhash64(F.lit(seed), "doc_id"), "doc_id"]
     lined_up = with_running_total(store(labelled.join(sizes, "doc_id")), "so_far", F.col("size"), order)
     chosen = store(lined_up.where(F.col("so_far") <= max_bytes).select(*labelled.columns))
-    id_hash = F.xxhash64(F.col("doc_id").cast("long"))
-    # The filter keeps the texts that weren't chosen out of the join's shuffle.
-    return store(chosen.join(texts.where(build_filter(chosen, id_hash, 16).might_contain(id_hash)), "doc_id"))
+    return store(texts.join(F.broadcast(chosen) if chosen.count() <= _MAX_BROADCAST_IDS else chosen, "doc_id"))

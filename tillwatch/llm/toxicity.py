@@ -2,7 +2,7 @@
 
 FTRL (McMahan et al., 2013) gives each feature its own learning rate, so rare insults are learnt from few examples,
 and its L1 term keeps most weights at exactly 0, so the model that travels to the scoring tasks is small. Lanes of
-training documents learn side by side, and their states are averaged after each epoch (McDonald et al., 2010).
+training documents learn side by side, and their states are averaged every few epochs (McDonald et al., 2010).
 """
 
 import math
@@ -44,6 +44,7 @@ class Ftrl:
     l1: float = 2.0
     l2: float = 0.0
     epochs: int = 8
+    epochs_between_averages: int = 4
 
     def weights(self, z: np.ndarray, n: np.ndarray) -> np.ndarray:
         return (np.clip(z, -self.l1, self.l1) - z) / ((self.beta + np.sqrt(n)) / self.alpha + self.l2)
@@ -91,12 +92,13 @@ def train_toxicity(
             return ToxicityModel(np.zeros(0, np.int64), np.zeros(0), math.log((n_toxic + 1) / (n_docs - n_toxic + 1)))
 
         keys, values = _feature_values(sample, n_toxic / n_docs, max_features)
-        examples = store(sample.mapInArrow(partial(_examples, keys), "doc_id long, toxic int, features array<long>"))
+        examples = store(sample.mapInArrow(partial(_examples, keys), "doc_id long, toxic int, features array<int>"))
         # The last feature is the bias.
         values, state = np.append(values, 1.0), np.zeros((2, len(keys) + 1))
         lane = F.pmod(F.xxhash64("doc_id"), F.lit(math.ceil(n_docs / docs_per_lane)))
-        for epoch in range(optimiser.epochs):
-            summed = sum_over_lanes(examples, lane, partial(_epoch, optimiser, values, state, epoch), state.size)
+        for first in range(0, optimiser.epochs, optimiser.epochs_between_averages):
+            epochs = range(first, min(first + optimiser.epochs_between_averages, optimiser.epochs))
+            summed = sum_over_lanes(examples, lane, partial(_learn, optimiser, values, state, epochs), state.size)
             state = summed.reshape(state.shape) / n_docs
     weights = optimiser.weights(*state) * values
     used = np.flatnonzero(weights[:-1])
@@ -170,16 +172,18 @@ def _examples(keys: np.ndarray, batches: Batches) -> Batches:
     index = pd.Index(keys)
     for chunk in text_chunks(batches):
         owners, features = _known_features(index, chunk)
-        features = lists(features, np.bincount(owners, minlength=len(chunk)))
+        features = lists(features.astype(np.int32), np.bincount(owners, minlength=len(chunk)))
         doc_ids = chunk["doc_id"].cast(pa.int64())
         yield pa.record_batch({"doc_id": doc_ids, "toxic": chunk["toxic"], "features": features})
 
 
-def _epoch(optimiser: Ftrl, values: np.ndarray, state: np.ndarray, epoch: int, lane: pa.Table) -> np.ndarray:
-    """The state after one pass over the lane in a seeded order, times the lane's number of documents."""
+def _learn(optimiser: Ftrl, values: np.ndarray, state: np.ndarray, epochs: range, lane: pa.Table) -> np.ndarray:
+    """The state after these passes over the lane, each in a seeded order, times the lane's number of documents."""
     z, n = state.copy()
-    lane = lane.sort_by("doc_id").take(np.random.default_rng(epoch).permutation(len(lane)))
-    for features, label in zip(lane["features"].to_numpy(), lane["toxic"].to_pylist()):
-        active = np.append(features, len(values) - 1)
-        z[active], n[active] = optimiser.update(z[active], n[active], values[active], label)
+    lane = lane.sort_by("doc_id")
+    features, labels = lane["features"].to_numpy(), lane["toxic"].to_pylist()
+    for epoch in epochs:
+        for example in np.random.default_rng(epoch).permutation(len(lane)):
+            active = np.append(features[example], len(values) - 1)
+            z[active], n[active] = optimiser.update(z[active], n[active], values[active], labels[example])
     return np.concatenate([z, n]) * len(lane)
