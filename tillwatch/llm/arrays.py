@@ -7,6 +7,7 @@ import string
 from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
@@ -47,10 +48,14 @@ def enumerate_runs(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return runs, np.arange(len(runs)) - (np.cumsum(lengths, dtype=np.int64) - lengths)[runs]
 
 
-def number_values(values: np.ndarray | pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Number equal values alike, in order of appearance. Returns the numbers, and where each first appears."""
-    # Arrow's own allocator would hold on to the hash table's memory, on top of what NumPy's does.
-    numbers = pc.dictionary_encode(values, memory_pool=pa.system_memory_pool()).indices.to_numpy()
+def number_values(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Number equal values, or equal rows of bytes, alike. Returns the numbers, and where each first appears."""
+    if values.ndim == 1:
+        # For numbers, Arrow's hash table would take several times the memory.
+        numbers, _ = pd.factorize(values)
+    else:
+        rows = pa.Array.from_buffers(pa.binary(values.shape[1]), len(values), [None, pa.py_buffer(values.ravel())])
+        numbers = pc.dictionary_encode(rows, memory_pool=pa.system_memory_pool()).indices.to_numpy()
     return numbers, np.flatnonzero(run_starts(np.maximum.accumulate(numbers)))
 
 

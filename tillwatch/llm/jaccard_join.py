@@ -243,7 +243,7 @@ def _links_in_tile(least: Fraction, tile: pa.StructArray) -> tuple[np.ndarray, n
 def _overlaps(keys: pa.ListArray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """The product of the left rows with the right rows, accumulated over panels of the columns that both occupy."""
     rows, _ = enumerate_runs(keys.value_lengths().to_numpy())
-    columns, distinct = number_values(keys.flatten())
+    columns, distinct = number_values(keys.flatten().to_numpy())
     on_left, on_right = (np.bincount(columns[side[rows]], minlength=len(distinct)) > 0 for side in (left, right))
     useful = on_left & on_right & (np.bincount(columns) > 1)
     kept = useful[columns]

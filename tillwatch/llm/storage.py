@@ -10,24 +10,27 @@ from pyspark.sql import DataFrame
 
 from tillwatch.sources.scratch import new_folder, scratch_scope
 
-_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_STEP_SETTINGS = {
+    # Release a step's shuffles when it ends, not at some later garbage collection.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch of texts is held several times over on its way to a Python worker.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
 
 
 def store(rows: DataFrame, path: str | None = None) -> DataFrame:
-    """Write the rows to a new scratch table and read them from there.
-
-    Spark is told to release the shuffles behind them at once, not at some later garbage collection.
-    """
+    """Write the rows to a new scratch table and read them from there. The session's settings are left as they were."""
     spark = rows.sparkSession
     path = path or new_folder(spark, "rows")
-    before = spark.conf.get(_RELEASE_SHUFFLES)
-    spark.conf.set(_RELEASE_SHUFFLES, "true")
+    # A setting that is in force already may be another thread's, which will put it back.
+    before = {name: old for name, value in _STEP_SETTINGS.items() if (old := spark.conf.get(name)) != value}
     try:
+        for name in before:
+            spark.conf.set(name, _STEP_SETTINGS[name])
         rows.write.parquet(path, compression="zstd")
     finally:
-        # Finding it on may mean that another thread is in here too; that one turns it off.
-        if before != "true":
-            spark.conf.set(_RELEASE_SHUFFLES, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -13,7 +13,7 @@ Hashes only decide where bytes meet. Every match is found on the bytes themselve
 """
 
 from collections.abc import Iterator
-from functools import partial, reduce
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -36,7 +36,7 @@ from tillwatch.llm.packed import (
     shared_keys,
     unpack,
 )
-from tillwatch.llm.storage import store, stored_step
+from tillwatch.llm.storage import in_waves, store, stored_step
 from tillwatch.llm.suffix_arrays import longest_previous_factors
 
 # An anchor in more documents than this would swell its shard, so its windows are sent apart, each by its own bytes.
@@ -94,10 +94,9 @@ def _repeats(texts: DataFrame, window: int, crowded: int) -> DataFrame:
         # In a fixed order, a task that runs again combines the same pieces.
         in_order = texts.join(own, "doc_id").sortWithinPartitions("doc_id")
         packed = in_order.mapInArrow(scatter, packed_schema(*Pieces._fields))
-        return store(lists_by_owner(packed, shards, partial(_repeats_in_shard, window)).toDF("doc_id", "spans"))
+        return lists_by_owner(packed, shards, partial(_repeats_in_shard, window)).toDF("doc_id", "spans")
 
-    waves = reduce(DataFrame.union, map(spans_of, range(WAVES)))
-    return waves.groupBy("doc_id").agg(F.flatten(F.collect_list("spans")).alias("spans"))
+    return in_waves(WAVES, spans_of).groupBy("doc_id").agg(F.flatten(F.collect_list("spans")).alias("spans"))
 
 
 def _most_windows(window: int) -> int:
@@ -168,9 +167,7 @@ def _fold_periodic(pieces: Pieces) -> Pieces:
 
 def _equal_pieces(pieces: Pieces) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Number equal pieces alike. Returns the numbers, and for each number a piece and its smallest doc_id."""
-    rows = np.column_stack([pieces.content, pieces.windows.astype(np.uint8)])
-    strings = pa.Array.from_buffers(pa.binary(rows.shape[1]), len(rows), [None, pa.py_buffer(rows.ravel())])
-    numbers, first = number_values(strings)
+    numbers, first = number_values(np.column_stack([pieces.content, pieces.windows.astype(np.uint8)]))
     earliest = pieces.doc_id[first]
     np.minimum.at(earliest, numbers, pieces.doc_id)
     return numbers, first, earliest
