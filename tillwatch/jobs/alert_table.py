@@ -31,7 +31,7 @@ class AlertTable:
             .agg(F.count("*").alias("alert_rows"), F.max("fraud_prob").alias("max_fraud_prob"))
         )
         existed = warehouse.exists(_TABLE)
-        layout = by_hash("transaction_id", warehouse.key_buckets)
+        layout = by_hash("transaction_id", warehouse.sized_for(alerts).key_buckets)
         self._table = UpdatableTable(warehouse, _TABLE, _SCHEMA, layout, initial=lambda: self._with_status(per_id))
         if existed:
             with scratch_scope(warehouse.spark):

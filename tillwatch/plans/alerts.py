@@ -82,7 +82,8 @@ def mark_alerts_reviewed(
     spark: SparkSession, data_dir: DataDir, warehouse: Warehouse | None = None, rules: RiskRules = DEFAULT_RULES
 ) -> DataFrame:
     """Merge the reviews into the stored `alert_status` table, which has one row per alerted transaction id."""
-    table = AlertTable(warehouse or Warehouse.temporary(spark), inputs.alerts(spark, data_dir, rules))
+    warehouse = (warehouse or Warehouse.temporary(spark)).sized_for(inputs.history(spark, data_dir))
+    table = AlertTable(warehouse, inputs.alerts(spark, data_dir, rules))
     table.merge_reviews(inputs.reviews(spark, data_dir))
     return table.read()
 
