@@ -31,7 +31,7 @@ def write_report(scored: DataFrame, transactions: DataFrame, folder: str) -> Dat
 
     `scored` is read many times, so pass stored rows.
     """
-    spark = scored.sparkSession
+    spark, scales = scored.sparkSession, charts.Scales.of(scored)
 
     def save(name: str, rows: DataFrame) -> DataFrame:
         path = f"{folder}/{name}"
@@ -40,11 +40,11 @@ def write_report(scored: DataFrame, transactions: DataFrame, folder: str) -> Dat
         return spark.read.schema(rows.schema).parquet(path)
 
     data_sets: dict[str, Callable[[], DataFrame]] = {
-        "fraud_probability_histogram": lambda: charts.probability_histogram(scored),
+        "fraud_probability_histogram": lambda: charts.probability_histogram(scored, scales=scales),
         "fraud_probability_density": lambda: charts.probability_curves(scored),
-        "anomaly_score_histogram": lambda: charts.score_histogram(scored),
+        "anomaly_score_histogram": lambda: charts.score_histogram(scored, scales=scales),
         "anomaly_score_density": lambda: charts.score_curve(scored),
-        "risk_quadrant_sample": lambda: charts.quadrant_sample(scored),
+        "risk_quadrant_sample": lambda: charts.quadrant_sample(scored, scales=scales),
         "store_category_matrix": lambda: charts.heat_map_cells(scored),
         "top_defect_product_series": lambda: worst_product_series(transactions),
     }

@@ -4,6 +4,7 @@ import logging
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillwatch.functions.risk import DEFAULT_RULES, RiskRules
 from tillwatch.jobs.load import load_if_missing
@@ -16,7 +17,8 @@ from tillwatch.models.kmeans import NUM_CLUSTERS, fit_anomaly_model
 from tillwatch.models.logistic import fit_fraud_model
 from tillwatch.operators.evaluation import classifier_metrics
 from tillwatch.operators.features import feature_table
-from tillwatch.operators.scoring import RiskScorer, anomaly_table, with_fraud_prob, with_model_inputs
+from tillwatch.operators.scoring import RiskScorer, anomaly_table, with_fraud_prob, with_model_inputs, with_risk
+from tillwatch.schemas import FEATURE_TABLE_COLUMNS
 from tillwatch.sources.scratch import scratch_scope
 from tillwatch.sources.warehouse import (
     ANOMALY_MODEL,
@@ -47,11 +49,6 @@ def _store_features(warehouse: Warehouse, transactions: DataFrame) -> Outcome:
     return _store(warehouse, FEATURES, feature_table(transactions), version_of(transactions))
 
 
-def _store_scores(warehouse: Warehouse, scorer: RiskScorer) -> Outcome:
-    origin = scores_origin(warehouse.origin(FEATURES), scorer)
-    return _store(warehouse, HYBRID_DETECTION, scorer.score(warehouse.read(FEATURES)), origin)
-
-
 @dataclass
 class ScoringJob:
     """From transactions and the tables of two trained models to the hybrid table."""
@@ -78,7 +75,8 @@ class ScoringJob:
         return _store_features(self.warehouse, self.transactions)
 
     def _label_risk(self) -> Outcome:
-        return _store_scores(self.warehouse, self._scorer)
+        origin = scores_origin(self.warehouse.origin(FEATURES), self._scorer)
+        return _store(self.warehouse, HYBRID_DETECTION, self._scorer.score(self.warehouse.read(FEATURES)), origin)
 
 
 @dataclass(frozen=True)
@@ -139,7 +137,15 @@ class RiskJob:
         return _store(self.warehouse, KMEANS_SCORED, anomaly_table(self._features(), model), origin)
 
     def label_risk(self) -> Outcome:
-        return _store_scores(self.warehouse, RiskScorer(self._fraud_model(), self._anomaly_model(), self.rules))
+        """Add the classifier's verdict to the rows that have their anomaly scores already."""
+        scorer = RiskScorer(self._fraud_model(), self._anomaly_model(), self.rules)
+        version = self.warehouse.origin(FEATURES)
+        if self.warehouse.origin(KMEANS_SCORED) != anomaly_origin(version, scorer.anomaly_model):
+            self.score_anomalies()
+        clustered = self.warehouse.read(KMEANS_SCORED).withColumn("anomaly_type", F.lit(None).cast("string"))
+        rows = clustered.select(*FEATURE_TABLE_COLUMNS, "is_return", "centroid_id", "anomaly_score")
+        labelled = with_risk(with_fraud_prob(rows, scorer.fraud_model), self.rules)
+        return _store(self.warehouse, HYBRID_DETECTION, labelled, scores_origin(version, scorer))
 
     def write_report(self) -> None:
         write_report(self.warehouse.read(HYBRID_DETECTION), self.warehouse.read(TRANSACTIONS), self.report_folder)

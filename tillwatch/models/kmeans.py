@@ -1,7 +1,7 @@
 """Training of the anomaly model.
 
 A single k-means run, such as MLlib's, can settle far from the best centroids. Here, k-means|| (Bahmani et al., 2012)
-first draws candidates from all rows, each round favouring the rows that the candidates so far serve worst, and every
+first draws candidates from all rows, each pass favouring the rows that the candidates so far serve worst, and every
 row is assigned to one. Many restarts then cluster the resulting cells, the best few are measured on all rows, and
 the winner is fitted to all rows, with one aggregation per iteration.
 """
@@ -26,7 +26,7 @@ NUM_CLUSTERS = 5
 # Training stops when one more iteration would lower the total squared distance by less than this share.
 MIN_GAIN = 0.002
 
-_SEEDING_ROUNDS = 4
+_SEEDING_PASSES = 4
 _DRAWS_PER_CLUSTER = 5
 _RESTARTS = 20
 _FINALISTS = 3
@@ -156,7 +156,7 @@ def _seed_cells(points: DataFrame, encoding: Encoding, draws: int, seed: int) ->
     encoded = encoding.encode(points).select(*encoding.columns)
     # The origin is the mean of the standardised numbers.
     candidates = _numbered(encoding, np.zeros((1, len(encoding.terms))))
-    for turn in range(_SEEDING_ROUNDS):
+    for turn in range(_SEEDING_PASSES):
         # The shortest exponential waiting times are a weighted draw, for which the total weight needn't be known.
         wait = F.try_divide(-F.log1p(-F.rand(seed + 1_000_003 * turn)), "_least_square")
         waiting = _with_nearest_candidate(encoded, candidates).withColumn("_wait", wait)

@@ -3,11 +3,13 @@
 The scored rows are read more than once, so pass stored rows.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.literals import constant_array
-from tillwatch.operators.anomalies import sigma_threshold
+from tillwatch.functions.statistics import sigma_limit
 from tillwatch.operators.distributions import density_curve, histogram
 from tillwatch.operators.ranking import with_position
 from tillwatch.operators.sampling import SEED, exact_sample
@@ -27,18 +29,37 @@ def _with_flag(scored: DataFrame) -> DataFrame:
     return scored.where(F.col("fraud_flag").isNotNull())
 
 
-def probability_histogram(scored: DataFrame, bins: int = PROBABILITY_BINS) -> DataFrame:
+class Scales(NamedTuple):
+    """What the histograms and the scatter plot must know of all rows before they can start."""
+
+    rows: int
+    probabilities: tuple[float | None, float | None]
+    scores: tuple[float | None, float | None]
+    threshold: float | None
+
+    @classmethod
+    def of(cls, scored: DataFrame) -> "Scales":
+        """Measured in one pass. Rows without a `fraud_flag` column have no range of probabilities."""
+        has_flags = "fraud_flag" in scored.columns
+        probability = F.expr("if(fraud_flag IS NULL, NULL, fraud_prob)" if has_flags else "double(NULL)")
+        extents = [F.array(F.min(value), F.max(value)) for value in (probability, "anomaly_score")]
+        return cls(*scored.agg(F.count("*"), *extents, sigma_limit("anomaly_score")).first())
+
+
+def probability_histogram(scored: DataFrame, bins: int = PROBABILITY_BINS, scales: Scales | None = None) -> DataFrame:
     """The distribution of fraud probability for each value of fraud_flag."""
-    return histogram(_with_flag(scored), "fraud_prob", bins, ["fraud_flag"])
+    return histogram(_with_flag(scored), "fraud_prob", bins, ["fraud_flag"], scales and scales.probabilities)
 
 
 def probability_curves(scored: DataFrame) -> DataFrame:
     return density_curve(_with_flag(scored), "fraud_prob", ["fraud_flag"]).drop("values", "span")
 
 
-def score_histogram(scored: DataFrame, bins: int = SCORE_BINS) -> DataFrame:
+def score_histogram(scored: DataFrame, bins: int = SCORE_BINS, scales: Scales | None = None) -> DataFrame:
     """The distribution of anomaly scores, with the three-sigma line as `threshold`."""
-    return histogram(scored, "anomaly_score", bins).drop("density").withColumn("threshold", sigma_threshold(scored))
+    scales = scales or Scales.of(scored)
+    counts = histogram(scored, "anomaly_score", bins, extent=scales.scores).drop("density")
+    return counts.withColumn("threshold", F.lit(scales.threshold).cast("double"))
 
 
 def score_curve(scored: DataFrame, bins: int = SCORE_BINS) -> DataFrame:
@@ -47,9 +68,13 @@ def score_curve(scored: DataFrame, bins: int = SCORE_BINS) -> DataFrame:
     return density_curve(scored, "anomaly_score").withColumn("scaled_count", scaled_count).drop("values", "span")
 
 
-def quadrant_sample(scored: DataFrame, size: int = SAMPLE_SIZE, seed: int = SEED) -> DataFrame:
+def quadrant_sample(
+    scored: DataFrame, size: int = SAMPLE_SIZE, seed: int = SEED, scales: Scales | None = None
+) -> DataFrame:
     """The points of the scatter plot of both scores, with the three-sigma line as `threshold`."""
-    return exact_sample(scored.select(*SAMPLE_COLUMNS), size, seed).withColumn("threshold", sigma_threshold(scored))
+    scales = scales or Scales.of(scored)
+    points = exact_sample(scored.select(*SAMPLE_COLUMNS), size, seed, scales.rows)
+    return points.withColumn("threshold", F.lit(scales.threshold).cast("double"))
 
 
 def heat_map_cells(scored: DataFrame) -> DataFrame:

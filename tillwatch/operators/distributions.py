@@ -19,13 +19,16 @@ _CELLS_PER_BANDWIDTH = 160
 _KERNEL_REACH = 39
 
 
-def histogram(rows: DataFrame, value: str, bins: int, keys: Sequence[str] = ()) -> DataFrame:
+def histogram(
+    rows: DataFrame, value: str, bins: int, keys: Sequence[str] = (), extent: Sequence[float | None] | None = None
+) -> DataFrame:
     """Count each group's non-null values in equal bins over the range of all groups, empty bins included.
 
-    `density` scales a group's counts to an area of 1; it is null if all values are equal.
+    `density` scales a group's counts to an area of 1; it is null if all values are equal. If the least and the
+    greatest value are known, passing them as `extent` saves a pass.
     """
     values = rows.where(F.col(value).isNotNull())
-    low, high = (bound or 0.0 for bound in values.agg(F.min(value), F.max(value)).first())
+    low, high = (bound or 0.0 for bound in extent or values.agg(F.min(value), F.max(value)).first())
     width = (high - low) / bins
     bin_of_value = F.least(F.floor((F.col(value) - low) / width), F.lit(bins - 1)) if width else F.lit(0)
     counts = values.groupBy(*keys, bin_of_value.cast("int").alias("bin")).agg(F.count("*").alias("transactions"))

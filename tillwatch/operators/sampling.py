@@ -12,16 +12,16 @@ SEED = 42
 _COPIES_PER_TASK = 100_000
 
 
-def exact_sample(rows: DataFrame, size: int, seed: int = SEED) -> DataFrame:
+def exact_sample(rows: DataFrame, size: int, seed: int = SEED, total: int | None = None) -> DataFrame:
     """Exactly `size` rows, or all if there are fewer, drawn uniformly without replacement.
 
     A row's lot is a hash of its values, so the sample doesn't depend on the order or partitioning of
-    the rows. They are read twice, so pass stored rows.
+    the rows. Unless their `total` number is given they are read twice, so pass stored rows.
     """
     lots = _with_copy_number(rows).withColumn("_lot", F.xxhash64(F.lit(seed), *rows.columns, "_copy") / 2.0**64 + 0.5)
     # Lots that can't win are dropped where they are drawn, so that one task needn't merge the best `size` of
     # every partition. With a margin of twelve deviations, the chance of too few being left is below 1e-30.
-    contending_share = (size + 12 * math.sqrt(size) + 144) / max(rows.count(), 1)
+    contending_share = (size + 12 * math.sqrt(size) + 144) / (total or rows.count() or 1)
     return lots.where(F.col("_lot") <= contending_share).orderBy("_lot", *rows.columns).limit(size).select(rows.columns)
 
 
