@@ -33,13 +33,16 @@ from tillwatch.llm.arrays import (
 from tillwatch.llm.components import connected_components
 from tillwatch.llm.corpus import identified, let, utf8_texts, without
 from tillwatch.llm.packed import Batches, shared_keys
-from tillwatch.llm.storage import store, stored_step
+from tillwatch.llm.storage import in_waves, store, stored_step
 from tillwatch.operators.skew import lookup
 
 # A block has about this many rows or entries, whichever is reached first.
 BLOCK_ROWS = 1024
 BLOCK_ENTRIES = 2**19
 
+# The matrix is larger than the text, so its columns are shuffled in this many waves.
+_WAVES = 2
+
 # Two blocks are multiplied this many columns at a time.
 _PANEL_COLUMNS = 2048
 
@@ -64,7 +67,9 @@ def similar_documents(
     least = Fraction(threshold).limit_denominator(10**6)
     texts = utf8_texts(identified(docs))
     described = store(texts.mapInArrow(partial(_describe_sets, n), "doc_id long, set_hash long, size long"))
-    shared = shared_keys(texts, partial(_incidence, n), described.agg(F.sum("size")).first()[0] or 0)
+    entries = (described.agg(F.sum("size")).first()[0] or 0) / _WAVES
+    shared = in_waves(_WAVES, lambda wave: shared_keys(texts, partial(_incidence, n, wave), entries))
+    shared = shared.groupBy("owner").agg(F.sort_array(F.flatten(F.collect_list("keys"))))
     sets = store(
         described.where("size > 0")
         .groupBy("set_hash", "size")
@@ -153,10 +158,11 @@ def _describe_sets(n: int, batches: Batches) -> Batches:
         yield pa.record_batch({"doc_id": chunk["doc_id"], "set_hash": set_hashes, "size": sizes})
 
 
-def _incidence(n: int, batches: Batches) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _incidence(n: int, wave: int, batches: Batches) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     for chunk in text_chunks(batches):
         keys, sizes, set_hashes = _shingle_sets(n, chunk)
-        yield keys, np.repeat(set_hashes, sizes)
+        in_wave = np.flatnonzero(keys % _WAVES == wave)
+        yield keys[in_wave], np.repeat(set_hashes, sizes)[in_wave]
 
 
 def _prefixes(matrix: DataFrame, least: Fraction) -> DataFrame:
