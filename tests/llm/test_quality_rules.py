@@ -54,7 +54,7 @@ def test_a_ratio_equal_to_its_limit_passes(spark):
         Rule("beauty")
 
 
-def test_rows_are_filtered_one_by_one_without_a_shuffle(spark):
+def test_untidy_and_empty_tables_are_filtered_row_by_row(spark):
     docs = untidy(corpus(spark, [prose(random.Random(2), 40), "too short"]))
     kept = drop_low_quality(docs)
     assert kept.dtypes == docs.dtypes

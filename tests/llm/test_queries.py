@@ -2,6 +2,7 @@
 
 import os
 import random
+import re
 import subprocess
 import sys
 from pathlib import Path
@@ -17,6 +18,7 @@ from tests import brute_force
 from tests.llm.support import ODD_TEXTS, by_id, corpus, prose, untidy
 from tests.support import assert_same_rows, sample_dir
 from tillwatch.llm import queries
+from tillwatch.llm.__main__ import main
 from tillwatch.llm.sql import definition
 from tillwatch.llm.storage import store
 
@@ -53,6 +55,17 @@ def test_query_matches_its_definition(spark, corpus_dir, name):
         assert_same_rows(getattr(queries, name)(spark, corpus_dir), database.sql(definition(name)).to_arrow_table())
 
 
+@pytest.mark.parametrize("query", [queries.quality_rules, queries.url_filter])
+def test_rules_and_urls_are_judged_without_shuffle_join_or_python(spark, corpus_dir, capsys, query):
+    query(spark, corpus_dir).explain()
+    assert not re.search("Exchange|Join|Python|Arrow|html", capsys.readouterr().out)
+
+
+def test_the_command_line_writes_a_result(spark, corpus_dir, tmp_path):
+    main(["quality_rules", corpus_dir, str(tmp_path / "judged")], spark)
+    assert pd.read_parquet(tmp_path / "judged")["kept"].mean() > 0.8
+
+
 def test_the_mix_meets_its_targets(spark, corpus_dir):
     found = labelled(queries.source_mix(spark, corpus_dir), corpus_dir)
     sources = found.groupby("source", dropna=False).agg(taken=("taken", "sum"), target=("target", "max"))
