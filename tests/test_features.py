@@ -137,3 +137,9 @@ def test_a_message_of_a_busy_product_reads_single_seconds_only_at_the_ends_of_it
     message = frame(spark, [sale(timestamp=at(days=35, minutes=90))])
     assert tuples(past.sums_for(message).groupBy("seconds").count()) == [(1, 2 * 60), (3600, 2 * 24), (DAY, 40)]
     assert tuples(past.with_features(message), "txn_30d") == [(30 * 24 * 60 + 2,)]
+
+
+def test_a_job_that_starts_after_the_history_has_changed_sees_the_change(spark, warehouse):
+    for sales in 1, 2:
+        past = ScoringHistory(warehouse, "job", materialize(frame(spark, [sale()] * sales)))
+        assert tuples(past.with_features(frame(spark, [sale()])), "txn_30d") == [(sales + 1,)]

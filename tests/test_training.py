@@ -13,7 +13,9 @@ from tillwatch.models import logistic
 from tillwatch.models.anomaly import AnomalyModel
 from tillwatch.models.fraud import FraudModel
 from tillwatch.models.kmeans import fit_anomaly_model
+from tillwatch.operators.scoring import with_anomaly_score
 from tillwatch.plans import anomalies, training
+from tillwatch.plans.inputs import features
 from tillwatch.plans.sql import with_parts
 from tillwatch.sources.scratch import materialize
 
@@ -189,6 +191,26 @@ def test_a_rare_group_between_large_ones_gets_its_own_centroid(spark, tmp_path):
     assert (found["anomaly_score"] ** 2).mean() == pytest.approx(attainable, rel=0.01)
 
 
+def test_rare_transactions_and_products_get_their_own_centroid_too(spark, tmp_path):
+    def folder(name: str, product: str, returned: str) -> str:
+        rows = spark.range(300_020).selectExpr(
+            f"{product} AS product_id",
+            "if(id < 20, 110, if(id & 2 = 0, 20, 200)) + round(randn(1) / 5, 2) AS transaction_amount",
+            f"if({returned}, 'Other', 'No Return') AS return_reason",
+        )
+        return make_data_dir(tmp_path / name, retail_transactions=rows.toArrow())
+
+    # All that five centroids leave is the noise: a fifth of a unit, where the amounts deviate by 90.
+    attainable = (0.2 / 90) ** 2
+    sales = folder("sales", "1L", "id >= 20 AND id & 4 = 0")
+    model = AnomalyModel.from_table(training.train_anomaly_model(spark, sales))
+    scored = with_anomaly_score(features(spark, sales), model)
+    assert (as_pandas(scored)["anomaly_score"] ** 2).mean() < 1.05 * attainable
+    assert training.choose_cluster_count(spark, sales).where("num_clusters = 5").first()[3] < 1.05 * attainable
+    products = anomalies.unusual_products(spark, folder("products", "id div 2", "id & if(id < 20, 1, 4) = 0"))
+    assert (as_pandas(products)["anomaly_score"] ** 2).mean() < 1.05 * attainable / 2
+
+
 def test_the_elbow_table(spark, data_dir, history):
     points = encode(history, history, *ANOMALY_INPUTS).to_numpy()
     found = records(training.choose_cluster_count(spark, data_dir))

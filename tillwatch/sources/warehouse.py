@@ -122,10 +122,12 @@ class Warehouse:
     def exists(self, table: str) -> bool:
         return is_complete(self.spark, self.path(table))
 
-    def mark_complete(self, table: str) -> None:
+    def mark_complete(self, table: str, origin: str | None = None) -> None:
         """Leave the marker that `exists` looks for. Spark does so after a write, unless a cluster turns that off."""
         if not self.exists(table):
             files.write_text(self.spark, f"{self.path(table)}/_SUCCESS", "")
+        if origin:
+            files.write_text(self.spark, f"{self.path(table)}/{_ORIGIN}", origin)
 
     def read(self, table: str) -> DataFrame:
         """All rows of a table. One that a session without a metastore has forgotten is registered again."""
@@ -141,9 +143,7 @@ class Warehouse:
         """Create or replace a table, and return it as stored. `origin` stands for all that the rows were built from."""
         self.create_namespace()
         rows.write.saveAsTable(self.qualified(table), format="parquet", mode="overwrite", path=self.path(table))
-        self.mark_complete(table)
-        if origin:
-            files.write_text(self.spark, f"{self.path(table)}/{_ORIGIN}", origin)
+        self.mark_complete(table, origin)
         return self.spark.table(self.qualified(table))
 
     def origin(self, table: str) -> str | None:

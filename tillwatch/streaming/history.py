@@ -7,7 +7,7 @@ from tillwatch.functions.dates import SECONDS_PER_DAY
 from tillwatch.operators.features import SLOT_PARENTS, SLOT_SUMS, cut_slots, slot_sums, with_features_against
 from tillwatch.operators.trailing import WINDOW_SECONDS
 from tillwatch.sources.small_tables import collect_at_most
-from tillwatch.sources.warehouse import Warehouse
+from tillwatch.sources.warehouse import Warehouse, version_of
 
 # The most hours, days and stretches in which the windows of one batch may end: those of more than a century.
 _MAX_CUT_SLOTS = 1_000_000
@@ -17,18 +17,19 @@ class ScoringHistory:
     """Spares a job from scanning the whole history, and shuffling all sales of a busy product, for every batch.
 
     The history is summed once into `<job>_history`, by day, by hour and by second, and sorted by time. A batch reads
-    the days that its windows span, but hours and seconds only where one of them begins or ends.
+    the days that its windows span, but hours and seconds only where one of them begins or ends. A job that is
+    started after the history has changed sums it again.
     """
 
     def __init__(self, warehouse: Warehouse, job: str, transactions: DataFrame):
-        name = f"{job}_history"
-        if not warehouse.exists(name):
+        name, version = f"{job}_history", version_of(transactions)
+        if warehouse.origin(name) != version:
             sums = slot_sums(transactions).withColumn("stretch", F.floor(F.col("parent") / WINDOW_SECONDS))
             # Each file holds few days, so that its statistics rule it out for the others.
             by_day = sums.withColumn("day", F.floor(F.col("parent") / SECONDS_PER_DAY)).hint("rebalance", "day")
             in_order = by_day.drop("day").sortWithinPartitions("stretch", "seconds", "parent")
             in_order.write.parquet(warehouse.path(name), "overwrite", "stretch")
-            warehouse.mark_complete(name)
+            warehouse.mark_complete(name, version)
         self._sums = warehouse.spark.read.schema(f"{SLOT_SUMS.toDDL()}, stretch long").parquet(warehouse.path(name))
 
     def with_features(self, messages: DataFrame) -> DataFrame:

@@ -27,7 +27,7 @@ from tillwatch.sources.id_lookup import in_id_order, with_ids_of
 from tillwatch.sources.partitioned import BatchLog
 from tillwatch.sources.scratch import materialize, scratch_scope
 from tillwatch.sources.small_tables import small_table
-from tillwatch.sources.warehouse import Warehouse
+from tillwatch.sources.warehouse import Warehouse, version_of
 from tillwatch.streaming.history import ScoringHistory
 from tillwatch.streaming.reviews import follow_messages_and_reviews
 from tillwatch.streaming.runner import CATCH_UP, Pace
@@ -125,9 +125,9 @@ def score_and_learn(
     again from any transaction of the feed or the history when an analyst gives a verdict on it. All that
     a batch needs of earlier transactions and reviews is looked up by id.
     """
-    if not warehouse.exists("history_features"):
-        with scratch_scope(warehouse.spark):
-            warehouse.replace("history_features", in_id_order(materialize(with_features(history))))
+    with scratch_scope(warehouse.spark):
+        version = version_of(history)
+        warehouse.renew("history_features", version, lambda: in_id_order(materialize(with_features(history))))
     scores = BatchLog(warehouse, "learning_scores", _SCORED_MESSAGE)
     all_reviews = BatchLog(warehouse, "learning_reviews", schemas.REVIEW)
     past = ScoringHistory(warehouse, "learning_scores", history)
