@@ -2,7 +2,8 @@
 
     python corpus_pipeline.py DATA_FOLDER OUTPUT_FOLDER
 
-The data folder holds `documents.parquet` and `benchmark.parquet`.
+The data folder holds `documents.parquet` and `benchmark.parquet`. Every stage takes whole texts of any length, passes
+further columns on whatever their names, and makes an empty table of an empty one.
 """
 
 import argparse
@@ -21,27 +22,44 @@ from tillwatch.session import build_session
 
 
 def keep_prose(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that break a quality rule."""
+    """Drop the documents that break a quality rule.
+
+    Null and empty texts are too short. Each row is judged alone, so repeated rows and null ids pass like any other.
+    """
     return drop_low_quality(docs)
 
 
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the lines that are within two edits of an earlier one, and drop the documents that had no others."""
+    """Cut the lines that are within two edits of an earlier one, and drop the documents that had no others.
+
+    Null and empty texts pass unchanged. Rows without an id go, and of rows that share one the greatest text stays.
+    """
     return drop_repeated_lines(docs)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents linked by a Jaccard similarity of 0.8 on five-word shingles, keep the first."""
+    """Of documents linked by a Jaccard similarity of 0.8 on five-word shingles, keep that with the smallest id.
+
+    Null and empty texts are linked with nothing and stay. Ids are read as in `remove_boilerplate`.
+    """
     return drop_near_duplicates(docs, n=5, threshold=0.8)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a passage of the benchmark."""
+    """Drop the documents that hold a passage of the benchmark.
+
+    Null and empty texts stay, and so does everything if the benchmark is empty. Rows that share an id stay or go
+    together; rows without one go.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out or repeat documents until each source has its share of the words. One row for each use."""
+    """Leave out or repeat documents until each source has its share of the words. One row for each use.
+
+    A null source is a source of its own, and a text without words is never used. Ids are read as in
+    `remove_boilerplate`. The column `mix` is added, or replaced if there is one.
+    """
     return mix_sources(docs, cycled_weights(docs, SOURCE_WEIGHTS)).documents(docs)
 
 
