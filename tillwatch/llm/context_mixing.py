@@ -120,7 +120,7 @@ class ContextMixingModel:
 
 
 def train_context_mixing(training: DataFrame, events_per_lane: int = _EVENTS_PER_LANE) -> ContextMixingModel:
-    """Learn from every byte of the documents. Without any, the model gives each bit even odds."""
+    """Learn from every byte of the documents, read as in `score_texts`. Without any, each bit gets even odds."""
     texts = utf8_texts(identified(training))
     with scratch_scope(texts.sparkSession):
         events = store(count_keys(texts, _all_events, total_bytes(texts) / _BYTES_PER_EVENT))
