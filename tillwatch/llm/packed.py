@@ -101,14 +101,14 @@ def shared_keys(rows: DataFrame, keys_and_owners: KeySource, expected: float) ->
 
     def scatter(batches: Batches) -> Batches:
         for keys, owners in gathered(keys_and_owners(batches)):
-            first, shared, further = _survey(keys, owners, np.zeros(len(keys), bool))
+            first, shared, further = _sort_out(keys, owners, np.zeros(len(keys), bool))
             sent = np.concatenate([first, further])
             routes = np.concatenate([keys[first], _pair_hashes(keys[further], owners[further])])
             yield pack(routes, shards, {"keys": keys[sent], "owners": owners[sent], "shared": shared[sent]})
 
     def reduce_shard(shard: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         keys, owners = unpack(shard, "keys"), unpack(shard, "owners")
-        first, shared, further = _survey(keys, owners, unpack(shard, "shared", bool))
+        first, shared, further = _sort_out(keys, owners, unpack(shard, "shared", bool))
         found = np.concatenate([first[shared[first]], further])
         return owners[found], keys[found]
 
@@ -116,7 +116,7 @@ def shared_keys(rows: DataFrame, keys_and_owners: KeySource, expected: float) ->
     return lists_by_owner(packed, shards, reduce_shard).withColumnRenamed("values", "keys")
 
 
-def _survey(keys: np.ndarray, owners: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _sort_out(keys: np.ndarray, owners: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The first record of each key, whether each record's key is shared, and a record for each further owner."""
     numbers, first = number_values(keys)
     other = owners != owners[first][numbers]
