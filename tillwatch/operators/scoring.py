@@ -10,6 +10,7 @@ from tillwatch.functions.risk import DEFAULT_RULES, RiskRules, class_probabiliti
 from tillwatch.models.anomaly import AnomalyModel
 from tillwatch.models.fraud import FraudModel
 from tillwatch.schemas import HYBRID_TABLE_COLUMNS, TRANSACTION_COLUMNS, WINDOW_FEATURES
+from tillwatch.sources.scratch import materialize
 
 # The combinations of an id on more rows than this are spread over all tasks.
 _PROLIFIC_ROWS = 8
@@ -72,22 +73,32 @@ def combine_by_id(
     Rows without an id or without a match have null scores and count as normal. An id that is on
     several rows gets every combination of them, so where ids repeat, use `RiskScorer.score`.
     """
+    key = ["transaction_id"]
     # Rows without an id match nothing, and would all be shuffled to one task.
-    scores = (
-        predictions.select("transaction_id", "fraud_prob")
-        .unionByName(anomaly_scores.select("transaction_id", "anomaly_score"), allowMissingColumns=True)
-        .where(has_id())
-        .groupBy("transaction_id")
-        .agg(F.collect_list("fraud_prob").alias("_probs"), F.collect_list("anomaly_score").alias("_scores"))
-    )
-    matched = features.where(has_id()).join(scores, "transaction_id", "left")
-    is_prolific = F.coalesce(F.array_size("_probs"), F.lit(0)) > _PROLIFIC_ROWS
-    paired = matched.withColumn("fraud_prob", F.explode_outer("_probs"))
-    # Adaptive execution sizes tasks by their input, which is tiny for an id that makes millions of rows.
-    tasks = int(features.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    # Dealing rows out in turn survives a lost executor only if they come out the same when computed again.
-    prolific = paired.where(is_prolific).withColumn("_scores", F.sort_array("_scores")).drop("_probs")
-    spread = paired.where(~is_prolific).drop("_probs").union(prolific.repartition(tasks))
-    combined = spread.withColumn("anomaly_score", F.explode_outer("_scores"))
-    combined = combined.unionByName(features.where(~has_id()), allowMissingColumns=True)
+    identified, anonymous = features.where(has_id()), features.where(~has_id())
+    probabilities, scores = predictions.select(*key, "fraud_prob"), anomaly_scores.select(*key, "anomaly_score")
+    prolific = materialize(identified.groupBy(key).count().where(F.col("count") > _PROLIFIC_ROWS).select(key))
+    parts = [anonymous]
+    if not prolific.isEmpty():
+        parts.append(_spread_combinations(*(rows.join(prolific, key) for rows in (identified, probabilities, scores))))
+        identified = identified.join(prolific, key, "left_anti")
+    combined = identified.join(probabilities, key, "left").join(scores, key, "left")
+    for part in parts:
+        combined = combined.unionByName(part, allowMissingColumns=True)
     return with_risk(combined, rules).select(*HYBRID_TABLE_COLUMNS)
+
+
+def _spread_combinations(features: DataFrame, probabilities: DataFrame, scores: DataFrame) -> DataFrame:
+    """The same joins for ids that make millions of rows, which Spark would leave to one task as their input is tiny."""
+
+    def gathered(rows: DataFrame, column: str) -> DataFrame:
+        # Dealing rows out in turn survives a lost executor only if they come out the same when computed again.
+        return rows.groupBy("transaction_id").agg(F.sort_array(F.collect_list(F.struct(column)))[column].alias(column))
+
+    return (
+        features.join(gathered(probabilities, "fraud_prob"), "transaction_id", "left")
+        .join(gathered(scores, "anomaly_score"), "transaction_id", "left")
+        .withColumn("fraud_prob", F.explode_outer("fraud_prob"))
+        .repartition(int(features.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+        .withColumn("anomaly_score", F.explode_outer("anomaly_score"))
+    )
