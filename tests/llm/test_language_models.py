@@ -1,12 +1,14 @@
 import math
 import random
 from collections import Counter, defaultdict
+from functools import cache
 
 import numpy as np
 import pytest
 
 from tests.llm.support import ODD_TEXTS, by_id, corpus, lower_words, prose, untidy
-from tillwatch.llm.context_mixing import ORDERS, ContextMixingModel, score_texts, train_context_mixing
+from tillwatch.llm.bit_mixer import ORDERS, BitCounts, Mixer
+from tillwatch.llm.context_mixing import ContextMixingModel, code_lengths, score_texts, train_context_mixing
 from tillwatch.llm.kneser_ney import FALLBACK_DISCOUNTS, discounts, perplexities, train_kneser_ney
 from tillwatch.llm.perplexity_filter import classify_by_perplexity
 from tillwatch.llm.unigram import unigram_scores
@@ -100,35 +102,74 @@ def test_without_training_text_nothing_is_surprising(spark):
 
 
 @pytest.fixture(scope="module")
-def mixer(spark) -> ContextMixingModel:
+def mixer_texts() -> list[str | None]:
     rng = random.Random(0)
-    return train_context_mixing(untidy(corpus(spark, [prose(rng, 200) for _ in range(150)] + ODD_TEXTS)), 30_000)
+    return [prose(rng, 200) for _ in range(150)] + ODD_TEXTS
+
+
+@pytest.fixture(scope="module")
+def model(spark, mixer_texts) -> ContextMixingModel:
+    return train_context_mixing(untidy(corpus(spark, mixer_texts)), 30_000)
+
+
+@pytest.fixture(scope="module")
+def whole_table(mixer_texts) -> BitCounts:
+    """The predictors of all training text in one piece, without shards."""
+    events = np.concatenate([events_of(normalised(text)) for text in mixer_texts])
+    return BitCounts(dict.fromkeys(ORDERS, np.unique(events, return_counts=True)))
+
+
+def normalised(text: str | None) -> bytes:
+    return " ".join(lower_words(text)).encode() + b"\n"
+
+
+@cache
+def event_of(window: bytes) -> bytes:
+    word_so_far = window[:-1].replace(b"\n", b" ").rpartition(b" ")[2]
+    return window[-max(len(word_so_far) + 2, 6) :].rjust(8, b"\0")
 
 
 def events_of(data: bytes) -> np.ndarray:
-    padded = b"\n" * ORDERS + data
-    return np.frombuffer(b"".join(padded[i : i + ORDERS + 1].rjust(8, b"\0") for i in range(len(data))), "<i8")
+    padded = b"\n" * 7 + data
+    return np.frombuffer(b"".join(event_of(padded[start : start + 8]) for start in range(len(data))), "<i8")
+
 
+def test_each_predictor_counts_the_bits_that_followed_its_context():
+    table = BitCounts(dict.fromkeys(ORDERS, np.unique(events_of(b"abc abc xb\xff"), return_counts=True)))
+    zeros, ones = table.at(events_of(b"x abc")[-1:], np.ones((1, 1), np.int64))
+    assert zeros.ravel().tolist() == [2, 2, 1, 0, 0, 0] and ones.ravel().tolist() == [1, 0, 0, 0, 0, 0]
 
-@pytest.mark.parametrize("context", [b"", b"of th", b"\xff\x00?!"])
-def test_the_probabilities_of_the_next_byte_add_up_to_one(mixer, context):
+
+@pytest.mark.parametrize("context", [b"", b"of th", b"to badako", b"\xff\x00?!"])
+def test_the_probabilities_of_the_next_byte_add_up_to_one(model, whole_table, context):
     events = np.array([events_of(context + bytes([byte]))[-1] for byte in range(256)])
-    assert (0.5 ** mixer.code_lengths(events)).sum() == pytest.approx(1, abs=1e-4)
+    assert (0.5 ** model.mixer.code_lengths(whole_table, events)).sum() == pytest.approx(1, abs=1e-4)
 
 
-def test_online_learning_helps_on_unseen_text_and_noise_stays_expensive(mixer):
+def test_online_learning_helps_on_unseen_text_and_noise_stays_expensive(model, whole_table):
     unseen = events_of(prose(random.Random(1), 3000).encode())
+    trained, untrained = (mixer.code_lengths(whole_table, unseen).mean() for mixer in (model.mixer, Mixer()))
     # No model beats the entropy of `prose`, which is 12.25 bits for a word of 5.54 bytes.
-    entropy, untrained = 12.25 / 5.54, ContextMixingModel.untrained(mixer.counts)
-    assert entropy < mixer.code_lengths(unseen).mean() < 1.04 * entropy < untrained.code_lengths(unseen).mean()
-    assert mixer.code_lengths(events_of(random.Random(1).randbytes(3000))).mean() > 8
+    entropy = 12.25 / 5.54
+    assert entropy < trained < 1.04 * entropy < untrained
+    assert model.mixer.code_lengths(whole_table, events_of(random.Random(1).randbytes(3000))).mean() > 8
+
+
+def test_the_model_holds_every_event_and_small_shards_price_them_as_one_table_does(model, whole_table, mixer_texts):
+    counted = Counter(event for text in mixer_texts for event in events_of(normalised(text)).tolist())
+    priced = code_lengths(model.events, model, events_per_shard=4000).toPandas()
+    assert len(priced) == len(counted) and dict(zip(priced["key"], priced["count"])) == counted
+    wanted = model.mixer.code_lengths(whole_table, priced["key"].to_numpy())
+    np.testing.assert_allclose(priced["bits"], wanted, rtol=1e-5)
 
 
-def test_a_text_costs_the_sum_of_its_bytes_whatever_lies_next_to_it(spark, mixer):
+@pytest.mark.parametrize("head_size", [5000, 10**6])
+def test_a_text_costs_the_sum_of_its_bytes_whatever_lies_next_to_it(spark, model, whole_table, head_size):
     rng = random.Random(2)
     texts = [prose(rng, rng.randrange(6)) for _ in range(30)] + ODD_TEXTS + [prose(rng, 4000) * 100, "The  END\n"]
-    found = by_id(score_texts(untidy(corpus(spark, texts)), mixer), "n_bytes", "bits", "score")
+    found = by_id(score_texts(untidy(corpus(spark, texts)), model, head_size), "n_bytes", "bits", "score")
     for doc_id, text in enumerate(texts):
-        data = " ".join(lower_words(text)).encode() + b"\n"
-        bits = mixer.code_lengths(events_of(data)).sum(dtype=float)
+        data = normalised(text)
+        events, counts = np.unique(events_of(data), return_counts=True)
+        bits = model.mixer.code_lengths(whole_table, events) @ counts
         assert found[doc_id] == pytest.approx((len(data), bits, -bits * math.log10(2)), rel=1e-5)

@@ -1,232 +1,185 @@
 """A language model that predicts text bit by bit, by logistic mixing of context models (Mahoney, 2005).
 
-Five predictors count, in one hashed table, how often a 0 and a 1 followed the last one to five bytes and the bits of
-the current byte so far. A mixer adds their log-odds with weights that are gated by how much each has seen, and an
-adaptive probability map refines the result. Mixer and map learn online: they predict, then step down the gradient.
-
-A byte with the five before it is an event, and its cost depends on nothing else. So Spark first counts the events of
-all training text; the table and the online learning then work on those counts, in lanes whose results are combined.
-Scoring leaves the model as it is, which makes a score independent of the documents that happen to lie next to it.
+Six predictors count how often a 0 and a 1 followed a hashed context: the last one to five bytes, or up to seven within
+a word, and the bits of the current byte so far. A mixer adds their log-odds with gated weights, and an adaptive
+probability map refines the result. Mixer and map learn online: they predict, then step down the gradient.
+
+A byte with its context is an event, and its cost depends on nothing else. So the model is a Spark table of the
+training text's events, which grows with that text and is never held in one place. Events are sharded by context; each
+shard builds its own predictors, to learn from them or to price the events of other texts. A text's cost is then a
+join and a sum. Scoring leaves the model as it is, so no score depends on the documents that happen to lie next to it.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.llm.arrays import number_values, octets, scramble, sigmoid, text_chunks
+from tillwatch.llm.arrays import CHUNK_BYTES, octets, text_chunks
+from tillwatch.llm.bit_mixer import ORDERS, PARAMETERS, REACH, BitCounts, Mixer, is_gap
 from tillwatch.llm.corpus import identified, total_bytes, utf8_texts
-from tillwatch.llm.packed import Batches, count_keys, sum_over_lanes
-from tillwatch.llm.storage import store
+from tillwatch.llm.packed import KEYS_AT_ONCE, Batches, count_keys, gathered, reduce_shards, sum_over_lanes, to_tasks
+from tillwatch.llm.storage import store, stored_step
+from tillwatch.llm.weight_join import sum_weights
 from tillwatch.sources.scratch import scratch_scope
 
-ORDERS = 5
-
-# The table grows with the training text up to this many slots, which take 16 MB.
-MAX_SLOTS = 2**22
+EVENTS_PER_SHARD = 2**16
 
-# A predictor has seen nothing, little, or from this count on enough. Each combination has its own weights.
-_ENOUGH = 12
-_GATES = 3**ORDERS
-# The map has a row for each partial byte, with corrections at whole log-odds up to this far from 0.
-_MAP_REACH = 12
-_MAP_POINTS = 2 * _MAP_REACH + 1
-_PRIOR_COUNT = 0.4
-_MAX_COUNT = 2**16 - 1
-_LEARNING_RATE = 0.05
+# The most events whose costs travel with the scoring tasks: 16 MB. All others are joined.
+HEAD_SIZE = 2**20
 
 _END = b"\n"
-_EVENT_BITS = 2**64 - 2 ** (56 - 8 * ORDERS)
-_BYTES_AT_ONCE = 2**21
 _BYTES_PER_EVENT = 12
-_EVENTS_AT_ONCE = 2**11
-_EVENTS_PER_STEP = 256
-_EVENTS_PER_LANE = 2**19
+# What an event keeps of its eight bytes if its word is so far shorter than five bytes, five bytes long, or longer.
+_KEPT_BITS = np.array([-(2**16), -(2**8), -1])
+
+# Events that agree in this many bytes of context share a shard. Shorter contexts' totals are sent to where they occur.
+_LOCAL_ORDER = 4
+_GROUPS_PER_SHARD = 16
+# The `role` of a row in a shard: an event to price, a training event, or else the order whose total it is.
+_ASKED, _COUNTED = 0, _LOCAL_ORDER
 
 
 @dataclass(frozen=True)
 class ContextMixingModel:
-    """A slot of `counts` has 16 bits each for zeros and ones, `weights` a column per gate; `corrections` is the map."""
-
-    counts: np.ndarray
-    weights: np.ndarray
-    corrections: np.ndarray
-
-    @classmethod
-    def untrained(cls, counts: np.ndarray) -> "ContextMixingModel":
-        return cls(counts, np.full((ORDERS, _GATES), 1 / ORDERS, np.float32), np.zeros(256 * _MAP_POINTS, np.float32))
-
-    def code_lengths(self, events: np.ndarray) -> np.ndarray:
-        """The bits that each event's byte costs."""
-        lengths = np.zeros(len(events), np.float32)
-        for first in range(0, len(events), _EVENTS_AT_ONCE):
-            part = slice(first, first + _EVENTS_AT_ONCE)
-            bits, nodes, slots = _decisions(events[part], len(self.counts))
-            zeros, ones = self._counts_in(slots)
-            *_, mixed = self._mix(zeros, ones)
-            *_, refined = self._refine(nodes, mixed)
-            surprise = np.where(bits, -refined, refined)
-            lengths[part] = (np.maximum(surprise, 0) + np.log1p(np.exp(-np.abs(surprise)))).sum(axis=0) / math.log(2)
-        return lengths
-
-    def learn(self, events: np.ndarray, emphasis: np.ndarray) -> None:
-        """Go through training events in order, and after each few move weights and map by AdaGrad.
-
-        A bit is predicted from counts that leave it out, or the mixer would come to trust contexts seen only once.
-        """
-        weights = self.weights.reshape(-1)
-        weight_squares, map_squares = np.full(len(weights), 1.0), np.full(len(self.corrections), 1.0)
-
-        def descend(values: np.ndarray, squares: np.ndarray, places: np.ndarray, terms: np.ndarray) -> None:
-            gradient = np.bincount(places.ravel(), terms.ravel(), len(values))
-            squares += gradient**2
-            values -= _LEARNING_RATE * gradient / np.sqrt(squares)
-
-        for first in range(0, len(events), _EVENTS_PER_STEP):
-            part = slice(first, first + _EVENTS_PER_STEP)
-            bits, nodes, slots = _decisions(events[part], len(self.counts))
-            zeros, ones = self._counts_in(slots)
-            inputs, gates, mixed = self._mix(zeros - ~bits, ones - bits)
-            points, upper_share, refined = self._refine(nodes, mixed)
-            mixer_error, map_error = ((sigmoid(logits) - bits) * emphasis[part] for logits in (mixed, refined))
-            descend(weights, weight_squares, gates + _GATES * np.arange(ORDERS)[:, None, None], mixer_error * inputs)
-            shares = np.stack([1 - upper_share, upper_share])
-            descend(self.corrections, map_squares, np.stack([points, points + 1]), map_error * shares)
-
-    def _counts_in(self, slots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        pairs = self.counts.take(slots)
-        return (pairs & _MAX_COUNT).astype(np.float32), (pairs >> 16).astype(np.float32)
-
-    def _mix(self, zeros: np.ndarray, ones: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The predictors' log-odds, the gate that picks their weights, and the weighted sum."""
-        inputs, seen = np.log((ones + _PRIOR_COUNT) / (zeros + _PRIOR_COUNT)), zeros + ones
-        gates = np.zeros(seen.shape[1:], np.uint8)
-        for count in seen:
-            gates = 3 * gates + (count > 0) + (count >= _ENOUGH)
-        return inputs, gates, (inputs * self.weights.take(gates, axis=1)).sum(axis=0)
-
-    def _refine(self, nodes: np.ndarray, mixed: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The map's point below each prediction, the share of the point above, and the corrected log-odds."""
-        position = np.clip(mixed, -_MAP_REACH, _MAP_REACH - 0.001) + _MAP_REACH
-        below = np.floor(position)
-        points, upper_share = nodes * _MAP_POINTS + below.astype(np.int64), position - below
-        lower, upper = self.corrections.take(points), self.corrections.take(points + 1)
-        return points, upper_share, mixed + lower + upper_share * (upper - lower)
-
-
-def train_context_mixing(training: DataFrame, events_per_lane: int = _EVENTS_PER_LANE) -> ContextMixingModel:
-    """Learn from every byte of the documents, read as in `score_texts`. Without any, each bit gets even odds."""
-    texts = utf8_texts(identified(training))
-    with scratch_scope(texts.sparkSession):
-        events = store(count_keys(texts, _all_events, total_bytes(texts) / _BYTES_PER_EVENT))
-        n_events = events.count()
-        n_slots = min(2 ** (64 * n_events + 256).bit_length(), MAX_SLOTS)
-        if not n_events:
-            return ContextMixingModel.untrained(np.zeros(n_slots, np.uint32))
-
-        n_lanes = math.ceil(n_events / events_per_lane)
-        # A lane of counts is the size of the whole table, so there are fewer of them.
-        counts = sum_over_lanes(events, _lane(math.ceil(n_lanes / 4)), partial(_count_bits, n_slots), 2 * n_slots)
-        counts = _slots_of(counts.reshape(n_slots, 2))
-        n_parameters = ORDERS * _GATES + 256 * _MAP_POINTS
-        learnt = sum_over_lanes(events, _lane(n_lanes), partial(_learn, counts), n_parameters + 1)
-    weights, corrections = np.split((learnt[:-1] / learnt[-1]).astype(np.float32), [ORDERS * _GATES])
-    return ContextMixingModel(counts, weights.reshape(ORDERS, _GATES), corrections)
-
-
-def score_texts(docs: DataFrame, model: ContextMixingModel) -> DataFrame:
-    """One row per document: doc_id, n_bytes, bits, bits_per_byte and score, the log10 probability of the text.
+    """`events` has the key and the count of each event of the training text."""
 
-    What is scored are the text's words, with A-Z lower-cased and single spaces between them, and an end mark, which
-    counts as a byte. So a null or empty text has a score too. Ids are read as in `identified`.
+    events: DataFrame
+    mixer: Mixer
+
+
+def train_context_mixing(training: DataFrame, events_per_shard: int = EVENTS_PER_SHARD) -> ContextMixingModel:
+    """Learn from every byte of the documents, read as in `score_texts`. Without any, each bit gets even odds.
+
+    The shards learn side by side. Each parameter is then averaged over them, by how much each had to say about it.
     """
-    costs = utf8_texts(identified(docs)).mapInArrow(partial(_score, model), "doc_id long, n_bytes long, bits double")
-    return costs.withColumns({"bits_per_byte": F.expr("bits / n_bytes"), "score": F.col("bits") * -math.log10(2)})
+    events = _count_events(utf8_texts(identified(training)))
+    with scratch_scope(events.sparkSession):
+        rows, shards = _sharded(events.withColumn("role", F.lit(_COUNTED)), events_per_shard)
+        learnt = sum_over_lanes(to_tasks(rows, shards), F.col("shard"), _learn, 2 * PARAMETERS)
+    weighted, evidence = learnt.reshape(2, PARAMETERS)
+    return ContextMixingModel(events, Mixer((weighted / np.where(evidence > 0, evidence, 1)).astype(np.float32)))
 
 
-def _lane(n_lanes: int) -> Column:
-    return F.pmod(F.xxhash64("key"), F.lit(n_lanes))
+@stored_step
+def code_lengths(events: DataFrame, model: ContextMixingModel, events_per_shard: int = EVENTS_PER_SHARD) -> DataFrame:
+    """The rows of `events` (key, count) with the `bits` that each one's byte costs, whatever the size of the shards."""
 
+    def price(shard: pa.Table) -> pa.Table:
+        asked, counts = _with_role(shard, _ASKED)
+        return pa.table({"key": asked, "count": counts, "bits": mixer.code_lengths(_predictors(shard), asked)})
 
-def _events(chunk: pa.RecordBatch) -> tuple[np.ndarray, Iterator[np.ndarray]]:
-    """The number of events in each text, and all events in stretches of `_BYTES_AT_ONCE`.
+    mixer = model.mixer
+    both = events.withColumn("role", F.lit(_ASKED)).unionByName(model.events.withColumn("role", F.lit(_COUNTED)))
+    rows, shards = _sharded(both, events_per_shard)
+    return reduce_shards(rows, shards, price, "key long, count long, bits double")
 
-    An event has its byte in the top eight bits, and the bytes before it below. Before a text, there are end marks.
+
+@stored_step
+def score_texts(docs: DataFrame, model: ContextMixingModel, head_size: int = HEAD_SIZE) -> DataFrame:
+    """One row per document: doc_id, n_bytes, bits, bits_per_byte and score, the log10 probability of the text.
+
+    What is scored are the text's words, with A-Z lower-cased and single spaces between them, and an end mark, which
+    counts as a byte. So a null or empty text has a score too, and a long one is read in pieces. Ids are read as in
+    `identified`; further columns are ignored. The result doesn't depend on `head_size`.
     """
-    texts = [b" ".join(text.lower().split()) + _END for text in chunk["text"].to_pylist()]
-    lengths = np.array([len(text) for text in texts])
-    eight, text_starts = octets(_END * 7 + b"".join(texts))[:-7], np.cumsum(lengths) - lengths
-    blank = np.uint64(int.from_bytes(_END * 8) & _EVENT_BITS)
+    texts = utf8_texts(identified(docs))
+    prices = code_lengths(_count_events(texts), model).withColumnRenamed("bits", "weight")
+    costs = sum_weights(texts, _owned_events, prices, head_size, chunks_of=_pieces, has_all_keys=True)
+    costs = costs.select("doc_id", F.col("n_tokens").alias("n_bytes"), F.col("weight").alias("bits"))
+    return costs.withColumns({"bits_per_byte": F.expr("bits / n_bytes"), "score": F.col("bits") * -math.log10(2)})
+
 
-    def stretches() -> Iterator[np.ndarray]:
-        for base in range(0, len(eight), _BYTES_AT_ONCE):
-            events = eight[base : base + _BYTES_AT_ONCE] & _EVENT_BITS
-            for place in range(ORDERS):
-                early = text_starts[lengths > place] + place - base
-                early, own = early[(early >= 0) & (early < len(events))], np.uint64(2**64 - 2 ** (56 - 8 * place))
-                events[early] = events[early] & own | blank & ~own
-            yield events.view(np.int64)
+def _count_events(texts: DataFrame) -> DataFrame:
+    def all_events(batches: Batches) -> Iterator[np.ndarray]:
+        found = ((_events(chunk["text"].to_pylist()),) for chunk in _pieces(batches))
+        return (events for (events,) in gathered(found, 2 * KEYS_AT_ONCE))
 
-    return lengths, stretches()
+    return store(count_keys(texts, all_events, total_bytes(texts) / _BYTES_PER_EVENT))
 
 
-def _all_events(batches: Batches) -> Iterator[np.ndarray]:
-    for chunk in text_chunks(batches, _BYTES_AT_ONCE):
-        yield from _events(chunk)[1]
+def _pieces(batches: Batches) -> Batches:
+    """Chunks of the normalised texts, cut into pieces of bounded size that each begin with the bytes before them."""
+    for chunk in text_chunks(batches):
+        texts = [_END * REACH + b" ".join(text.lower().split()) + _END for text in chunk["text"].to_pylist()]
+        cuts = [(row, start) for row, text in enumerate(texts) for start in range(REACH, len(text), CHUNK_BYTES)]
+        pieces = [texts[row][start - REACH : start + CHUNK_BYTES] for row, start in cuts]
+        doc_ids = chunk["doc_id"].take([row for row, _ in cuts])
+        yield from text_chunks([pa.record_batch({"doc_id": doc_ids, "text": pieces})])
 
 
-def _decisions(events: np.ndarray, n_slots: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For the eight bits of each event: the bit, the bits before it behind a leading 1, and each predictor's slot."""
-    marked = events >> 56 & 255 | 256
-    from_top = np.arange(7, -1, -1)[:, None]
-    bits, nodes = (marked >> from_top & 1).astype(bool), marked >> from_top + 1
-    orders = np.arange(1, ORDERS + 1, dtype=np.uint64)[:, None]
-    contexts = scramble(events.view(np.uint64) << 8 >> (64 - 8 * orders) | orders << 56).view(np.int64)
-    return bits, nodes, (contexts[:, None, :] + nodes) & (n_slots - 1)
+def _events(pieces: list[bytes]) -> np.ndarray:
+    data = b"".join(pieces)
+    in_word, n_places = ~is_gap(np.frombuffer(data, np.uint8)), len(data) - REACH
+    five_in_word = np.logical_and.reduce([in_word[start : start + n_places] for start in range(2, REACH)])
+    further = five_in_word.view(np.uint8) + (five_in_word & in_word[1 : 1 + n_places])
+    inside = np.ones(len(data), bool)
+    inside[np.cumsum([len(piece) for piece in pieces])[:, None] - np.arange(1, REACH + 1)] = False
+    return (octets(data)[:n_places].astype(np.int64) & _KEPT_BITS.take(further))[inside[:n_places]]
 
 
-def _count_bits(n_slots: int, lane: pa.Table) -> np.ndarray:
-    counts = np.zeros(2 * n_slots)
-    for batch in lane.to_batches(_EVENTS_AT_ONCE):
-        bits, _, slots = _decisions(batch["key"].to_numpy(), n_slots)
-        np.add.at(counts, (2 * slots + bits).ravel(), np.tile(batch["count"].to_numpy().astype(float), 8 * ORDERS))
-    return counts
+def _owned_events(pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    lengths = np.array([len(piece) - REACH for piece in pieces])
+    return _events(pieces), np.repeat(np.arange(len(pieces)), lengths), lengths
 
 
-def _slots_of(counts: np.ndarray) -> np.ndarray:
-    """Pack pairs of counts into slots. Pairs that don't fit are scaled down in place, which keeps their odds."""
-    full = np.flatnonzero((counts[:, 0] > _MAX_COUNT) | (counts[:, 1] > _MAX_COUNT))
-    counts[full] = np.ceil(counts[full] / counts[full].max(axis=1, keepdims=True) * _MAX_COUNT)
-    return counts.astype("<u2").view("<u4").ravel()
+def _context(order: int) -> Column:
+    """The `key` with nothing left but this many bytes of its context."""
+    return F.col("key").bitwiseAND(2**56 - 2 ** (56 - 8 * order))
 
 
-def _learn(counts: np.ndarray, lane: pa.Table) -> np.ndarray:
-    """The weights and map learnt from a lane, and a 1 to count the lanes by.
+def _sharded(events: DataFrame, events_per_shard: int) -> tuple[DataFrame, int]:
+    """The columns shard, role, key and count, with all that each shard needs; and the number of shards.
+
+    Events that follow the same two bytes stay together, so that few totals have to be copied. Common pairs of bytes
+    are salted by the two bytes before them.
+    """
+    pair = _context(2).alias("pair")
+    pairs = store(events.groupBy(pair).agg(F.count("*").alias("events")))
+    shards = (pairs.agg(F.sum("events")).first()[0] or 0) // events_per_shard + 1
+    salt = F.pmod(F.xxhash64(_context(_LOCAL_ORDER)), F.ceil(F.col("events") * _GROUPS_PER_SHARD / events_per_shard))
+    shard = F.pmod(F.hash("pair", salt), F.lit(shards)).alias("shard")
+    # There are at most 65,536 pairs of bytes.
+    placed = events.select("*", pair).join(F.broadcast(pairs), "pair").select(shard, "role", "key", "count")
+
+    short = (F.struct(F.lit(order).alias("role"), _context(order).alias("context")) for order in range(1, _LOCAL_ORDER))
+    short, longest_short = F.inline(F.array(*short)), _context(_LOCAL_ORDER - 1).alias("key")
+    needed = placed.select("shard", longest_short).distinct().select("shard", short).distinct()
+    totals = (
+        events.where(F.col("role") == _COUNTED)
+        .groupBy(longest_short, F.col("key").bitwiseAND(-(2**56)).alias("byte"))
+        .agg(F.sum("count").alias("count"))
+        .select(short, "byte", "count")
+        .groupBy("role", "context", "byte")
+        .agg(F.sum("count").alias("count"))
+    )
+    copies = needed.join(totals, ["role", "context"]).select("shard", "role", F.expr("context | byte"), "count")
+    return placed.union(copies), shards
+
+
+def _with_role(shard: pa.Table, role: int) -> tuple[np.ndarray, np.ndarray]:
+    """The keys and counts of these rows, in an order that doesn't depend on how they arrived."""
+    rows = shard.filter(shard["role"].to_numpy() == role).sort_by("key")
+    return rows["key"].to_numpy(), rows["count"].to_numpy()
+
+
+def _predictors(shard: pa.Table) -> BitCounts:
+    return BitCounts({order: _with_role(shard, min(order, _COUNTED)) for order in ORDERS})
+
+
+def _learn(shard: pa.Table) -> np.ndarray:
+    """The parameters learnt from a shard times the evidence for each, and then that evidence.
 
     An event that is more common than the average comes up several times, so that no single step is a leap.
     """
-    lane = lane.sort_by("key")
-    events, emphasis = lane["key"].to_numpy(), lane["count"].to_numpy() / lane["count"].to_numpy().mean()
+    events, counts = _with_role(shard, _COUNTED)
+    emphasis = counts / counts.mean()
     turns = np.ceil(emphasis).astype(np.int64)
     stream = np.random.default_rng(0).permutation(np.repeat(np.arange(len(events)), turns))
-    model = ContextMixingModel.untrained(counts)
-    model.learn(events[stream], (emphasis / turns).astype(np.float32)[stream])
-    return np.concatenate([model.weights.ravel(), model.corrections, [1]])
-
-
-def _score(model: ContextMixingModel, batches: Batches) -> Batches:
-    for chunk in text_chunks(batches, _BYTES_AT_ONCE):
-        lengths, stretches = _events(chunk)
-        ends, bits, base = np.cumsum(lengths), np.zeros(len(chunk)), 0
-        for events in stretches:
-            numbers, first = number_values(events)
-            costs = model.code_lengths(events[first])[numbers]
-            touched = np.flatnonzero((ends > base) & (ends - lengths < base + len(events)))
-            bits[touched] += np.add.reduceat(costs, np.maximum((ends - lengths)[touched] - base, 0), dtype=float)
-            base += len(events)
-        yield pa.record_batch({"doc_id": chunk["doc_id"], "n_bytes": lengths, "bits": bits})
+    mixer = Mixer()
+    squares = mixer.learn(_predictors(shard), events[stream], (emphasis / turns).astype(np.float32)[stream])
+    return np.concatenate([mixer.parameters * squares, squares]) * counts.mean()

@@ -63,9 +63,14 @@ def unpack(shard: pa.Table, column: str, dtype: type = np.int64) -> np.ndarray:
     return np.frombuffer(b"".join(shard[column].to_pylist()), dtype)
 
 
+def to_tasks(rows: DataFrame, shards: int) -> DataFrame:
+    """Deal the rows to the tasks by their `shard`, one shard after the other."""
+    return rows.repartitionById(min(shards, MAX_TASKS), "shard")
+
+
 def reduce_shards(packed: DataFrame, shards: int, reduce: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
-    """Apply `reduce` to the packed rows of each shard. The shards are dealt to the tasks in turn."""
-    return packed.repartitionById(min(shards, MAX_TASKS), "shard").groupBy("shard").applyInArrow(reduce, schema)
+    """Apply `reduce` to the rows of each shard."""
+    return to_tasks(packed, shards).groupBy("shard").applyInArrow(reduce, schema)
 
 
 def lists_by_owner(

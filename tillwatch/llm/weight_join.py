@@ -26,22 +26,31 @@ _WAVES = 3
 KeysOfTexts = Callable[[list[bytes]], tuple[np.ndarray, np.ndarray, np.ndarray]]
 
 
-def sum_weights(texts: DataFrame, keys_of: KeysOfTexts, table: DataFrame, head_size: int = HEAD_SIZE) -> DataFrame:
+def sum_weights(
+    texts: DataFrame,
+    keys_of: KeysOfTexts,
+    table: DataFrame,
+    head_size: int = HEAD_SIZE,
+    chunks_of: Callable[[Batches], Batches] = text_chunks,
+    has_all_keys: bool = False,
+) -> DataFrame:
     """For each of the `utf8_texts`: doc_id, n_tokens, n_found (its keys that are in the table) and their `weight`.
 
     The table has a row for each key, with its count and weight. The result doesn't depend on `head_size`.
+    `chunks_of` may cut a text into several rows. A table that `has_all_keys` of the texts is spared the Bloom filter.
     """
     is_frequent = F.col("count") >= _least_count_in_head(table, head_size)
     head = table.where(is_frequent).select("key", "weight").toArrow()
     head_keys, head_weights = head["key"].to_numpy(), head["weight"].to_numpy()
-    known = build_filter(table, F.col("key"), bits_per_key=16)
+    known = None if has_all_keys else build_filter(table, F.col("key"), bits_per_key=16)
 
     def look_up_head(batches: Batches) -> Batches:
         index = pd.Index(head_keys)
-        for chunk in text_chunks(batches):
+        for chunk in chunks_of(batches):
             keys, owners, n_tokens = keys_of(chunk["text"].to_pylist())
-            likely = known.might_contain_each(keys)
-            keys, owners = keys[likely], owners[likely]
+            if known:
+                likely = known.might_contain_each(keys)
+                keys, owners = keys[likely], owners[likely]
             places = index.get_indexer(keys)
             found = places >= 0
             n_found, weights = np.bincount(owners[found], minlength=len(chunk)), np.zeros(len(chunk))
