@@ -173,3 +173,8 @@ def test_a_text_costs_the_sum_of_its_bytes_whatever_lies_next_to_it(spark, model
         events, counts = np.unique(events_of(data), return_counts=True)
         bits = model.mixer.code_lengths(whole_table, events) @ counts
         assert found[doc_id] == pytest.approx((len(data), bits, -bits * math.log10(2)), rel=1e-5)
+
+
+def test_a_new_text_that_is_passed_off_as_training_text_is_an_error(spark, model):
+    with pytest.raises(Exception, match="lacks a new text"):
+        score_texts(corpus(spark, ["qqq zzz"]), model, unseen=corpus(spark, []))

@@ -67,7 +67,7 @@ def train_context_mixing(training: DataFrame, events_per_shard: int = EVENTS_PER
 
 @stored_step
 def code_lengths(events: DataFrame, model: ContextMixingModel, events_per_shard: int = EVENTS_PER_SHARD) -> DataFrame:
-    """The rows of `events` (key, count) with the `bits` that each one's byte costs, whatever the size of the shards."""
+    """Each key of `events` with its total count and the `bits` that its byte costs, whatever the shards' size."""
 
     def price(shard: pa.Table) -> pa.Table:
         asked, counts = _with_role(shard, _ASKED)
@@ -80,17 +80,24 @@ def code_lengths(events: DataFrame, model: ContextMixingModel, events_per_shard:
 
 
 @stored_step
-def score_texts(docs: DataFrame, model: ContextMixingModel, head_size: int = HEAD_SIZE) -> DataFrame:
+def score_texts(
+    docs: DataFrame, model: ContextMixingModel, head_size: int = HEAD_SIZE, unseen: DataFrame | None = None
+) -> DataFrame:
     """One row per document: doc_id, n_bytes, bits, bits_per_byte and score, the log10 probability of the text.
 
     What is scored are the text's words, with A-Z lower-cased and single spaces between them, and an end mark, which
     counts as a byte. So a null or empty text has a score too, and a long one is read in pieces. Ids are read as in
     `identified`; further columns are ignored. The result doesn't depend on `head_size`.
+
+    If the model was trained on all of `docs` but those in `unseen`, naming these spares counting the others again.
+    It is an error if that leaves a byte without a cost.
     """
     texts = utf8_texts(identified(docs))
-    prices = code_lengths(_count_events(texts), model).withColumnRenamed("bits", "weight")
+    events = _count_events(texts) if unseen is None else model.events.union(_count_events(utf8_texts(unseen)))
+    prices = code_lengths(events, model).withColumnRenamed("bits", "weight")
     costs = sum_weights(texts, _owned_events, prices, head_size, chunks_of=_pieces, has_all_keys=True)
-    costs = costs.select("doc_id", F.col("n_tokens").alias("n_bytes"), F.col("weight").alias("bits"))
+    bits = F.when(F.expr("n_found = n_tokens"), F.col("weight")).otherwise(F.raise_error("`unseen` lacks a new text"))
+    costs = costs.select("doc_id", F.col("n_tokens").alias("n_bytes"), bits.alias("bits"))
     return costs.withColumns({"bits_per_byte": F.expr("bits / n_bytes"), "score": F.col("bits") * -math.log10(2)})
 
 
@@ -162,9 +169,10 @@ def _sharded(events: DataFrame, events_per_shard: int) -> tuple[DataFrame, int]:
 
 
 def _with_role(shard: pa.Table, role: int) -> tuple[np.ndarray, np.ndarray]:
-    """The keys and counts of these rows, in an order that doesn't depend on how they arrived."""
-    rows = shard.filter(shard["role"].to_numpy() == role).sort_by("key")
-    return rows["key"].to_numpy(), rows["count"].to_numpy()
+    """The distinct keys of these rows and their total counts, in an order that doesn't depend on how they arrived."""
+    rows = shard.filter(shard["role"].to_numpy() == role)
+    keys, numbers = np.unique(rows["key"].to_numpy(), return_inverse=True)
+    return keys, np.bincount(numbers, rows["count"].to_numpy()).astype(np.int64)
 
 
 def _predictors(shard: pa.Table) -> BitCounts:

@@ -88,7 +88,8 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     held_out = fold(7) == 2
     training = docs.where(~held_out)
-    scores = score_texts(docs, train_context_mixing(training)).join(unigram_scores(docs, training), "doc_id")
+    scores = score_texts(docs, train_context_mixing(training), unseen=docs.where(held_out))
+    scores = scores.join(unigram_scores(docs, training), "doc_id")
     baseline = ["n_tokens", "n_known", "train_tokens", "base_score"]
     return scores.select("doc_id", held_out.alias("held_out"), *baseline, "score", "bits_per_byte")
 
