@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from tests.llm.support import ODD_TEXTS, by_id, corpus, lower_words, prose, untidy
+from tillwatch.llm.arrays import KeyIndex
 from tillwatch.llm.bit_mixer import ORDERS, BitCounts, Mixer
 from tillwatch.llm.context_mixing import ContextMixingModel, code_lengths, score_texts, train_context_mixing
 from tillwatch.llm.kneser_ney import FALLBACK_DISCOUNTS, discounts, perplexities, train_kneser_ney
@@ -34,6 +35,12 @@ def test_the_unigram_baseline_matches_brute_force(spark, head_size):
     assert found.count() == len(texts)
 
 
+@pytest.mark.parametrize("size", [0, 1, 50_000])
+def test_the_key_index_finds_its_keys_and_no_others(size):
+    keys = np.random.default_rng(0).permutation(np.arange(-size - 1, size + 1) << 40)
+    assert KeyIndex(keys[:size]).places(keys).tolist() == [*range(size), *[-1] * (size + 2)]
+
+
 def recursive_kneser_ney(texts: list, order: int):
     """The probability of an n-gram's last token after the others, straight from the definition."""
     counts = {order: Counter(ngram for text in texts for ngram in ngrams(text, order))}

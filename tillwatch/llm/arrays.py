@@ -59,6 +59,40 @@ def number_values(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return numbers, np.flatnonzero(run_starts(np.maximum.accumulate(numbers)))
 
 
+class KeyIndex:
+    """Finds the places of distinct 64-bit keys, a whole array at a time. Keys that come first are found fastest.
+
+    Each level is a table with one key to a slot. Keys that lose their slot to an earlier one go on to the next level.
+    """
+
+    def __init__(self, keys: np.ndarray) -> None:
+        self._keys, self._levels = keys, []
+        waiting = np.arange(len(keys), dtype=np.int32)[::-1]
+        while len(waiting):
+            table = np.zeros(2 ** (2 * len(waiting)).bit_length(), np.int32)
+            slots = self._slots(keys[waiting], len(self._levels), len(table))
+            table[slots] = waiting
+            self._levels.append(table)
+            waiting = waiting[table[slots] != waiting]
+
+    def places(self, keys: np.ndarray, depth: int = 0) -> np.ndarray:
+        """Each key's place, or -1."""
+        if depth == len(self._levels):
+            return np.full(len(keys), -1)
+        table = self._levels[depth]
+        places = table.take(self._slots(keys, depth, len(table))).astype(np.intp)
+        missed = np.flatnonzero(self._keys.take(places) != keys)
+        places[missed] = self.places(keys[missed], depth + 1)
+        return places
+
+    @staticmethod
+    def _slots(keys: np.ndarray, depth: int, size: int) -> np.ndarray:
+        """Multiply-shift hashing, with another odd factor at each level."""
+        slots = keys.view(np.uint64) * pow(0x9E3779B97F4A7C15, depth + 1, 2**64)
+        slots >>= 65 - size.bit_length()
+        return slots.view(np.int64)
+
+
 def lists(values: np.ndarray, lengths: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32), values)
 

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.llm.arrays import CHUNK_BYTES, octets, text_chunks
+from tillwatch.llm.arrays import CHUNK_BYTES, LOWER_CASE_WORDS, octets, text_chunks
 from tillwatch.llm.bit_mixer import ORDERS, PARAMETERS, REACH, BitCounts, Mixer, is_gap
 from tillwatch.llm.corpus import identified, total_bytes, utf8_texts
 from tillwatch.llm.packed import KEYS_AT_ONCE, Batches, count_keys, gathered, reduce_shards, sum_over_lanes, to_tasks
@@ -112,13 +112,20 @@ def _count_events(texts: DataFrame) -> DataFrame:
 def _pieces(batches: Batches) -> Batches:
     """Chunks of the normalised texts, cut into pieces of bounded size that each begin with the bytes before them."""
     for chunk in text_chunks(batches):
-        texts = [_END * REACH + b" ".join(text.lower().split()) + _END for text in chunk["text"].to_pylist()]
+        texts = [_END * REACH + _single_spaced(text) + _END for text in chunk["text"].to_pylist()]
         cuts = [(row, start) for row, text in enumerate(texts) for start in range(REACH, len(text), CHUNK_BYTES)]
         pieces = [texts[row][start - REACH : start + CHUNK_BYTES] for row, start in cuts]
         doc_ids = chunk["doc_id"].take([row for row, _ in cuts])
         yield from text_chunks([pa.record_batch({"doc_id": doc_ids, "text": pieces})])
 
 
+def _single_spaced(text: bytes) -> bytes:
+    text = text.translate(LOWER_CASE_WORDS).strip()
+    while b"  " in text:
+        text = text.replace(b"  ", b" ")
+    return text
+
+
 def _events(pieces: list[bytes]) -> np.ndarray:
     data = b"".join(pieces)
     in_word, n_places = ~is_gap(np.frombuffer(data, np.uint8)), len(data) - REACH

@@ -7,12 +7,11 @@ by shard, after a Bloom filter has dropped most of those that the table doesn't
 from collections.abc import Callable
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.llm.arrays import lists, run_starts, text_chunks
+from tillwatch.llm.arrays import KeyIndex, lists, text_chunks
 from tillwatch.llm.bloom import build_filter
 from tillwatch.llm.packed import Batches
 from tillwatch.llm.storage import in_waves, store
@@ -40,28 +39,27 @@ def sum_weights(
     `chunks_of` may cut a text into several rows. A table that `has_all_keys` of the texts is spared the Bloom filter.
     """
     is_frequent = F.col("count") >= _least_count_in_head(table, head_size)
-    head = table.where(is_frequent).select("key", "weight").toArrow()
-    head_keys, head_weights = head["key"].to_numpy(), head["weight"].to_numpy()
+    head_keys, head_weights = _by_frequency(table.where(is_frequent))
     known = None if has_all_keys else build_filter(table, F.col("key"), bits_per_key=16)
 
     def look_up_head(batches: Batches) -> Batches:
-        index = pd.Index(head_keys)
+        index = KeyIndex(head_keys)
         for chunk in chunks_of(batches):
             keys, owners, n_tokens = keys_of(chunk["text"].to_pylist())
             if known:
                 likely = known.might_contain_each(keys)
                 keys, owners = keys[likely], owners[likely]
-            places = index.get_indexer(keys)
-            found = places >= 0
-            n_found, weights = np.bincount(owners[found], minlength=len(chunk)), np.zeros(len(chunk))
+            places, bounds = index.places(keys), np.searchsorted(owners, np.arange(len(chunk) + 1))
+            missed, n_keys, weights = np.flatnonzero(places < 0), np.diff(bounds), np.zeros(len(chunk))
+            n_missed = np.diff(np.searchsorted(missed, bounds))
             # This adds pairwise, so the rounding error stays small however long a text is.
-            weights[n_found > 0] = np.add.reduceat(head_weights[places[found]], run_starts(owners[found]).nonzero()[0])
+            weights[n_keys > 0] = np.add.reduceat(head_weights.take(places), bounds[:-1][n_keys > 0])
             columns = {
                 "doc_id": chunk["doc_id"],
                 "n_tokens": n_tokens,
-                "n_found": n_found,
+                "n_found": n_keys - n_missed,
                 "weight": weights,
-                "rest": lists(keys[~found], np.bincount(owners[~found], minlength=len(chunk))),
+                "rest": lists(keys[missed], n_missed),
             }
             yield pa.record_batch(columns)
 
@@ -77,6 +75,13 @@ def sum_weights(
     return terms.groupBy("doc_id").agg(*(F.sum(name).alias(name) for name in ("n_tokens", "n_found", "weight")))
 
 
+def _by_frequency(head: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The keys, the most frequent first, and their weights with a last 0 for any other key."""
+    rows = head.select("key", "weight", F.length(F.bin("count")).cast("byte").alias("bits")).toArrow()
+    order = np.argsort(-rows["bits"].to_numpy(), kind="stable")
+    return rows["key"].to_numpy()[order], np.append(rows["weight"].to_numpy()[order], 0.0)
+
+
 def _least_count_in_head(table: DataFrame, head_size: int) -> int:
     """The smallest power of two that at most `head_size` counts reach."""
     magnitudes = table.groupBy(F.length(F.bin("count")).alias("bits")).agg(F.count("*")).collect()
