@@ -77,7 +77,7 @@ class KeyIndex:
 
     def places(self, keys: np.ndarray, depth: int = 0) -> np.ndarray:
         """Each key's place, or -1."""
-        if depth == len(self._levels):
+        if depth == len(self._levels) or not len(keys):
             return np.full(len(keys), -1)
         table = self._levels[depth]
         places = table.take(self._slots(keys, depth, len(table))).astype(np.intp)

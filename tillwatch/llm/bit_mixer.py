@@ -4,13 +4,13 @@ An event is a long with a byte of text in its top eight bits, and the bytes befo
 """
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
 
-from tillwatch.llm.arrays import scramble, sigmoid
+from tillwatch.llm.arrays import KeyIndex, scramble, sigmoid
 
 # The number of bytes in each predictor's context.
 ORDERS = (1, 2, 3, 4, 5, 7)
@@ -27,7 +27,7 @@ PARAMETERS = _WEIGHTS + 256 * _MAP_POINTS
 
 _PRIOR_COUNT = 0.4
 _LEARNING_RATE = 0.05
-_EVENTS_PER_STEP = 128
+_EVENTS_PER_STEP = 256
 _EVENTS_AT_ONCE = 2**11
 
 
@@ -48,13 +48,13 @@ class BitCounts:
             numbers, distinct = pd.factorize(_slots(events, nodes, [order]).ravel())
             sums = np.bincount(2 * numbers + bits.ravel(), np.tile(counts, 8), 2 * len(distinct))
             # A context that was never seen gets the place -1, and so this last pair.
-            self._tables.append((pd.Index(distinct), np.append(sums, [0, 0]).astype(np.float32).reshape(-1, 2)))
+            self._tables.append((KeyIndex(distinct), np.append(sums, [0, 0]).astype(np.float32).reshape(-1, 2)))
 
     def at(self, events: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The zeros and the ones, by predictor, bit and event."""
         asked = _slots(events, nodes, ORDERS)
-        found = [pairs[slots.get_indexer(own.ravel())].T for (slots, pairs), own in zip(self._tables, asked)]
-        zeros, ones = np.stack(found, axis=1).reshape(2, *asked.shape)
+        found = [pairs.take(slots.places(own.ravel()), axis=0).T for (slots, pairs), own in zip(self._tables, asked)]
+        zeros, ones = np.ascontiguousarray(np.stack(found, axis=1)).reshape(2, *asked.shape)
         return zeros, ones
 
 
@@ -67,11 +67,8 @@ class Mixer:
     def code_lengths(self, table: BitCounts, events: np.ndarray) -> np.ndarray:
         """The bits that each event's byte costs."""
         lengths = np.zeros(len(events))
-        for first in range(0, len(events), _EVENTS_AT_ONCE):
-            part = slice(first, first + _EVENTS_AT_ONCE)
-            bits, nodes = _decisions(events[part])
-            *_, mixed = self._mix(events[part], *table.at(events[part], nodes))
-            *_, refined = self._refine(nodes, mixed)
+        for part, bits, nodes, inputs, weights in _predictions(table, events, _EVENTS_AT_ONCE, leave_out=False):
+            *_, refined = self._refine(nodes, self._mix(inputs, weights))
             surprise = np.where(bits, -refined, refined)
             lengths[part] = (np.maximum(surprise, 0) + np.log1p(np.exp(-np.abs(surprise)))).sum(axis=0) / math.log(2)
         return lengths
@@ -82,37 +79,45 @@ class Mixer:
         A bit is predicted from counts that leave it out, or the mixer would come to trust contexts seen only once.
         Returns each parameter's sum of squared gradients, which tells how much these events had to say about it.
         """
-        parameters, squares = self.parameters, np.zeros(PARAMETERS)
-        for first in range(0, len(events), _EVENTS_PER_STEP):
-            part = slice(first, first + _EVENTS_PER_STEP)
-            bits, nodes = _decisions(events[part])
-            zeros, ones = table.at(events[part], nodes)
-            weights, inputs, mixed = self._mix(events[part], zeros - ~bits, ones - bits)
+        parameters, squares = self.parameters, np.zeros(PARAMETERS, np.float32)
+        for part, bits, nodes, inputs, weights in _predictions(table, events, _EVENTS_PER_STEP, leave_out=True):
+            mixed = self._mix(inputs, weights)
             points, shares, refined = self._refine(nodes, mixed)
             mixer_error, map_error = ((sigmoid(logits) - bits) * emphasis[part] for logits in (mixed, refined))
-            terms = np.concatenate([mixer_error * inputs, map_error * shares])
-            gradient = np.bincount(np.concatenate([weights, points]).ravel(), terms.ravel(), PARAMETERS)
+            places, terms = np.vstack([weights, points]), np.vstack([mixer_error * inputs, map_error * shares])
+            gradient = np.bincount(places.ravel(), terms.ravel(), PARAMETERS).astype(np.float32)
             squares += gradient**2
             parameters -= _LEARNING_RATE * gradient / np.sqrt(1 + squares)
         return squares
 
-    def _mix(self, events: np.ndarray, zeros: np.ndarray, ones: np.ndarray) -> tuple[np.ndarray, ...]:
-        """The places of the weights that the gate picks, the predictors' log-odds, and their weighted sum."""
-        inputs, seen = np.log((ones + _PRIOR_COUNT) / (zeros + _PRIOR_COUNT)), zeros + ones
-        gates = _word_lengths(events)
-        for level in _LEVELS:
-            gates = gates * (len(ORDERS) + 1) + (seen >= level).sum(axis=0)
-        places = gates + _GATES * np.arange(len(ORDERS))[:, None, None]
-        return places, inputs, (inputs * (self.parameters.take(places) + 1 / len(ORDERS))).sum(axis=0)
+    def _mix(self, inputs: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        return (inputs * (self.parameters.take(weights) + 1 / len(ORDERS))).sum(axis=0)
 
     def _refine(self, nodes: np.ndarray, mixed: np.ndarray) -> tuple[np.ndarray, ...]:
         """The places of the map's points on either side of each prediction, their shares, and the new log-odds."""
-        below, upper_share = np.divmod(np.clip(mixed, -_MAP_REACH, _MAP_REACH - 0.001) + _MAP_REACH, 1)
-        lower = _WEIGHTS + nodes * _MAP_POINTS + below.astype(np.int64)
-        points, shares = np.stack([lower, lower + 1]), np.stack([1 - upper_share, upper_share])
+        position = mixed.clip(-_MAP_REACH, _MAP_REACH - 0.001) + _MAP_REACH
+        below = np.floor(position)
+        lower, upper_share = _WEIGHTS + nodes * _MAP_POINTS + below.astype(np.int64), position - below
+        points, shares = np.array([lower, lower + 1]), np.array([1 - upper_share, upper_share])
         return points, shares, mixed + (shares * self.parameters.take(points)).sum(axis=0)
 
 
+def _predictions(table: BitCounts, events: np.ndarray, step: int, leave_out: bool) -> Iterator[tuple]:
+    """For each `step` events: their slice, their decisions, the predictors' log-odds and the gated weights' places."""
+    for first in range(0, len(events), _EVENTS_AT_ONCE):
+        block = events[first : first + _EVENTS_AT_ONCE]
+        bits, nodes = _decisions(block)
+        zeros, ones = table.at(block, nodes)
+        if leave_out:
+            zeros, ones = zeros - ~bits, ones - bits
+        inputs, seen, gates = np.log((ones + _PRIOR_COUNT) / (zeros + _PRIOR_COUNT)), zeros + ones, _word_lengths(block)
+        for level in _LEVELS:
+            gates = gates * (len(ORDERS) + 1) + (seen >= level).sum(axis=0, dtype=np.uint8)
+        columns = bits, nodes, inputs, gates + _GATES * np.arange(len(ORDERS))[:, None, None]
+        for start in range(0, len(block), step):
+            yield slice(first + start, first + start + step), *(column[..., start : start + step] for column in columns)
+
+
 def _decisions(events: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For the eight bits of each event's byte: the bit, and the bits before it behind a leading 1."""
     marked, from_top = events >> 56 & 255 | 256, np.arange(7, -1, -1)[:, None]
