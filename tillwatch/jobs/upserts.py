@@ -12,15 +12,18 @@ from pyspark.sql.types import StringType
 from tillwatch import schemas
 from tillwatch.functions.dates import SECONDS_PER_DAY, shifted_through, utc_day
 from tillwatch.functions.outcomes import has_id
-from tillwatch.operators.features import revise_features, with_features
+from tillwatch.operators.features import Reach, revise_features, with_features
 from tillwatch.operators.feed import Changes, before_any_message, find_changes
 from tillwatch.operators.scoring import RiskScorer
-from tillwatch.operators.skew import lookup
 from tillwatch.operators.trailing import WINDOW_SECONDS
+from tillwatch.sizing import small_tasks, task_count
 from tillwatch.sources.id_lookup import in_id_order, with_ids_of
 from tillwatch.sources.partitioned import Layout, Rewrite, UpdatableTable, by_hash, by_period, new_update_id
-from tillwatch.sources.scratch import materialize, scratch_scope
-from tillwatch.sources.warehouse import MERGED_TRANSACTIONS, Warehouse
+from tillwatch.sources.scratch import scratch_scope
+from tillwatch.sources.warehouse import MERGED_TRANSACTIONS, TABLE_OPTIONS, Warehouse
+
+# Rows of one product have most of their text in common, so they compress well side by side, in files and in shuffles.
+_FILE_ORDER = ("product_id", "timestamp")
 
 
 def transaction_layout(warehouse: Warehouse) -> Layout:
@@ -29,24 +32,23 @@ def transaction_layout(warehouse: Warehouse) -> Layout:
 
 
 class _IdIndex:
-    """`<table>_ids` has every product and time under which a table has held each id, and so the partitions to search.
+    """`<table>_id_index` has every partition in which a table has held each id.
 
     It is only ever added to, and before the table changes. An entry too many costs a read; none is ever missing.
     """
 
-    _COLUMNS = ("transaction_id", "product_id", "timestamp")
-
     def __init__(self, warehouse: Warehouse, name: str, table: UpdatableTable):
-        self._warehouse, self._name, self._table = warehouse, f"{name}_ids", table
+        self._warehouse, self._name, self._table = warehouse, f"{name}_id_index", table
         if not warehouse.exists(self._name):
-            with scratch_scope(warehouse.spark):
-                warehouse.replace(self._name, in_id_order(materialize(table.read().select(*self._COLUMNS).distinct())))
+            entries = table.locate("transaction_id")
+            with small_tasks(warehouse.spark, task_count(entries)):
+                warehouse.replace(self._name, in_id_order(entries))
 
     def changes(self, messages: DataFrame) -> Changes:
         places = with_ids_of(self._warehouse.read(self._name), messages)
-        changes = find_changes(self._table.read(self._table.partitions_of(places)), messages)
-        entries = in_id_order(changes.added.select(*self._COLUMNS))
-        entries.write.saveAsTable(self._warehouse.qualified(self._name), format="parquet", mode="append")
+        changes = find_changes(self._table.read(self._table.partitions_named(places)), messages)
+        writer = in_id_order(self._table.locate("transaction_id", changes.added)).write.options(**TABLE_OPTIONS)
+        writer.saveAsTable(self._warehouse.qualified(self._name), format="parquet", mode="append")
         return changes
 
 
@@ -58,13 +60,14 @@ def merge_into_transactions(warehouse: Warehouse, history: DataFrame, messages:
         schemas.MERGED_TRANSACTION,
         transaction_layout(warehouse.sized_for(history)),
         initial=lambda: before_any_message(history),
+        order=_FILE_ORDER,
     )
     index = _IdIndex(warehouse, MERGED_TRANSACTIONS, table)
 
     def plan() -> Rewrite:
         changes = index.changes(messages)
         partitions = table.partitions_of(changes.places)
-        return partitions, changes.survivors(table.read(partitions)).unionByName(changes.added)
+        return partitions, changes.added, changes.survivors(table.read(partitions))
 
     warehouse.append_new("unmerged_messages", messages.where(~has_id()), "feed_id")
     with scratch_scope(warehouse.spark):
@@ -81,16 +84,16 @@ class FeatureTable:
 
     def __init__(self, warehouse: Warehouse, name: str, history: DataFrame, scorer: RiskScorer | None = None):
         self._warehouse = warehouse
-        self._scorer = scorer
         self.layout = transaction_layout(warehouse.sized_for(history))
         parts = [schemas.MERGED_TRANSACTION, schemas.FEATURES, *([schemas.SCORES] if scorer else [])]
 
         def initial() -> DataFrame:
-            rows = before_any_message(with_features(history)).withColumn("revised_by", F.lit(None).cast("string"))
-            return scorer.score(rows) if scorer else rows
+            featured = with_features(history.sortWithinPartitions("product_id"))
+            return before_any_message(featured).withColumn("revised_by", F.lit(None).cast("string"))
 
         schema = schemas.schema_of(*parts, revised_by=StringType())
-        self._table = UpdatableTable(warehouse, name, schema, self.layout, initial)
+        finish = scorer.score if scorer else None
+        self._table = UpdatableTable(warehouse, name, schema, self.layout, initial, finish, _FILE_ORDER)
         self._index = _IdIndex(warehouse, name, self._table)
 
     def read(self, partitions: list[str] | None = None) -> DataFrame:
@@ -106,13 +109,7 @@ class FeatureTable:
         step = self._warehouse.partition_days * SECONDS_PER_DAY
         nearby = F.explode(shifted_through("timestamp", -WINDOW_SECONDS, WINDOW_SECONDS, step)).alias("timestamp")
         needed = self._table.partitions_of(changes.places.select("product_id", nearby))
-        revised = revise_features(changes.survivors(self.read(needed)), changes.added, changes.removed)
-        revised = revised.withColumn("revised_by", F.lit(update_id))
-        revised = materialize(self._scorer.score(revised).select(revised.columns) if self._scorer else revised)
-
-        # Rows of one product and time have the same window, so either all of them are revised or none.
-        place = ["product_id", "timestamp"]
-        rewritten = self._table.partitions_of(revised.select(place).union(changes.places))
-        stored = changes.survivors(self.read(rewritten))
-        untouched = lookup(stored, revised.select(place).distinct(), place, "left_anti")
-        return rewritten, untouched.unionByName(revised)
+        stored, reach = changes.survivors(self.read(needed)), Reach(changes.places)
+        revised = revise_features(stored, changes.added, reach).withColumn("revised_by", F.lit(update_id))
+        rewritten = self._table.partitions_of(reach.inside(stored).select(changes.places.columns).union(changes.places))
+        return rewritten, revised, reach.outside(changes.survivors(self.read(rewritten)))

@@ -16,12 +16,14 @@ from tillwatch.functions.outcomes import was_returned
 from tillwatch.operators.skew import MIN_HOT_ROWS, lookup
 from tillwatch.operators.trailing import WINDOW_SECONDS, with_trailing_totals
 from tillwatch.schemas import FEATURE_TABLE_COLUMNS, schema_of
+from tillwatch.sizing import lookup_table
 from tillwatch.sources.scratch import materialize
 
 # Amounts are summed in units of this many cents, so that even the largest double has room.
 _UNIT = 2**20
 
 _PLACE = schema_of(product_id=LongType(), store_location=StringType(), timestamp=TimestampType())
+_WINDOW_INPUTS = (*_PLACE.names, "transaction_amount", "return_reason")
 _SUMS = schema_of(_cents=DoubleType(), _amounts=LongType(), _sales=LongType(), _returns=LongType())
 
 # The sums of a product and store over a slot of `seconds` that starts at `timestamp`, in a longer one from `parent` on.
@@ -39,10 +41,6 @@ def _store_measures() -> dict[str, Column]:
     return {"_sales": F.lit(1), "_returns": was_returned().cast("int")}
 
 
-def _counted_if(condition: Column, measures: dict[str, Column]) -> dict[str, Column]:
-    return {name: F.when(condition, measure).otherwise(0) for name, measure in measures.items()}
-
-
 def _features_from_totals() -> dict[str, Column]:
     return {
         "txn_30d": F.col("_sales"),
@@ -64,16 +62,6 @@ def feature_table(transactions: DataFrame) -> DataFrame:
     return features.select(*FEATURE_TABLE_COLUMNS)
 
 
-def _stretch() -> Column:
-    """Which 30-day stretch of time a row lies in. Its window reaches no further back than the one before."""
-    return F.floor(F.unix_seconds("timestamp") / WINDOW_SECONDS)
-
-
-def _stretches_around(rows: DataFrame, offsets: list[int]) -> DataFrame:
-    neighbours = F.array(*[_stretch() + offset for offset in offsets])
-    return rows.select("product_id", F.explode(neighbours).alias("_stretch")).distinct()
-
-
 def _start_sql(second: str, length: int | str) -> str:
     return f"{second} - pmod({second}, {length})"
 
@@ -122,20 +110,45 @@ def with_features_against(newcomers: DataFrame, sums: DataFrame) -> DataFrame:
     return with_itself.withColumns(_features_from_totals()).drop("_is_new", *_SUMS.names)
 
 
-def revise_features(kept: DataFrame, added: DataFrame, removed: DataFrame) -> DataFrame:
-    """The kept and added rows whose window holds a change, with their features brought up to date.
+class Reach:
+    """Tells which rows have a change in their window. `changes` needs only product_id and timestamp.
 
-    `kept` are stored rows, at least all within 30 days of a change. `removed` needs only product_id and timestamp.
+    Changes in one stretch of 30 days reach on without a gap, so the first and the last stand for them all. That leaves
+    one short row per product.
     """
-    changes = added.select("product_id", "timestamp").unionByName(removed.select("product_id", "timestamp"))
-    surroundings = _stretches_around(changes, [-1, 0, 1])
-    near = lookup(kept.withColumn("_stretch", _stretch()), surroundings, ["product_id", "_stretch"], "left_semi")
-    involved = (
-        near.select(*kept.columns, F.lit("kept").alias("_role"))
-        .unionByName(added.withColumn("_role", F.lit("added")), allowMissingColumns=True)
-        .unionByName(removed.withColumn("_role", F.lit("removed")), allowMissingColumns=True)
-    )
-    remains = F.col("_role") != "removed"
-    per_product = _counted_if(remains, _product_measures()) | {"_changes": (F.col("_role") != "kept").cast("long")}
-    totals = with_trailing_totals(materialize(involved), per_product, _counted_if(remains, _store_measures()))
-    return totals.where(remains & (F.col("_changes") > 0)).withColumns(_features_from_totals()).select(kept.columns)
+
+    def __init__(self, changes: DataFrame):
+        second = F.unix_seconds("timestamp")
+        spans = changes.groupBy("product_id", F.floor(second / WINDOW_SECONDS)).agg(
+            F.min(second).alias("earliest"), F.max(second).alias("latest")
+        )
+        of_product = F.collect_list(F.struct("earliest", "latest")).alias("_spans")
+        self._spans = lookup_table(spans.groupBy("product_id").agg(of_product))
+
+    def mark(self, rows: DataFrame) -> DataFrame:
+        """Add `_is_reached`, and `_is_near` for the rows that the window of a reached one may hold."""
+
+        def within(lead: int) -> Column:
+            dated = f"unix_seconds(timestamp) BETWEEN span.earliest - {lead} AND span.latest + {WINDOW_SECONDS}"
+            return F.expr(f"exists(_spans, span -> ({dated}) OR timestamp IS NULL AND span.latest IS NULL) IS TRUE")
+
+        marks = {"_is_reached": within(0), "_is_near": within(WINDOW_SECONDS)}
+        return lookup(rows, self._spans, ["product_id"]).withColumns(marks).drop("_spans")
+
+    def inside(self, rows: DataFrame) -> DataFrame:
+        return self.mark(rows).where("_is_reached").select(rows.columns)
+
+    def outside(self, rows: DataFrame) -> DataFrame:
+        return self.mark(rows).where("NOT _is_reached").select(rows.columns)
+
+
+def revise_features(kept: DataFrame, added: DataFrame, reach: Reach) -> DataFrame:
+    """The added rows, and the kept ones whose window holds a change, with their features brought up to date.
+
+    `kept` are stored rows, at least all within 30 days of a change.
+    """
+    # A row that only counts in the windows of others leaves the rest of its columns behind.
+    carried = {name: F.when(F.col("_is_reached"), F.col(name)) for name in kept.columns if name not in _WINDOW_INPUTS}
+    near = reach.mark(kept).where("_is_near").withColumns(carried)
+    involved = near.unionByName(added.withColumn("_is_reached", F.lit(True)), allowMissingColumns=True)
+    return with_features(involved).where("_is_reached").select(kept.columns)

@@ -1,13 +1,15 @@
 """Messages of the transaction feed. Each gives the whole state of one transaction, so the last one wins."""
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.outcomes import has_id
-from tillwatch.operators.skew import lookup
+from tillwatch.operators.skew import lookup, sift
 from tillwatch.schemas import FEED_MESSAGE, MERGED_TRANSACTION
+from tillwatch.sizing import lookup_table
 from tillwatch.sources.scratch import materialize
 
 # The values of `origin`: how a row got into a table that the feed is merged into.
@@ -45,8 +47,12 @@ class Changes:
         """The product and time of every change."""
         return self.added.select("product_id", "timestamp").union(self.removed.select("product_id", "timestamp"))
 
+    @cached_property
+    def _removed_ids(self) -> DataFrame:
+        return lookup_table(self.removed.select("transaction_id").distinct())
+
     def survivors(self, stored: DataFrame) -> DataFrame:
-        return lookup(stored, self.removed.select("transaction_id").distinct(), ["transaction_id"], "left_anti")
+        return lookup(stored, self._removed_ids, ["transaction_id"], "left_anti")
 
 
 def find_changes(stored: DataFrame, messages: DataFrame) -> Changes:
@@ -57,8 +63,9 @@ def find_changes(stored: DataFrame, messages: DataFrame) -> Changes:
     """
     offers = messages.where(has_id()).groupBy("transaction_id").agg(F.max(arrival()).alias("_offered"))
     is_outdated = F.col("feed_id").isNull() | (arrival() < F.col("_offered"))
+    candidates = sift(stored.where(has_id()), messages, ["transaction_id"])
     matches = materialize(
-        lookup(stored.where(has_id()), offers, ["transaction_id"], "inner")
+        lookup(candidates, offers, ["transaction_id"], "inner")
         .select("transaction_id", "product_id", "timestamp", is_outdated.alias("_is_outdated"))
         .distinct()
     )

@@ -10,15 +10,20 @@ MIN_HOT_ROWS = 40_000
 # Key sizes are estimated from a sample in which the smallest hot key is expected this often.
 _SAMPLED_ROWS_PER_HOT_KEY = 400
 
+# A Bloom filter has at most 2^20 words of 64 bits. With ten million keys it lets about one stranger in 16 through.
+_WORD_NUMBER_BITS = 20
 
-def hot_key_filters(rows: DataFrame, keys: Sequence[str], min_rows: int = MIN_HOT_ROWS) -> list[Column]:
+
+def hot_key_filters(
+    rows: DataFrame, keys: Sequence[str], min_rows: int = MIN_HOT_ROWS, tasks: int | None = None
+) -> list[Column]:
     """For ever finer keys, each a list of SQL expressions, the conditions that pick the rows of their hot values.
 
     The list ends before the first key without any. A value is hot from about `min_rows` rows and half a
-    shuffle partition's fair share on, so a key has at most two hot values per partition. Like Spark's range
+    shuffle partition's fair share on, or a quarter of that of one of `tasks` if that is less. Like Spark's range
     partitioning, this judges by a sample: use it to choose how rows are spread, never which rows are kept.
     """
-    most = 2 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    most = max(2 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), 4 * (tasks or 0))
     fraction = min(_SAMPLED_ROWS_PER_HOT_KEY / min_rows, 1.0)
     hashes = [f"xxhash64({key})" for key in keys]
     # Level 0 is a constant key, whose size is that of the whole sample.
@@ -41,6 +46,19 @@ def hot_key_filters(rows: DataFrame, keys: Sequence[str], min_rows: int = MIN_HO
     return filters
 
 
+def sift(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All rows whose key is also in `others`, and a few more. Ahead of an exact join, it spares the rest the shuffle.
+
+    The keys are broadcast as a Bloom filter of bounded size.
+    """
+    key_hash = f"xxhash64({', '.join(keys)})"
+    word = F.expr(f"shiftrightunsigned({key_hash}, {64 - _WORD_NUMBER_BITS})")
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright({key_hash}, {shift}) & 63))" for shift in (0, 6, 12)))
+    alike = others.select(*[F.col(key).try_cast(rows.schema[key].dataType).alias(key) for key in keys])
+    words = alike.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    return rows.join(F.broadcast(words), [word == F.col("_word"), bits.bitwiseAND(F.col("_bits")) == bits], "left_semi")
+
+
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join `rows` to a table with at most one row per key. A null key matches a null key.
 

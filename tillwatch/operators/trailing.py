@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.dates import SECONDS_PER_DAY, SECONDS_PER_HOUR
 from tillwatch.operators.skew import MIN_HOT_ROWS, hot_key_filters, lookup
+from tillwatch.sizing import task_count
 from tillwatch.sources.scratch import materialize
 
 WINDOW_SECONDS = 30 * SECONDS_PER_DAY
@@ -64,14 +65,20 @@ def with_trailing_totals(
     """Add, under each given name, the total of that non-null measure over the row's window.
 
     `per_product` measures are totalled over the row's product in all stores, `per_store` measures over
-    its product in its own store; these must be whole numbers. The rows are shuffled once.
+    its product in its own store; these must be whole numbers. The rows are shuffled once, to as many tasks as
+    their number calls for.
     """
     measures = _Measures(tuple(per_product), tuple(per_store))
-    measured = rows.withColumns({"_second": F.unix_seconds("timestamp"), **per_product, **per_store})
+    added = {"_second": F.unix_seconds("timestamp"), **per_product, **per_store}
+    measured = rows.withColumns(added)
+    # What follows from columns that travel anyway is left out of the shuffle, and worked out again after it.
+    derived = {name: value for name, value in added.items() if name not in rows.columns}
     lanes = [f"product_id, pmod(_second, {WINDOW_SECONDS}) DIV {length}" for length in _SLOT_SECONDS]
-    too_large = hot_key_filters(measured, ["product_id", *lanes], min_hot_rows)
+    tasks = task_count(rows)
+    too_large = hot_key_filters(measured, ["product_id", *lanes], min_hot_rows, tasks)
     if not too_large:
-        return _window_totals(measured, ["product_id"], measures).drop("_second")
+        dealt = _deal(measured.drop(*derived), ["product_id"], tasks).withColumns(derived)
+        return _window_totals(dealt, ["product_id"], measures).drop("_second")
 
     # Null for a product that stays whole, else the first length at which the row's lane is small enough.
     slot_length = F.lit(None).cast("int")
@@ -80,9 +87,9 @@ def with_trailing_totals(
     slotted = measured.withColumn("_slot", F.col("_second") - F.pmod("_second", slot_length))
     slots = _slot_sums(slotted.where(too_large[0]), measures)
     if len(too_large) <= len(_SLOT_SECONDS):
-        totals = _lane_totals(slotted, slots, measures)
+        totals = _lane_totals(slotted, slots, measures, derived, tasks)
     else:
-        totals = _pile_totals(slotted, reduce(and_, too_large), materialize(slots), measures)
+        totals = _pile_totals(slotted, reduce(and_, too_large), materialize(slots), measures, derived, tasks)
     return totals.drop("_second", "_slot")
 
 
@@ -111,6 +118,11 @@ def _with_stretches(rows: DataFrame) -> DataFrame:
     return rows.selectExpr("*", *(f"{value} AS {name}" for name, value in _STRETCH_COLUMNS.items()))
 
 
+def _deal(rows: DataFrame, keys: Sequence[str], tasks: int | None) -> DataFrame:
+    """One shuffle by the keys serves all the windows, which would each ask for their own."""
+    return rows.repartition(tasks, *keys) if tasks else rows.repartition(*keys)
+
+
 def _window_totals(rows: DataFrame, keys: Sequence[str], measures: _Measures) -> DataFrame:
     totals = {}
     for name in measures.all:
@@ -120,8 +132,7 @@ def _window_totals(rows: DataFrame, keys: Sequence[str], measures: _Measures) ->
         so_far, expired = _total_up_to(name, scope, 0), _total_up_to(name, scope, WINDOW_SECONDS + 1)
         difference = f"{so_far} - if(_second IS NULL, 0, {expired})"
         totals[name] = F.expr(_stretch_total(name, scope, 0) if name in measures.per_product else difference)
-    # One shuffle by the keys serves all the windows, which would each ask for their own.
-    return _with_stretches(rows.repartition(*keys)).withColumns(totals).drop(*_STRETCH_COLUMNS)
+    return _with_stretches(rows).withColumns(totals).drop(*_STRETCH_COLUMNS)
 
 
 def _slot_sums(rows: DataFrame, measures: _Measures) -> DataFrame:
@@ -146,20 +157,31 @@ def _middles(slots: DataFrame, measures: _Measures) -> DataFrame:
     return _with_stretches(dated).selectExpr(*_INSTANT, "_slot", *middles)
 
 
-def _lane_totals(rows: DataFrame, slots: DataFrame, measures: _Measures) -> DataFrame:
+def _lane_totals(
+    rows: DataFrame, slots: DataFrame, measures: _Measures, derived: Mapping[str, Column], tasks: int | None
+) -> DataFrame:
     """The window totals, lane by lane. A product that has no slots is a single lane."""
-    both = rows.withColumn("_is_row", F.lit(True)).unionByName(_middles(slots, measures), allowMissingColumns=True)
-    lanes = both.withColumn("_lane", F.pmod("_slot", F.lit(WINDOW_SECONDS)))
-    return _window_totals(lanes, ["product_id", "_lane"], measures).where("_is_row").drop("_is_row", "_lane")
+    keys, lean = ["product_id", "_lane"], rows.drop(*derived).withColumn("_is_row", F.lit(True))
+    both = lean.unionByName(_middles(slots, measures), allowMissingColumns=True)
+    lanes = _deal(both.withColumn("_lane", F.pmod("_slot", F.lit(WINDOW_SECONDS))), keys, tasks)
+    restored = {name: F.when(F.col("_is_row"), value).otherwise(F.col(name)) for name, value in derived.items()}
+    return _window_totals(lanes.withColumns(restored), keys, measures).where("_is_row").drop("_is_row", "_lane")
 
 
-def _pile_totals(rows: DataFrame, is_piled: Column, slots: DataFrame, measures: _Measures) -> DataFrame:
+def _pile_totals(
+    rows: DataFrame,
+    is_piled: Column,
+    slots: DataFrame,
+    measures: _Measures,
+    derived: Mapping[str, Column],
+    tasks: int | None,
+) -> DataFrame:
     """The window totals where even a single second is too large, as with masses of copies or of undated rows.
 
     The rows of one second and store all have the same totals. So their sum goes through the lane in
     their place, and they look the result up.
     """
     stand_ins = slots.where(~F.col("_is_product")).withColumn("_second", F.col("_slot")).where(is_piled)
-    of_stand_ins = materialize(_lane_totals(stand_ins, slots, measures).select(*_INSTANT, *measures.all))
+    of_stand_ins = materialize(_lane_totals(stand_ins, slots, measures, {}, tasks).select(*_INSTANT, *measures.all))
     of_piles = lookup(rows.where(is_piled).drop(*measures.all), of_stand_ins, _INSTANT)
-    return _lane_totals(rows.where(~is_piled), slots, measures).unionByName(of_piles)
+    return _lane_totals(rows.where(~is_piled), slots, measures, derived, tasks).unionByName(of_piles)

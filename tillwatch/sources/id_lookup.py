@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.outcomes import has_id
-from tillwatch.operators.skew import lookup
+from tillwatch.operators.skew import lookup, sift
 
 # More ids than this are spread over so much of a table that naming them to the scan would save nothing.
 _MAX_NAMED_IDS = 1_000
@@ -21,5 +21,5 @@ def with_ids_of(table: DataFrame, others: DataFrame) -> DataFrame:
     ids = others.where(has_id()).select("transaction_id").distinct()
     named = [transaction_id for (transaction_id,) in ids.take(_MAX_NAMED_IDS + 1)]
     if len(named) > _MAX_NAMED_IDS:
-        return lookup(table, ids, ["transaction_id"], "left_semi")
+        return lookup(sift(table, others.where(has_id()), ["transaction_id"]), ids, ["transaction_id"], "left_semi")
     return table.where(F.col("transaction_id").isin(named)) if named else table.limit(0)

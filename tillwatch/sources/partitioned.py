@@ -12,20 +12,25 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillwatch.sizing import small_tasks
 from tillwatch.sources import files
 from tillwatch.sources.small_tables import collect_at_most, small_table
-from tillwatch.sources.warehouse import Warehouse
+from tillwatch.sources.warehouse import TABLE_OPTIONS, Warehouse
 
 MAX_PARTITIONS = 1_000_000
 
+# Partitions are compacted once they have more than two files each and one for every so many rows.
+_ROWS_PER_SMALL_FILE = 10_000
+
 # The period of rows without a date.
 _UNDATED = -(2**31) + 1
 
 # Integer partition columns, by names that spell out how they are computed.
 Layout = dict[str, Column]
 
-# Partitions, each named by its folder, and the rows that they are to hold.
-Rewrite = tuple[list[str], DataFrame]
+# Partitions, each named by its folder, and the rows that they are to hold. Those that were filtered straight from these
+# partitions may come apart, as a third item: they lie together already, and aren't shuffled.
+Rewrite = tuple[list[str], DataFrame] | tuple[list[str], DataFrame, DataFrame]
 
 
 def by_period(day: Column, days: int) -> Layout:
@@ -117,6 +122,9 @@ class UpdatableTable(_PartitionedTable):
 
     Spark's overwrite of several partitions is not atomic. So the new rows are staged first, and an
     overwrite that was interrupted is done again from there before the table is used.
+
+    `finish` adds columns that follow from a row's own values. It is applied to new rows after their shuffle, which thus
+    doesn't carry those columns. Within a file, new rows are sorted by the columns in `order`.
     """
 
     def __init__(
@@ -126,9 +134,13 @@ class UpdatableTable(_PartitionedTable):
         schema: StructType,
         layout: Layout,
         initial: Callable[[], DataFrame] | None = None,
+        finish: Callable[[DataFrame], DataFrame] | None = None,
+        order: Sequence[str] = (),
     ):
         self._layout = layout
         self._initial = initial
+        self._finish = finish
+        self._order = order
         super().__init__(warehouse, name, schema, list(layout))
         self._publish_staged()
 
@@ -146,15 +158,25 @@ class UpdatableTable(_PartitionedTable):
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions that these rows belong in. They need only the columns that the layout uses."""
-        folders = rows.withColumns(self._layout).select(self._folder()).distinct()
+        return self.partitions_named(rows.withColumns(self._layout))
+
+    def partitions_named(self, rows: DataFrame) -> list[str]:
+        """The partitions that these rows give in their partition columns."""
+        folders = rows.select(self._folder()).distinct()
         return sorted(folder for (folder,) in collect_at_most(folders, MAX_PARTITIONS, "partitions"))
 
+    def locate(self, column: str, rows: DataFrame | None = None) -> DataFrame:
+        """One column and the partition columns, of the stored rows or of some that are to be stored."""
+        placed = self._spark.table(self._name) if rows is None else rows.withColumns(self._layout)
+        return placed.select(column, *self._layout)
+
     def update(self, update_id: str | int, plan: Callable[[], Rewrite]) -> list[str]:
         """Carry out the planned rewrite, unless an update of this id was done before. Returns its partitions."""
         self._publish_staged()
         if not files.exists(self._spark, self._receipt(update_id)):
-            partitions, rows = plan()
-            self._write(self._only(rows.withColumns(self._layout), partitions), self._staging)
+            partitions, rows, *kept = plan()
+            rows = self._arranged(self._only(rows.withColumns(self._layout), partitions))
+            self._write(rows.unionByName(self._carried_over(*kept, partitions)) if kept else rows, self._staging)
             files.write_text(self._spark, f"{self._staging}/_update", json.dumps([update_id, partitions]))
             self._publish_staged()
         return json.loads(files.read_text(self._spark, self._receipt(update_id)))
@@ -183,7 +205,7 @@ class UpdatableTable(_PartitionedTable):
 
     def _fill(self) -> None:
         if self._initial:
-            self._write(self._initial().withColumns(self._layout), self._path)
+            self._write(self._arranged(self._initial().withColumns(self._layout)), self._path)
             # Without a single file, a table that starts empty would have neither a schema nor a version.
             if not files.matching(self._spark, f"{self._path}/*=*"):
                 self._empty("/".join(f"{name}=0" for name in self._layout))
@@ -191,10 +213,22 @@ class UpdatableTable(_PartitionedTable):
     def _empty(self, partition: str) -> None:
         small_table(self._spark, [], self._schema).write.parquet(f"{self._path}/{partition}", "overwrite")
 
-    def _write(self, rows: DataFrame, path: str) -> None:
+    def _arranged(self, rows: DataFrame) -> DataFrame:
         # Rebalancing gives each partition a few large files, and splits a big partition over several tasks.
-        balanced = rows.select(*self._schema.names, *self._layout).hint("rebalance", *self._layout)
-        balanced.write.option("partitionOverwriteMode", "static").parquet(path, "overwrite", list(self._layout))
+        balanced = rows.hint("rebalance", *self._layout)
+        return (self._finish(balanced) if self._finish else balanced).select(*self._schema.names, *self._layout)
+
+    def _carried_over(self, kept: DataFrame, partitions: Sequence[str]) -> DataFrame:
+        """Each update puts its new rows into files of their own, so now and then the kept ones are gathered again."""
+        stored, placed = self.read(partitions), kept.select(self._schema.names).withColumns(self._layout)
+        spare_files = len(stored.inputFiles()) - 2 * len(partitions)
+        is_scattered = spare_files > 0 and spare_files > stored.count() / _ROWS_PER_SMALL_FILE
+        return placed.hint("rebalance", *self._layout) if is_scattered else placed
+
+    def _write(self, rows: DataFrame, path: str, overwrite: str = "static") -> None:
+        writer = rows.sortWithinPartitions(*self._layout, *self._order).write.options(**TABLE_OPTIONS)
+        with small_tasks(rows.sparkSession):
+            writer.option("partitionOverwriteMode", overwrite).parquet(path, "overwrite", list(self._layout))
 
     def _publish_staged(self) -> None:
         staged = files.read_text(self._spark, f"{self._staging}/_update")
@@ -205,8 +239,7 @@ class UpdatableTable(_PartitionedTable):
             return
         filled = [partition for partition in partitions if files.exists(self._spark, f"{self._staging}/{partition}")]
         if filled:
-            rows = self._spark.read.schema(self._schema).parquet(self._staging)
-            rows.write.option("partitionOverwriteMode", "dynamic").parquet(self._path, "overwrite", list(self._layout))
+            self._write(self._spark.read.schema(self._schema).parquet(self._staging), self._path, "dynamic")
         for emptied in set(partitions).difference(filled):
             if files.exists(self._spark, f"{self._path}/{emptied}"):
                 self._empty(emptied)

@@ -29,6 +29,9 @@ MERGED_TRANSACTIONS = "merged_transactions"
 # Buckets are sized so that a day's partition has about this many transactions, or one ordinary Parquet file.
 PARTITION_ROWS = 2_000_000
 
+# Tables are kept and rewritten, so they are worth a stronger compression than Spark's default.
+TABLE_OPTIONS = {"compression": "zstd"}
+
 # Lies in the table's own folder, so whatever replaces the table also takes the record of its origin away.
 _ORIGIN = "_built_from"
 
@@ -142,7 +145,8 @@ class Warehouse:
     def replace(self, table: str, rows: DataFrame, origin: str | None = None) -> DataFrame:
         """Create or replace a table, and return it as stored. `origin` stands for all that the rows were built from."""
         self.create_namespace()
-        rows.write.saveAsTable(self.qualified(table), format="parquet", mode="overwrite", path=self.path(table))
+        writer = rows.write.options(**TABLE_OPTIONS)
+        writer.saveAsTable(self.qualified(table), format="parquet", mode="overwrite", path=self.path(table))
         self.mark_complete(table, origin)
         return self.spark.table(self.qualified(table))
 
