@@ -59,7 +59,7 @@ def merge_into_transactions(warehouse: Warehouse, history: DataFrame, messages:
         MERGED_TRANSACTIONS,
         schemas.MERGED_TRANSACTION,
         transaction_layout(warehouse.sized_for(history)),
-        initial=lambda: before_any_message(history),
+        initial=lambda: before_any_message(history.sortWithinPartitions("product_id")),
         order=_FILE_ORDER,
     )
     index = _IdIndex(warehouse, MERGED_TRANSACTIONS, table)

@@ -10,6 +10,7 @@ from tillwatch.concurrency import map_concurrently
 from tillwatch.jobs.stages import renew_scores
 from tillwatch.plans import alerts, anomalies, defects, inputs, risk, scoring
 from tillwatch.schemas import schema_of
+from tillwatch.sizing import small_tasks, task_count
 from tillwatch.sources.scratch import scratch_scope
 from tillwatch.sources.small_tables import small_table
 from tillwatch.sources.tables import DataDir, DataFolder
@@ -46,6 +47,7 @@ def refresh_dashboard(spark: SparkSession, data_dir: DataDir, warehouse: Warehou
         rows, total = table.agg(F.count("*"), F.sum(VIEWS[view])).first()
         return view.__name__, rows, float(total or 0), rescored
 
-    with scratch_scope(spark):
-        rescored = renew_scores(warehouse, inputs.history(spark, folder), inputs.scorer(spark, folder))
+    history = inputs.history(spark, folder)
+    with scratch_scope(spark), small_tasks(spark, task_count(history)):
+        rescored = renew_scores(warehouse, history, inputs.scorer(spark, folder))
         return small_table(spark, map_concurrently(spark, serve, VIEWS), _SUMMARY)
