@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, TimestampType
 
 from tillwatch.functions.amounts import cents
-from tillwatch.functions.dates import SECONDS_PER_DAY, SECONDS_PER_HOUR
+from tillwatch.functions.dates import SECONDS_PER_DAY, SECONDS_PER_HOUR, utc_day
 from tillwatch.functions.outcomes import was_returned
-from tillwatch.operators.skew import MIN_HOT_ROWS, lookup
+from tillwatch.operators.skew import MIN_HOT_ROWS, lookup, sift
 from tillwatch.operators.trailing import WINDOW_SECONDS, with_trailing_totals
 from tillwatch.schemas import FEATURE_TABLE_COLUMNS, schema_of
-from tillwatch.sizing import lookup_table
+from tillwatch.sizing import lookup_table, small_tasks, task_count
 from tillwatch.sources.scratch import materialize
 
 # Amounts are summed in units of this many cents, so that even the largest double has room.
@@ -67,15 +67,21 @@ def _start_sql(second: str, length: int | str) -> str:
 
 
 def slot_sums(transactions: DataFrame) -> DataFrame:
-    """All that the windows of other rows need to know of these, as `SLOT_SUMS` by day, by hour and by second."""
-    measures = transactions.withColumns(_product_measures() | _store_measures())
+    """All that the windows of other rows need to know of these, as `SLOT_SUMS` by day, by hour and by second.
+
+    Each row is shuffled once for all three, and each partition of the result holds few days.
+    """
+    dated = transactions.select(*_WINDOW_INPUTS, utc_day("timestamp").alias("_day"))
+    by_day = dated.repartitionByRange(task_count(dated) or 1, "_day", "product_id", "store_location")
+    measures = by_day.withColumns(_product_measures() | _store_measures())
     kinds = ", ".join(f"({length}, {parent})" for length, parent in SLOT_PARENTS.items())
     return (
         measures.selectExpr("*", f"inline(array({kinds})) AS (seconds, _parent_seconds)")
         .withColumn("parent", F.expr(_start_sql("unix_seconds(timestamp)", "_parent_seconds")))
         .withColumn("timestamp", F.timestamp_seconds(F.expr(_start_sql("unix_seconds(timestamp)", "seconds"))))
-        .groupBy(*_PLACE.names, "seconds", "parent")
+        .groupBy("_day", *_PLACE.names, "seconds", "parent")
         .agg(*[F.sum(name).alias(name) for name in _SUMS.names])
+        .drop("_day")
     )
 
 
@@ -98,10 +104,13 @@ def with_features_against(newcomers: DataFrame, sums: DataFrame) -> DataFrame:
     """
     cut, slot = cut_slots(newcomers), ["product_id", "_length", "_start"]
     parent_length = F.expr(f"map{tuple(chain(*SLOT_PARENTS.items()))}[seconds]")
-    parts = lookup(sums.withColumns({"_length": parent_length, "_start": F.col("parent")}), cut, slot, "left_semi")
+    by_parent = sums.withColumns({"_length": parent_length, "_start": F.col("parent")})
+    parts = lookup(sift(by_parent, cut, slot), cut, slot, "left_semi")
     own_slot = {"_length": F.col("seconds"), "_start": F.unix_seconds("timestamp")}
     whole = lookup(parts.withColumns(own_slot), cut, slot, "left_anti").select(*_PLACE.names, *_SUMS.names)
-    both = newcomers.withColumn("_is_new", F.lit(True)).unionByName(materialize(whole), allowMissingColumns=True)
+    with small_tasks(newcomers.sparkSession, task_count(newcomers)):
+        whole = materialize(whole)
+    both = newcomers.withColumn("_is_new", F.lit(True)).unionByName(whole, allowMissingColumns=True)
 
     per_product, per_store = _product_measures(), _store_measures()
     of_history = [{name: F.zeroifnull(name) for name in scope} for scope in (per_product, per_store)]

@@ -9,6 +9,13 @@ from tillwatch.operators.skew import lookup, sift
 # More ids than this are spread over so much of a table that naming them to the scan would save nothing.
 _MAX_NAMED_IDS = 1_000
 
+# Write options for rows too wide to be worth a sort by id: a Bloom filter tells which row groups can hold an id.
+ID_FILTERS = {
+    "parquet.bloom.filter.enabled#transaction_id": "true",
+    "parquet.bloom.filter.fpp#transaction_id": "0.0001",
+    "parquet.bloom.filter.adaptive.enabled": "true",
+}
+
 
 def in_id_order(rows: DataFrame) -> DataFrame:
     """The rows with an id, in sorted ranges. Stored like this, file and page statistics tell where an id can be."""
@@ -17,7 +24,7 @@ def in_id_order(rows: DataFrame) -> DataFrame:
 
 
 def with_ids_of(table: DataFrame, others: DataFrame) -> DataFrame:
-    """The rows of a table that was stored `in_id_order` whose id is also in `others`. No id means no scan."""
+    """Of a table stored `in_id_order` or with `ID_FILTERS`, the rows whose id is in `others`. No id means no scan."""
     ids = others.where(has_id()).select("transaction_id").distinct()
     named = [transaction_id for (transaction_id,) in ids.take(_MAX_NAMED_IDS + 1)]
     if len(named) > _MAX_NAMED_IDS:

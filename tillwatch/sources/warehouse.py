@@ -142,10 +142,10 @@ class Warehouse:
                 catalog.recoverPartitions(name)
         return self.spark.table(name)
 
-    def replace(self, table: str, rows: DataFrame, origin: str | None = None) -> DataFrame:
+    def replace(self, table: str, rows: DataFrame, origin: str | None = None, **options: str) -> DataFrame:
         """Create or replace a table, and return it as stored. `origin` stands for all that the rows were built from."""
         self.create_namespace()
-        writer = rows.write.options(**TABLE_OPTIONS)
+        writer = rows.write.options(**TABLE_OPTIONS | options)
         writer.saveAsTable(self.qualified(table), format="parquet", mode="overwrite", path=self.path(table))
         self.mark_complete(table, origin)
         return self.spark.table(self.qualified(table))
@@ -153,11 +153,11 @@ class Warehouse:
     def origin(self, table: str) -> str | None:
         return files.read_text(self.spark, f"{self.path(table)}/{_ORIGIN}")
 
-    def renew(self, table: str, origin: str, build: Callable[[], DataFrame]) -> bool:
+    def renew(self, table: str, origin: str, build: Callable[[], DataFrame], **options: str) -> bool:
         """Replace a table unless it was built from this origin. Tells whether it had to be."""
         is_stale = self.origin(table) != origin
         if is_stale:
-            self.replace(table, build(), origin)
+            self.replace(table, build(), origin, **options)
         return is_stale
 
     def append_new(self, table: str, rows: DataFrame, key: str) -> DataFrame:

@@ -3,11 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.functions.dates import SECONDS_PER_DAY
 from tillwatch.operators.features import SLOT_PARENTS, SLOT_SUMS, cut_slots, slot_sums, with_features_against
 from tillwatch.operators.trailing import WINDOW_SECONDS
 from tillwatch.sources.small_tables import collect_at_most
-from tillwatch.sources.warehouse import Warehouse, version_of
+from tillwatch.sources.warehouse import TABLE_OPTIONS, Warehouse, version_of
 
 # The most hours, days and stretches in which the windows of one batch may end: those of more than a century.
 _MAX_CUT_SLOTS = 1_000_000
@@ -25,10 +24,9 @@ class ScoringHistory:
         name, version = f"{job}_history", version_of(transactions)
         if warehouse.origin(name) != version:
             sums = slot_sums(transactions).withColumn("stretch", F.floor(F.col("parent") / WINDOW_SECONDS))
-            # Each file holds few days, so that its statistics rule it out for the others.
-            by_day = sums.withColumn("day", F.floor(F.col("parent") / SECONDS_PER_DAY)).hint("rebalance", "day")
-            in_order = by_day.drop("day").sortWithinPartitions("stretch", "seconds", "parent")
-            in_order.write.parquet(warehouse.path(name), "overwrite", "stretch")
+            # Each file holds few days, so that the statistics of its pages rule them out for the others.
+            in_order = sums.sortWithinPartitions("stretch", "seconds", "parent", "product_id")
+            in_order.write.options(**TABLE_OPTIONS).parquet(warehouse.path(name), "overwrite", "stretch")
             warehouse.mark_complete(name, version)
         self._sums = warehouse.spark.read.schema(f"{SLOT_SUMS.toDDL()}, stretch long").parquet(warehouse.path(name))
 

@@ -16,6 +16,7 @@ from pyspark.sql.types import ArrayType, DoubleType, IntegerType, LongType
 
 from tillwatch import schemas
 from tillwatch.functions.dates import SECONDS_PER_DAY
+from tillwatch.functions.outcomes import has_id
 from tillwatch.models.anomaly import AnomalyModel
 from tillwatch.models.fraud import FraudModel
 from tillwatch.models.kmeans import measure_clusters
@@ -23,7 +24,8 @@ from tillwatch.models.logistic import update_fraud_model
 from tillwatch.operators.alerts import with_reviewed_label
 from tillwatch.operators.features import with_features
 from tillwatch.operators.scoring import RiskScorer, with_model_inputs
-from tillwatch.sources.id_lookup import in_id_order, with_ids_of
+from tillwatch.sizing import small_tasks
+from tillwatch.sources.id_lookup import ID_FILTERS, in_id_order, with_ids_of
 from tillwatch.sources.partitioned import BatchLog
 from tillwatch.sources.scratch import materialize, scratch_scope
 from tillwatch.sources.small_tables import small_table
@@ -125,9 +127,10 @@ def score_and_learn(
     again from any transaction of the feed or the history when an analyst gives a verdict on it. All that
     a batch needs of earlier transactions and reviews is looked up by id.
     """
-    with scratch_scope(warehouse.spark):
-        version = version_of(history)
-        warehouse.renew("history_features", version, lambda: in_id_order(materialize(with_features(history))))
+    with scratch_scope(warehouse.spark), small_tasks(warehouse.spark):
+        # Side by side, the rows of a product compress better in the shuffle.
+        version, by_product = version_of(history), history.sortWithinPartitions("product_id")
+        warehouse.renew("history_features", version, lambda: with_features(by_product).where(has_id()), **ID_FILTERS)
     scores = BatchLog(warehouse, "learning_scores", _SCORED_MESSAGE)
     all_reviews = BatchLog(warehouse, "learning_reviews", schemas.REVIEW)
     past = ScoringHistory(warehouse, "learning_scores", history)
