@@ -8,6 +8,7 @@ from pyspark.sql.types import IntegralType
 
 from tillwatch.operators.ranking import with_running_total
 from tillwatch.operators.skew import lookup
+from tillwatch.sizing import materialize_groups, task_count
 from tillwatch.sources.scratch import materialize
 
 CATEGORICAL_INPUTS = ("product_category", "store_location", "return_reason", "is_return")
@@ -39,13 +40,17 @@ def input_drift(
         fields = [(value if other == kind else F.lit(None)).cast(other).alias(other) for other in _KINDS]
         return F.struct(F.lit(name).alias("input_name"), *fields)
 
+    def count_values(inputs: DataFrame) -> DataFrame:
+        return (
+            inputs.select("_is_new", F.inline(F.array(*map(entry, [*categorical, *numeric]))))
+            .groupBy("input_name", *_KINDS)
+            .agg(F.count_if(~F.col("_is_new")).alias("old"), F.count_if("_is_new").alias("new"))
+        )
+
     is_number = F.isnotnull("long") | F.isnotnull("double")
     is_null = F.isnull("string") & ~is_number
-    counts = materialize(
-        rows.select(is_new.alias("_is_new"), F.inline(F.array(*map(entry, [*categorical, *numeric]))))
-        .groupBy("input_name", *_KINDS)
-        .agg(F.count_if(~F.col("_is_new")).alias("old"), F.count_if("_is_new").alias("new"))
-    )
+    needed = dict.fromkeys([*categorical, *numeric])
+    counts = materialize_groups(rows.select(is_new.alias("_is_new"), *needed), count_values)
     sides = ("old", "new")
     totals = materialize(
         counts.groupBy("input_name").agg(
@@ -55,7 +60,8 @@ def input_drift(
     )
 
     # The k-th decile lies below a value exactly if k tenths of the old values do, so the edges are never needed.
-    ranked = with_running_total(counts.where(is_number), "_up_to", F.col("old"), ["long", "double"], ["input_name"])
+    values = counts.where(is_number)
+    ranked = with_running_total(values, "_up_to", F.col("old"), ["long", "double"], ["input_name"], task_count(values))
     tenths = F.expr(f"{_NUMERIC_BINS} * (_up_to - old) div greatest(old_rows - old_nulls, 1)")
     decile = F.least(tenths, F.lit(_NUMERIC_BINS - 1)).cast("string")
     numbers = lookup(ranked, totals, ["input_name"]).select("input_name", decile.alias("bin"), *sides)

@@ -33,16 +33,21 @@ def with_position(rows: DataFrame, name: str, order: Sequence[Column | str]) ->
 
 
 def with_running_total(
-    rows: DataFrame, name: str, weight: Column, order: Sequence[Column | str], keys: Sequence[str] = ()
+    rows: DataFrame,
+    name: str,
+    weight: Column,
+    order: Sequence[Column | str],
+    keys: Sequence[str] = (),
+    tasks: int | None = None,
 ) -> DataFrame:
     """Add the total `weight` of the rows of each group up to and including the current one.
 
     `order` should tell the rows of a group apart. The rows are cut into sorted ranges of about equal
-    size; each range is totalled on its own and starts from the sum of the ranges before it.
+    size; each range is totalled on its own and starts from the sum of the ranges before it. Given `tasks`, there are that
+    many ranges, each in a task of its own.
     """
-    ranged = materialize(
-        rows.repartitionByRange(*keys, *order).withColumns({"_range": F.spark_partition_id(), "_weight": weight})
-    )
+    in_ranges = rows.repartitionByRange(tasks, *keys, *order) if tasks else rows.repartitionByRange(*keys, *order)
+    ranged = materialize(in_ranges.withColumns({"_range": F.spark_partition_id(), "_weight": weight}))
     # This window sees one row per range.
     earlier_ranges = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     starts = (
@@ -52,6 +57,9 @@ def with_running_total(
         .where(F.col("_start").isNotNull())
     )
     so_far = Window.partitionBy(*keys, "_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    if tasks:
+        # Only a group that goes on from the range before has a start, so there are fewer starts than ranges.
+        ranged, starts = ranged.repartitionById(tasks, "_range"), F.broadcast(starts)
     within_range = ranged.withColumn(name, F.sum("_weight").over(so_far))
     return lookup(within_range, starts, [*keys, "_range"]).select(
         *rows.columns, (F.col(name) + F.coalesce("_start", F.lit(0))).alias(name)
