@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, tuples
 from tillwatch import sizing
-from tillwatch.operators import drift
+from tillwatch.operators import drift, evaluation
 from tillwatch.operators.ranking import with_running_total
 
 
@@ -26,3 +26,8 @@ def test_the_drift_of_many_distinct_values(spark, monkeypatch):
     rows = spark.range(20_000).selectExpr("id", "string(id % 3) AS kind", "nullif(sqrt(id % 15000), 7) AS amount")
     is_new = F.col("id") > 14_000
     assert_same_in_small_tasks(monkeypatch, drift, lambda: drift.input_drift(rows, is_new, ["kind"], ["amount"]))
+
+
+def test_the_metrics_of_many_distinct_probabilities(spark, monkeypatch):
+    rows = spark.range(20_000).selectExpr("id % 15000 / 15000 AS fraud_prob", "int(id % 7 = 0) AS fraud_flag")
+    assert_same_in_small_tasks(monkeypatch, evaluation, lambda: evaluation.classifier_metrics(rows))

@@ -11,6 +11,7 @@ from tillwatch.functions.outcomes import fraud_rate, is_fraud, is_labeled, is_le
 from tillwatch.functions.risk import DEFAULT_RULES, RiskRules
 from tillwatch.operators import anomalies
 from tillwatch.operators.ranking import SKETCH_ACCURACY, with_running_total
+from tillwatch.sizing import materialize_groups, task_count
 from tillwatch.sources.scratch import materialize
 
 PROB_PERCENTS = tuple(range(10, 100, 10))
@@ -35,12 +36,10 @@ def classifier_metrics(scored: DataFrame, keys: Sequence[str] = (), rules: RiskR
     The ROC AUC is exact, with ties counting half. It is a rank sum over the distinct probabilities.
     """
     frauds, others, prob = F.col("_frauds"), F.col("_others"), F.col("fraud_prob")
-    by_prob = (
-        scored.where(is_labeled())
-        .groupBy(*keys, prob)
-        .agg(F.count_if(is_fraud()).alias("_frauds"), F.count_if(is_legitimate()).alias("_others"))
-    )
-    ranked = with_running_total(by_prob, "_others_so_far", others, ["fraud_prob"], keys)
+    classes = F.count_if(is_fraud()).alias("_frauds"), F.count_if(is_legitimate()).alias("_others")
+    labeled = scored.where(is_labeled()).select(*dict.fromkeys([*keys, "fraud_prob", "fraud_flag"]))
+    by_prob = materialize_groups(labeled, lambda stored: stored.groupBy(*keys, prob).agg(*classes))
+    ranked = with_running_total(by_prob, "_others_so_far", others, ["fraud_prob"], keys, task_count(by_prob))
 
     all_frauds, all_others = F.sum(frauds), F.sum(others)
     rows = all_frauds + all_others
