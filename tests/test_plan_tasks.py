@@ -4,10 +4,11 @@ import pytest
 
 from tillwatch import sizing
 from tillwatch.operators import trailing
-from tillwatch.plans import anomalies, inputs
+from tillwatch.plans import anomalies, evaluation, inputs
 
 PLANS = [
     anomalies.cluster_profile,
+    evaluation.anomaly_cutoff_comparison,
 ]
 
 
