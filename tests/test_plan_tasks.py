@@ -4,11 +4,12 @@ import pytest
 
 from tillwatch import sizing
 from tillwatch.operators import trailing
-from tillwatch.plans import anomalies, evaluation, inputs
+from tillwatch.plans import anomalies, charts, evaluation, inputs
 
 PLANS = [
     anomalies.cluster_profile,
     evaluation.anomaly_cutoff_comparison,
+    charts.anomaly_score_density,
 ]
 
 
