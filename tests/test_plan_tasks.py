@@ -10,6 +10,7 @@ PLANS = [
     anomalies.cluster_profile,
     evaluation.anomaly_cutoff_comparison,
     charts.anomaly_score_density,
+    charts.anomaly_score_histogram,
 ]
 
 
