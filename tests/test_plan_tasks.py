@@ -11,6 +11,7 @@ PLANS = [
     evaluation.anomaly_cutoff_comparison,
     charts.anomaly_score_density,
     charts.anomaly_score_histogram,
+    anomalies.anomaly_view,
 ]
 
 
