@@ -4,7 +4,7 @@ import pytest
 
 from tillwatch import sizing
 from tillwatch.operators import trailing
-from tillwatch.plans import anomalies, charts, evaluation, inputs
+from tillwatch.plans import anomalies, charts, evaluation, inputs, training
 
 PLANS = [
     anomalies.cluster_profile,
@@ -12,6 +12,7 @@ PLANS = [
     charts.anomaly_score_density,
     charts.anomaly_score_histogram,
     anomalies.anomaly_view,
+    training.choose_cluster_count,
 ]
 
 
