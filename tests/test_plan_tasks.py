@@ -13,6 +13,7 @@ PLANS = [
     charts.anomaly_score_histogram,
     anomalies.anomaly_view,
     training.choose_cluster_count,
+    evaluation.fraud_auc_by_store_approx,
 ]
 
 
