@@ -14,6 +14,7 @@ PLANS = [
     anomalies.anomaly_view,
     training.choose_cluster_count,
     evaluation.fraud_auc_by_store_approx,
+    charts.fraud_probability_density,
 ]
 
 
