@@ -15,6 +15,7 @@ PLANS = [
     training.choose_cluster_count,
     evaluation.fraud_auc_by_store_approx,
     charts.fraud_probability_density,
+    training.train_anomaly_model,
 ]
 
 
