@@ -16,6 +16,7 @@ PLANS = [
     evaluation.fraud_auc_by_store_approx,
     charts.fraud_probability_density,
     training.train_anomaly_model,
+    training.train_fraud_model,
 ]
 
 
