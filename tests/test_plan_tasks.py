@@ -17,6 +17,7 @@ PLANS = [
     charts.fraud_probability_density,
     training.train_anomaly_model,
     training.train_fraud_model,
+    charts.fraud_probability_histogram,
 ]
 
 
