@@ -18,6 +18,7 @@ PLANS = [
     training.train_anomaly_model,
     training.train_fraud_model,
     charts.fraud_probability_histogram,
+    training.refine_anomaly_model,
 ]
 
 
