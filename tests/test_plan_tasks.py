@@ -4,7 +4,7 @@ import pytest
 
 from tillwatch import sizing
 from tillwatch.operators import trailing
-from tillwatch.plans import anomalies, charts, evaluation, inputs, training
+from tillwatch.plans import anomalies, charts, evaluation, inputs, risk, training
 
 PLANS = [
     anomalies.cluster_profile,
@@ -19,6 +19,7 @@ PLANS = [
     training.train_fraud_model,
     charts.fraud_probability_histogram,
     training.refine_anomaly_model,
+    risk.risk_quadrant_counts,
 ]
 
 
