@@ -27,6 +27,21 @@ def matching(spark: SparkSession, pattern: str) -> Sequence:
     return file_system.globStatus(hadoop_pattern) or ()
 
 
+def parquet_files_by_size(spark: SparkSession, folder: str) -> list[str]:
+    """The names of a folder's Parquet files, smallest first; none if there is no such folder."""
+    file_system, hadoop_path = locate(spark, folder)
+    statuses = file_system.listStatus(hadoop_path) if file_system.exists(hadoop_path) else ()
+    by_size = sorted((status.getLen(), status.getPath().getName()) for status in statuses)
+    return [name for _, name in by_size if name.endswith(".parquet")]
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file a new path on the same file system. It never takes the place of another."""
+    file_system, hadoop_target = locate(spark, target)
+    if file_system.exists(hadoop_target) or not file_system.rename(locate(spark, source)[1], hadoop_target):
+        raise OSError(f"could not move {source} to {target}")
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a file that appears with all of its text or not at all."""
     file_system, finished = locate(spark, path)

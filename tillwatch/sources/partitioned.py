@@ -6,7 +6,7 @@ does after a failure, leaves the same rows as writing it once.
 
 import json
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -121,7 +121,8 @@ class UpdatableTable(_PartitionedTable):
     """A table that is changed by overwriting the partitions concerned. If it is missing, `initial` gives its rows.
 
     Spark's overwrite of several partitions is not atomic. So the new rows are staged first, and an
-    overwrite that was interrupted is done again from there before the table is used.
+    update that was interrupted is finished from there before the table is used. Spark overwrites each partition
+    with its smallest staged file, and the others are moved in beside it, so most rows are written only once.
 
     `finish` adds columns that follow from a row's own values. It is applied to new rows after their shuffle, which thus
     doesn't carry those columns. Within a file, new rows are sorted by the columns in `order`.
@@ -230,6 +231,17 @@ class UpdatableTable(_PartitionedTable):
         with small_tasks(rows.sparkSession):
             writer.option("partitionOverwriteMode", overwrite).parquet(path, "overwrite", list(self._layout))
 
+    def _overwrite(self, partitions: Sequence[str], first_files: Mapping[str, str]) -> None:
+        """Replace each partition by the staged file named for it, or by nothing."""
+        if first_files:
+            reader = self._spark.read.schema(self._schema).option("basePath", self._staging)
+            paths = [f"{self._staging}/{folder}/{name}" for folder, name in first_files.items()]
+            self._write(reader.parquet(*paths), self._path, "dynamic")
+        for emptied in set(partitions).difference(first_files):
+            if files.exists(self._spark, f"{self._path}/{emptied}"):
+                self._empty(emptied)
+        self._register(list(first_files))
+
     def _publish_staged(self) -> None:
         staged = files.read_text(self._spark, f"{self._staging}/_update")
         if staged is None:
@@ -237,13 +249,17 @@ class UpdatableTable(_PartitionedTable):
         update_id, partitions = json.loads(staged)
         if files.exists(self._spark, self._receipt(update_id)):
             return
-        filled = [partition for partition in partitions if files.exists(self._spark, f"{self._staging}/{partition}")]
-        if filled:
-            self._write(self._spark.read.schema(self._schema).parquet(self._staging), self._path, "dynamic")
-        for emptied in set(partitions).difference(filled):
-            if files.exists(self._spark, f"{self._path}/{emptied}"):
-                self._empty(emptied)
-        self._register(filled)
+        waiting = {
+            folder: files.parquet_files_by_size(self._spark, f"{self._staging}/{folder}") for folder in partitions
+        }
+        # Once a file has been moved, the table has its only copy, which another overwrite would lose.
+        if not files.exists(self._spark, f"{self._staging}/_overwritten"):
+            self._overwrite(partitions, {folder: names[0] for folder, names in waiting.items() if names})
+            files.touch(self._spark, f"{self._staging}/_overwritten")
+        for folder, names in waiting.items():
+            for name in names[1:]:
+                files.move(self._spark, f"{self._staging}/{folder}/{name}", f"{self._path}/{folder}/{name}")
+        self._spark.catalog.refreshTable(self._name)
         # An update counts as a new version of the table even if it moved no row.
         files.touch(self._spark, f"{self._path}/_SUCCESS")
         files.write_text(self._spark, self._receipt(update_id), json.dumps(partitions))
