@@ -12,7 +12,7 @@ from pyspark.sql.types import StringType
 from tillwatch import schemas
 from tillwatch.functions.dates import SECONDS_PER_DAY, shifted_through, utc_day
 from tillwatch.functions.outcomes import has_id
-from tillwatch.operators.features import Reach, revise_features, with_features
+from tillwatch.operators.features import Reach, alike_together, revise_features, with_features
 from tillwatch.operators.feed import Changes, before_any_message, find_changes
 from tillwatch.operators.scoring import RiskScorer
 from tillwatch.operators.trailing import WINDOW_SECONDS
@@ -59,7 +59,7 @@ def merge_into_transactions(warehouse: Warehouse, history: DataFrame, messages:
         MERGED_TRANSACTIONS,
         schemas.MERGED_TRANSACTION,
         transaction_layout(warehouse.sized_for(history)),
-        initial=lambda: before_any_message(history.sortWithinPartitions("product_id")),
+        initial=lambda: before_any_message(history),
         order=_FILE_ORDER,
     )
     index = _IdIndex(warehouse, MERGED_TRANSACTIONS, table)
@@ -88,7 +88,7 @@ class FeatureTable:
         parts = [schemas.MERGED_TRANSACTION, schemas.FEATURES, *([schemas.SCORES] if scorer else [])]
 
         def initial() -> DataFrame:
-            featured = with_features(history.sortWithinPartitions("product_id"))
+            featured = with_features(alike_together(history))
             return before_any_message(featured).withColumn("revised_by", F.lit(None).cast("string"))
 
         schema = schemas.schema_of(*parts, revised_by=StringType())
@@ -110,6 +110,7 @@ class FeatureTable:
         nearby = F.explode(shifted_through("timestamp", -WINDOW_SECONDS, WINDOW_SECONDS, step)).alias("timestamp")
         needed = self._table.partitions_of(changes.places.select("product_id", nearby))
         stored, reach = changes.survivors(self.read(needed)), Reach(changes.places)
-        revised = revise_features(stored, changes.added, reach).withColumn("revised_by", F.lit(update_id))
+        unscored = stored.drop(*schemas.SCORES.names)
+        revised = revise_features(unscored, changes.added, reach).withColumn("revised_by", F.lit(update_id))
         rewritten = self._table.partitions_of(reach.inside(stored).select(changes.places.columns).union(changes.places))
         return rewritten, revised, reach.outside(changes.survivors(self.read(rewritten)))

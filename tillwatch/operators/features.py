@@ -56,6 +56,11 @@ def with_features(transactions: DataFrame, min_hot_rows: int = MIN_HOT_ROWS) ->
     return totals.withColumns(_features_from_totals()).drop(*per_product, *per_store)
 
 
+def alike_together(transactions: DataFrame) -> DataFrame:
+    """Sort each task's rows so that neighbours share most of their text, which makes the next shuffle smaller."""
+    return transactions.sortWithinPartitions("product_id", "return_reason", "store_location", "transaction_amount")
+
+
 def feature_table(transactions: DataFrame) -> DataFrame:
     """The rows of the feature table. `anomaly_type` stays empty until audits fill it."""
     features = with_features(transactions).withColumn("anomaly_type", F.lit(None).cast("string"))
@@ -160,4 +165,4 @@ def revise_features(kept: DataFrame, added: DataFrame, reach: Reach) -> DataFram
     carried = {name: F.when(F.col("_is_reached"), F.col(name)) for name in kept.columns if name not in _WINDOW_INPUTS}
     near = reach.mark(kept).where("_is_near").withColumns(carried)
     involved = near.unionByName(added.withColumn("_is_reached", F.lit(True)), allowMissingColumns=True)
-    return with_features(involved).where("_is_reached").select(kept.columns)
+    return with_features(alike_together(involved)).where("_is_reached").select(kept.columns)

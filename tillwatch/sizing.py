@@ -37,7 +37,7 @@ def small_tasks(spark: SparkSession, shuffle_tasks: int | None = None) -> Iterat
     """Within the block, the session cuts its scans and shuffles at least this finely. No result depends on that."""
     bounds = {
         "spark.sql.files.maxPartitionBytes": (min, _BYTES_PER_TASK),
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": (min, 2 * _BYTES_PER_TASK),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": (min, _BYTES_PER_TASK),
         "spark.sql.shuffle.partitions": (max, shuffle_tasks or 1),
     }
     # Only what this block changed is put back, so blocks in several threads may end in any order.

@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 
 from tillwatch.sizing import small_tasks
 from tillwatch.sources import files
+from tillwatch.sources.packing import rebalance_packed
 from tillwatch.sources.small_tables import collect_at_most, small_table
 from tillwatch.sources.warehouse import TABLE_OPTIONS, Warehouse
 
@@ -125,7 +126,8 @@ class UpdatableTable(_PartitionedTable):
     with its smallest staged file, and the others are moved in beside it, so most rows are written only once.
 
     `finish` adds columns that follow from a row's own values. It is applied to new rows after their shuffle, which thus
-    doesn't carry those columns. Within a file, new rows are sorted by the columns in `order`.
+    doesn't carry those columns. `order` names columns that put like rows side by side. Given those, new rows are
+    shuffled in compressed blocks, and sorted by them within a file.
     """
 
     def __init__(
@@ -216,7 +218,8 @@ class UpdatableTable(_PartitionedTable):
 
     def _arranged(self, rows: DataFrame) -> DataFrame:
         # Rebalancing gives each partition a few large files, and splits a big partition over several tasks.
-        balanced = rows.hint("rebalance", *self._layout)
+        keys = list(self._layout)
+        balanced = rebalance_packed(rows, keys, self._order) if self._order else rows.hint("rebalance", *keys)
         return (self._finish(balanced) if self._finish else balanced).select(*self._schema.names, *self._layout)
 
     def _carried_over(self, kept: DataFrame, partitions: Sequence[str]) -> DataFrame:
